@@ -1,0 +1,151 @@
+"""Secondary diagnoses: their burden per chapter, and the codes that come together."""
+
+from __future__ import annotations
+
+import math
+from fractions import Fraction
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.functions import exact
+from wardbook.operators import features
+from wardbook.operators.cleaning import Staging
+from wardbook.operators.joins import join_with_nulls
+from wardbook.operators.outcomes import LABEL
+from wardbook.sources.scratch import materialize
+
+# A stay's codes are paired in square tiles with this many codes to a side.
+TILE_CODES = 64
+
+
+def chapter_burden(staging: Staging) -> DataFrame:
+    """How many stays of each age group carry a diagnosis of each chapter, and how they fare."""
+    stays = features.with_patients(staging.admissions, staging.patients)
+    group_sizes = stays.groupBy("age_group").agg(F.count("*").alias("all_stays"))
+    burden = (
+        staging.diagnoses.groupBy("admission_id", "icd_chapter")
+        .count()
+        .join(stays, "admission_id")
+        .groupBy("icd_chapter", "age_group")
+        .agg(
+            F.sum("count").alias("diagnosis_rows"),
+            F.count("*").alias("stays"),
+            F.count_distinct("patient_id").alias("patients"),
+            exact.rate(LABEL).alias("readmission_rate_pct"),
+        )
+    )
+    return join_with_nulls(burden, group_sizes, ["age_group"]).select(
+        "icd_chapter",
+        "age_group",
+        "diagnosis_rows",
+        "stays",
+        "patients",
+        exact.percent("stays", "all_stays").alias("prevalence_pct"),
+        "readmission_rate_pct",
+    )
+
+
+def _stay_codes(diagnoses: DataFrame) -> DataFrame:
+    coded = diagnoses.where("admission_id IS NOT NULL AND icd_code != ''")
+    return coded.select("admission_id", "icd_code").distinct()
+
+
+def _common_codes(stay_codes: DataFrame, min_stays: int) -> DataFrame:
+    counts = stay_codes.groupBy("icd_code").agg(F.count("*").alias("stays"))
+    return materialize(counts.where(F.col("stays") >= min_stays))
+
+
+def _baskets(stay_codes: DataFrame, common: DataFrame) -> DataFrame:
+    """Each stay's sorted ``codes``. A code that is rare alone can't be common in company."""
+    stay = [name for name in stay_codes.columns if name != "icd_code"]
+    return (
+        stay_codes.join(common, "icd_code", "left_semi")
+        .groupBy(*stay)
+        .agg(F.sort_array(F.collect_list("icd_code")).alias("codes"))
+        .where("size(codes) > 1")
+    )
+
+
+def comorbidity_pairs(diagnoses: DataFrame, stays: DataFrame, *, min_stays: int = 5) -> DataFrame:
+    """Pairs of codes found together on at least ``min_stays`` stays, with lift and readmissions.
+
+    Rare codes are set aside first and equal lists of codes are counted once. A long list is cut
+    into tiles that go to different tasks, so a stay with thousands of codes still counts in full.
+    """
+    stay_codes = materialize(
+        _stay_codes(diagnoses).join(stays.select("admission_id", LABEL), "admission_id")
+    )
+    common = _common_codes(stay_codes, min_stays)
+    tiles = (
+        _baskets(stay_codes, common)
+        .withColumn("row", F.expr(f"explode(sequence(1, size(codes), {TILE_CODES}))"))
+        .withColumn("column", F.expr(f"explode(sequence(row, size(codes), {TILE_CODES}))"))
+        .groupBy(
+            F.slice("codes", "row", TILE_CODES).alias("firsts"),
+            F.slice("codes", "column", TILE_CODES).alias("seconds"),
+        )
+        .agg(
+            F.count("*").alias("stays"),
+            F.count(LABEL).alias("labelled"),
+            F.count_if(LABEL).alias("readmissions"),
+        )
+    )
+    pairs = (
+        tiles.withColumn("code_a", F.explode("firsts"))
+        .withColumn("code_b", F.explode("seconds"))
+        .where("code_a < code_b")
+        .groupBy("code_a", "code_b")
+        .agg(
+            F.sum("stays").alias("stays"),
+            exact.percent(F.sum("readmissions"), F.sum("labelled")).alias("readmission_rate_pct"),
+        )
+        .where(F.col("stays") >= min_stays)
+    )
+    coded_stays = stay_codes.select(F.count_distinct("admission_id").cast("double")).scalar()
+    lift = F.col("stays") * coded_stays / F.expr("double(stays_a) * stays_b")
+    return (
+        pairs.join(common.toDF("code_a", "stays_a"), "code_a")
+        .join(common.toDF("code_b", "stays_b"), "code_b")
+        .withColumn("lift", lift)
+        .select("code_a", "code_b", "stays", "stays_a", "stays_b", "lift", "readmission_rate_pct")
+    )
+
+
+def frequent_comorbidity_sets(
+    diagnoses: DataFrame, *, min_support: float = 0.002, min_stays: int = 3, max_size: int = 4
+) -> DataFrame:
+    """The sets of 2 to ``max_size`` codes that enough stays share.
+
+    Sets grow one code at a time, and only from sets that proved frequent. MLlib's FP-growth has no
+    limit on size, and would list every subset of thirty codes that a few stays have in common.
+    """
+    stay_codes = materialize(_stay_codes(diagnoses))
+    coded_stays = stay_codes.select(F.count_distinct("admission_id")).first()[0]
+    needed = max(min_stays, math.ceil(Fraction(str(min_support)) * coded_stays))
+    baskets = _baskets(stay_codes, _common_codes(stay_codes, needed))
+    weighted = materialize(baskets.groupBy("codes").agg(F.count("*").alias("stays")))
+
+    growing = _with_next_code(weighted.selectExpr("slice(codes, 1, 0) AS members", "*"))
+    found = []
+    for _ in range(2, max_size + 1):
+        growing = _with_next_code(growing)
+        counts = growing.groupBy("members").agg(F.sum("stays").alias("stays"))
+        found.append(materialize(counts.where(F.col("stays") >= needed)))
+        growing = growing.join(found[-1], "members", "left_semi")
+    return reduce(DataFrame.union, found).selectExpr(
+        "array_join(members, '|') AS codes",
+        "size(members) AS set_size",
+        "stays",
+        f"stays / {coded_stays} AS support",
+    )
+
+
+def _with_next_code(growing: DataFrame) -> DataFrame:
+    """Extend ``members`` by each of the remaining ``codes``, keeping those that sort after it."""
+    return growing.selectExpr("*", "posexplode(codes) AS (place, code)").selectExpr(
+        "array_append(members, code) AS members",
+        "slice(codes, place + 2, size(codes)) AS codes",
+        "stays",
+    )

@@ -1,0 +1,89 @@
+"""Iterative graph algorithms on DataFrames whose nodes are 64-bit integers.
+
+Each iteration continues from written data, so plans stay short and a lost executor costs one step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.sources.scratch import materialize
+
+_STEPS_PER_WRITE = 8
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to ``nodes`` a ``component`` that linked nodes share. Links are ``source``, ``target``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
+    its neighbourhood with the lowest hash. The graph shrinks by a constant factor each time,
+    whatever its shape, so even one long path takes logarithmically many iterations.
+    """
+    components = nodes.withColumn("component", F.col("node"))
+    edges = _both_ways(links)
+    iteration = 0
+    while not edges.isEmpty():
+        iteration += 1
+        leaders = materialize(
+            edges.selectExpr("source", "explode(array(source, target)) AS near")
+            .groupBy("source")
+            .agg(F.expr(f"min_by(near, xxhash64({iteration}, near))"))
+        )
+        components = (
+            components.join(leaders.toDF("component", "leader"), "component", "left")
+            .withColumn("component", F.coalesce("leader", "component"))
+            .drop("leader")
+        )
+        edges = _both_ways(
+            edges.where("source < target")
+            .join(leaders.toDF("source", "one"), "source")
+            .join(leaders.toDF("target", "other"), "target")
+            .selectExpr("one AS source", "other AS target")
+        )
+    return components
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    directed = "stack(2, source, target, target, source) AS (source, target)"
+    return materialize(links.where("source != target").selectExpr(directed).distinct())
+
+
+def page_rank(
+    nodes: DataFrame, hops: Sequence[DataFrame], damping: float = 0.85, tolerance: float = 0.0008
+) -> DataFrame:
+    """Each ``node``'s PageRank ``score``, within a relative ``tolerance`` of the exact solution.
+
+    Rank moves through the ``hops`` in turn, each a table of ``source``, ``target`` and ``share``.
+    An ordinary graph is one hop; more let a dense part pass through relay nodes. Every hop needs
+    an edge from each of the ``nodes`` to itself, if only with share 0.
+
+    Nodes that pass nothing on spread their rank evenly, just as teleporting does. So the scores are
+    proportional to the solution of x = 1 + damping·Px, which needs no global sum per step. Once a
+    step moves no x by more than ε, every x is within a factor 1 ± ε of that solution.
+    """
+
+    def step(ranks: DataFrame) -> DataFrame:
+        moving = ranks.selectExpr("node", "rank AS amount", "rank AS previous")
+        for hop in hops:
+            moving = (
+                hop.join(moving, F.expr("source = node"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(
+                    F.expr("sum(amount * share) AS amount"),
+                    F.expr("max(if(source = target, previous, NULL)) AS previous"),
+                )
+            )
+        return moving.selectExpr("node", f"1 + {damping}D * amount AS rank", "previous")
+
+    ranks = nodes.select("node", F.lit(1 / (1 - damping)).alias("rank"))
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            ranks = step(ranks)
+        ranks = materialize(ranks)
+        moved, total = ranks.selectExpr("max(abs(rank - previous))", "sum(rank)").first()
+        # Dividing by the total can double the error.
+        if moved is None or moved <= tolerance / 2:
+            return ranks.select("node", (F.col("rank") / total).alias("score"))

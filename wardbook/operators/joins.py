@@ -1,0 +1,32 @@
+"""Join shapes that several operators share.
+
+None of them forces a broadcast: hospitals, patients and benchmarks all grow with the data. Spark
+broadcasts a side whose size it finds below its threshold. Otherwise it shuffles both, and adaptive
+execution splits the partitions of hot keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(rows: DataFrame, lookup: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """Add the columns of ``lookup``. Without a match they are null, and so is ``key``."""
+    marked = lookup.selectExpr("*", "true AS _matched")
+    joined = rows.join(marked, [key, *more_keys], "left")
+    return joined.withColumn(key, F.expr(f"if(_matched, `{key}`, NULL)")).drop("_matched")
+
+
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equally named columns, a null matching a null. The keys appear once."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(same), how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
+    return joined.drop(*aliases.values())

@@ -1,0 +1,179 @@
+"""What the dates of a patient's stays say: readmissions, chains of them, and episodes of care.
+
+These are as-of joins and interval merges within a patient. None pairs stays with each other. Stays
+are first reduced to one row per patient and day, the answer is worked out along those days, and it
+is joined back on patient and day. However many stays a patient has, a window or list then holds no
+more rows than the calendar has days.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from wardbook.functions import exact
+
+READMISSION_DAYS = 30
+
+
+def _before(order: Column | str) -> WindowSpec:
+    return Window.partitionBy("patient_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _calendar(stays: DataFrame) -> DataFrame:
+    """Per patient and day, the lowest-numbered stay that ``began`` and the one that ``ended``."""
+    stay = "struct(admission_id, admit_date)"
+    events = f"stack(2, admit_date, admission_id, NULL, discharge_date, NULL, {stay})"
+    return (
+        stays.selectExpr("patient_id", f"{events} AS (day, began, ended)")
+        .dropna(subset=["patient_id", "day"])
+        .groupBy("patient_id", "day")
+        .agg(F.min("began").alias("began"), F.min("ended").alias("ended"))
+    )
+
+
+def latest_admit_date(stays: DataFrame) -> Column:
+    """The end of the observed period, as a scalar subquery."""
+    return stays.select(F.max("admit_date")).scalar()
+
+
+def _with_next_stay(stays: DataFrame) -> DataFrame:
+    admission = F.when(F.isnotnull("began"), F.struct("day", "began"))
+    following = _calendar(stays).select(
+        "patient_id",
+        F.col("day").alias("discharge_date"),
+        F.last(admission, ignorenulls=True).over(_before(F.desc("day"))).alias("next"),
+    )
+    closed = stays.dropna(subset=["patient_id", "discharge_date"])
+    gap = F.datediff("next.day", "discharge_date")
+    return closed.join(following.dropna(), ["patient_id", "discharge_date"], "left").withColumns(
+        {
+            "next_admission_id": F.col("next.began"),
+            "days_to_next": gap,
+            "observed_30_days": (gap <= READMISSION_DAYS).eqNullSafe(True),
+        }
+    )
+
+
+def observed_readmissions(stays: DataFrame) -> DataFrame:
+    """For each closed stay, the patient's first stay anywhere that began after its discharge day."""
+    return _with_next_stay(stays).select(
+        "admission_id",
+        "patient_id",
+        "hospital_id",
+        "readmitted_30_days",
+        "next_admission_id",
+        "days_to_next",
+        "observed_30_days",
+    )
+
+
+def readmission_label_audit(stays: DataFrame) -> DataFrame:
+    """Per hospital, how its reported readmission labels agree with the observed ones.
+
+    Stays discharged too recently for a return to have been seen are left out.
+    """
+    settled = F.datediff(latest_admit_date(stays), "discharge_date") >= READMISSION_DAYS
+    return (
+        _with_next_stay(stays)
+        .where(settled)
+        .groupBy("hospital_id")
+        .agg(
+            F.count("*").alias("stays"),
+            F.expr("count_if(readmitted_30_days IS NULL) AS unlabelled"),
+            F.expr("count_if(readmitted_30_days AND observed_30_days) AS both_true"),
+            F.expr("count_if(readmitted_30_days AND NOT observed_30_days) AS reported_only"),
+            F.expr("count_if(observed_30_days AND NOT readmitted_30_days) AS observed_only"),
+            F.expr("count_if(NOT readmitted_30_days AND NOT observed_30_days) AS both_false"),
+            exact.rate(F.expr("readmitted_30_days = observed_30_days")).alias("agreement_pct"),
+        )
+    )
+
+
+def readmission_chains(stays: DataFrame) -> DataFrame:
+    """Each stay's predecessor, the stay that began its chain, and the number of steps back to it.
+
+    A predecessor is the patient's stay with the latest discharge 1 to 30 days before the admission.
+    """
+    discharge = F.when(F.isnotnull("ended"), F.struct("day", "ended"))
+    links = (
+        _calendar(stays)
+        .withColumn("previous", F.last(discharge, ignorenulls=True).over(_before("day")))
+        .where(f"began IS NOT NULL AND datediff(day, previous.day) <= {READMISSION_DAYS}")
+        .groupBy("patient_id")
+        .agg(F.collect_list(F.struct("day", "previous.ended.*")).alias("links"))
+    )
+    traced = links.select("patient_id", F.inline(F.arrays_zip("links", _origins().alias("origin"))))
+    by_day = traced.selectExpr(
+        "patient_id",
+        "links.day AS admit_date",
+        "links.admission_id AS previous_admission_id",
+        "origin.stay AS origin",
+        "origin.steps AS depth",
+    )
+    return (
+        stays.dropna(subset="patient_id")
+        .join(by_day, ["patient_id", "admit_date"], "left")
+        .selectExpr(
+            "admission_id",
+            "patient_id",
+            "previous_admission_id",
+            "coalesce(origin, admission_id) AS index_admission_id",
+            "coalesce(depth, 0) AS depth",
+        )
+    )
+
+
+def _origins() -> Column:
+    """For each of a patient's ``links``, the ``stay`` that its chain leads back to in ``steps``.
+
+    Pointer doubling: ``up`` is the place of the link to follow next, or 0 at the start of a chain.
+    Every pass skips twice as far, so n links need log n passes.
+    """
+
+    def pointer(stay: Column, steps: Column, up: Column) -> Column:
+        return F.struct(stay.alias("stay"), steps.alias("steps"), up.cast("int").alias("up"))
+
+    def skip_ahead(pointers: Column, _: Column) -> Column:
+        def skipped(own: Column) -> Column:
+            above = F.get(pointers, own.up - 1)
+            further = pointer(above.stay, own.steps + above.steps, above.up)
+            return F.when(own.up == 0, own).otherwise(further)
+
+        return F.transform(pointers, skipped)
+
+    first = F.transform(
+        "links",
+        lambda link: pointer(
+            link.admission_id, F.lit(1), F.array_position("links.day", link.admit_date)
+        ),
+    )
+    return F.aggregate(F.expr("array_repeat(0, int(ceil(log2(size(links)))))"), first, skip_ahead)
+
+
+def care_episodes(stays: DataFrame) -> DataFrame:
+    """A patient's stays merged wherever they share a day. An open stay covers its first day only."""
+    stays = stays.dropna(subset="patient_id").withColumn(
+        "last_day", F.coalesce("discharge_date", "admit_date")
+    )
+    continues = F.max("last_day").over(_before("admit_date")) >= F.col("admit_date")
+    latest_start = F.max(F.expr("if(continues, NULL, admit_date)")).over(_before("admit_date"))
+    # Most stays begin their own episode, so only the days that continue one are joined back.
+    continuations = (
+        stays.groupBy("patient_id", "admit_date")
+        .agg(F.max("last_day").alias("last_day"))
+        .withColumn("continues", continues)
+        .withColumn("begun_on", latest_start)
+        .where("continues")
+        .select("patient_id", "admit_date", "begun_on")
+    )
+    return (
+        stays.join(continuations, ["patient_id", "admit_date"], "left")
+        .groupBy("patient_id", F.coalesce("begun_on", "admit_date").alias("start_date"))
+        .agg(
+            F.max("last_day").alias("end_date"),
+            F.count("*").alias("stays"),
+            F.count_distinct("hospital_id").alias("hospitals"),
+            F.sum("total_charges").alias("total_charges"),
+        )
+    )

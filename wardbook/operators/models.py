@@ -1,0 +1,213 @@
+"""Models learnt from the data with MLlib: readmission risk, expected charges and patient segments.
+
+``scored`` always means ``features.ordered_features``. Every model trains on all eligible rows.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.functions import risk
+from wardbook.operators.joins import join_with_nulls
+from wardbook.operators.outcomes import LABEL, labelled, ranking_quality
+from wardbook.schema import DOUBLE, LONG, TEXT, struct
+from wardbook.session import side_by_side, small_frame
+from wardbook.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+FIRST_SCORED_DAY = date(2023, 1, 1)
+
+
+def _log_amount(name: str) -> str:
+    """SQL for ln(1 + x), with null and negative amounts counting as 0."""
+    return f"log1p(greatest({name}, 0))"
+
+
+# Numeric descriptions of a stay. Logarithms and caps keep an absurd value from dominating a fit.
+_STAY_TERMS = (
+    "least(comorbidity_count, 15)",
+    "least(prior_admission_count, 30)",
+    "least(greatest(los_days, 0), 40)",
+    _log_amount("los_days"),
+    "int(los_days IS NULL)",
+    _log_amount("icu_hours"),
+    "int(had_icu_stay IS TRUE)",
+    "coalesce(age, 55)",
+    "int(medicare_eligible IS TRUE)",
+    "int(complex_discharge)",
+)
+
+# Categories that shift a prediction, and how much evidence it takes to realise half of a shift.
+_RISK_CATEGORIES = {
+    "discharge_disposition": 3,
+    "admission_type": 20,
+    "primary_diagnosis_code": 20,
+    "hospital_id": 20,
+}
+_CHARGE_CATEGORIES = {"primary_diagnosis_code": 1, "hospital_id": 15}
+
+
+def _features(terms: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(f'double({t})' for t in terms)})")).alias("features")
+
+
+def _linear(model, terms: Sequence[str]) -> Column:
+    """A fitted linear model as a plain expression, which Spark compiles with the rest."""
+    weighted = zip(model.coefficients, terms, strict=True)
+    return F.expr(" + ".join([f"{model.intercept}D", *(f"{w}D * {term}" for w, term in weighted)]))
+
+
+def _model_inputs(scored: DataFrame, categories: Mapping[str, int], *kept: str) -> DataFrame:
+    described = [f"{term} AS term_{place}" for place, term in enumerate(_STAY_TERMS)]
+    return materialize(scored.selectExpr("admission_id", "admit_date", *kept, *categories, *described))
+
+
+_TERM_COLUMNS = [f"term_{place}" for place in range(len(_STAY_TERMS))]
+
+
+def _with_category_shifts(
+    rows: DataFrame, fitted: DataFrame, categories: Mapping[str, int]
+) -> DataFrame:
+    """Add ``shift``: what a row's categories add to the linear prediction.
+
+    ``fitted`` holds the training rows with their ``residual`` and its ``evidence``. Each value's
+    shift is one Newton step, shrunk towards 0, which is also what an unseen value gets. The shifts
+    are tables to join, so there can be any number of hospitals and codes.
+    """
+
+    def shifts(name: str) -> DataFrame:
+        step = F.expr(f"sum(residual) / (sum(evidence) + {categories[name]}) AS shift_{name}")
+        return materialize(fitted.groupBy(name).agg(step))
+
+    tables = side_by_side(rows.sparkSession, shifts, categories)
+    for name, table in zip(categories, tables, strict=True):
+        rows = join_with_nulls(rows, table, [name], "left")
+    return rows.withColumn("shift", sum(F.zeroifnull(f"shift_{name}") for name in categories))
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def predict_readmissions(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+    """The chance of readmission of each stay from ``first_day`` on, learnt from those before it."""
+    stays = _model_inputs(scored, _RISK_CATEGORIES, LABEL, "readmission_risk_score")
+    is_earlier = F.expr(f"admit_date < DATE '{first_day}'")
+    training = labelled(stays.where(is_earlier)).withColumn("label", F.col(LABEL).cast("double"))
+
+    examples, readmitted = training.select(F.count("*"), F.count_if(LABEL)).first()
+    if 0 < readmitted < examples:
+        regression = LogisticRegression(regParam=min(1.0, 30 / examples), tol=1e-5)
+        log_odds = _linear(regression.fit(training.select("label", _features(_TERM_COLUMNS))), _TERM_COLUMNS)
+    else:
+        log_odds = F.lit(math.log((readmitted + 0.5) / (examples - readmitted + 0.5)))
+
+    fitted = training.withColumn("chance", _chance(log_odds)).selectExpr(
+        "*", "label - chance AS residual", "chance * (1 - chance) AS evidence"
+    )
+    later = _with_category_shifts(stays.where(~is_earlier), fitted, _RISK_CATEGORIES)
+    # Rounding hides the last bits, which depend on the order in which tasks finished.
+    probability = F.round(_chance(log_odds + F.col("shift")), 6).alias("probability")
+    return later.select("admission_id", LABEL, "readmission_risk_score", probability)
+
+
+def prediction_quality(predictions: DataFrame) -> DataFrame:
+    """The area under the ROC curve of the learnt ``probability`` next to the fixed score's."""
+    scores = "stack(2, 'model', round(probability, 4), 'fixed score', double(readmission_risk_score))"
+    stacked = predictions.selectExpr(LABEL, f"{scores} AS (scorer, score)")
+    return ranking_quality(stacked, "score", ["scorer"])
+
+
+def readmission_model(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+    """``predict_readmissions``, with its held-out quality written to the log."""
+    predictions = materialize(predict_readmissions(scored, first_day))
+    for scorer, positives, negatives, auc in prediction_quality(predictions).collect():
+        log.info("%s: AUC %s over %d later stays", scorer, auc, positives + negatives)
+    return predictions
+
+
+def charge_model(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+    """What each stay from ``first_day`` on should have cost, by a log-linear fit on earlier ones."""
+    stays = _model_inputs(scored.where("total_charges > 0"), _CHARGE_CATEGORIES, "total_charges")
+    is_earlier = F.expr(f"admit_date < DATE '{first_day}'")
+    training = stays.where(is_earlier).withColumn("label", F.log("total_charges"))
+
+    if training.isEmpty():
+        log_charges = F.lit(0.0)
+    else:
+        regression = LinearRegression(solver="normal", regParam=1e-4)
+        log_charges = _linear(regression.fit(training.select("label", _features(_TERM_COLUMNS))), _TERM_COLUMNS)
+
+    fitted = training.withColumns({"residual": F.col("label") - log_charges, "evidence": F.lit(1)})
+    later = _with_category_shifts(stays.where(~is_earlier), fitted, _CHARGE_CATEGORIES)
+    expected = F.greatest(F.round(F.exp(log_charges + F.col("shift")), 2), F.lit(0.01))
+    return later.withColumn("expected_charges", expected).selectExpr(
+        "admission_id",
+        "total_charges",
+        "expected_charges",
+        "total_charges / expected_charges AS charge_ratio",
+    )
+
+
+def risk_weight_refit(scored: DataFrame, penalty: float = 0.00005) -> DataFrame:
+    """The odds ratio of each term of the fixed score, by logistic regression.
+
+    The fit minimises the mean log loss plus ``penalty`` times the sum of the squared weights. Stays
+    with the same terms and label enter once, with their count as weight.
+    """
+    terms = [*risk.CORE_COUNTS, *risk.CORE_FLAGS, *risk.EXTRA_FLAGS]
+    values = [F.expr(f"coalesce(double({name}), 0) AS {name}") for name in terms]
+    usable = labelled(scored).where("los_days IS NOT NULL")
+    patterns = materialize(usable.groupBy(F.expr(f"double({LABEL}) AS label"), *values).count())
+
+    stays, both_labels = patterns.selectExpr("sum(count)", "min(label) < max(label)").first()
+    weights = {}
+    if both_labels:
+        regression = LogisticRegression(
+            weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+        )
+        model = regression.fit(patterns.select("label", "count", _features(terms)))
+        weights = dict(zip(terms, model.coefficients, strict=True), intercept=model.intercept)
+    rows = [(term, math.exp(weight), stays) for term, weight in weights.items()]
+    return small_frame(scored.sparkSession, rows, struct(term=TEXT, odds_ratio=DOUBLE, stays=LONG))
+
+
+USE_MEASURES = (
+    "total_admissions",
+    "total_inpatient_days",
+    "total_lifetime_charges",
+    "total_icu_hours",
+    "avg_comorbidity_count",
+)
+
+
+def patient_segments(patients: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """The patient mart in segments of similar use, by k-means on standardised log measures.
+
+    Segments are numbered from the lightest use to the heaviest.
+    """
+    known = materialize(patients.dropna(subset="patient_id").select("patient_id", *USE_MEASURES))
+    logs = [_log_amount(name) for name in USE_MEASURES]
+    moments = known.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in logs)).first()
+    scaled = [f"({x} - {mean}D) / {sd}D" for x, (mean, sd) in zip(logs, moments, strict=True) if sd]
+
+    if scaled:
+        points = known.select("*", _features(scaled))
+        model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
+        levels = [(sum(centre), place) for place, centre in enumerate(model.clusterCenters())]
+        numbers = F.lit([sorted(levels).index(level) for level in levels])
+        known = model.transform(points).withColumn("segment", F.get(numbers, "prediction"))
+    else:
+        known = known.withColumn("segment", F.lit(0))
+    return known.select("patient_id", "total_admissions", "total_lifetime_charges", "segment")

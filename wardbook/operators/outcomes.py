@@ -1,0 +1,175 @@
+"""Readmissions compared: with the nation, with the risk score, with case mix and over time.
+
+``scored`` always means ``features.ordered_features``, where every stay counts once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardbook.functions import exact
+from wardbook.operators import features, ranking
+from wardbook.operators.cleaning import Staging
+from wardbook.operators.joins import join_with_nulls
+from wardbook.sources.scratch import materialize
+
+LABEL = "readmitted_30_days"
+
+
+def labelled(stays: DataFrame) -> DataFrame:
+    """The stays whose sender said whether the patient came back."""
+    return stays.where(f"{LABEL} IS NOT NULL")
+
+
+def readmission_vs_annual_rate(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Each hospital quarter against the whole year's national rate, and ranked in its state."""
+    quarter = ("admit_year", "admit_quarter")
+    national = labelled(stays).groupBy("admit_year").agg(exact.rate(LABEL).alias("national_rate_pct"))
+    rates = (
+        labelled(stays)
+        .groupBy("hospital_id", *quarter)
+        .agg(F.count("*").alias("labelled_stays"), F.count_if(LABEL).alias("readmissions"))
+        .join(hospitals.selectExpr("hospital_id", "state AS hospital_state"), "hospital_id")
+        .join(national, "admit_year")
+        .withColumn("readmission_rate_pct", exact.percent("readmissions", "labelled_stays"))
+        .selectExpr(
+            "hospital_id",
+            *quarter,
+            "hospital_state",
+            "labelled_stays",
+            "readmissions",
+            "readmission_rate_pct",
+            "national_rate_pct",
+            "readmission_rate_pct - national_rate_pct AS vs_national",
+        )
+    )
+    return ranking.rank_descending(
+        rates,
+        ["hospital_state", *quarter],
+        "readmission_rate_pct",
+        "state_rank",
+        crowded=ranking.has_crowded_group(hospitals, ["state"]),
+    )
+
+
+def readmission_cube(staging: Staging) -> DataFrame:
+    """Totals for every combination of hospital state, age group and year."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("stays", "labelled", "readmissions")]
+    sums.append(F.sum("total_charges").alias("total_charges"))
+    # Patients are counted exactly, so the cube starts from one row per patient, state and year.
+    per_patient = (
+        features.with_hospitals(staging.admissions, staging.hospitals)
+        .groupBy("patient_id", "hospital_state", "admit_year")
+        .agg(
+            F.count("*").alias("stays"),
+            F.count(LABEL).alias("labelled"),
+            F.count_if(LABEL).alias("readmissions"),
+            F.sum("total_charges").alias("total_charges"),
+        )
+    )
+    axes = {"by_state": "hospital_state", "by_age": "age_group", "by_year": "admit_year"}
+    grouped_by = [(F.grouping(axis) == 0).alias(flag) for flag, axis in axes.items()]
+    return (
+        features.with_patients(per_patient, staging.patients)
+        .cube(*axes.values())
+        .agg(*grouped_by, *sums, F.count_distinct("patient_id").alias("patients"))
+        .select(
+            *axes,
+            *axes.values(),
+            "stays",
+            "patients",
+            "readmissions",
+            exact.percent("readmissions", "labelled").alias("readmission_rate_pct"),
+            "total_charges",
+        )
+    )
+
+
+def risk_tier_calibration(scored: DataFrame) -> DataFrame:
+    """Readmission rates per risk tier and ten-point band of the score."""
+    band = F.expr("bigint(floor(readmission_risk_score, -1)) AS score_band")
+    return (
+        labelled(scored)
+        .groupBy("risk_tier", band)
+        .agg(
+            F.count("*").alias("stays"),
+            F.count_if(LABEL).alias("readmissions"),
+            exact.rate(LABEL).alias("readmission_rate_pct"),
+            exact.mean("readmission_risk_score").alias("avg_risk_score"),
+            F.expr("count_if(los_days IS NULL) AS unknown_los"),
+        )
+    )
+
+
+def ranking_quality(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """The exact area under the ROC curve per group, with ties counting half.
+
+    It is read off the histogram of scores, so no pairs are formed. The score should have a limited
+    number of values, as one with fixed decimal places does.
+    """
+    up_to_here = Window.partitionBy(*by).orderBy(score)
+    beaten = F.sum("negatives").over(up_to_here) - F.col("negatives") / 2
+    return (
+        labelled(scored)
+        .groupBy(*by, score)
+        .agg(F.count_if(LABEL).alias("positives"), F.count_if(~F.col(LABEL)).alias("negatives"))
+        .withColumn("wins", F.col("positives") * beaten)
+        .groupBy(*by)
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.expr("try_divide(sum(wins), double(sum(positives)) * sum(negatives)) AS auc"),
+        )
+    )
+
+
+def risk_score_auc(scored: DataFrame) -> DataFrame:
+    """How well the fixed score ranks readmitted stays first, per year and age group."""
+    return ranking_quality(scored, "readmission_risk_score", ["admit_year", "age_group"])
+
+
+def risk_adjusted_readmissions(scored: DataFrame) -> DataFrame:
+    """Each hospital's yearly readmissions against those expected of its ages and risk tiers."""
+    stratum = ["admit_year", "age_group", "risk_tier"]
+    mix = materialize(
+        labelled(scored)
+        .groupBy("hospital_id", *stratum)
+        .agg(F.count("*").alias("stays"), F.count_if(LABEL).alias("observed"))
+    )
+    rates = mix.groupBy(*stratum).agg(F.expr("sum(observed) / sum(stays) AS rate"))
+    return (
+        join_with_nulls(mix, rates, stratum)
+        .groupBy("hospital_id", "admit_year")
+        .agg(
+            F.sum("stays").alias("stays"),
+            F.sum("observed").alias("observed"),
+            F.expr("sum(stays * rate) AS expected"),
+        )
+        .withColumn("observed_to_expected", F.try_divide("observed", "expected"))
+    )
+
+
+def readmission_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The hospital quarters in which two versions of the readmission mart differ."""
+    quarter = ["hospital_id", "admit_year", "admit_quarter"]
+    figures = {"admissions": "total_admissions", "rate": "readmission_rate_pct", "risk": "avg_risk_score"}
+    published = F.struct(*figures.values())
+    both = join_with_nulls(
+        before.select(*quarter, published.alias("before")),
+        after.select(*quarter, published.alias("after")),
+        quarter,
+        "full",
+    )
+    change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
+    return both.where("NOT before <=> after").select(
+        *quarter,
+        change.otherwise("restated").alias("change"),
+        *(
+            F.expr(f"{side}.{column} AS {name}_{side}")
+            for name, column in figures.items()
+            for side in ("before", "after")
+        ),
+    )

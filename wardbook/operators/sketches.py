@@ -1,0 +1,84 @@
+"""Estimates from summaries of bounded size, which merge before the shuffle whatever the skew."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# 2^13 registers: at most about 8 kB per sketch, and a standard error of 1.2%.
+_LOG_REGISTERS = 13
+
+# A reported percentile is off by at most one in this many positions.
+_PERCENTILE_ACCURACY = 2_000
+
+# Partial frequent-item sketches are merged in this many groups before the last merge.
+_MERGE_GROUPS = 64
+
+
+def patient_sketches(stays: DataFrame) -> DataFrame:
+    """Per hospital and year, the number of stays and a HyperLogLog sketch of their patients."""
+    # Sketches skip empty text, which is an id like any other, so they are given its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("patient_id"), _LOG_REGISTERS)
+    return (
+        stays.dropna(subset=["patient_id", "hospital_id"])
+        .groupBy("hospital_id", "admit_year")
+        .agg(F.count("*").alias("stays"), sketch.alias("sketch"))
+    )
+
+
+def distinct_patients(sketches: DataFrame) -> DataFrame:
+    """Estimated patients per hospital and year, per hospital, per year and overall."""
+    levels = F.lit(["hospital_year", "hospital", "year", "all"])
+    return (
+        sketches.cube("hospital_id", "admit_year")
+        .agg(
+            F.get(levels, F.grouping_id().cast("int")).alias("level"),
+            F.sum("stays").alias("stays"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients"),
+        )
+        .select("level", "hospital_id", "admit_year", "stays", "patients")
+    )
+
+
+def charge_percentiles(stays: DataFrame) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of charges per primary diagnosis and year."""
+    amounts = F.percentile_approx("total_charges", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY)
+    group = ("primary_diagnosis_code", "admit_year")
+    return (
+        stays.where("total_charges IS NOT NULL")
+        .groupBy(*group)
+        .agg(F.count("*").alias("stays"), amounts.alias("amounts"))
+        .selectExpr(*group, "stays", "amounts[0] AS p50", "amounts[1] AS p90", "amounts[2] AS p99")
+    )
+
+
+def frequent_diagnoses(
+    diagnoses: DataFrame, stays: DataFrame, *, one_in: int = 1_000, error: float = 0.0002
+) -> DataFrame:
+    """The combinations of primary and secondary code on at least one in ``one_in`` diagnoses.
+
+    One pass feeds a frequent-items sketch. Its counts are never too low, so no combination is
+    missed, and too high by at most ``error`` times the total.
+    """
+    # The sketch's error is 3.5 divided by the size of its table, which it fills to three quarters.
+    tracked = math.ceil(3.5 * 0.75 / error)
+    most_reported = math.ceil(1 / (1 / one_in - error))
+    combination = "struct<primary_diagnosis_code: string, icd_code: string>"
+    return (
+        diagnoses.join(stays, "admission_id")
+        .where("primary_diagnosis_code != '' AND icd_code != ''")
+        .selectExpr(
+            "to_json(struct(primary_diagnosis_code, icd_code)) AS item",
+            f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
+        )
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
+        .selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        .where("total_rows > 0")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
+        .where(f"count * {one_in} >= total_rows")
+        .withColumn("codes", F.from_json("item", combination))
+        .selectExpr("codes.*", "count AS estimated_rows", "total_rows")
+    )

@@ -1,0 +1,150 @@
+"""The network that patient transfers weave between hospitals.
+
+A transfer is a pair of one patient's stays at two different known hospitals, the second beginning
+on the day the first ends. Those pairs are never listed. A *handover* is a patient and a day with
+both departures and arrivals, and all transfers follow from how many stays left and reached each
+hospital in it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.operators import graph
+from wardbook.sources.scratch import materialize
+
+# With no more departures or no more arrivals than this, a handover has at most this many edges per
+# hospital. A larger one is routed through a relay node instead.
+MAX_DIRECT_SIDE = 4
+
+# The partners within a large handover are worked out in pieces of about this many stays.
+_STAYS_PER_PIECE = 1_024
+
+
+def _numbered(hospitals: DataFrame) -> DataFrame:
+    return materialize(hospitals.select("hospital_id", F.monotonically_increasing_id().alias("node")))
+
+
+def _handovers(stays: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row per ``handover`` and hospital ``node``. Handovers are numbered below zero."""
+    moves = (
+        stays.join(nodes, "hospital_id")
+        .selectExpr(
+            "patient_id",
+            "node",
+            "stack(2, discharge_date, 1, 0, admit_date, 0, 1) AS (day, departed, arrived)",
+        )
+        .dropna(subset=["patient_id", "day"])
+    )
+    handovers = materialize(
+        moves.groupBy("patient_id", "day")
+        .agg(
+            F.sum("departed").alias("all_departed"),
+            F.sum("arrived").alias("all_arrived"),
+            F.expr("min(node) != max(node) AS between_hospitals"),
+        )
+        .where("all_departed > 0 AND all_arrived > 0 AND between_hospitals")
+        .withColumn("handover", -1 - F.monotonically_increasing_id())
+    )
+    return materialize(
+        moves.join(handovers, ["patient_id", "day"])
+        .groupBy("handover", "all_departed", "all_arrived", "node")
+        .agg(F.sum("departed").alias("departed"), F.sum("arrived").alias("arrived"))
+    )
+
+
+def transfer_networks(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Each hospital's network of hospitals linked by transfers, and its direct partners."""
+    nodes = _numbered(hospitals)
+    members = _handovers(stays, nodes)
+    # The hospitals of a handover are all connected, so a star does as well as the real links.
+    centres = members.groupBy("handover").agg(F.min("node").alias("target"))
+    stars = members.join(materialize(centres), "handover").selectExpr("node AS source", "target")
+    placed = materialize(graph.connected_components(nodes, stars))
+    networks = placed.groupBy("component").agg(
+        F.min("hospital_id").alias("network_id"), F.count("*").alias("network_size")
+    )
+    return (
+        placed.join(materialize(networks), "component")
+        .join(_partner_counts(members), "node", "left")
+        .selectExpr("hospital_id", "network_id", "network_size", "coalesce(partners, 0) AS partners")
+    )
+
+
+def _partner_counts(members: DataFrame) -> DataFrame:
+    """How many other hospitals stand on the opposite side of any of a hospital's handovers.
+
+    A side is held as a bit set, 64 hospitals to a word, and a hospital's sets are ORed together.
+    """
+    sides = members.selectExpr(
+        "handover",
+        "node",
+        f"(all_departed + all_arrived) div {_STAYS_PER_PIECE} + 1 AS pieces",
+        "stack(2, true, departed, false, arrived) AS (sending, stays)",
+    ).where("stays > 0")
+    opposite = (
+        sides.groupBy("handover", "pieces", F.expr("NOT sending AS sending"), F.expr("node div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, node % 64)) AS bits"))
+        .withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
+    )
+    itself = "if(word = node div 64, shiftleft(1L, node % 64), 0)"
+    return (
+        sides.withColumn("piece", F.expr("pmod(xxhash64(node), pieces)"))
+        .join(opposite, ["handover", "sending", "piece"])
+        .groupBy("node", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("node")
+        .agg(F.expr(f"sum(bit_count(bits & ~{itself})) AS partners"))
+    )
+
+
+def transfer_hub_rank(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Each hospital's transfers in and out, and its PageRank with transfers as weights."""
+    nodes = _numbered(hospitals)
+    members = _handovers(stays, nodes)
+    volumes = materialize(
+        members.groupBy("node").agg(
+            F.expr("sum(arrived * (all_departed - departed)) AS transfers_in"),
+            F.expr("sum(departed * (all_arrived - arrived)) AS transfers_out"),
+        )
+    )
+    scores = graph.page_rank(nodes, _hops(nodes, members, volumes))
+    return (
+        nodes.join(scores, "node")
+        .join(volumes, "node", "left")
+        .selectExpr("hospital_id", "transfers_in", "transfers_out", "score AS hub_score")
+        .fillna(0, ["transfers_in", "transfers_out"])
+    )
+
+
+def _hops(nodes: DataFrame, members: DataFrame, volumes: DataFrame) -> list[DataFrame]:
+    """The share of each hospital's outgoing transfers that reaches each other hospital."""
+    direct = F.least("all_departed", "all_arrived") <= MAX_DIRECT_SIDE
+    senders = (
+        members.where("departed > 0")
+        .join(volumes.where("transfers_out > 0"), "node")
+        .selectExpr("*", "node AS source", "departed / transfers_out AS share")
+    )
+    receivers = members.where("arrived > 0").selectExpr("*", "node AS target", "arrived AS stays")
+
+    def hop(*edges: DataFrame, kept: int) -> DataFrame:
+        rows = nodes.selectExpr("node AS source", "node AS target", f"{kept}D AS share")
+        for more in edges:
+            rows = rows.union(more)
+        return materialize(rows.groupBy("source", "target").agg(F.sum("share").alias("share")))
+
+    straight = (
+        senders.where(direct)
+        .join(receivers.where(direct).select("handover", "target", "stays"), "handover")
+        .where("source != target")
+        .selectExpr("source", "target", "share * stays")
+    )
+    if members.where(~direct).isEmpty():
+        return [hop(straight, kept=0)]
+    # A relay sends to all of its receivers, so what it returns to the sender is taken off again.
+    into_relays = senders.where(~direct).selectExpr(
+        "source", "stack(2, handover, share, source, -share * arrived)"
+    )
+    out_of_relays = receivers.where(~direct).select("handover", "target", "stays")
+    return [hop(straight, into_relays, kept=0), hop(out_of_relays, kept=1)]

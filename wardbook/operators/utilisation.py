@@ -1,0 +1,101 @@
+"""How much hospital care is used: by cohorts, by the heaviest users, and night by night."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardbook.functions import exact
+from wardbook.operators import ranking
+from wardbook.operators.journeys import latest_admit_date
+from wardbook.session import side_by_side
+from wardbook.sources.scratch import materialize
+
+
+def patient_cohorts(stays: DataFrame) -> DataFrame:
+    """Patients by the quarter of their first stay, and how many are back in each later quarter."""
+    cohort = F.min("quarter").over(Window.partitionBy("patient_id"))
+    patient_quarters = (
+        stays.dropna(subset="patient_id")
+        .groupBy("patient_id", F.trunc("admit_date", "quarter").alias("quarter"))
+        .agg(F.count("*").alias("stays"), F.sum("total_charges").alias("charges"))
+        .withColumn("cohort_start", cohort)
+    )
+    since = F.expr("int(months_between(quarter, cohort_start) / 3) AS quarters_since")
+    # Every patient is active in the cohort's first quarter, so that is the largest count.
+    size = F.max("active_patients").over(Window.partitionBy("cohort_start"))
+    return (
+        patient_quarters.groupBy("cohort_start", since)
+        .agg(
+            F.count("*").alias("active_patients"),
+            F.sum("stays").alias("stays"),
+            F.sum("charges").alias("total_charges"),
+        )
+        .withColumn("cohort_size", size)
+        .select(
+            "cohort_start",
+            "quarters_since",
+            "cohort_size",
+            "active_patients",
+            "stays",
+            exact.percent("active_patients", "cohort_size").alias("active_pct"),
+            "total_charges",
+        )
+    )
+
+
+def top_decile_utilisers(patients: DataFrame) -> DataFrame:
+    """The patient mart's top tenth by stays or by lifetime charges, with all ties at the edge."""
+    known = materialize(
+        patients.dropna(subset="patient_id").select(
+            "patient_id", "total_admissions", "total_lifetime_charges", "high_utiliser"
+        )
+    )
+
+    def in_top_tenth(whole_units: Column) -> Column:
+        edge = ranking.top_share_edge(known, whole_units, one_in=10)
+        return (whole_units >= edge).eqNullSafe(True)
+
+    stays, cents = F.col("total_admissions"), F.col("total_lifetime_charges") * 100
+    by_stays, by_charges = side_by_side(known.sparkSession, in_top_tenth, [stays, cents])
+    return known.where(by_stays | by_charges).select(
+        "patient_id",
+        "total_admissions",
+        "total_lifetime_charges",
+        by_stays.alias("top_by_admissions"),
+        by_charges.alias("top_by_charges"),
+        "high_utiliser",
+    )
+
+
+def daily_bed_census(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Occupied beds per hospital and night, up to the latest admission. Open stays don't count.
+
+    A stay is one bed taken and one freed, whatever its length. Only the hospital's running total
+    is spread over the nights between changes.
+    """
+    so_far = Window.partitionBy("hospital_id").orderBy("day")
+    changes = (
+        stays.where("discharge_date > admit_date")
+        .selectExpr("hospital_id", "stack(2, admit_date, 1, discharge_date, -1) AS (day, change)")
+        .groupBy("hospital_id", "day")
+        .agg(F.sum("change").alias("change"))
+    )
+    spells = changes.select(
+        "hospital_id",
+        "day",
+        F.sum("change").over(so_far).alias("occupied_beds"),
+        F.date_sub(F.lead("day").over(so_far), 1).alias("last_night"),
+    )
+    return (
+        spells.withColumn("last_night", F.least("last_night", latest_admit_date(stays)))
+        .where("occupied_beds > 0 AND day <= last_night")
+        .join(hospitals.select("hospital_id", "bed_count"), "hospital_id")
+        .withColumn("occupancy_pct", exact.percent("occupied_beds", F.expr("greatest(bed_count, 0)")))
+        .selectExpr(
+            "hospital_id",
+            "explode(sequence(day, last_night)) AS census_date",
+            "occupied_beds",
+            "occupancy_pct",
+        )
+    )

@@ -1,0 +1,98 @@
+"""Small-file access on whatever file system Spark itself uses for a path."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, meaning the same from any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The folder's entries in order, without those that Spark regards as hidden."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def first_line(self, path: str) -> str:
+        """The first non-empty line of a UTF-8 file, up to its LF; "" if there is none."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            lines = getattr(self._jvm, "java.util.Scanner")(stream, "UTF-8").useDelimiter("\n")
+            while lines.hasNext():
+                if (line := lines.next()) not in ("", "\r"):
+                    return line
+            if failure := lines.ioException():
+                raise OSError(f"could not read {path}: {failure.toString()}")
+        return ""
+
+    def publish(self, path: str, text: str) -> None:
+        """Create a text file that appears complete or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Never replaces anything."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def claim(self, path: str) -> Marker | None:
+        """Create an empty file, unless someone else has."""
+        return Marker(self._fs, self._path(path)) if self._create_new(path) else None
+
+    def _create_new(self, path: str) -> bool:
+        target = self._path(path)
+        if self._fs.getUri().getScheme() != "file":
+            return self._fs.createNewFile(target)
+        # Hadoop's local file system checks and creates in two steps; Java's own does it in one.
+        self._fs.mkdirs(target.getParent())
+        return self._fs.pathToFile(target).createNewFile()
+
+    def modified(self, path: str) -> float:
+        """When the file was last written or touched, in seconds since the epoch."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a new folder inside ``parent`` that goes away when the application ends."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+
+class Marker:
+    """An empty file that this process created, and so may touch and remove."""
+
+    def __init__(self, file_system, path):
+        self._fs = file_system
+        self._path = path
+
+    def touch(self, now: float) -> None:
+        self._fs.setTimes(self._path, int(now * 1000), -1)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, False)

@@ -1,0 +1,44 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardbook.sources.files import Files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return Files(spark, shared).temporary_folder(shared, f"wardbook-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and continue from the written copy.
+
+    The copy outlives any executor and cuts the lineage. It also has a measured size, so Spark
+    broadcasts it only if it really is small.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. What a lost executor held is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
