@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.common import ranking
 from wardbook.functions import exact, labels
-from wardbook.operators import ranking
+from wardbook.operators.cleaning import Staging
 
 
-def hospital_write_off_exposure(costs: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """From cleaned costs: each hospital's yearly write-off, its top source and its state rank."""
+def hospital_write_off_exposure(staging: Staging) -> DataFrame:
+    """Each hospital's yearly write-off, the billing group behind most of it, and its state rank."""
     code = F.col("drg_code")
     largest_first = F.when(code.isNotNull(), F.struct(F.negative("write_off"), code))
     exposure = (
-        costs.withColumn("write_off", F.expr("cost_payment_gap * total_discharges"))
+        staging.costs.withColumn("write_off", F.expr("cost_payment_gap * total_discharges"))
         .dropna(subset=["write_off", "year"])
         .groupBy("hospital_id", "year", "drg_code")
         .agg(F.sum("total_discharges").alias("discharges"), F.sum("write_off").alias("write_off"))
@@ -24,26 +25,29 @@ def hospital_write_off_exposure(costs: DataFrame, hospitals: DataFrame) -> DataF
             F.sum("write_off").alias("total_write_off"),
             F.min_by(code, largest_first).alias("top_drg_code"),
         )
-        .join(hospitals, "hospital_id")
+        .join(staging.hospitals, "hospital_id")
         .select("hospital_id", "year", "state", "discharges", "total_write_off", "top_drg_code")
     )
-    crowded = ranking.has_crowded_group(hospitals, ["state"])
     return ranking.rank_descending(
-        exposure, ["state", "year"], "total_write_off", "state_rank", crowded=crowded
+        exposure,
+        ["state", "year"],
+        "total_write_off",
+        "state_rank",
+        crowded=staging.has_crowded_state,
     )
 
 
 def hospital_scorecard(readmission_mart: DataFrame, cost_mart: DataFrame) -> DataFrame:
     """Each hospital's yearly figures from both marts, side by side."""
-    admissions = F.sum("total_admissions")
+    admissions = "sum(total_admissions)"
     clinical = readmission_mart.groupBy("hospital_id", F.col("admit_year").alias("year")).agg(
-        admissions.alias("total_admissions"),
-        exact.percent(F.sum("readmissions"), admissions).alias("readmission_rate_pct"),
-        exact.percent(F.sum("high_risk_patients"), admissions).alias("high_risk_pct"),
+        F.expr(admissions).alias("total_admissions"),
+        exact.percent("sum(readmissions)", admissions).alias("readmission_rate_pct"),
+        exact.percent("sum(high_risk_patients)", admissions).alias("high_risk_pct"),
     )
     financial = cost_mart.groupBy("hospital_id", "year").agg(
         F.count("*").alias("cost_rows"),
-        exact.rate(F.col("cost_efficiency_flag") == labels.HIGH_COST).alias("high_cost_pct"),
+        exact.rate(f"cost_efficiency_flag = '{labels.HIGH_COST}'").alias("high_cost_pct"),
         F.sum("total_write_off_estimate").alias("total_write_off"),
     )
     key = ["hospital_id", "year"]
@@ -54,15 +58,15 @@ def drg_charge_growth(costs: DataFrame) -> DataFrame:
     """From cleaned costs: each billing group's charge per discharge against the year before."""
     by_year = Window.partitionBy("drg_code").orderBy("year")
     follows = F.col("year").cast("long") - F.lag("year").over(by_year) == 1
-    discharges = F.sum("total_discharges")
-    billed = F.expr("sum(avg_covered_charges * total_discharges)")
+    discharges, billed = "sum(total_discharges)", "sum(avg_covered_charges * total_discharges)"
+    change, base = map(exact.cents, ("weighted_charges - previous_charges", "previous_charges"))
     return (
         costs.where("drg_code IS NOT NULL AND year IS NOT NULL AND total_discharges > 0")
         .groupBy("drg_code", "year")
-        .agg(discharges.alias("discharges"), exact.ratio(billed, discharges).alias("weighted_charges"))
-        .withColumn("previous_charges", F.when(follows, F.lag("weighted_charges").over(by_year)))
-        .withColumn(
-            "growth_pct",
-            exact.percent(F.expr("weighted_charges - previous_charges"), "previous_charges"),
+        .agg(
+            F.expr(discharges).alias("discharges"),
+            exact.per_item(billed, discharges).alias("weighted_charges"),
         )
+        .withColumn("previous_charges", F.when(follows, F.lag("weighted_charges").over(by_year)))
+        .withColumn("growth_pct", exact.percent(change, base))
     )

@@ -8,16 +8,17 @@ more rows than the calendar has days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from wardbook.common import ranking
 from wardbook.functions import exact
 
 READMISSION_DAYS = 30
 
 
 def _before(order: Column | str) -> WindowSpec:
-    return Window.partitionBy("patient_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranking.preceding(["patient_id"], order)
 
 
 def _calendar(stays: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _with_next_stay(stays: DataFrame) -> DataFrame:
 
 
 def observed_readmissions(stays: DataFrame) -> DataFrame:
-    """For each closed stay, the patient's first stay anywhere that began after its discharge day."""
+    """For each closed stay, the patient's first stay anywhere that began after its last day."""
     return _with_next_stay(stays).select(
         "admission_id",
         "patient_id",
@@ -85,7 +86,7 @@ def readmission_label_audit(stays: DataFrame) -> DataFrame:
             F.expr("count_if(readmitted_30_days AND NOT observed_30_days) AS reported_only"),
             F.expr("count_if(observed_30_days AND NOT readmitted_30_days) AS observed_only"),
             F.expr("count_if(NOT readmitted_30_days AND NOT observed_30_days) AS both_false"),
-            exact.rate(F.expr("readmitted_30_days = observed_30_days")).alias("agreement_pct"),
+            exact.rate("readmitted_30_days = observed_30_days").alias("agreement_pct"),
         )
     )
 
@@ -152,7 +153,7 @@ def _origins() -> Column:
 
 
 def care_episodes(stays: DataFrame) -> DataFrame:
-    """A patient's stays merged wherever they share a day. An open stay covers its first day only."""
+    """A patient's stays merged wherever they share a day. An open stay covers only one."""
     stays = stays.dropna(subset="patient_id").withColumn(
         "last_day", F.coalesce("discharge_date", "admit_date")
     )

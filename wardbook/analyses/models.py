@@ -1,13 +1,14 @@
 """Models learnt from the data with MLlib: readmission risk, expected charges and patient segments.
 
-``scored`` always means ``features.ordered_features``. Every model trains on all eligible rows.
+``scored`` always means ``features.admission_features`` with ``count_once``. Every model trains on
+all eligible rows.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,12 +18,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.analyses.outcomes import labelled, ranking_quality
+from wardbook.common.concurrency import side_by_side
+from wardbook.common.frames import small_frame
+from wardbook.common.joins import join_with_nulls
+from wardbook.common.scratch import materialize
+from wardbook.common.sizing import measured
 from wardbook.functions import risk
-from wardbook.operators.joins import join_with_nulls
-from wardbook.operators.outcomes import LABEL, labelled, ranking_quality
-from wardbook.schema import DOUBLE, LONG, TEXT, struct
-from wardbook.session import side_by_side, small_frame
-from wardbook.sources.scratch import materialize
+from wardbook.schema import DOUBLE, LABEL, LONG, TEXT, struct
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +38,18 @@ def _log_amount(name: str) -> str:
 
 
 # Numeric descriptions of a stay. Logarithms and caps keep an absurd value from dominating a fit.
-_STAY_TERMS = (
-    "least(comorbidity_count, 15)",
-    "least(prior_admission_count, 30)",
-    "least(greatest(los_days, 0), 40)",
-    _log_amount("los_days"),
-    "int(los_days IS NULL)",
-    _log_amount("icu_hours"),
-    "int(had_icu_stay IS TRUE)",
-    "coalesce(age, 55)",
-    "int(medicare_eligible IS TRUE)",
-    "int(complex_discharge)",
-)
+_STAY_TERMS = {
+    "conditions": "least(comorbidity_count, 15)",
+    "earlier_stays": "least(prior_admission_count, 30)",
+    "days": "least(greatest(los_days, 0), 40)",
+    "log_days": _log_amount("los_days"),
+    "days_unknown": "int(los_days IS NULL)",
+    "log_icu_hours": _log_amount("icu_hours"),
+    "intensive_care": "int(had_icu_stay IS TRUE)",
+    "years_of_age": "coalesce(age, 55)",
+    "eligible": "int(medicare_eligible IS TRUE)",
+    "further_care": "int(complex_discharge)",
+}
 
 # Categories that shift a prediction, and how much evidence it takes to realise half of a shift.
 _RISK_CATEGORIES = {
@@ -57,23 +60,34 @@ _RISK_CATEGORIES = {
 }
 _CHARGE_CATEGORIES = {"primary_diagnosis_code": 1, "hospital_id": 15}
 
-
-def _features(terms: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'double({t})' for t in terms)})")).alias("features")
+# The columns of the patient mart that segments are formed by.
+USE_MEASURES = (
+    "total_admissions",
+    "total_inpatient_days",
+    "total_lifetime_charges",
+    "total_icu_hours",
+    "avg_comorbidity_count",
+)
 
 
-def _linear(model, terms: Sequence[str]) -> Column:
-    """A fitted linear model as a plain expression, which Spark compiles with the rest."""
-    weighted = zip(model.coefficients, terms, strict=True)
-    return F.expr(" + ".join([f"{model.intercept}D", *(f"{w}D * {term}" for w, term in weighted)]))
+def _features(terms: Collection[str]) -> Column:
+    values = ", ".join(f"double({term})" for term in terms)
+    return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
-def _model_inputs(scored: DataFrame, categories: Mapping[str, int], *kept: str) -> DataFrame:
-    described = [f"{term} AS term_{place}" for place, term in enumerate(_STAY_TERMS)]
-    return materialize(scored.selectExpr("admission_id", "admit_date", *kept, *categories, *described))
+def _earlier_and_later(scored: DataFrame, first_day: date, *kept: str) -> tuple[DataFrame, ...]:
+    """The stays before and from ``first_day``, with their terms and the ``kept`` columns."""
+    terms = (f"{term} AS {name}" for name, term in _STAY_TERMS.items())
+    is_later = f"admit_date >= DATE '{first_day}' AS is_later"
+    stays = materialize(scored.selectExpr("admission_id", is_later, *kept, *terms))
+    return stays.where("NOT is_later"), stays.where("is_later")
 
 
-_TERM_COLUMNS = [f"term_{place}" for place in range(len(_STAY_TERMS))]
+def _fitted(regression: LinearRegression | LogisticRegression, training: DataFrame) -> Column:
+    """The regression's linear predictor as a plain expression, which compiles with the rest."""
+    model = regression.fit(training.select("label", _features(_STAY_TERMS)))
+    weighted = (f"{w}D * {term}" for w, term in zip(model.coefficients, _STAY_TERMS, strict=True))
+    return F.expr(" + ".join([f"{model.intercept}D", *weighted]))
 
 
 def _with_category_shifts(
@@ -88,10 +102,9 @@ def _with_category_shifts(
 
     def shifts(name: str) -> DataFrame:
         step = F.expr(f"sum(residual) / (sum(evidence) + {categories[name]}) AS shift_{name}")
-        return materialize(fitted.groupBy(name).agg(step))
+        return measured(fitted.groupBy(name).agg(step))
 
-    tables = side_by_side(rows.sparkSession, shifts, categories)
-    for name, table in zip(categories, tables, strict=True):
+    for name, table in side_by_side(rows.sparkSession, shifts, categories).items():
         rows = join_with_nulls(rows, table, [name], "left")
     return rows.withColumn("shift", sum(F.zeroifnull(f"shift_{name}") for name in categories))
 
@@ -102,31 +115,30 @@ def _chance(log_odds: Column) -> Column:
 
 def predict_readmissions(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """The chance of readmission of each stay from ``first_day`` on, learnt from those before it."""
-    stays = _model_inputs(scored, _RISK_CATEGORIES, LABEL, "readmission_risk_score")
-    is_earlier = F.expr(f"admit_date < DATE '{first_day}'")
-    training = labelled(stays.where(is_earlier)).withColumn("label", F.col(LABEL).cast("double"))
+    kept = (LABEL, "readmission_risk_score")
+    earlier, later = _earlier_and_later(scored, first_day, *kept, *_RISK_CATEGORIES)
+    training = labelled(earlier).withColumn("label", F.col(LABEL).cast("double"))
 
     examples, readmitted = training.select(F.count("*"), F.count_if(LABEL)).first()
     if 0 < readmitted < examples:
-        regression = LogisticRegression(regParam=min(1.0, 30 / examples), tol=1e-5)
-        log_odds = _linear(regression.fit(training.select("label", _features(_TERM_COLUMNS))), _TERM_COLUMNS)
+        log_odds = _fitted(LogisticRegression(regParam=min(1.0, 30 / examples), tol=1e-5), training)
     else:
         log_odds = F.lit(math.log((readmitted + 0.5) / (examples - readmitted + 0.5)))
 
     fitted = training.withColumn("chance", _chance(log_odds)).selectExpr(
         "*", "label - chance AS residual", "chance * (1 - chance) AS evidence"
     )
-    later = _with_category_shifts(stays.where(~is_earlier), fitted, _RISK_CATEGORIES)
     # Rounding hides the last bits, which depend on the order in which tasks finished.
     probability = F.round(_chance(log_odds + F.col("shift")), 6).alias("probability")
-    return later.select("admission_id", LABEL, "readmission_risk_score", probability)
+    shifted = _with_category_shifts(later, fitted, _RISK_CATEGORIES)
+    return shifted.select("admission_id", *kept, probability)
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve of the learnt ``probability`` next to the fixed score's."""
-    scores = "stack(2, 'model', round(probability, 4), 'fixed score', double(readmission_risk_score))"
-    stacked = predictions.selectExpr(LABEL, f"{scores} AS (scorer, score)")
-    return ranking_quality(stacked, "score", ["scorer"])
+    scores = "'model', round(probability, 4), 'fixed score', double(readmission_risk_score)"
+    both = predictions.selectExpr(LABEL, f"stack(2, {scores}) AS (scorer, score)")
+    return ranking_quality(both, "score", ["scorer"])
 
 
 def readmission_model(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
@@ -138,25 +150,22 @@ def readmission_model(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) ->
 
 
 def charge_model(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
-    """What each stay from ``first_day`` on should have cost, by a log-linear fit on earlier ones."""
-    stays = _model_inputs(scored.where("total_charges > 0"), _CHARGE_CATEGORIES, "total_charges")
-    is_earlier = F.expr(f"admit_date < DATE '{first_day}'")
-    training = stays.where(is_earlier).withColumn("label", F.log("total_charges"))
+    """What each stay from ``first_day`` on should have cost, by a log-linear fit on the earlier."""
+    charged = scored.where("total_charges > 0")
+    earlier, later = _earlier_and_later(charged, first_day, "total_charges", *_CHARGE_CATEGORIES)
+    training = earlier.withColumn("label", F.log("total_charges"))
 
     if training.isEmpty():
         log_charges = F.lit(0.0)
     else:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        log_charges = _linear(regression.fit(training.select("label", _features(_TERM_COLUMNS))), _TERM_COLUMNS)
+        log_charges = _fitted(LinearRegression(solver="normal", regParam=1e-4), training)
 
     fitted = training.withColumns({"residual": F.col("label") - log_charges, "evidence": F.lit(1)})
-    later = _with_category_shifts(stays.where(~is_earlier), fitted, _CHARGE_CATEGORIES)
     expected = F.greatest(F.round(F.exp(log_charges + F.col("shift")), 2), F.lit(0.01))
-    return later.withColumn("expected_charges", expected).selectExpr(
-        "admission_id",
-        "total_charges",
-        "expected_charges",
-        "total_charges / expected_charges AS charge_ratio",
+    return (
+        _with_category_shifts(later, fitted, _CHARGE_CATEGORIES)
+        .select("admission_id", "total_charges", expected.alias("expected_charges"))
+        .withColumn("charge_ratio", F.expr("total_charges / expected_charges"))
     )
 
 
@@ -183,15 +192,6 @@ def risk_weight_refit(scored: DataFrame, penalty: float = 0.00005) -> DataFrame:
     return small_frame(scored.sparkSession, rows, struct(term=TEXT, odds_ratio=DOUBLE, stays=LONG))
 
 
-USE_MEASURES = (
-    "total_admissions",
-    "total_inpatient_days",
-    "total_lifetime_charges",
-    "total_icu_hours",
-    "avg_comorbidity_count",
-)
-
-
 def patient_segments(patients: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """The patient mart in segments of similar use, by k-means on standardised log measures.
 

@@ -1,22 +1,22 @@
 """Readmissions compared: with the nation, with the risk score, with case mix and over time.
 
-``scored`` always means ``features.ordered_features``, where every stay counts once.
+``scored`` always means ``features.admission_features`` with ``count_once``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.common import ranking
+from wardbook.common.joins import join_with_nulls
+from wardbook.common.scratch import materialize
 from wardbook.functions import exact
-from wardbook.operators import features, ranking
+from wardbook.operators import features
 from wardbook.operators.cleaning import Staging
-from wardbook.operators.joins import join_with_nulls
-from wardbook.sources.scratch import materialize
-
-LABEL = "readmitted_30_days"
+from wardbook.schema import LABEL
 
 
 def labelled(stays: DataFrame) -> DataFrame:
@@ -24,16 +24,16 @@ def labelled(stays: DataFrame) -> DataFrame:
     return stays.where(f"{LABEL} IS NOT NULL")
 
 
-def readmission_vs_annual_rate(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
+def readmission_vs_annual_rate(staging: Staging) -> DataFrame:
     """Each hospital quarter against the whole year's national rate, and ranked in its state."""
-    quarter = ("admit_year", "admit_quarter")
-    national = labelled(stays).groupBy("admit_year").agg(exact.rate(LABEL).alias("national_rate_pct"))
+    stays, quarter = labelled(staging.admissions), ("admit_year", "admit_quarter")
+    by_year = stays.groupBy("admit_year").agg(exact.rate(LABEL).alias("national_rate_pct"))
     rates = (
-        labelled(stays)
-        .groupBy("hospital_id", *quarter)
+        stays.groupBy("hospital_id", *quarter)
         .agg(F.count("*").alias("labelled_stays"), F.count_if(LABEL).alias("readmissions"))
-        .join(hospitals.selectExpr("hospital_id", "state AS hospital_state"), "hospital_id")
-        .join(national, "admit_year")
+        .join(staging.hospitals.selectExpr("hospital_id", "state AS hospital_state"), "hospital_id")
+        # The broadcast holds one row per calendar year.
+        .join(F.broadcast(by_year), "admit_year")
         .withColumn("readmission_rate_pct", exact.percent("readmissions", "labelled_stays"))
         .selectExpr(
             "hospital_id",
@@ -51,36 +51,58 @@ def readmission_vs_annual_rate(stays: DataFrame, hospitals: DataFrame) -> DataFr
         ["hospital_state", *quarter],
         "readmission_rate_pct",
         "state_rank",
-        crowded=ranking.has_crowded_group(hospitals, ["state"]),
+        crowded=staging.has_crowded_state,
     )
 
 
 def readmission_cube(staging: Staging) -> DataFrame:
-    """Totals for every combination of hospital state, age group and year."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("stays", "labelled", "readmissions")]
-    sums.append(F.sum("total_charges").alias("total_charges"))
-    # Patients are counted exactly, so the cube starts from one row per patient, state and year.
+    """Totals for every combination of hospital state, age group and year.
+
+    A distinct count inside a cube would shuffle every patient eight times. Instead each patient's
+    first row overall, per state and per year is marked. A patient has one age group, so the marks
+    add up like any other count, and the cube starts from one row per cell.
+    """
+    state, year = "hospital_state", "admit_year"
+    axes = {"by_state": state, "by_age": "age_group", "by_year": year}
+
+    def is_first(*within: str) -> Column:
+        rest = [axis for axis in (state, year) if axis not in within]
+        return F.row_number().over(Window.partitionBy("patient_id", *within).orderBy(*rest)) == 1
+
+    marks = {"once": is_first(), "per_state": is_first(state), "per_year": is_first(year)}
     per_patient = (
         features.with_hospitals(staging.admissions, staging.hospitals)
-        .groupBy("patient_id", "hospital_state", "admit_year")
+        .groupBy("patient_id", state, year)
         .agg(
             F.count("*").alias("stays"),
             F.count(LABEL).alias("labelled"),
             F.count_if(LABEL).alias("readmissions"),
             F.sum("total_charges").alias("total_charges"),
         )
+        .withColumns(marks)
     )
-    axes = {"by_state": "hospital_state", "by_age": "age_group", "by_year": "admit_year"}
-    grouped_by = [(F.grouping(axis) == 0).alias(flag) for flag, axis in axes.items()]
-    return (
+    amounts = ("stays", "labelled", "readmissions", "total_charges")
+    cells = (
         features.with_patients(per_patient, staging.patients)
-        .cube(*axes.values())
-        .agg(*grouped_by, *sums, F.count_distinct("patient_id").alias("patients"))
+        .groupBy(*axes.values())
+        .agg(
+            *(F.expr(f"sum({name}) AS {name}") for name in amounts),
+            *(F.expr(f"count(if({name}, patient_id, NULL)) AS {name}") for name in marks),
+            F.expr("count(patient_id) AS per_cell"),
+        )
+    )
+    patients = "if(by_state, if(by_year, per_cell, per_state), if(by_year, per_year, once))"
+    return (
+        cells.cube(*axes.values())
+        .agg(
+            *(F.expr(f"grouping({axis}) = 0 AS {flag}") for flag, axis in axes.items()),
+            *(F.expr(f"sum({name}) AS {name}") for name in (*amounts, *marks, "per_cell")),
+        )
         .select(
             *axes,
             *axes.values(),
             "stays",
-            "patients",
+            F.expr(patients).alias("patients"),
             "readmissions",
             exact.percent("readmissions", "labelled").alias("readmission_rate_pct"),
             "total_charges",
@@ -141,7 +163,8 @@ def risk_adjusted_readmissions(scored: DataFrame) -> DataFrame:
     )
     rates = mix.groupBy(*stratum).agg(F.expr("sum(observed) / sum(stays) AS rate"))
     return (
-        join_with_nulls(mix, rates, stratum)
+        # The broadcast holds eighteen rows per calendar year: six age groups by three tiers.
+        join_with_nulls(mix, F.broadcast(rates), stratum)
         .groupBy("hospital_id", "admit_year")
         .agg(
             F.sum("stays").alias("stays"),
@@ -155,7 +178,11 @@ def risk_adjusted_readmissions(scored: DataFrame) -> DataFrame:
 def readmission_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The hospital quarters in which two versions of the readmission mart differ."""
     quarter = ["hospital_id", "admit_year", "admit_quarter"]
-    figures = {"admissions": "total_admissions", "rate": "readmission_rate_pct", "risk": "avg_risk_score"}
+    figures = {
+        "admissions": "total_admissions",
+        "rate": "readmission_rate_pct",
+        "risk": "avg_risk_score",
+    }
     published = F.struct(*figures.values())
     both = join_with_nulls(
         before.select(*quarter, published.alias("before")),

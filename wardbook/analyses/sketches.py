@@ -74,7 +74,10 @@ def frequent_diagnoses(
             f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
         )
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"),
+        )
         .selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
         .where("total_rows > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")

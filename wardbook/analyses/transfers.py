@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators import graph
-from wardbook.sources.scratch import materialize
+from wardbook.common import graph
+from wardbook.common.scratch import materialize
+from wardbook.common.sizing import measured
 
 # With no more departures or no more arrivals than this, a handover has at most this many edges per
 # hospital. A larger one is routed through a relay node instead.
@@ -23,7 +24,7 @@ _STAYS_PER_PIECE = 1_024
 
 
 def _numbered(hospitals: DataFrame) -> DataFrame:
-    return materialize(hospitals.select("hospital_id", F.monotonically_increasing_id().alias("node")))
+    return materialize(hospitals.selectExpr("hospital_id", "monotonically_increasing_id() AS node"))
 
 
 def _handovers(stays: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -60,15 +61,16 @@ def transfer_networks(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
     members = _handovers(stays, nodes)
     # The hospitals of a handover are all connected, so a star does as well as the real links.
     centres = members.groupBy("handover").agg(F.min("node").alias("target"))
-    stars = members.join(materialize(centres), "handover").selectExpr("node AS source", "target")
+    stars = members.join(measured(centres), "handover").selectExpr("node AS source", "target")
     placed = materialize(graph.connected_components(nodes, stars))
     networks = placed.groupBy("component").agg(
         F.min("hospital_id").alias("network_id"), F.count("*").alias("network_size")
     )
     return (
-        placed.join(materialize(networks), "component")
+        placed.join(measured(networks), "component")
         .join(_partner_counts(members), "node", "left")
-        .selectExpr("hospital_id", "network_id", "network_size", "coalesce(partners, 0) AS partners")
+        .select("hospital_id", "network_id", "network_size", "partners")
+        .fillna(0, "partners")
     )
 
 
@@ -84,7 +86,8 @@ def _partner_counts(members: DataFrame) -> DataFrame:
         "stack(2, true, departed, false, arrived) AS (sending, stays)",
     ).where("stays > 0")
     opposite = (
-        sides.groupBy("handover", "pieces", F.expr("NOT sending AS sending"), F.expr("node div 64 AS word"))
+        sides.withColumns({"sending": F.expr("NOT sending"), "word": F.expr("node div 64")})
+        .groupBy("handover", "pieces", "sending", "word")
         .agg(F.expr("bit_or(shiftleft(1L, node % 64)) AS bits"))
         .withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
     )

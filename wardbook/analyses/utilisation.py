@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.analyses.journeys import latest_admit_date
+from wardbook.common import ranking
+from wardbook.common.concurrency import side_by_side
+from wardbook.common.scratch import materialize
 from wardbook.functions import exact
-from wardbook.operators import ranking
-from wardbook.operators.journeys import latest_admit_date
-from wardbook.session import side_by_side
-from wardbook.sources.scratch import materialize
 
 
 def patient_cohorts(stays: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def top_decile_utilisers(patients: DataFrame) -> DataFrame:
         )
     )
 
-    def in_top_tenth(whole_units: Column) -> Column:
-        edge = ranking.top_share_edge(known, whole_units, one_in=10)
-        return (whole_units >= edge).eqNullSafe(True)
+    def in_top_tenth(whole_units: str) -> Column:
+        edge = ranking.top_share_edge(known, F.expr(whole_units), one_in=10)
+        return (F.expr(whole_units) >= edge).eqNullSafe(True)
 
-    stays, cents = F.col("total_admissions"), F.col("total_lifetime_charges") * 100
-    by_stays, by_charges = side_by_side(known.sparkSession, in_top_tenth, [stays, cents])
+    measures = ["total_admissions", exact.cents("total_lifetime_charges")]
+    by_stays, by_charges = side_by_side(known.sparkSession, in_top_tenth, measures).values()
     return known.where(by_stays | by_charges).select(
         "patient_id",
         "total_admissions",
@@ -91,7 +91,7 @@ def daily_bed_census(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
         spells.withColumn("last_night", F.least("last_night", latest_admit_date(stays)))
         .where("occupied_beds > 0 AND day <= last_night")
         .join(hospitals.select("hospital_id", "bed_count"), "hospital_id")
-        .withColumn("occupancy_pct", exact.percent("occupied_beds", F.expr("greatest(bed_count, 0)")))
+        .withColumn("occupancy_pct", exact.percent("occupied_beds", "greatest(bed_count, 0)"))
         .selectExpr(
             "hospital_id",
             "explode(sequence(day, last_night)) AS census_date",

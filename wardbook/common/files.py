@@ -26,11 +26,20 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """A file's length in bytes. A folder's contents don't count."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
+    def modified(self, path: str) -> float:
+        """When the file was last written or touched, in seconds since the epoch."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def names(self, folder: str) -> list[str]:
         """The folder's entries in order, without those that Spark regards as hidden."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        names = (entries[place].getPath().getName() for place in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str:
@@ -53,46 +62,43 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Never replaces anything."""
-        if self.exists(target):
-            raise FileExistsError(target)
         destination = self._path(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
-    def claim(self, path: str) -> Marker | None:
+    def claim(self, path: str) -> Owned | None:
         """Create an empty file, unless someone else has."""
-        return Marker(self._fs, self._path(path)) if self._create_new(path) else None
-
-    def _create_new(self, path: str) -> bool:
         target = self._path(path)
-        if self._fs.getUri().getScheme() != "file":
-            return self._fs.createNewFile(target)
-        # Hadoop's local file system checks and creates in two steps; Java's own does it in one.
-        self._fs.mkdirs(target.getParent())
-        return self._fs.pathToFile(target).createNewFile()
-
-    def modified(self, path: str) -> float:
-        """When the file was last written or touched, in seconds since the epoch."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
-
-    def temporary_folder(self, parent: str, prefix: str) -> str:
+        if self._fs.getUri().getScheme() == "file":
+            # Hadoop's local file system checks and creates in two steps; Java's does it in one.
+            self._fs.mkdirs(target.getParent())
+            created = self._fs.pathToFile(target).createNewFile()
+        else:
+            created = self._fs.createNewFile(target)
+        return Owned(path, self._fs, target) if created else None
+
+    def temporary_folder(self, parent: str, prefix: str) -> Owned:
         """Make a new folder inside ``parent`` that goes away when the application ends."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+        path = f"{parent}/{prefix}-{uuid4().hex}"
+        folder = self._path(path)
+        self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
+        return Owned(path, self._fs, folder)
 
 
-class Marker:
-    """An empty file that this process created, and so may touch and remove."""
+class Owned:
+    """A file or folder that this process created, and so may touch and remove."""
 
-    def __init__(self, file_system, path):
+    def __init__(self, path: str, file_system, hadoop_path):
+        self.path = path
         self._fs = file_system
-        self._path = path
+        self._hadoop_path = hadoop_path
 
     def touch(self, now: float) -> None:
-        self._fs.setTimes(self._path, int(now * 1000), -1)
+        self._fs.setTimes(self._hadoop_path, int(now * 1000), -1)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, False)
+        self._fs.delete(self._hadoop_path, True)

@@ -5,12 +5,18 @@ Each iteration continues from written data, so plans stay short and a lost execu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.sources.scratch import materialize
+from wardbook.common.scratch import materialize
+
+# A task joins up the edges of this many Arrow batches at a time: by default 640,000, or 10 MB.
+BATCHES_AT_ONCE = 64
 
 _STEPS_PER_WRITE = 8
 
@@ -18,37 +24,53 @@ _STEPS_PER_WRITE = 8
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to ``nodes`` a ``component`` that linked nodes share. Links are ``source``, ``target``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
-    its neighbourhood with the lowest hash. The graph shrinks by a constant factor each time,
-    whatever its shape, so even one long path takes logarithmically many iterations.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes are renamed by a hash, which is
+    one-to-one on 64-bit integers, and each merges into the lowest name nearby. The graph shrinks by
+    a constant factor each time, so even one long path takes logarithmically many iterations.
     """
-    components = nodes.withColumn("component", F.col("node"))
-    edges = _both_ways(links)
-    iteration = 0
+    components = nodes.withColumn("component", F.xxhash64("node"))
+    edges = _renamed(links)
     while not edges.isEmpty():
-        iteration += 1
-        leaders = materialize(
-            edges.selectExpr("source", "explode(array(source, target)) AS near")
-            .groupBy("source")
-            .agg(F.expr(f"min_by(near, xxhash64({iteration}, near))"))
-        )
+        leaders = materialize(_lowest_nearby(edges))
         components = (
             components.join(leaders.toDF("component", "leader"), "component", "left")
-            .withColumn("component", F.coalesce("leader", "component"))
+            .withColumn("component", F.expr("xxhash64(coalesce(leader, component))"))
             .drop("leader")
         )
-        edges = _both_ways(
-            edges.where("source < target")
-            .join(leaders.toDF("source", "one"), "source")
+        edges = _renamed(
+            edges.join(leaders.toDF("source", "one"), "source")
             .join(leaders.toDF("target", "other"), "target")
             .selectExpr("one AS source", "other AS target")
         )
     return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    directed = "stack(2, source, target, target, source) AS (source, target)"
-    return materialize(links.where("source != target").selectExpr(directed).distinct())
+def _renamed(links: DataFrame) -> DataFrame:
+    edges = links.where("source != target").selectExpr(
+        "xxhash64(least(source, target)) AS source", "xxhash64(greatest(source, target)) AS target"
+    )
+    return materialize(edges.distinct())
+
+
+def _lowest_nearby(edges: DataFrame) -> DataFrame:
+    """For each ``node``, the lowest ``leader`` that it reaches within any one piece of the edges.
+
+    That covers at least its neighbours, however the edges happen to be cut into pieces.
+    """
+
+    # Defined in here so that it travels with the job, whether or not executors have this package.
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while piece := list(islice(batches, BATCHES_AT_ONCE)):
+            names, places = np.unique(pa.Table.from_batches(piece).columns, return_inverse=True)
+            ends, leader = places.reshape(2, -1), np.arange(len(names))
+            while not np.array_equal(*ends):
+                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(leader, leader[leader]):
+                    leader = leader[leader]
+                ends = leader[ends]
+            yield pa.record_batch([names, names[leader]], ["node", "leader"])
+
+    return edges.mapInArrow(join_up, "node long, leader long").groupBy("node").min("leader")
 
 
 def page_rank(

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach(rows: DataFrame, lookup: DataFrame, key: str, *more_keys: str) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add the columns of ``lookup``. Without a match they are null, and so is ``key``."""
     marked = lookup.selectExpr("*", "true AS _matched")
-    joined = rows.join(marked, [key, *more_keys], "left")
+    joined = rows.join(marked, key, "left")
     return joined.withColumn(key, F.expr(f"if(_matched, `{key}`, NULL)")).drop("_matched")
 
 

@@ -4,28 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardbook.operators.joins import join_with_nulls
-from wardbook.sources.scratch import materialize
+from wardbook.common.joins import join_with_nulls
+from wardbook.common.scratch import materialize
+from wardbook.common.sizing import measured
 
-# A window over a larger group than this is worth splitting.
-MAX_WINDOW_ROWS = 100_000
-
-_HASH_BUCKETS = 65_536
 _HISTOGRAM_BINS = 4_096
 
 
-def has_crowded_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether some group is too large for a plain window.
-
-    Groups are hashed into a fixed number of counters, so this costs a scan and next to no shuffle.
-    A large group shows as a counter far above the mean.
-    """
-    counters = rows.groupBy(F.pmod(F.xxhash64(*group), F.lit(_HASH_BUCKETS))).count()
-    excess = counters.selectExpr(f"max(count) - sum(count) / {_HASH_BUCKETS}").first()[0]
-    return excess is not None and excess > MAX_WINDOW_ROWS
+def preceding(group: Sequence[str], order: Column | str) -> WindowSpec:
+    """The rows of the group that come before the current one."""
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def sliced_row_number(
@@ -33,22 +24,21 @@ def sliced_row_number(
 ) -> DataFrame:
     """Number each group's rows from 1, cutting large groups into ranges that are numbered apart.
 
-    The range boundaries come from a sample, so the slices are written once before being read twice.
+    The range boundaries differ from run to run, so the slices are written before being read twice.
     """
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*group, "_slice")
         .count()
-        .select(*group, "_slice", F.sum("count").over(earlier).alias("_offset"))
+        .select(*group, "_slice", F.sum("count").over(preceding(group, "_slice")).alias("_offset"))
         .where("_offset IS NOT NULL")
     )
     within = Window.partitionBy(*group, "_slice").orderBy(*order)
     numbered = sliced.withColumn(name, F.row_number().over(within))
     return (
-        join_with_nulls(numbered, materialize(offsets), [*group, "_slice"], "left")
+        join_with_nulls(numbered, measured(offsets), [*group, "_slice"], "left")
         .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
         .drop("_slice", "_offset")
     )
@@ -57,7 +47,10 @@ def sliced_row_number(
 def rank_descending(
     rows: DataFrame, group: Sequence[str], value: str, name: str, *, crowded: bool
 ) -> DataFrame:
-    """Add 1 plus the number of the group's rows with a larger ``value``; ties share a rank."""
+    """Add 1 plus the number of the group's rows with a larger ``value``; ties share a rank.
+
+    ``crowded`` says that some group may be too large for a plain window.
+    """
     if not crowded:
         ranking = Window.partitionBy(*group).orderBy(F.desc(value))
         return rows.withColumn(name, F.rank().over(ranking).cast("long"))
@@ -74,14 +67,15 @@ def top_share_edge(rows: DataFrame, value: Column, one_in: int) -> int | None:
     fixed-size histogram that holds the edge, so 64-bit values take six passes at most.
     """
     values = rows.select(value.cast("long").alias("value")).dropna()
-    count, low, high = values.selectExpr("count(*)", "min(value)", "max(value)").first()
+    extent = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+    count, low, high = values.selectExpr(*extent).first()
     place = -(-count // one_in)
     while low != high:
         width = (high - low) // _HISTOGRAM_BINS + 1
         bins = (
             values.where(F.col("value").between(low, high))
             .groupBy(F.expr(f"value div {width}"))
-            .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .agg(*map(F.expr, extent))
             .collect()
         )
         for held in sorted(bins, key=lambda held: -held.high):

@@ -5,16 +5,16 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.sources.files import Files
+from wardbook.common.files import Files, Owned
 
 _SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
+def _new_folder(spark: SparkSession, purpose: str) -> Owned:
     shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
@@ -23,14 +23,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, shared).temporary_folder(shared, f"wardbook-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the written copy.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    return _new_folder(spark, purpose).path
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that lasts only for the block."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from a copy, written by default to a scratch folder.
 
     The copy outlives any executor and cuts the lineage. It also has a measured size, so Spark
     broadcasts it only if it really is small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{folder or scratch_folder(spark, 'step')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

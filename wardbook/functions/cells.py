@@ -2,15 +2,15 @@
 
 Spark's own casts are more lenient than a load may be: they read ``2022`` as a date, ``1e3`` as
 money and ``y`` as true. So a cell is cast only after its spelling has been checked.
+
+The functions give SQL text, so that the rules of a whole table reach Spark as one expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from wardbook.schema import BOOLEAN, DATE, TEXT, Field
 
+# The spellings that a load accepts.
 _TRUE = r"(?i)\A\p{IsWhite_Space}*(true|1|yes)\p{IsWhite_Space}*\z"
 _SPELLINGS = {
     "integer": r"\A *[+-]?[0-9]+ *\z",
@@ -19,65 +19,69 @@ _SPELLINGS = {
 }
 
 
-def filled(field: Field) -> Column:
+def filled(field: Field) -> str:
     """Whether the cell holds anything, be it only spaces. Never null."""
-    return F.expr(f"`{field.name}` IS NOT NULL AND `{field.name}` != ''")
+    return f"({field.name} IS NOT NULL AND {field.name} != '')"
+
+
+def _well_spelled(field: Field) -> str:
+    return f"{field.name} RLIKE r'{_SPELLINGS[field.type.typeName()]}'"
+
+
+def text(field: Field) -> str:
+    """The cell, with empty text as null."""
+    return f"if({field.name} = '', NULL, {field.name})"
 
 
-def value(field: Field) -> Column:
+def value(field: Field) -> str:
     """The cell in its column's type: null if blank or unreadable, but false for a boolean."""
-    cell = F.col(field.name)
     if field.type == TEXT:
-        return F.when(filled(field), cell)
+        return text(field)
     if field.type == BOOLEAN:
-        return filled(field) & cell.rlike(_TRUE)
-    return F.when(_well_spelled(field, cell), cell).try_cast(field.type.simpleString())
+        return f"coalesce({field.name} RLIKE r'{_TRUE}', false)"
+    checked = f"if({_well_spelled(field)}, {field.name}, NULL)"
+    return f"try_cast({checked} AS {field.type.simpleString()})"
 
 
-def _well_spelled(field: Field, cell: Column) -> Column:
-    return cell.rlike(_SPELLINGS[field.type.typeName()])
+def spelled(field: Field) -> str:
+    """A stored value as the text that a delivery would carry; the inverse of ``value``."""
+    if field.type == BOOLEAN:
+        return f"CASE {field.name} WHEN true THEN 'True' WHEN false THEN 'False' END"
+    return f"string({field.name})"
 
 
-def unreadable(field: Field) -> Column | None:
-    """Whether a number or date cell holds something that gives no value."""
+def unreadable(field: Field) -> str | None:
+    """Whether a number or date cell holds something that gives no value. None for other fields."""
     if field.type in (TEXT, BOOLEAN):
         return None
-    return filled(field) & value(field).isNull()
+    return f"({filled(field)} AND {value(field)} IS NULL)"
 
 
 # The rules below give the name of the cell's problem, or null for a sound cell. A rule that can
-# never fire for a field gives None instead of a Column.
+# never fire for a field gives None.
 
 
-def missing(field: Field) -> Column | None:
+def missing(field: Field) -> str | None:
     """``missing`` for a required cell that is null or empty."""
-    return F.when(~filled(field), "missing") if field.required else None
+    return f"if({filled(field)}, NULL, 'missing')" if field.required else None
 
 
-def misfit(field: Field) -> Column | None:
+def misfit(field: Field) -> str | None:
     """``too_long``, ``malformed`` or ``overflow`` for a cell that doesn't fit its column."""
     if field.type == BOOLEAN:
         return None
     if field.type == TEXT:
-        return F.when(F.length(field.name) > field.width, "too_long")
+        return f"if(length({field.name}) > {field.width}, 'too_long', NULL)"
     if field.type == DATE:
-        return F.when(unreadable(field), "malformed")
-    cause = F.when(_well_spelled(field, F.col(field.name)), "overflow").otherwise("malformed")
-    return F.when(unreadable(field), cause)
+        return f"if({unreadable(field)}, 'malformed', NULL)"
+    return f"if({unreadable(field)}, if({_well_spelled(field)}, 'overflow', 'malformed'), NULL)"
 
 
-def disallowed(field: Field) -> Column | None:
+def disallowed(field: Field) -> str | None:
     """``out_of_range`` or ``not_allowed`` for a cell that breaks its column's value rule."""
     if field.bounds:
-        return F.when(~value(field).between(*field.bounds), "out_of_range")
+        low, high = field.bounds
+        return f"if({value(field)} NOT BETWEEN {low} AND {high}, 'out_of_range', NULL)"
     if field.allowed:
-        return F.when(~F.col(field.name).isin("", *field.allowed), "not_allowed")
+        return f"if({field.name} NOT IN {('', *field.allowed)}, 'not_allowed', NULL)"
     return None
-
-
-def spelled(field: Field) -> Column:
-    """A stored value as the text that a delivery would carry; the inverse of ``value``."""
-    stored = F.col(field.name)
-    if field.type == BOOLEAN:
-        return F.when(stored, "True").when(~stored, "False")
-    return stored.cast("string")

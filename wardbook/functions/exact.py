@@ -1,7 +1,10 @@
 """Means, rates and ratios that are rounded exactly once, half away from zero.
 
 Spark's ``avg`` goes through a double for integers and rounds to six places for decimals, so
-``round(avg(x), 2)`` can miss by a cent: 23 readmissions in 160 stays come out as 14.37%.
+``round(avg(x), 2)`` can miss by a cent: 23 readmissions in 160 stays come out as 14.37%. Here an
+integer division counts the whole halves of the last place, and those decide the rounding.
+
+Arguments are column names or SQL expressions. Results are decimals, and null for a divisor of 0.
 """
 
 from __future__ import annotations
@@ -10,34 +13,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _rounded(halves: str, places: int) -> Column:
+    return F.expr(f"CAST({halves} * 5E-{places + 1}BD AS DECIMAL(18, {places}))")
+
+
+def cents(amount: str) -> str:
+    """SQL for an amount of money as a whole number, which divides ten times faster."""
+    return f"bigint(({amount}) * 100)"
 
 
-def ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
-    """The quotient of two integers or decimals, as a decimal; null if the denominator is 0."""
-    return _scaled_ratio(numerator, denominator, places, factor=1)
+def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
+    """The quotient of two whole numbers."""
+    return _rounded(f"div(({numerator}) * {2 * 10**places}L, nullif({denominator}, 0))", places)
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
-    """``part`` as a percentage of ``whole``, to two places; null if ``whole`` is 0."""
-    return _scaled_ratio(part, whole, places=2, factor=100)
+def percent(part: str, whole: str) -> Column:
+    """One whole number as a percentage of another, to two places."""
+    return ratio(f"({part}) * 100L", whole)
 
 
-def _scaled_ratio(
-    numerator: Column | str, denominator: Column | str, places: int, factor: int
-) -> Column:
-    # Whole halves of the last place decide the rounding, and integer division counts them exactly.
-    scaled = _column(numerator) * F.expr(f"{2 * factor * 10**places}L")
-    halves = F.call_function("div", scaled, F.nullifzero(denominator))
-    return (halves * F.expr(f"5E-{places + 1}BD")).cast(f"decimal(18,{places})")
+def per_item(total: str, count: str, places: int = 2) -> Column:
+    """A decimal total of any size, with no more than ``places`` places, divided by a count."""
+    scaled, divisor = f"({total}) * {2 * 10**places}", f"nullif({count}, 0)"
+    in_64_bits = f"div(try_cast({scaled} AS BIGINT), {divisor})"
+    return _rounded(f"coalesce({in_64_bits}, div({scaled}, {divisor}))", places)
 
 
-def mean(values: Column | str, places: int = 2) -> Column:
+def mean(values: str, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null values; null without any."""
-    return ratio(F.sum(values), F.count(values), places)
+    return per_item(f"sum({values})", f"count({values})", places)
 
 
-def rate(flags: Column | str) -> Column:
+def rate(flags: str) -> Column:
     """Aggregate: the percentage true among the non-null flags; null without any."""
-    return percent(F.count_if(flags), F.count(flags))
+    return percent(f"count_if({flags})", f"count({flags})")

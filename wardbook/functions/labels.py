@@ -23,6 +23,7 @@ class Bands:
         return _first_match(cases, self.otherwise)
 
 
+# Classes of beds, years of age, days in hospital and yearly discharges.
 HOSPITAL_SIZE = Bands({100: "Small", 300: "Medium", 600: "Large"}, "Extra-Large")
 AGE_GROUP = Bands({18: "Pediatric", 45: "Adult", 65: "Middle-Aged", 75: "Senior"}, "Elderly")
 STAY_LENGTH = Bands({2: "0-1 days", 4: "2-3 days", 8: "4-7 days", 15: "8-14 days"}, "15+ days")
@@ -72,10 +73,10 @@ def icd_chapter(name: str) -> Column:
     return _first_match(cases, "Other")
 
 
-def cost_flag(charges: Column, benchmark: Column) -> Column:
+def cost_flag(charges: str, benchmark: str) -> Column:
     """Whether charges lie strictly more than a quarter above or below their benchmark."""
-    return (
-        F.when(charges > benchmark * (1 + OUTLIER_MARGIN), HIGH_COST)
-        .when(charges < benchmark * (1 - OUTLIER_MARGIN), LOW_COST)
-        .otherwise(WITHIN_BENCHMARK)
-    )
+    cases = {
+        f"`{charges}` > `{benchmark}` * {1 + OUTLIER_MARGIN}": HIGH_COST,
+        f"`{charges}` < `{benchmark}` * {1 - OUTLIER_MARGIN}": LOW_COST,
+    }
+    return _first_match(cases, WITHIN_BENCHMARK)

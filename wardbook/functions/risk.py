@@ -3,7 +3,8 @@
 The score adds up weighted terms and is capped at 100. The tier is judged on the core terms alone,
 so it isn't simply a band of the score. A stay of unknown length scores 100 and is ``High``.
 
-Points are counted in tenths, which keeps all arithmetic in exact integers.
+Points are counted in tenths, which keeps all arithmetic in exact integers. Arguments are column
+names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,69 +19,64 @@ CORE_COUNTS = {"comorbidity_count": 4, "prior_admission_count": 3, "los_days": 1
 CORE_FLAGS = {"had_icu_stay": 10, "medicare_eligible": 8}
 EXTRA_FLAGS = {"long_stay_flag": 5, "complex_discharge": 6}
 
+# The cap of the score, and the core points at which the upper two tiers begin.
 MAX_SCORE = 100
 MEDIUM_FROM = 20
 HIGH_FROM = 50
 
+# The cleaned dispositions that mean further care.
 COMPLEX_DISPOSITIONS = ("Snf", "Rehab", "Home Health")
 
 TENTHS = 10
 _STEP = round(CORE_COUNTS["prior_admission_count"] * TENTHS)
 
 
-def complex_discharge() -> Column:
-    """Whether the cleaned disposition means further care. Never null."""
-    return F.col("discharge_disposition").isin(*COMPLEX_DISPOSITIONS).eqNullSafe(True)
-
-
-def _points(flags: Mapping[str, int]) -> Column:
+def _points(flags: Mapping[str, int]) -> str:
     terms = [f"{round(points * TENTHS)}L * {name}" for name, points in CORE_COUNTS.items()]
     terms += [f"if({name}, {points * TENTHS}, 0)" for name, points in flags.items()]
-    return F.expr(" + ".join(terms))
+    return f"({' + '.join(terms)})"
 
 
-def core_points() -> Column:
-    """Tenths of a point from the terms that decide the tier."""
-    return _points(CORE_FLAGS)
+# SQL for the points that decide the tier, and for all points before the cap.
+CORE_POINTS = _points(CORE_FLAGS)
+ALL_POINTS = _points(CORE_FLAGS | EXTRA_FLAGS)
 
 
-def all_points() -> Column:
-    """Tenths of a point from all terms, before the cap."""
-    return _points(CORE_FLAGS | EXTRA_FLAGS)
+def complex_discharge() -> Column:
+    """Whether the cleaned disposition means further care. Never null."""
+    return F.col("discharge_disposition").isin(*COMPLEX_DISPOSITIONS).eqNullSafe(True)
 
 
-def score(points: Column) -> Column:
+def score(points: str) -> Column:
     """The capped score, as a decimal with one place."""
-    return (F.least(points, F.lit(MAX_SCORE * TENTHS)) * F.expr("0.1")).cast("decimal(18,1)")
+    return F.expr(f"CAST(least({points}, {MAX_SCORE * TENTHS}) * 0.1 AS DECIMAL(18, 1))")
 
 
-def tier(core: Column) -> Column:
+def tier(core: str) -> Column:
     """``Low``, ``Medium`` or ``High``."""
-    return (
-        F.when(core < MEDIUM_FROM * TENTHS, "Low")
-        .when(core < HIGH_FROM * TENTHS, "Medium")
-        .otherwise("High")
+    return F.expr(
+        f"CASE WHEN {core} < {MEDIUM_FROM * TENTHS} THEN 'Low'"
+        f" WHEN {core} < {HIGH_FROM * TENTHS} THEN 'Medium' ELSE 'High' END"
     )
 
 
 # A stay that shares its admission day with others is scored once per stay of that day, each time
 # with one more prior admission. Its points then form an arithmetic series of ``length`` terms that
-# begins at ``first``, and the functions below sum that series up without listing it.
+# begins at ``first``. The functions below give SQL that sums such a series up without listing it.
 
 
-def series_end(first: Column, length: Column) -> Column:
-    """The last and highest term."""
-    return first + (length - 1) * _STEP
+def series_peak(first: str, length: str) -> str:
+    """The last and highest term, capped."""
+    return f"least({first} + ({length} - 1) * {_STEP}, {MAX_SCORE * TENTHS})"
 
 
-def series_below(first: Column, length: Column, limit: int) -> Column:
+def series_below(first: str, length: str, limit: int) -> str:
     """How many terms stay below ``limit`` points; none if the points are unknown."""
-    steps = F.call_function("div", limit * TENTHS + _STEP - 1 - first, F.lit(_STEP))
-    return F.least(length, F.greatest(steps, F.lit(0)))
+    return f"least({length}, greatest(div({limit * TENTHS + _STEP - 1} - {first}, {_STEP}), 0))"
 
 
-def series_total(first: Column, length: Column) -> Column:
-    """The sum of the capped terms, in tenths."""
+def series_total(first: str, length: str) -> str:
+    """The sum of the capped terms."""
     uncapped = series_below(first, length, MAX_SCORE)
-    rising = F.shiftright(uncapped * (first + series_end(first, uncapped)), 1)
-    return F.zeroifnull(rising) + (length - uncapped) * (MAX_SCORE * TENTHS)
+    rising = f"div({uncapped} * ({first} + {series_peak(first, uncapped)}), 2)"
+    return f"coalesce({rising}, 0) + ({length} - {uncapped}) * {MAX_SCORE * TENTHS}"

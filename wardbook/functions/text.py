@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_AFTER_SEPARATOR = r"(?<=[^\p{L}\p{Nd}])(?=\p{L})"
+_SEPARATOR = r"([^\p{L}\p{Nd}])"
+_PLAIN_TITLE = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)?\z"
 
 
 def title_case(name: str) -> Column:
     """Capitalise every run of letters and digits: ``self-pay`` becomes ``Self-Pay``.
 
-    ``initcap`` starts a word only after a space, so it serves just for text that has no other
-    separator. That is most text, and it is much faster than splitting.
+    ``initcap`` starts a word only after a space, so every separator is lent one for the occasion.
+    Most values are a word or two that need no change, and skip that work.
     """
-    text = F.col(name)
-    words = F.transform(
-        F.split(text, _AFTER_SEPARATOR),
-        lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2)))),
-    )
-    return F.when(text.rlike("[^A-Za-z ]"), F.array_join(words, "")).otherwise(F.initcap(text))
+    spaced = f"regexp_replace(`{name}`, r'{_SEPARATOR}', '$1 ')"
+    recased = f"regexp_replace(initcap({spaced}), r'{_SEPARATOR} ', '$1')"
+    return F.expr(f"if(`{name}` RLIKE r'{_PLAIN_TITLE}', `{name}`, {recased})")
 
 
 def code(name: str) -> Column:

@@ -6,7 +6,8 @@ stands, wherever it was cut off.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from enum import StrEnum
@@ -14,10 +15,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.quality import by_table
+from wardbook.common.frames import by_table, small_frame
 from wardbook.operators.upsert import LOAD_TIME
 from wardbook.schema import DATE, LONG, RUN_LOG_SCHEMA, TABLES, TEXT, struct
-from wardbook.session import small_frame
 from wardbook.sources.warehouse import Warehouse
 
 # How loads name themselves in the log.
@@ -28,6 +28,8 @@ _BATCH_NOTE = "batch "
 
 
 class Status(StrEnum):
+    """A batch went in, was refused, or came after a refused one on the same day."""
+
     LOADED = "loaded"
     FAILED = "failed"
     SKIPPED = "skipped"
@@ -51,12 +53,13 @@ def as_notes(outcomes: Iterable[Outcome]) -> dict[str, list]:
 
 def outcomes(warehouse: Warehouse, tables: Iterable[str] = TABLES) -> list[Outcome]:
     """All committed outcomes, by day and then in load order."""
-    found = [
-        Outcome(date.fromisoformat(name.removeprefix(_BATCH_NOTE)), table, Status(note[0]), *note[1:])
-        for table in tables
-        for name, note in warehouse.stored(table).notes.items()
-        if name.startswith(_BATCH_NOTE)
-    ]
+    found = []
+    for table in tables:
+        for name, note in warehouse.stored(table).notes.items():
+            if name.startswith(_BATCH_NOTE):
+                day = date.fromisoformat(name.removeprefix(_BATCH_NOTE))
+                status, rows_loaded, reason = note
+                found.append(Outcome(day, table, Status(status), rows_loaded, reason))
     return sorted(found, key=lambda outcome: outcome.day)
 
 
@@ -89,15 +92,24 @@ class RunLog:
         """The days whose runs came to their end, be it with a refused batch."""
         return self._days("finished")
 
-    def begin(self, days: Sequence[date]) -> None:
-        """Mark an attempt as under way. If one still is, it was killed, and is logged now."""
-        if self._days("under_way"):
-            self.end(error="the attempt ended without reporting back")
-        self._table.note(under_way=[str(day) for day in days])
-
-    def end(self, error: str | None = None) -> None:
-        """Log the attempt under way. With an ``error`` its days remain to be finished."""
-        days = sorted(self._days("under_way"))
+    @contextmanager
+    def attempt(self, days: Sequence[date]) -> Iterator[None]:
+        """Log the block as one run per day, however it ends.
+
+        An attempt that is killed can't log itself, so the next one does that for it.
+        """
+        if killed := sorted(self._days("under_way")):
+            self._append(killed, error="the attempt ended without reporting back")
+        self._table.commit(under_way=[str(day) for day in days])
+        try:
+            yield
+        except Exception as error:
+            self._append(days, error=f"{type(error).__name__}: {error}")
+            raise
+        self._append(days)
+
+    def _append(self, days: Sequence[date], error: str | None = None) -> None:
+        """Log one run per day. With an ``error`` the days remain to be finished."""
         finished = self.finished_days().union([] if error else days)
         last_id = self._last_run_id()
         done = outcomes(self._warehouse)
@@ -110,8 +122,9 @@ class RunLog:
             status = "failed" if message else "success"
             start = datetime.combine(day, LOAD_TIME)
             rows.append((run_id, JOB_NAME, RUN_TYPE, start, now, loaded, status, message, now))
-        self._table.append(
-            small_frame(self._warehouse.spark, rows, RUN_LOG_SCHEMA).coalesce(1),
+        logged = small_frame(self._warehouse.spark, rows, RUN_LOG_SCHEMA).coalesce(1)
+        self._table.commit(
+            self._table.draft_append(logged),
             last_run_id=last_id + len(rows),
             finished=[str(day) for day in sorted(finished)],
             under_way=[],

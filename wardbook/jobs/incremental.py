@@ -1,18 +1,18 @@
-"""Bringing the patient mart up to date by recomputing only the patients that loads have touched."""
+"""Updating the patient mart by recomputing only the patients that loads have touched."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wardbook.common.frames import stacked
+from wardbook.common.joins import join_with_nulls
+from wardbook.common.scratch import materialize, working_folder
 from wardbook.jobs import publish
 from wardbook.operators import marts, measures
 from wardbook.operators.cleaning import Staging
-from wardbook.operators.joins import attach, join_with_nulls
 from wardbook.schema import PATIENT_MART
-from wardbook.sources.scratch import materialize
 from wardbook.sources.warehouse import Warehouse
 
 _INPUTS = ("patients", "admissions", "diagnoses")
@@ -21,45 +21,62 @@ _INPUTS = ("patients", "admissions", "diagnoses")
 def update_patient_mart(warehouse: Warehouse) -> None:
     """Insert, replace or delete the touched patients' rows. The result equals a full rebuild."""
     with warehouse.writing():
-        mart, versions = warehouse.mart(PATIENT_MART), publish.stored_versions(warehouse)
+        mart, versions = warehouse.mart(PATIENT_MART), warehouse.versions()
         built_from = mart.notes.get("built_from")
         if built_from is None:
             publish.publish_marts(warehouse, [PATIENT_MART])
-            return
-        if all(versions[name] == built_from[name] for name in _INPUTS):
-            return
+        elif any(versions[name] != built_from[name] for name in _INPUTS):
+            with working_folder(warehouse.spark, "update") as folder:
+                touched = touched_patients(warehouse, built_from, folder)
+                staging = Staging(_records_of(warehouse, touched, folder).get)
+                stays = measures.scored_stays(staging, count_once=mart.notes["count_once"])
+                fresh = marts.patient_mart(stays, staging.patients)
+                rows = join_with_nulls(touched, fresh, ["patient_id"], "left")
+                mart.upsert(rows, remove="total_admissions IS NULL", built_from=versions)
 
-        staging = Staging(warehouse.read)
-        touched = materialize(touched_patients(warehouse, built_from))
-        # Stays go by the patient that they count for, which is null for a dropped or unknown one.
-        counted = attach(staging.admissions, staging.patients.select("patient_id"), "patient_id")
-        stays = materialize(join_with_nulls(counted, touched, ["patient_id"], "left_semi"))
-        fresh = marts.patient_mart(staging, measures.stay_measures(staging, stays))
-        rows = join_with_nulls(touched, fresh, ["patient_id"], "left")
-        mart.upsert(rows, remove=F.isnull("total_admissions"), built_from=versions)
 
-
-def touched_patients(warehouse: Warehouse, since: Mapping[str, int]) -> DataFrame:
-    """The mart rows that may differ from those built on the stored tables' versions ``since``.
+def touched_patients(
+    warehouse: Warehouse, since: Mapping[str, int], folder: str | None = None
+) -> DataFrame:
+    """The ids whose mart rows may differ from those built on the tables' versions ``since``.
 
     A changed row touches whoever it belonged to before as well as whoever it belongs to now. The
     null patient is touched through any of them who isn't, or wasn't, a valid patient.
     """
+    before = {name: warehouse.stored(name).read(since[name]) for name in _INPUTS}
 
     def then_and_now(name: str) -> DataFrame:
         table = warehouse.stored(name)
         changes = table.changes_since(since[name])
-        return table.read(since[name]).join(changes, table.key, "left_semi").unionByName(changes)
-
-    recoded = warehouse.read("admissions").join(then_and_now("diagnoses"), "admission_id", "semi")
-    stays = then_and_now("admissions").select("patient_id").union(recoded.select("patient_id"))
-    ids = stays.union(then_and_now("patients").select("patient_id")).distinct()
-
-    before = Staging(lambda name: warehouse.stored(name).read(since[name]))
-    always_valid = before.patients.join(Staging(warehouse.read).patients, "patient_id", "semi")
-    rows = F.expr("if(valid, array(patient_id), array(patient_id, NULL))")
-    return (
-        ids.join(always_valid.selectExpr("patient_id", "true AS valid"), "patient_id", "left")
-        .select(F.explode(rows).alias("patient_id"))
-        .distinct()
-    )
+        return before[name].join(changes, table.key, "left_semi").unionByName(changes)
+
+    # A recoded stay that has changed too is among the changed stays, so its earlier owner will do.
+    recoded = before["admissions"].join(then_and_now("diagnoses"), "admission_id", "left_semi")
+    owners = [then_and_now("patients"), then_and_now("admissions"), recoded]
+    ids = stacked(rows.select("patient_id") for rows in owners).distinct()
+
+    valid_now = Staging(warehouse.read).patients
+    always_valid = Staging(before.get).patients.join(valid_now, "patient_id", "left_semi")
+    marked = ids.join(always_valid.selectExpr("patient_id", "true AS valid"), "patient_id", "left")
+    rows = "explode(if(valid, array(patient_id), array(patient_id, NULL))) AS patient_id"
+    return materialize(marked.selectExpr(rows).distinct(), folder)
+
+
+def _records_of(warehouse: Warehouse, touched: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The stored rows behind the ``touched`` mart rows.
+
+    While those are few, they are picked out during the scans and no whole table is shuffled.
+    """
+    stored = {name: warehouse.read(name) for name in _INPUTS}
+    owners = touched
+    if not touched.where("patient_id IS NULL").isEmpty():
+        admitted = stored["admissions"].select("patient_id").distinct()
+        unknown = admitted.join(Staging(stored.get).patients, "patient_id", "left_anti")
+        owners = materialize(touched.union(unknown), folder)
+    stays = join_with_nulls(stored["admissions"], owners, ["patient_id"], "left_semi")
+    stays = materialize(stays, folder)
+    return {
+        "patients": stored["patients"].join(touched, "patient_id", "left_semi"),
+        "admissions": stays,
+        "diagnoses": stored["diagnoses"].join(stays, "admission_id", "left_semi"),
+    }

@@ -3,9 +3,9 @@
 Each day is one run over the tables in load order. A batch with any faulty line is refused whole,
 and the tables after it are skipped that day.
 
-The work goes table by table instead of day by day. Loads never delete, so a reference was good on
-a day exactly if its key had arrived by then. All waiting days of a table can thus be judged in one
-pass and applied in one commit: a backlog costs one look at each stored table, not one per day.
+Only the commits keep to that order. Several days are loaded in one pass, whose steps each work on
+all tables at once: parse the files, check them, and write the changed rows. So a backlog costs one
+look at each stored table and not one per day, and a small table never leaves the cluster idle.
 """
 
 from __future__ import annotations
@@ -13,22 +13,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardbook.jobs import history
-from wardbook.jobs.history import Outcome, RunLog, Status
-from wardbook.jobs.steps import with_retries
+from wardbook.common.scratch import materialize, working_folder
+from wardbook.jobs import history, verdicts
+from wardbook.jobs.history import Outcome, RunLog
+from wardbook.jobs.steps import for_each
 from wardbook.operators import checks, upsert
 from wardbook.schema import TABLES, TableSpec
 from wardbook.sources.deliveries import LINE_ORDER, Batches, Deliveries
-from wardbook.sources.scratch import cached
+from wardbook.sources.table import Manifest
 from wardbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# This keeps the findings of a pass below 2,048 per reason.
+MAX_DAYS_PER_PASS = 10
+
 StopRequest = Callable[[str], bool]
 
 
@@ -43,7 +45,7 @@ class OutOfOrder(ValueError):
 def load(
     warehouse: Warehouse,
     deliveries: Deliveries,
-    tables: Sequence[TableSpec] = tuple(TABLES.values()),
+    tables: Collection[TableSpec] = tuple(TABLES.values()),
     *,
     skip_after_refusal: bool = True,
     stop_before: StopRequest | None = None,
@@ -51,98 +53,86 @@ def load(
     """Load the days that aren't finished yet, and return the outcomes of all days so far.
 
     Nothing starts while a file is missing. With ``skip_after_refusal`` off, a refused batch holds
-    up only the lines that refer to its keys. ``stop_before`` is asked, with a table's name, before
-    that table's turn.
+    up only the batches that refer to its keys. ``stop_before`` is asked, with a table's name,
+    before that table is committed.
     """
+    specs = [spec for spec in TABLES.values() if spec in tables]
     with warehouse.writing():
         run_log = RunLog(warehouse)
-        waiting = deliveries.only(set(deliveries.days) - run_log.finished_days())
-        if waiting.days:
-            waiting.require_files(tables)
-            _require_order(waiting.days, history.outcomes(warehouse))
-            run_log.begin(waiting.days)
-            try:
-                for spec in tables:
-                    if stop_before and stop_before(spec.name):
-                        raise Stopped(f"stopped on request before {spec.name}")
-                    step = partial(_load_table, warehouse, waiting, spec, skip_after_refusal)
-                    with_retries(f"loading {spec.name}", step)
-            except Exception as error:
-                run_log.end(error=f"{type(error).__name__}: {error}")
-                raise
-            run_log.end()
+        waiting = deliveries.only(_waiting_days(warehouse, run_log, deliveries.days, specs))
+        waiting.require_files(specs)
+        for batches in waiting.grouped(specs, MAX_DAYS_PER_PASS):
+            days = list(batches[0].paths)
+            with run_log.attempt(days), working_folder(warehouse.spark, "load") as folder:
+                _Pass(warehouse, batches, folder).run(skip_after_refusal, stop_before)
         return history.outcomes(warehouse)
 
 
-def _require_order(waiting: Collection[date], done: Sequence[Outcome]) -> None:
-    seen = {outcome.day for outcome in done}
-    if late := [str(day) for day in waiting if day not in seen and seen and day < max(seen)]:
-        raise OutOfOrder(f"{', '.join(late)} came after {max(seen)}; deliver it under a later date")
-
-
-def _load_table(
-    warehouse: Warehouse, waiting: Deliveries, spec: TableSpec, skip_after_refusal: bool
-) -> None:
-    done = history.outcomes(warehouse)
-    days = set(waiting.days) - {o.day for o in done if o.table == spec.name}
-    refused = {o.day for o in done if o.status is Status.FAILED}
-    if skipped := (days & refused if skip_after_refusal else set()):
-        passed_over = [Outcome(day, spec.name, Status.SKIPPED) for day in sorted(skipped)]
-        warehouse.stored(spec.name).note(**history.as_notes(passed_over))
-    for batches in waiting.only(days - skipped).batches(spec):
-        with cached(batches.lines):
-            _apply(warehouse, batches, _judge(warehouse, batches))
-
-
-def loaded_parents(warehouse: Warehouse, spec: TableSpec) -> dict[str, DataFrame]:
-    """The keys that the lines of ``spec`` may refer to, each from the day on which it was loaded."""
-    return {
-        parent.name: warehouse.stored(parent.name)
-        .history()
-        .selectExpr(f"{parent.key} AS known_key", "first_batch_date AS known_from")
-        for parent in spec.parents
-    }
-
-
-def _judge(warehouse: Warehouse, batches: Batches) -> list[Outcome]:
-    """Accept or refuse each day. Only one summary row per day leaves the cluster."""
-    spec, lines = batches.spec, batches.lines
-    # Cell values stay out of the reason, since logs are read more widely than patient data.
-    faults = checks.all_faults(lines, spec, loaded_parents(warehouse, spec)).selectExpr(
-        "batch_date", "column_name || ': ' || problem AS fault", "line_id"
-    )
-    summaries = (
-        lines.select("batch_date")
-        .unionByName(faults, allowMissingColumns=True)
-        .groupBy("batch_date", "fault")
-        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line"))
-        .collect()
-    )
-    outcomes = []
-    for day in batches.days:
-        found = [summary for summary in summaries if summary.batch_date == day]
-        if problems := sorted(_describe(summary) for summary in found if summary.fault):
-            reason = f"{spec.name} of {day} refused: {'; '.join(problems)}"
-            log.warning(reason)
-            outcomes.append(Outcome(day, spec.name, Status.FAILED, reason=reason))
-        else:
-            outcomes.append(Outcome(day, spec.name, Status.LOADED, sum(s.lines for s in found)))
-    return outcomes
-
-
-def _describe(summary) -> str:
-    where = "" if summary.first_line is None else f", from line {summary.first_line}"
-    return f"{summary.fault} ({summary.lines}x{where})"
-
-
-def _apply(warehouse: Warehouse, batches: Batches, outcomes: Sequence[Outcome]) -> None:
-    """Commit the accepted days' rows together with all the outcomes."""
-    name = batches.spec.name
-    table, notes = warehouse.stored(name), history.as_notes(outcomes)
-    accepted = [f"DATE '{outcome.day}'" for outcome in outcomes if outcome.rows_loaded]
-    if not accepted:
-        table.note(**notes)
-        return
-    lines = batches.lines.where(f"batch_date IN ({', '.join(accepted)})")
-    versions = upsert.latest_versions(lines, batches.spec, LINE_ORDER)
-    table.upsert(upsert.merged_rows(versions, table.lookup(lines), TABLES[name]), **notes)
+def _waiting_days(
+    warehouse: Warehouse, run_log: RunLog, delivered: Collection[date], specs: Sequence[TableSpec]
+) -> set[date]:
+    waiting = set(delivered) - run_log.finished_days()
+    for spec in specs:
+        settled = {outcome.day for outcome in history.outcomes(warehouse, [spec.name])}
+        unsettled = set(delivered) - settled
+        if settled and unsettled and min(unsettled) < max(settled):
+            raise OutOfOrder(
+                f"{spec.name} of {min(unsettled)} came after {max(settled)} had been loaded;"
+                " deliver it under a later date"
+            )
+        waiting |= unsettled
+    return waiting
+
+
+class _Pass:
+    """One attempt at the batches of several days. It leaves out those already committed."""
+
+    def __init__(self, warehouse: Warehouse, batches: Sequence[Batches], folder: str):
+        self._warehouse = warehouse
+        self._folder = folder
+        self._days = list(batches[0].paths)
+        self._batches = {own.spec.name: own for own in batches}
+        self._settled = history.outcomes(warehouse)
+
+    def run(self, skip_after_refusal: bool, stop_before: StopRequest | None) -> None:
+        spark, names = self._warehouse.spark, list(self._batches)
+        staged = for_each(spark, "reading", self._stage, names)
+        found = for_each(spark, "checking", lambda name: self._check(name, staged), names)
+        decided = verdicts.decide(self._days, found, self._settled, skip_after_refusal)
+        outcomes = {name: [o for o in decided if o.table == name] for name in names}
+        drafts = for_each(
+            spark, "writing", lambda name: self._draft(name, staged[name], outcomes[name]), names
+        )
+        for name in names:
+            if stop_before and stop_before(name):
+                raise Stopped(f"stopped on request before {name}")
+            if outcomes[name]:
+                self._commit(name, drafts[name], outcomes[name])
+
+    def _stage(self, name: str) -> DataFrame:
+        """The table's lines, parsed once: typed, and with the ``reason`` of a faulty cell."""
+        done = {outcome.day for outcome in self._settled if outcome.table == name}
+        batches = self._batches[name].only(day for day in self._days if day not in done)
+        lines = batches.lines(self._warehouse.spark)
+        judged = lines.withColumn("reason", checks.first_reason(batches.spec))
+        return materialize(upsert.typed(judged, batches.spec), self._folder)
+
+    def _check(self, name: str, staged: dict[str, DataFrame]) -> list[verdicts.Finding]:
+        return verdicts.findings(self._warehouse, staged, self._days, self._batches[name].spec)
+
+    def _draft(self, name: str, lines: DataFrame, outcomes: Sequence[Outcome]) -> Manifest | None:
+        accepted = [f"DATE '{outcome.day}'" for outcome in outcomes if outcome.rows_loaded]
+        if not accepted:
+            return None
+        table = self._warehouse.stored(name)
+        lines = lines.where(f"batch_date IN ({', '.join(accepted)})")
+        versions = upsert.latest_versions(lines, self._batches[name].spec, LINE_ORDER)
+        return table.draft_upsert(upsert.merged_rows(versions, table.lookup(lines), TABLES[name]))
+
+    def _commit(self, name: str, draft: Manifest | None, outcomes: Sequence[Outcome]) -> None:
+        self._warehouse.stored(name).commit(draft, **history.as_notes(outcomes))
+        for outcome in outcomes:
+            if outcome.reason:
+                log.warning(outcome.reason)
+            else:
+                log.info("%s of %s %s", name, outcome.day, outcome.status)

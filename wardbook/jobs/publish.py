@@ -8,26 +8,19 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.jobs.steps import with_retries
-from wardbook.operators import marts, quality
+from wardbook.common.frames import by_table, stacked
+from wardbook.common.scratch import cached
+from wardbook.jobs.steps import for_each
+from wardbook.operators import quality
 from wardbook.operators.cleaning import Staging
-from wardbook.schema import COST_MART, MARTS, PATIENT_MART, READMISSION_MART, TABLES
-from wardbook.session import side_by_side
-from wardbook.sources.scratch import cached
+from wardbook.operators.marts import STANDARD, Conventions, Marts
+from wardbook.schema import MARTS, PATIENT_MART, READMISSION_MART
 from wardbook.sources.warehouse import Warehouse
 
 STAGING = "staging"
 ANALYTICS = "analytics"
 LAYERS = (STAGING, ANALYTICS)
 
-# Most reports ask for one year, and then read only its folder.
-_PARTITIONS = {READMISSION_MART: ["admit_year"], COST_MART: ["year"], PATIENT_MART: []}
-
-
-def stored_versions(warehouse: Warehouse) -> dict[str, int]:
-    """The current version of each stored table. A mart notes those that it was built from."""
-    return {name: warehouse.stored(name).version for name in TABLES}
-
 
 def publish_views(warehouse: Warehouse) -> list[str]:
     """Make the cleaned tables available to the session's SQL, and return their names."""
@@ -37,45 +30,44 @@ def publish_views(warehouse: Warehouse) -> list[str]:
     return list(views)
 
 
-def publish_marts(warehouse: Warehouse, names: Collection[str] = MARTS) -> None:
-    """Replace the named marts in full. The two that rest on stays share one pass over them."""
+def publish_marts(
+    warehouse: Warehouse, names: Collection[str] = MARTS, conventions: Conventions = STANDARD
+) -> None:
+    """Replace the named marts in full. None is published before all have been written."""
     with warehouse.writing():
-        staging, versions = Staging(warehouse.read), stored_versions(warehouse)
-        shared = READMISSION_MART in names and PATIENT_MART in names
-        with cached(marts.mart_inputs(staging)) if shared else nullcontext() as stays:
-            build = marts.by_name(staging, stays)
-
-            def publish(name: str) -> None:
-                table, rows = warehouse.mart(name), build(name)
-                with_retries(
-                    f"building {name}",
-                    lambda: table.replace(rows, _PARTITIONS[name], built_from=versions),
-                )
-
-            side_by_side(warehouse.spark, publish, names)
-
-
-def rebuild(warehouse: Warehouse, layers: Collection[str] = LAYERS) -> DataFrame:
+        marts, versions = Marts(Staging(warehouse.read), conventions), warehouse.versions()
+        shares_stays = READMISSION_MART in names and PATIENT_MART in names
+        with cached(marts.stays) if shares_stays else nullcontext():
+            drafts = for_each(
+                warehouse.spark,
+                "building",
+                lambda name: warehouse.mart(name).draft_replace(marts.read(name)),
+                names,
+            )
+        for name, draft in drafts.items():
+            mart = warehouse.mart(name)
+            mart.commit(draft, built_from=versions, count_once=conventions.count_once)
+
+
+def rebuild(
+    warehouse: Warehouse, layers: Collection[str] = LAYERS, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Publish the chosen layers without loading. Returns each object's size and failed tests."""
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"choose layers from {LAYERS}, not {layers}")
-    published = {}
+    published = []
     if STAGING in layers:
-        published |= {name: warehouse.spark.table(name) for name in publish_views(warehouse)}
-    if ANALYTICS in layers:
-        publish_marts(warehouse)
-        published |= {name: warehouse.read(name) for name in MARTS}
-
-    sizes = quality.by_table(
-        {name: rows.selectExpr("count(*) AS row_count") for name, rows in published.items()}
-    )
+        views = {name: warehouse.spark.table(name) for name in publish_views(warehouse)}
+        published.append(_sizes(views, STAGING).selectExpr("*", "bigint(NULL) AS failed_tests"))
     if ANALYTICS in layers:
-        tests = quality.quality_report(published.get, quality.MART_TESTS)
+        publish_marts(warehouse, conventions=conventions)
+        marts = {name: warehouse.read(name) for name in MARTS}
+        tests = quality.quality_report(marts.get, quality.MART_TESTS)
         failed = tests.groupBy("table_name").agg(F.expr("count_if(NOT passed) AS failed_tests"))
-        sizes = sizes.join(failed, "table_name", "left")
-    else:
-        sizes = sizes.selectExpr("*", "bigint(NULL) AS failed_tests")
-    layer = F.when(F.col("table_name").isin(*MARTS), ANALYTICS).otherwise(STAGING)
-    return sizes.select(
-        F.expr("table_name AS model"), layer.alias("layer"), "row_count", "failed_tests"
-    )
+        published.append(_sizes(marts, ANALYTICS).join(failed, "table_name"))
+    return stacked(published).withColumnRenamed("table_name", "model")
+
+
+def _sizes(tables: dict[str, DataFrame], layer: str) -> DataFrame:
+    size = (f"'{layer}' AS layer", "count(*) AS row_count")
+    return by_table({name: rows.selectExpr(*size) for name, rows in tables.items()})

@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from wardbook.common.scratch import materialize
 from wardbook.operators import checks, upsert
 from wardbook.schema import TableSpec
-from wardbook.sources.scratch import materialize
 from wardbook.sources.warehouse import Warehouse
 
 
@@ -20,11 +20,11 @@ def load_sound_lines(
     ``parents`` are the ``checks.parent_keys`` that lines may refer to. Both tables are keyed, so
     loading the same lines again changes nothing.
     """
+    judged = materialize(checks.with_reasons(lines, spec, parents))
+    sound = judged.where("reasons IS NULL")
+    versions = materialize(upsert.latest_versions(upsert.typed(sound, spec), spec))
     with warehouse.writing():
-        faulty = materialize(checks.set_aside(lines, spec, parents))
-        warehouse.quarantine(spec.name).upsert(faulty)
-        sound = lines.join(faulty, "line_id", "left_anti")
-        versions = materialize(upsert.latest_versions(sound, spec))
+        warehouse.quarantine(spec.name).upsert(judged.where("reasons IS NOT NULL").distinct())
         table = warehouse.stored(spec.name)
         table.upsert(upsert.merged_rows(versions, table.lookup(versions), spec))
     return versions.selectExpr(spec.key, "line_id AS source_line_id")

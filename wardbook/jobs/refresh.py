@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.common.frames import small_frame
 from wardbook.jobs import publish
 from wardbook.jobs.history import Status
 from wardbook.jobs.load import StopRequest, load
+from wardbook.jobs.steps import for_each, with_retries
 from wardbook.operators import quality
+from wardbook.operators.marts import STANDARD, Conventions
 from wardbook.schema import BOOLEAN, LONG, MARTS, TABLES, TEXT, struct
-from wardbook.session import small_frame
 from wardbook.sources.deliveries import Deliveries
 from wardbook.sources.warehouse import Warehouse
 
 
-class Finding(NamedTuple):
-    """One item of one stage. ``value`` counts rows, or for a test its failures."""
+class Item(NamedTuple):
+    """One table or test in one stage. ``value`` counts rows, or for a test its failures."""
 
     stage: str
     item: str
@@ -32,32 +36,38 @@ class RefreshFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Report:
-    """The findings of every stage that ran."""
+    """The items of every stage that ran."""
 
-    findings: list[Finding]
+    items: list[Item]
 
     @property
     def failed_stage(self) -> str | None:
-        return next((finding.stage for finding in self.findings if not finding.passed), None)
+        return next((item.stage for item in self.items if not item.passed), None)
 
     @property
     def marts_published(self) -> bool:
-        return any(finding.stage == "build" for finding in self.findings)
+        return any(item.stage == "build" for item in self.items)
 
     def raise_for_failure(self) -> None:
         """Raise ``RefreshFailed``, naming every item that didn't pass."""
-        if failed := [f"{f.item} ({f.value})" for f in self.findings if not f.passed]:
+        if failed := [f"{item.item} ({item.value})" for item in self.items if not item.passed]:
             raise RefreshFailed(f"stage {self.failed_stage} failed for {', '.join(failed)}")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = struct(stage=TEXT, item=TEXT, value=LONG, passed=BOOLEAN)
-        return small_frame(spark, self.findings, schema)
+        return small_frame(spark, self.items, schema)
 
 
 def refresh(
-    spark: SparkSession, source: str, warehouse_folder: str, stop_before: StopRequest | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse_folder: str,
+    *,
+    day: date | None = None,
+    conventions: Conventions = STANDARD,
+    stop_before: StopRequest | None = None,
 ) -> Report:
-    """Bring the warehouse up to date with the deliveries in ``source``.
+    """Bring the warehouse up to date with the day folders in ``source``, or with the one ``day``.
 
     A stage that doesn't pass ends the job, so marts are never built on a refused latest delivery or
     on a nearly empty table. Failed tests are reported but leave the marts published. The job can be
@@ -65,39 +75,42 @@ def refresh(
     """
     warehouse = Warehouse(spark, warehouse_folder)
     with warehouse.writing():
-        findings = _load(warehouse, Deliveries.under(spark, source), stop_before)
-        for stage in (_gate, _build, _test):
-            if all(finding.passed for finding in findings):
-                findings += stage(warehouse)
-    return Report(findings)
+        items = _load(warehouse, Deliveries.under(spark, source, day), stop_before)
+        for stage in (_gate, partial(_build, conventions=conventions), _test):
+            if all(item.passed for item in items):
+                items += stage(warehouse)
+    return Report(items)
 
 
 def _load(
     warehouse: Warehouse, deliveries: Deliveries, stop_before: StopRequest | None
-) -> list[Finding]:
+) -> list[Item]:
     outcomes = load(warehouse, deliveries, stop_before=stop_before)
-    findings = []
+    items = []
     for name in TABLES:
         own = [outcome for outcome in outcomes if outcome.table == name]
         current = not own or own[-1].status is Status.LOADED
-        findings.append(Finding("load", name, sum(o.rows_loaded for o in own), current))
-    return findings
+        items.append(Item("load", name, sum(outcome.rows_loaded for outcome in own), current))
+    return items
 
 
-def _gate(warehouse: Warehouse) -> list[Finding]:
-    sizes = quality.row_count_gate(warehouse.read).collect()
-    return [Finding("gate", size.table_name, size.row_count, size.passed) for size in sizes]
+def _gate(warehouse: Warehouse) -> list[Item]:
+    sizes = with_retries("counting rows", lambda: quality.row_count_gate(warehouse.read).collect())
+    return [Item("gate", size.table_name, size.row_count, size.passed) for size in sizes]
 
 
-def _build(warehouse: Warehouse) -> list[Finding]:
-    publish.publish_marts(warehouse)
-    sizes = quality.by_table({name: warehouse.read(name).selectExpr("count(*)") for name in MARTS})
-    return [Finding("build", name, rows, True) for name, rows in sizes.collect()]
+def _build(warehouse: Warehouse, conventions: Conventions) -> list[Item]:
+    publish.publish_marts(warehouse, conventions=conventions)
+    sizes = for_each(warehouse.spark, "counting", lambda name: warehouse.read(name).count(), MARTS)
+    return [Item("build", name, rows, True) for name, rows in sizes.items()]
 
 
-def _test(warehouse: Warehouse) -> list[Finding]:
-    results = quality.quality_report(warehouse.read, quality.MART_TESTS).collect()
+def _test(warehouse: Warehouse) -> list[Item]:
+    results = with_retries(
+        "testing the marts",
+        lambda: quality.quality_report(warehouse.read, quality.MART_TESTS).collect(),
+    )
     return [
-        Finding("test", f"{r.table_name}.{r.column_name}.{r.test}", r.failures, r.passed)
-        for r in results
+        Item("test", f"{table}.{column}.{test}", failures, passed)
+        for table, column, test, failures, passed in results
     ]

@@ -1,14 +1,18 @@
-"""Repeating a step that failed for a passing reason."""
+"""Running a job's steps, and repeating one that failed for a passing reason."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+from wardbook.common.concurrency import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +25,7 @@ PAUSE_SECONDS = 1.0
 def with_retries(what: str, step: Callable[[], Result]) -> Result:
     """Run ``step``, and up to twice more if Spark or the storage fails.
 
-    The step must be safe to repeat; those that end in one table commit are.
+    The step must be safe to repeat, as those are that only write drafts.
     """
     for attempt in range(1, RETRIES + 1):
         try:
@@ -30,3 +34,12 @@ def with_retries(what: str, step: Callable[[], Result]) -> Result:
             log.warning("%s failed on attempt %d and is tried again: %s", what, attempt, error)
             time.sleep(PAUSE_SECONDS * attempt)
     return step()
+
+
+def for_each(
+    spark: SparkSession, doing: str, step: Callable[[str], Result], tables: Iterable[str]
+) -> dict[str, Result]:
+    """Run ``step`` for all the named tables at once, each ``with_retries``."""
+    return side_by_side(
+        spark, lambda name: with_retries(f"{doing} {name}", partial(step, name)), tables
+    )

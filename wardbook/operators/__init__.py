@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames."""
+"""The steps from delivered lines to reports: checks, upserts, cleaning, scoring and the marts."""

@@ -1,4 +1,4 @@
-"""Analysts' own SQL, and plain-language questions, over the three marts.
+"""Analysts' own SQL over the three marts.
 
 Spark's parser reads the statement, and its plan is inspected before anything is resolved, so a
 refused statement reads and changes nothing. This guards against mistakes and careless models. It
@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators.cleaning import Read
+from wardbook.common.frames import Read
 from wardbook.operators.reports import checked_limit
 from wardbook.schema import MARTS
 
@@ -95,36 +94,3 @@ def _name(parts: str | dict) -> str:
     if isinstance(parts, dict):
         return ".".join(parts[key] for key in ("database", "funcName") if key in parts).lower()
     return parts[1:-1].replace(", ", ".").lower()
-
-
-@dataclass(frozen=True)
-class Answer:
-    """A question, the query that a model wrote for it, and that query's rows."""
-
-    question: str
-    sql: str
-    rows: DataFrame
-
-
-def answer_question(
-    spark: SparkSession,
-    read: Read,
-    question: str,
-    model: Callable[[str], str],
-    max_rows: int = DEFAULT_ROWS,
-) -> Answer:
-    """Have ``model``, a function from prompt to reply, write a query, and run that guarded.
-
-    The model sees the marts' column names and types, but never a row.
-    """
-    checked_limit(max_rows, MAX_ROWS)
-    tables = [f"{name}({', '.join(map(' '.join, read(name).dtypes))})" for name in MARTS]
-    prompt = [
-        "These Spark SQL tables describe hospitals, their costs and their patients:",
-        *tables,
-        f"Reply with one query, and nothing else, that answers this: {question}",
-    ]
-    reply = model("\n".join(prompt))
-    fenced = re.search(r"```(?:sql)?(.*?)```", reply, re.IGNORECASE | re.DOTALL)
-    sql = (fenced[1] if fenced else reply).strip()
-    return Answer(question, sql, mart_sql(spark, read, sql, max_rows))

@@ -1,123 +1,127 @@
 """Checks on delivered lines, whose cells are still text, before anything is loaded.
 
 Lines have a ``line_id``, a ``batch_date`` and one cell per field. A check lists *faults*: rows of
-``line_id``, ``column_name``, ``batch_date``, ``problem`` and the cell's unchanged ``value``.
+``line_id``, ``column_name``, ``batch_date``, ``problem`` and the cell's unchanged ``value``. A
+*reason* is a fault in brief, such as ``age: out_of_range``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.common.frames import Read
 from wardbook.functions import cells
-from wardbook.operators.cleaning import Read
 from wardbook.schema import Field, TableSpec
 
-Rule = Callable[[Field], Column | None]
-CELL_RULES: tuple[Rule, ...] = (cells.missing, cells.misfit, cells.disallowed)
+Rule = Callable[[Field], str | None]
+FORM_RULES: tuple[Rule, ...] = (cells.missing, cells.misfit)
+CELL_RULES: tuple[Rule, ...] = (*FORM_RULES, cells.disallowed)
 
+UNKNOWN_REFERENCE = "unknown_reference"
 
-def _problems(spec: TableSpec, rules: Sequence[Rule]) -> list[tuple[Field, Column]]:
-    found = ((field, rule(field)) for field in spec.fields for rule in rules)
-    return [(field, problem) for field, problem in found if problem is not None]
+
+def _problems(spec: TableSpec, rules: Sequence[Rule]) -> list[tuple[str, str]]:
+    found = ((field.name, rule(field)) for field in spec.fields for rule in rules)
+    return [(name, problem) for name, problem in found if problem]
+
+
+def _cell_reasons(spec: TableSpec) -> list[str]:
+    return [f"'{name}: ' || {problem}" for name, problem in _problems(spec, CELL_RULES)]
 
 
 def has_sound_cells(spec: TableSpec, rules: Sequence[Rule] = CELL_RULES) -> Column:
     """Whether no cell of the line breaks one of the rules."""
-    return F.coalesce(*(problem for _, problem in _problems(spec, rules))).isNull()
+    problems = ", ".join(problem for _, problem in _problems(spec, rules))
+    return F.expr(f"coalesce({problems}) IS NULL")
+
+
+def first_reason(spec: TableSpec) -> Column:
+    """The reason that the line's leftmost faulty cell gives; null if there is none."""
+    return F.expr(f"coalesce({', '.join(_cell_reasons(spec))})")
 
 
 def cell_faults(lines: DataFrame, spec: TableSpec, rules: Sequence[Rule] = CELL_RULES) -> DataFrame:
     """One fault per line and broken rule, in a single scan."""
-    problems = _problems(spec, rules)
-    names = ", ".join(f"'{field.name}'" for field, _ in problems)
-    values = ", ".join(field.name for field, _ in problems)
-    found = [problem for _, problem in problems]
+    found = [f"'{name}', {problem}, {name}" for name, problem in _problems(spec, rules)]
+    per_rule = f"stack({len(found)}, {', '.join(found)}) AS (column_name, problem, value)"
     return (
-        lines.where(F.coalesce(*found).isNotNull())
-        .select("*", F.posexplode(F.array(*found)).alias("_rule", "problem"))
+        lines.where(~has_sound_cells(spec, rules))
+        .selectExpr("line_id", "batch_date", per_rule)
         .where("problem IS NOT NULL")
-        .selectExpr(
-            "line_id",
-            f"array({names})[_rule] AS column_name",
-            "batch_date",
-            "problem",
-            f"array({values})[_rule] AS value",
-        )
+        .selectExpr("line_id", "column_name", "batch_date", "problem", "value")
     )
 
 
 def parent_keys(spec: TableSpec, stored: Read, feeds: Read | None = None) -> dict[str, DataFrame]:
-    """Per parent table, the keys that lines may refer to, as ``known_key`` and ``known_from``.
+    """Per parent table, each key that lines may refer to, as ``known_key`` and ``known_from``.
 
     A stored key has always been known, which is a null date. With ``feeds``, a delivered key is
     known from its first batch on.
     """
     known = {}
     for parent in spec.parents:
-        keys = stored(parent.name).selectExpr(f"{parent.key} AS known_key", "date(NULL) AS known_from")
+        key = f"{parent.key} AS known_key"
+        keys = stored(parent.name).selectExpr(key, "date(NULL) AS known_from")
         if feeds:
-            keys = keys.union(feeds(parent.feed).groupBy(parent.key).agg(F.min("batch_date")))
+            earliest = "if(bool_or(known_from IS NULL), NULL, min(known_from)) AS known_from"
+            delivered = feeds(parent.feed).selectExpr(key, "batch_date AS known_from")
+            keys = keys.union(delivered).groupBy("known_key").agg(F.expr(earliest))
         known[parent.name] = keys
     return known
 
 
+def _known_in_time(field: Field) -> Column:
+    return F.expr(f"{field.name} = known_key AND coalesce(known_from <= batch_date, true)")
+
+
 def unknown_references(lines: DataFrame, field: Field, known: DataFrame) -> DataFrame:
     """One fault per line whose filled ``field`` isn't among the keys ``known`` on its day."""
-    in_time = f"{field.name} = known_key AND coalesce(known_from <= batch_date, true)"
     return (
         lines.where(cells.filled(field))
-        .join(known, F.expr(in_time), "left_anti")
+        .join(known, _known_in_time(field), "left_anti")
         .selectExpr(
             "line_id",
             f"'{field.name}' AS column_name",
             "batch_date",
-            "'unknown_reference' AS problem",
+            f"'{UNKNOWN_REFERENCE}' AS problem",
             f"{field.name} AS value",
         )
     )
 
 
-def reference_faults(
-    lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
-) -> list[DataFrame]:
-    """The faults of each referring field. ``parents`` is as from ``parent_keys``."""
-    return [unknown_references(lines, f, parents[f.parent]) for f in spec.fields if f.parent]
-
-
-def all_faults(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Everything that keeps a line from being loaded."""
-    return reduce(DataFrame.union, reference_faults(lines, spec, parents), cell_faults(lines, spec))
+def with_reasons(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``reasons`` that keep a line from being loaded; null for a sound line.
 
-
-def set_aside(
-    lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Each faulty line once, with its cells and the ``reasons``, such as ``age: out_of_range``."""
-    reasons = (
-        all_faults(lines, spec, parents)
-        .groupBy("line_id")
-        .agg(F.expr("sort_array(collect_set(column_name || ': ' || problem)) AS reasons"))
-    )
-    # Copies are dropped first, so that a line sent a million times reaches the join once.
-    return lines.distinct().join(reasons, "line_id")
+    ``parents`` is as from ``parent_keys``.
+    """
+    lines = lines.selectExpr("*", f"concat_ws(';', {', '.join(_cell_reasons(spec))}) AS reasons")
+    for field in spec.references:
+        unknown = f"{cells.filled(field)} AND known_key IS NULL"
+        extended = f"if({unknown}, reasons || ';{field.name}: {UNKNOWN_REFERENCE}', reasons)"
+        lines = (
+            lines.join(parents[field.parent], _known_in_time(field), "left")
+            .withColumn("reasons", F.expr(extended))
+            .drop("known_key", "known_from")
+        )
+    listed = "if(reasons = '', NULL, split(trim(LEADING ';' FROM reasons), ';'))"
+    return lines.withColumn("reasons", F.expr(listed))
 
 
 def repeated_keys(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys that stand on several lines of one batch, and in how many different versions."""
-    contents = [F.expr(f"coalesce({name}, '') AS {name}") for name in spec.columns]
+    contents = [F.expr(f"{cells.text(field)} AS {field.name}") for field in spec.fields]
     return (
         lines.where(cells.filled(spec.fields[0]))
         .groupBy("batch_date", *contents)
-        .agg(F.count_distinct("line_id").alias("lines"), F.max("line_id").alias("last"))
-        .groupBy("batch_date", F.col(spec.key).alias("key_value"))
+        .agg(F.expr("count(DISTINCT line_id) AS lines"), F.expr("max(line_id) AS last"))
+        .groupBy("batch_date", F.expr(f"{spec.key} AS key_value"))
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.count("*").alias("versions"),
-            F.max("last").alias("last_line_id"),
+            F.expr("sum(lines) AS line_count"),
+            F.expr("count(*) AS versions"),
+            F.expr("max(last) AS last_line_id"),
         )
         .where("line_count > 1")
     )

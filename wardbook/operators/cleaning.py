@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook import schema
+from wardbook.common import sizing
+from wardbook.common.frames import Read
 from wardbook.functions import exact, labels, text
 
-# Gives a table by its name.
-Read = Callable[[str], DataFrame]
-
 MEDICARE_AGE = 65
 LONG_STAY_DAYS = 7
 
+# Beyond these sizes, one patient's stays and one state's hospitals are split between tasks.
+MAX_PATIENT_STAYS = 5_000
+MAX_STATE_HOSPITALS = 100_000
+
 
 def _staged(stored: DataFrame, spec: schema.TableSpec, **columns: Column) -> DataFrame:
     """Rows that have their key, with ``columns`` replaced or added ahead of ``loaded_at``."""
     added = [name for name in columns if name not in spec.columns]
     keyed = stored.where(f"{spec.key} IS NOT NULL")
-    return keyed.withColumns(columns).select(*spec.columns, *added, "loaded_at")
+    return keyed.withColumns(columns).selectExpr(*spec.columns, *added, "loaded_at")
 
 
 def clean_hospitals(hospitals: DataFrame) -> DataFrame:
@@ -100,10 +102,11 @@ def has_charges() -> Column:
 
 def clean_costs(costs: DataFrame) -> DataFrame:
     """Cost records with charges, the share that Medicare paid and the part that nobody paid."""
+    paid, billed = exact.cents("avg_medicare_payments"), exact.cents("avg_covered_charges")
     return _staged(
         costs.where(has_charges()),
         schema.COSTS,
-        medicare_payment_ratio=exact.ratio("avg_medicare_payments", "avg_covered_charges", 4),
+        medicare_payment_ratio=exact.ratio(paid, billed, places=4),
         cost_payment_gap=F.expr("avg_covered_charges - avg_total_payments"),
         volume_tier=labels.VOLUME_TIER.of("total_discharges"),
     )
@@ -135,6 +138,16 @@ class Staging:
     def costs(self) -> DataFrame:
         return clean_costs(self._read("medicare_costs"))
 
+    @cached_property
+    def busy_patients(self) -> Column | None:
+        """A test of ``patient_id`` for those with too many stays for one task, if there are any."""
+        return sizing.hot_keys(self._read("admissions"), "patient_id", MAX_PATIENT_STAYS)
+
+    @cached_property
+    def has_crowded_state(self) -> bool:
+        """Whether some state has too many hospitals to rank them in one task."""
+        return sizing.hot_keys(self.hospitals, "state", MAX_STATE_HOSPITALS) is not None
+
     def views(self) -> dict[str, DataFrame]:
         """All five, by the names under which they are published."""
         return {

@@ -3,11 +3,11 @@
 A patient's stays are numbered by admission date, and the number feeds the risk score. When k stays
 share a date there are two conventions:
 
-* the marts count each of them k times, once under each of that day's k numbers;
-* ``ordered_features`` counts each once and settles the tie by ``admission_id``.
+* by default each of them counts k times, once under each of that day's k numbers;
+* with ``count_once`` each counts once, and ``admission_id`` settles the tie.
 
-History is counted per patient and day before any window runs. A window therefore holds one row per
-calendar day at most, however many stays a patient has.
+Stays are shuffled twice: by stay to meet their diagnoses, and by patient for both their history and
+their demographics. The stays of a very busy patient take a way round the second shuffle.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.common import ranking, sizing
+from wardbook.common.joins import attach
 from wardbook.functions import risk
-from wardbook.operators import ranking
 from wardbook.operators.cleaning import Staging
-from wardbook.operators.joins import attach
 
 STAY_COLUMNS = (
     "admission_id",
@@ -64,7 +64,7 @@ _PATIENT_DAY = ("patient_id", "admit_date")
 
 
 def _patient_attributes(patients: DataFrame) -> DataFrame:
-    return patients.withColumnRenamed("state", "patient_state").select(*PATIENT_COLUMNS)
+    return patients.withColumnRenamed("state", "patient_state").selectExpr(*PATIENT_COLUMNS)
 
 
 def with_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
@@ -75,32 +75,12 @@ def with_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
 def with_hospitals(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Add hospital attributes. A hospital unknown to the cleaned table loses even the id."""
     attributes = hospitals.withColumnRenamed("state", "hospital_state")
-    return attach(rows, attributes.select(*HOSPITAL_COLUMNS, "bed_count"), "hospital_id")
-
-
-def with_history(stays: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add demographics, ``prior_admission_count`` from earlier days and ``same_day_stays``.
-
-    A stay without a known patient has no history: nothing came before it and it is alone.
-    """
-    earlier_days = (
-        Window.partitionBy("patient_id")
-        .orderBy("admit_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    days = (
-        stays.groupBy(*_PATIENT_DAY)
-        .agg(F.count("*").alias("same_day_stays"))
-        .withColumn("prior_admission_count", F.sum("same_day_stays").over(earlier_days))
-        .join(_patient_attributes(patients), "patient_id")
-    )
-    alone = {"same_day_stays": 1, "prior_admission_count": 0}
-    return attach(stays, days, *_PATIENT_DAY).fillna(alone)
+    return attach(rows, attributes.selectExpr(*HOSPITAL_COLUMNS, "bed_count"), "hospital_id")
 
 
 def with_conditions(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Add ``comorbidity_count``, which counts repeated codes too, and ``complex_discharge``."""
-    counts = diagnoses.groupBy("admission_id").agg(F.count("*").alias("comorbidity_count"))
+    counts = diagnoses.groupBy("admission_id").agg(F.expr("count(*) AS comorbidity_count"))
     return stays.join(counts, "admission_id", "left").withColumns(
         {
             "comorbidity_count": F.zeroifnull("comorbidity_count"),
@@ -109,51 +89,95 @@ def with_conditions(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     )
 
 
+def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False) -> DataFrame:
+    """Add demographics, the stay's lowest ``prior_admission_count`` and its number of ``repeats``.
+
+    History is counted within ``stays``. A stay without a known patient has none.
+    """
+    busy = staging.busy_patients
+    if busy is None:
+        numbered = _numbered_by_window(stays, staging.patients, count_once)
+    else:
+        number_apart = _numbered_by_ranges if count_once else _numbered_by_days
+        hot = number_apart(sizing.spread(stays.where(busy), "admission_id"))
+        numbered = _numbered_by_window(stays.where(~busy), staging.patients, count_once)
+        numbered = numbered.unionByName(
+            with_patients(hot, sizing.measured(staging.patients.where(busy)))
+        )
+    return numbered.withColumns(
+        {
+            "prior_admission_count": F.expr("if(patient_id IS NULL, 0L, prior_admission_count)"),
+            "repeats": F.expr("1L" if count_once else "if(patient_id IS NULL, 1L, repeats)"),
+        }
+    )
+
+
+def _numbered_by_window(stays: DataFrame, patients: DataFrame, count_once: bool) -> DataFrame:
+    # A stay without a patient stands in as its own owner, so that the nulls form no hot key.
+    owned = stays.selectExpr("*", "coalesce(patient_id, admission_id) AS _owner")
+    order = ("admit_date", "admission_id") if count_once else ("admit_date",)
+    history = Window.partitionBy("_owner", "patient_id").orderBy(*order)
+    numbers = {"prior_admission_count": F.rank().over(history) - 1}
+    if not count_once:
+        numbers["repeats"] = F.count("*").over(history.rangeBetween(0, 0))
+    known = _patient_attributes(patients).withColumnRenamed("patient_id", "_known")
+    return (
+        owned.withColumns(numbers)
+        .join(known, F.expr("_owner = _known AND patient_id IS NOT NULL"), "left")
+        .drop("_owner", "patient_id")
+        .withColumnRenamed("_known", "patient_id")
+    )
+
+
+def _numbered_by_days(stays: DataFrame) -> DataFrame:
+    # The window holds one row per calendar day, however many stays the patient has.
+    earlier_days = ranking.preceding(["patient_id"], "admit_date")
+    days = (
+        stays.groupBy(*_PATIENT_DAY)
+        .agg(F.expr("count(*) AS repeats"))
+        .withColumn("prior_admission_count", F.zeroifnull(F.sum("repeats").over(earlier_days)))
+    )
+    return stays.join(sizing.measured(days), list(_PATIENT_DAY))
+
+
+def _numbered_by_ranges(stays: DataFrame) -> DataFrame:
+    keys = stays.select("admission_id", *_PATIENT_DAY)
+    places = ranking.sliced_row_number(keys, ["patient_id"], ["admit_date", "admission_id"], "nth")
+    numbers = places.selectExpr("admission_id", "nth - 1 AS prior_admission_count")
+    return stays.join(numbers, "admission_id")
+
+
 def enriched_admissions(staging: Staging) -> DataFrame:
     """Every cleaned stay once, with its patient's and its hospital's attributes."""
     stays = with_patients(staging.admissions, staging.patients)
-    return with_hospitals(stays, staging.hospitals).select(*ENRICHED_COLUMNS)
+    return with_hospitals(stays, staging.hospitals).selectExpr(*ENRICHED_COLUMNS)
 
 
-def admission_features(staging: Staging) -> DataFrame:
-    """Scored stays as the marts count them: k stays of a patient on one day give k rows each.
+def risk_inputs(
+    staging: Staging, stays: DataFrame | None = None, *, count_once: bool = False
+) -> DataFrame:
+    """One row per cleaned stay, with every term of the risk score and its ``repeats``.
 
-    Only this listing spells the repeats out. Totals over them come from ``measures``.
+    ``hospital_id`` is still the stay's own, so that hospitals can be joined after aggregating.
+    ``stays`` narrows the work to a part of the cleaned stays.
     """
-    stays = with_conditions(with_history(staging.admissions, staging.patients), staging.diagnoses)
-    numbers = F.expr("sequence(prior_admission_count, prior_admission_count + same_day_stays - 1)")
-    stays = with_hospitals(stays, staging.hospitals)
-    return _scored(stays.withColumn("prior_admission_count", F.explode(numbers)))
-
+    stays = with_conditions(staging.admissions if stays is None else stays, staging.diagnoses)
+    return with_history(stays, staging, count_once=count_once)
 
-def ordered_features(staging: Staging) -> DataFrame:
-    """Every cleaned stay scored exactly once."""
-    stays = _with_place_in_day(staging).withColumn(
-        "prior_admission_count",
-        F.expr("if(patient_id IS NULL, 0, prior_admission_count + place_in_day - 1)"),
-    )
-    return _scored(with_hospitals(with_conditions(stays, staging.diagnoses), staging.hospitals))
 
+def admission_features(staging: Staging, *, count_once: bool = False) -> DataFrame:
+    """Enriched stays with their risk score and tier, in one row per repeat.
 
-def _with_place_in_day(staging: Staging) -> DataFrame:
-    stays = with_history(staging.admissions, staging.patients)
-    # Few stays share their day with another, and only those need to be put in order.
-    tied = stays.where("same_day_stays > 1").select("admission_id", *_PATIENT_DAY)
-    if ranking.has_crowded_group(staging.admissions.dropna(subset="patient_id"), _PATIENT_DAY):
-        places = ranking.sliced_row_number(tied, _PATIENT_DAY, ["admission_id"], "place_in_day")
-    else:
-        by_id = Window.partitionBy(*_PATIENT_DAY).orderBy("admission_id")
-        places = tied.withColumn("place_in_day", F.row_number().over(by_id))
-    placed = stays.join(places.drop(*_PATIENT_DAY), "admission_id", "left")
-    return placed.fillna({"place_in_day": 1})
-
-
-def _scored(stays: DataFrame) -> DataFrame:
-    return stays.select(
-        *ENRICHED_COLUMNS,
-        "comorbidity_count",
-        "prior_admission_count",
-        "complex_discharge",
-        risk.score(risk.all_points()).alias("readmission_risk_score"),
-        risk.tier(risk.core_points()).alias("risk_tier"),
+    Only this listing spells the repeats out. Totals over them come from ``measures``.
+    """
+    stays = with_hospitals(risk_inputs(staging, count_once=count_once), staging.hospitals)
+    if not count_once:
+        numbers = "sequence(prior_admission_count, prior_admission_count + repeats - 1)"
+        stays = stays.withColumn("prior_admission_count", F.explode(F.expr(numbers)))
+    terms = ("comorbidity_count", "prior_admission_count", "complex_discharge")
+    return stays.selectExpr(*ENRICHED_COLUMNS, *terms).withColumns(
+        {
+            "readmission_risk_score": risk.score(risk.ALL_POINTS),
+            "risk_tier": risk.tier(risk.CORE_POINTS),
+        }
     )

@@ -2,49 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions import exact, labels
+from wardbook.common import sizing
+from wardbook.functions import exact, labels, risk
 from wardbook.operators import features, measures
-from wardbook.operators.cleaning import Read, Staging
+from wardbook.operators.cleaning import Staging
 from wardbook.operators.features import HOSPITAL_COLUMNS, PATIENT_COLUMNS
 from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART
 
-# The national rate of a year is a mid-year snapshot: that of the stays admitted in June.
-NATIONAL_RATE_MONTH = 6
-
-
-def mart_inputs(staging: Staging) -> DataFrame:
-    """Just those columns of ``stay_measures`` that the readmission and patient marts need."""
-    return measures.stay_measures(staging).select(
-        "patient_id",
-        "hospital_id",
-        "admit_date",
-        "admit_year",
-        "admit_quarter",
-        "primary_diagnosis_code",
-        "comorbidity_count",
-        "peak_risk_score",
-        *measures.MEASURES,
-    )
+# A patient is a high utiliser from this many stays, or from this sum of charges.
+HIGH_USE_STAYS = 5
+HIGH_USE_CHARGES = 100_000
+
+
+@dataclass(frozen=True)
+class Conventions:
+    """How the marts count.
+
+    With ``count_once`` a patient's k stays of one day count once each instead of k times. A year's
+    national rate is that of the stays admitted in ``national_month``, or in any month for None.
+    """
+
+    count_once: bool
+    national_month: int | None
+
+
+STANDARD = Conventions(count_once=False, national_month=6)
+CORRECTED = Conventions(count_once=True, national_month=None)
+
 
+def national_rates(staging: Staging, conventions: Conventions = STANDARD) -> DataFrame:
+    """The ``national_avg_readmission_rate`` of each year."""
+    stays = staging.admissions
+    # A rate depends on no other day's stays, so the other months needn't be joined or shuffled.
+    if conventions.national_month:
+        stays = stays.where(f"admit_month = {conventions.national_month:d}")
+    if conventions.count_once:
+        stays = stays.withColumn("repeats", F.lit(1))
+    else:
+        stays = features.with_history(stays, staging)
+    rate = measures.readmission_rate().alias("national_avg_readmission_rate")
+    return measures.totals(stays, ["admit_year"], measures.LABELS).select("admit_year", rate)
 
-def readmission_mart(staging: Staging, stays: DataFrame | None = None) -> DataFrame:
-    """One row per hospital and quarter. Stays without a known hospital form the null hospital.
 
-    ``stays`` are the ``stay_measures`` of ``staging``, for a caller that already has them.
+def readmission_mart(stays: DataFrame, hospitals: DataFrame, national: DataFrame) -> DataFrame:
+    """One row per hospital and quarter, from ``measures.scored_stays`` and ``national_rates``.
+
+    Stays without a known hospital form the null hospital.
     """
-    stays = measures.stay_measures(staging) if stays is None else stays
     quarter = ("admit_year", "admit_quarter")
     # Summing first leaves the busiest hospital one row per quarter to bring to the join. The second
     # sum only merges the unknown hospitals.
     by_own_id = measures.totals(stays, ["hospital_id", *quarter])
-    by_hospital = measures.totals(
-        features.with_hospitals(by_own_id, staging.hospitals), [*HOSPITAL_COLUMNS, *quarter]
+    by_hospital = measures.merged(
+        features.with_hospitals(by_own_id, hospitals), [*HOSPITAL_COLUMNS, *quarter]
     )
     rate = measures.readmission_rate()
-    return by_hospital.join(_national_rates(staging), "admit_year", "left").select(
+    # The broadcast holds one row per calendar year.
+    return by_hospital.join(F.broadcast(national), "admit_year", "left").select(
         *HOSPITAL_COLUMNS,
         *quarter,
         "total_admissions",
@@ -53,9 +73,9 @@ def readmission_mart(staging: Staging, stays: DataFrame | None = None) -> DataFr
         measures.mean_length().alias("avg_los_days"),
         measures.mean_charges().alias("avg_charges"),
         measures.mean_risk().alias("avg_risk_score"),
-        F.expr("high_risk AS high_risk_patients"),
-        F.expr("total_admissions - high_risk - low_risk AS medium_risk_patients"),
-        F.expr("low_risk AS low_risk_patients"),
+        F.expr("total_admissions - below_high AS high_risk_patients"),
+        F.expr("below_high - below_medium AS medium_risk_patients"),
+        F.expr("below_medium AS low_risk_patients"),
         measures.mean_comorbidities().alias("avg_comorbidities"),
         "icu_admissions",
         exact.ratio("icu_stay_hours", "icu_admissions", places=1).alias("avg_icu_hours"),
@@ -64,14 +84,6 @@ def readmission_mart(staging: Staging, stays: DataFrame | None = None) -> DataFr
     )
 
 
-def _national_rates(staging: Staging) -> DataFrame:
-    # A rate depends on no other day's stays, so the other months needn't be joined or shuffled.
-    snapshot = staging.admissions.where(f"admit_month = {NATIONAL_RATE_MONTH}")
-    by_year = measures.totals(measures.stay_measures(staging, snapshot), ["admit_year"])
-    rate = measures.readmission_rate().alias("national_avg_readmission_rate")
-    return by_year.select("admit_year", rate)
-
-
 def drg_benchmarks(costs: DataFrame) -> DataFrame:
     """National means per billing group, description and year, not weighted by discharges."""
     return costs.groupBy("drg_code", "drg_description", "year").agg(
@@ -82,20 +94,22 @@ def drg_benchmarks(costs: DataFrame) -> DataFrame:
     )
 
 
-def cost_mart(staging: Staging) -> DataFrame:
-    """Each cost record against the benchmark of its billing group and year.
+def cost_mart(costs: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Each cleaned cost record against the benchmark of its billing group and year.
 
     A group described in several ways within a year has a benchmark per description, and each of
     its records is compared with every one of them.
     """
     attributes = ("hospital_name", "state", "hospital_type", "hospital_size", "teaching_flag")
-    benchmarks = drg_benchmarks(staging.costs).drop("drg_description")
-    charges, benchmark = F.col("avg_covered_charges"), F.col("national_avg_charges")
-    excess = charges - benchmark
+    benchmarks = sizing.measured(drg_benchmarks(costs).drop("drg_description"))
+    # A large table is read by many tasks anyway. A small one would multiply within a single task.
+    records = sizing.spread(costs, "cost_id") if sizing.is_small(costs) else costs
+    charges, benchmark = "avg_covered_charges", "national_avg_charges"
+    excess = f"{charges} - {benchmark}"
     return (
-        staging.costs.join(benchmarks, ["drg_code", "year"], "left")
-        .join(staging.hospitals.select("hospital_id", *attributes), "hospital_id", "left")
-        .select(
+        records.join(hospitals.selectExpr("hospital_id", *attributes), "hospital_id", "left")
+        .join(benchmarks, ["drg_code", "year"], "left")
+        .selectExpr(
             "hospital_id",
             *attributes,
             "drg_code",
@@ -111,52 +125,40 @@ def cost_mart(staging: Staging) -> DataFrame:
             "national_avg_charges",
             "national_avg_payments",
             "national_avg_medicare",
-            excess.alias("charge_vs_national"),
-            exact.percent(excess, benchmark).alias("charge_pct_vs_national"),
-            labels.cost_flag(charges, benchmark).alias("cost_efficiency_flag"),
-            F.expr("cost_payment_gap AS write_off_per_discharge"),
-            F.expr("cost_payment_gap * total_discharges AS total_write_off_estimate"),
+        )
+        .withColumns(
+            {
+                "charge_vs_national": F.expr(excess),
+                "charge_pct_vs_national": exact.percent(*map(exact.cents, (excess, benchmark))),
+                "cost_efficiency_flag": labels.cost_flag(charges, benchmark),
+                "write_off_per_discharge": F.expr("cost_payment_gap"),
+                "total_write_off_estimate": F.expr("cost_payment_gap * total_discharges"),
+            }
         )
     )
 
 
-# A patient is a high utiliser from this many stays, or from this sum of charges.
-HIGH_USE_STAYS = 5
-HIGH_USE_CHARGES = 100_000
-
-
-def patient_mart(staging: Staging, stays: DataFrame | None = None) -> DataFrame:
-    """One row per admitted patient. Stays without a known patient form the null patient.
+def patient_mart(stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """One row per patient of the ``measures.scored_stays``.
 
-    ``stays`` are ``stay_measures`` that the caller already has, of all patients or only of some.
+    Stays without a known patient form the null patient.
     """
-    stays = measures.stay_measures(staging) if stays is None else stays
-    by_code = measures.totals(
-        stays,
-        ["patient_id", "primary_diagnosis_code"],
-        F.expr("min(admit_date) AS first_admission_date"),
-        F.expr("max(admit_date) AS last_admission_date"),
-        F.expr("max(comorbidity_count) AS max_comorbidity_count"),
-        F.expr("max(peak_risk_score) AS peak_risk_score"),
+    code = "primary_diagnosis_code"
+    # The window holds one row per diagnosis code, and its shuffle also serves the merge and join.
+    commonest_first = Window.partitionBy("patient_id").orderBy(
+        F.isnull(code), F.desc("total_admissions"), code
     )
-    code = F.col("primary_diagnosis_code")
-    commonest_first = F.when(code.isNotNull(), F.struct(F.negative("total_admissions"), code))
-    by_patient = measures.totals(
-        by_code,
-        ["patient_id"],
-        F.expr("min(first_admission_date) AS first_admission_date"),
-        F.expr("max(last_admission_date) AS last_admission_date"),
-        F.expr("max(max_comorbidity_count) AS max_comorbidity_count"),
-        F.expr("max(peak_risk_score) AS peak_risk_score"),
-        F.min_by(code, commonest_first).alias("most_common_diagnosis"),
+    by_code = measures.totals(stays, ["patient_id", code]).withColumn(
+        "most_common_diagnosis", F.first(code).over(commonest_first)
     )
+    by_patient = measures.merged(by_code, ["patient_id", "most_common_diagnosis"])
     high_use = f"total_admissions >= {HIGH_USE_STAYS} OR charges >= {HIGH_USE_CHARGES}"
-    return features.with_patients(by_patient, staging.patients).select(
+    return features.with_patients(by_patient, patients).select(
         *PATIENT_COLUMNS,
         "total_admissions",
         "first_admission_date",
         "last_admission_date",
-        F.datediff("last_admission_date", "first_admission_date").alias("days_in_system"),
+        F.expr("datediff(last_admission_date, first_admission_date) AS days_in_system"),
         F.expr("readmissions AS total_readmissions"),
         measures.readmission_rate().alias("personal_readmission_rate_pct"),
         measures.mean_length().alias("avg_los"),
@@ -168,17 +170,43 @@ def patient_mart(staging: Staging, stays: DataFrame | None = None) -> DataFrame:
         measures.mean_comorbidities().alias("avg_comorbidity_count"),
         "max_comorbidity_count",
         measures.mean_risk().alias("avg_risk_score"),
-        "peak_risk_score",
+        risk.score("peak_points").alias("peak_risk_score"),
         "most_common_diagnosis",
-        F.expr(high_use).alias("high_utiliser"),
+        F.expr(f"{high_use} AS high_utiliser"),
     )
 
 
-def by_name(staging: Staging, stays: DataFrame | None = None) -> Read:
-    """The three marts, each planned when it is asked for."""
-    builders = {
-        READMISSION_MART: lambda: readmission_mart(staging, stays),
-        COST_MART: lambda: cost_mart(staging),
-        PATIENT_MART: lambda: patient_mart(staging, stays),
-    }
-    return lambda name: builders[name]()
+class Marts:
+    """The three marts over the cleaned tables, each planned when first needed."""
+
+    def __init__(self, staging: Staging, conventions: Conventions = STANDARD):
+        self._staging = staging
+        self._conventions = conventions
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        """What the readmission and patient marts share; worth caching when building both."""
+        return measures.scored_stays(self._staging, count_once=self._conventions.count_once)
+
+    @cached_property
+    def readmissions(self) -> DataFrame:
+        national = national_rates(self._staging, self._conventions)
+        return readmission_mart(self.stays, self._staging.hospitals, national)
+
+    @cached_property
+    def costs(self) -> DataFrame:
+        return cost_mart(self._staging.costs, self._staging.hospitals)
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        return patient_mart(self.stays, self._staging.patients)
+
+    def read(self, name: str) -> DataFrame:
+        """A mart by the name under which it is published."""
+        if name == READMISSION_MART:
+            return self.readmissions
+        if name == COST_MART:
+            return self.costs
+        if name == PATIENT_MART:
+            return self.patients
+        raise KeyError(f"there is no mart {name!r}")

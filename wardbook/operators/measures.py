@@ -1,13 +1,13 @@
-"""Additive measures per stay, from which every mart total follows by summing.
+"""Additive measures of stays, from which the marts' figures follow.
 
-The marts count each of a patient's k same-day stays k times, under k different prior-admission
-counts. Producing those k² rows would let one busy patient dominate a job. Instead each stay stays
-one row and carries what its k repeats add up to.
+By default the marts count each of a patient's k same-day stays k times, under k different
+prior-admission counts. Producing those k² rows would let one busy patient dominate a job. Instead
+each stay remains one row and contributes what its k ``repeats`` add up to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +16,71 @@ from wardbook.functions import exact, risk
 from wardbook.operators import features
 from wardbook.operators.cleaning import Staging
 
-# What a single repeat contributes to each measure. Sums skip the nulls, so a measure of values that
-# are all unknown stays null.
-_PER_REPEAT = {
-    "total_admissions": "1",
-    "labelled": "int(readmitted_30_days IS NOT NULL)",
-    "readmissions": "int(readmitted_30_days)",
-    "with_length": "int(los_days IS NOT NULL)",
-    "inpatient_days": "los_days",
-    "with_charges": "int(total_charges IS NOT NULL)",
-    "charges": "total_charges",
-    "icu_admissions": "int(had_icu_stay)",
-    "icu_stay_hours": "if(had_icu_stay, icu_hours, NULL)",
-    "total_icu_hours": "icu_hours",
-    "comorbidities": "comorbidity_count",
+# Per measure: how contributions combine, and what one stay contributes. Nulls are skipped, so a
+# measure of values that are all unknown stays null.
+Measures = Mapping[str, tuple[str, str]]
+
+LABELS: Measures = {
+    "labelled": ("sum", "if(readmitted_30_days IS NULL, 0, repeats)"),
+    "readmissions": ("sum", "repeats * int(readmitted_30_days)"),
+}
+VOLUMES: Measures = {
+    **LABELS,
+    "total_admissions": ("sum", "repeats"),
+    "with_length": ("sum", "if(los_days IS NULL, 0, repeats)"),
+    "inpatient_days": ("sum", "repeats * los_days"),
+    "with_charges": ("sum", "if(total_charges IS NULL, 0, repeats)"),
+    "charges": ("sum", "repeats * total_charges"),
 }
-MEASURES = (*_PER_REPEAT, "risk_tenths", "low_risk", "high_risk")
-
-
-def stay_measures(staging: Staging, stays: DataFrame | None = None) -> DataFrame:
-    """One row per cleaned stay, with its features, ``MEASURES`` and ``peak_risk_score``.
-
-    ``hospital_id`` is still the stay's own, so that hospitals can be joined after aggregating.
-    ``stays`` narrows the work to a part of the cleaned stays; history is counted within that part.
-    """
-    stays = staging.admissions if stays is None else stays
-    stays = features.with_history(stays, staging.patients)
-    repeats, core, points = F.col("same_day_stays"), risk.core_points(), risk.all_points()
-    return features.with_conditions(stays, staging.diagnoses).withColumns(
-        {
-            **{name: F.expr(f"same_day_stays * {one}") for name, one in _PER_REPEAT.items()},
-            "risk_tenths": risk.series_total(points, repeats),
-            "low_risk": risk.series_below(core, repeats, risk.MEDIUM_FROM),
-            "high_risk": repeats - risk.series_below(core, repeats, risk.HIGH_FROM),
-            "peak_risk_score": risk.score(risk.series_end(points, repeats)),
-        }
+# The measures above need only ``features.with_history``; these need ``scored_stays``.
+EVERYTHING: Measures = {
+    **VOLUMES,
+    "first_admission_date": ("min", "admit_date"),
+    "last_admission_date": ("max", "admit_date"),
+    "icu_admissions": ("sum", "repeats * int(had_icu_stay)"),
+    "icu_stay_hours": ("sum", "if(had_icu_stay, repeats * icu_hours, NULL)"),
+    "total_icu_hours": ("sum", "repeats * icu_hours"),
+    "comorbidities": ("sum", "repeats * comorbidity_count"),
+    "max_comorbidity_count": ("max", "comorbidity_count"),
+    "risk_points": ("sum", risk.series_total("points", "repeats")),
+    "peak_points": ("max", risk.series_peak("points", "repeats")),
+    "below_medium": ("sum", risk.series_below("core_points", "repeats", risk.MEDIUM_FROM)),
+    "below_high": ("sum", risk.series_below("core_points", "repeats", risk.HIGH_FROM)),
+}
+
+
+def scored_stays(
+    staging: Staging, stays: DataFrame | None = None, *, count_once: bool = False
+) -> DataFrame:
+    """The ``features.risk_inputs`` boiled down to what the marts group by and measure."""
+    return features.risk_inputs(staging, stays, count_once=count_once).selectExpr(
+        "patient_id",
+        "hospital_id",
+        "admit_date",
+        "admit_year",
+        "admit_quarter",
+        "primary_diagnosis_code",
+        "readmitted_30_days",
+        "los_days",
+        "total_charges",
+        "icu_hours",
+        "had_icu_stay",
+        "comorbidity_count",
+        "repeats",
+        f"{risk.CORE_POINTS} AS core_points",
+        f"{risk.ALL_POINTS} AS points",
     )
 
 
-def totals(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Sum the measures per group, keeping their names. Spark drops those that go unused."""
-    return rows.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in MEASURES], *more)
+def totals(stays: DataFrame, keys: Sequence[str], measures: Measures = EVERYTHING) -> DataFrame:
+    """The measures of each group of stays. Spark drops those that go unused."""
+    combined = [F.expr(f"{how}({what}) AS {name}") for name, (how, what) in measures.items()]
+    return stays.groupBy(*keys).agg(*combined)
+
+
+def merged(parts: DataFrame, keys: Sequence[str], measures: Measures = EVERYTHING) -> DataFrame:
+    """The ``totals`` of coarser groups, from those of finer ones."""
+    return totals(parts, keys, {name: (how, name) for name, (how, _) in measures.items()})
 
 
 def readmission_rate() -> Column:
@@ -68,7 +92,7 @@ def mean_length() -> Column:
 
 
 def mean_charges() -> Column:
-    return exact.ratio("charges", "with_charges")
+    return exact.per_item("charges", "with_charges")
 
 
 def mean_comorbidities() -> Column:
@@ -76,4 +100,4 @@ def mean_comorbidities() -> Column:
 
 
 def mean_risk() -> Column:
-    return exact.ratio("risk_tenths", F.col("total_admissions") * risk.TENTHS)
+    return exact.ratio("risk_points", f"total_admissions * {risk.TENTHS}")

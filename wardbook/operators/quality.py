@@ -1,52 +1,74 @@
-"""Tests on stored tables and marts, the row-count gate, and an account of what cleaning drops."""
+"""Declared tests on stored tables and marts, and the row-count gate."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wardbook.operators import cleaning
-from wardbook.operators.cleaning import Read
-from wardbook.operators.joins import attach
-from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART, TABLES
+from wardbook.common.frames import Read, by_table, stacked
+from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART, TABLES, TableSpec
 
 
 @dataclass(frozen=True)
-class Expectation:
-    """A declared test of one column. ``offence`` is SQL that is true for an offending row."""
+class Expectation(ABC):
+    """A declared test of one column."""
 
     table: str
     column: str
     test: str
-    offence: str | None = None
 
-    def offending_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows that make the test fail."""
-        if self.offence:
-            return rows.where(self.offence)
-        return rows.join(self.repeated_values(rows), self.column, "left_semi").select(rows.columns)
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.column}.{self.test}"
 
-    def repeated_values(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=self.column).groupBy(self.column).count().where("count > 1")
+    @abstractmethod
+    def offending_rows(self, read: Read) -> DataFrame:
+        """The table's rows that make the test fail."""
 
-    def result(self, failures: str) -> Column:
-        return F.expr(
-            f"struct('{self.table}' AS table_name, '{self.column}' AS column_name,"
-            f" '{self.test}' AS test, {failures} AS failures)"
-        )
+    def failures(self, read: Read) -> DataFrame:
+        """One row per failure."""
+        return self.offending_rows(read)
+
+
+@dataclass(frozen=True)
+class _RowRule(Expectation):
+    offence: str
+
+    def offending_rows(self, read: Read) -> DataFrame:
+        return read(self.table).where(self.offence)
+
+
+class _Unique(Expectation):
+    def offending_rows(self, read: Read) -> DataFrame:
+        rows = read(self.table)
+        return rows.join(self.failures(read), self.column, "left_semi").selectExpr(*rows.columns)
+
+    def failures(self, read: Read) -> DataFrame:
+        values = read(self.table).where(f"{self.column} IS NOT NULL")
+        return values.groupBy(self.column).count().where("count > 1")
+
+
+@dataclass(frozen=True)
+class _Reference(Expectation):
+    parent: str
+
+    def offending_rows(self, read: Read) -> DataFrame:
+        rows = read(self.table).where(f"{self.column} IS NOT NULL")
+        keys = read(self.parent).selectExpr(self.column)
+        return rows.join(keys, self.column, "left_anti").selectExpr(*rows.columns)
 
 
 def unique(table: str, column: str) -> Expectation:
     """No non-null value occurs twice. Failures count values, not rows."""
-    return Expectation(table, column, "unique")
+    return _Unique(table, column, "unique")
 
 
 def not_null(table: str, column: str) -> Expectation:
-    return Expectation(table, column, "not_null", f"{column} IS NULL")
+    """Every row has a value. Empty text is one."""
+    return _RowRule(table, column, "not_null", f"{column} IS NULL")
 
 
 def accepted_range(
@@ -57,7 +79,37 @@ def accepted_range(
     outside = [f"{column} {side} {bound}" for side, bound in bounds.items() if bound is not None]
     if not outside:
         raise ValueError("a range needs at least one bound")
-    return Expectation(table, column, "accepted_range", " OR ".join(outside))
+    return _RowRule(table, column, "accepted_range", " OR ".join(outside))
+
+
+def accepted_values(table: str, column: str, values: Sequence[str]) -> Expectation:
+    """Text is exactly one of ``values``. Nulls pass."""
+    listed = ", ".join(map(repr, values))
+    return _RowRule(table, column, "accepted_values", f"{column} NOT IN ({listed})")
+
+
+def max_length(table: str, column: str, width: int) -> Expectation:
+    """Text has at most ``width`` code points. Nulls pass."""
+    return _RowRule(table, column, "max_length", f"length({column}) > {width}")
+
+
+def references(table: str, column: str, parent: str) -> Expectation:
+    """Values occur in the equally named column of ``parent``. Nulls pass."""
+    return _Reference(table, column, "references", parent)
+
+
+def _constraints(spec: TableSpec) -> Iterator[Expectation]:
+    for field in spec.fields:
+        if field.required:
+            yield not_null(spec.name, field.name)
+        if field.width:
+            yield max_length(spec.name, field.name, field.width)
+        if field.bounds:
+            yield accepted_range(spec.name, field.name, *field.bounds)
+        if field.allowed:
+            yield accepted_values(spec.name, field.name, field.allowed)
+        if field.parent:
+            yield references(spec.name, field.name, field.parent)
 
 
 SOURCE_TESTS = (
@@ -67,6 +119,9 @@ SOURCE_TESTS = (
     not_null("admissions", "admit_date"),
 )
 
+# What a load enforces, as tests for rows that came into the stored tables some other way.
+CONSTRAINT_TESTS = tuple(test for spec in TABLES.values() for test in _constraints(spec))
+
 MART_TESTS = (
     not_null(READMISSION_MART, "hospital_id"),
     not_null(READMISSION_MART, "readmission_rate_pct"),
@@ -83,22 +138,23 @@ def quality_report(read: Read, tests: Sequence[Expectation]) -> DataFrame:
     """One row per test, with its ``failures``. A table's row-level tests share one scan."""
     results = []
     for table in dict.fromkeys(test.table for test in tests):
-        rows = read(table)
         own = [test for test in tests if test.table == table]
-        if per_row := [t.result(f"count_if({t.offence})") for t in own if t.offence]:
-            results.append(rows.select(F.inline(F.array(*per_row))))
+        per_row = {test: f"count_if({test.offence})" for test in own if isinstance(test, _RowRule)}
+        if per_row:
+            results.append(_results(read(table), per_row))
         results += [
-            test.repeated_values(rows).select(F.inline(F.array(test.result("count(*)"))))
-            for test in own
-            if not test.offence
+            _results(test.failures(read), {test: "count(*)"}) for test in own if test not in per_row
         ]
-    return reduce(DataFrame.union, results).selectExpr("*", "failures = 0 AS passed")
+    return stacked(results).selectExpr("*", "failures = 0 AS passed")
 
 
-def by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack results of the same shape, each led by its ``table_name``."""
-    named = (rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in frames.items())
-    return reduce(DataFrame.union, named)
+def _results(rows: DataFrame, counters: dict[Expectation, str]) -> DataFrame:
+    results = ", ".join(
+        f"'{test.table}', '{test.column}', '{test.test}', {counter}"
+        for test, counter in counters.items()
+    )
+    names = "table_name, column_name, test, failures"
+    return rows.selectExpr(f"stack({len(counters)}, {results}) AS ({names})")
 
 
 def row_count_gate(read: Read) -> DataFrame:
@@ -122,81 +178,3 @@ def enforce_row_counts(read: Read) -> None:
     ]
     if shortfalls:
         raise TooFewRows("; ".join(shortfalls))
-
-
-def staging_losses(read: Read) -> DataFrame:
-    """Every stored row under the first reason why the marts drop it or can't link it, or as kept."""
-    staging = cleaning.Staging(read)
-    hospitals = staging.hospitals.select("hospital_id")
-    patients = staging.patients.select("patient_id")
-    admitted = staging.admissions.select("patient_id").distinct()
-    stays = staging.admissions.select("admission_id")
-
-    def outcomes(table: str, links: Sequence[DataFrame], **needs: Column | str) -> DataFrame:
-        # A need is a condition on the stored row, or the name of a key that must find its link.
-        flags = [need.alias(name) for name, need in needs.items() if isinstance(need, Column)]
-        rows = read(table).groupBy(*(link.columns[0] for link in links), *flags).count()
-        for link in links:
-            rows = attach(rows, link, link.columns[0])
-        unmet = [
-            F.when(F.isnull(need) if isinstance(need, str) else F.expr(f"{name} IS NOT TRUE"), name)
-            for name, need in needs.items()
-        ]
-        outcome = F.coalesce(*unmet, F.lit("kept")).alias("outcome")
-        return rows.groupBy(outcome).agg(F.sum("count").alias("row_count")).where("row_count > 0")
-
-    return by_table(
-        {
-            "hospitals": outcomes("hospitals", []),
-            "patients": outcomes(
-                "patients",
-                [admitted],
-                invalid_age=cleaning.has_valid_age(),
-                never_admitted="patient_id",
-            ),
-            "admissions": outcomes(
-                "admissions",
-                [patients, hospitals],
-                discharge_before_admit=cleaning.has_possible_dates(),
-                no_patient="patient_id",
-                no_hospital="hospital_id",
-            ),
-            "diagnoses": outcomes("diagnoses", [stays], no_stay="admission_id"),
-            "medicare_costs": outcomes(
-                "medicare_costs",
-                [hospitals],
-                no_charges=cleaning.has_charges(),
-                no_hospital="hospital_id",
-                no_benchmark=F.expr("drg_code IS NOT NULL AND year IS NOT NULL"),
-            ),
-        }
-    )
-
-
-def duplicate_stays(stays: DataFrame) -> DataFrame:
-    """Days on which a patient has several stays, and the charges of those that are mere repeats.
-
-    Stays that agree in hospital, discharge date and diagnosis are one stay registered more than
-    once; the lowest ``admission_id`` is the original. The others are likely transfers.
-    """
-    day = ("patient_id", "admit_date")
-    alike = (
-        stays.dropna(subset="patient_id")
-        .withColumn("charges", F.zeroifnull("total_charges"))
-        .groupBy(*day, "hospital_id", "discharge_date", "primary_diagnosis_code")
-        .agg(
-            F.count("*").alias("registrations"),
-            F.expr("sum(charges) - min_by(charges, admission_id) AS repeated_charges"),
-            F.min("admission_id").alias("original"),
-        )
-    )
-    return (
-        alike.groupBy(*day)
-        .agg(
-            F.sum("registrations").alias("stays"),
-            F.count("*").alias("distinct_stays"),
-            F.sum("repeated_charges").alias("duplicate_charges"),
-            F.min("original").alias("first_admission_id"),
-        )
-        .where("stays > 1")
-    )

@@ -1,7 +1,8 @@
 """Ready answers to the questions that analysts ask most.
 
 Arguments named ``readmissions``, ``costs`` and ``patients`` are the marts. Questions that need a
-stay's diagnosis, disposition or month, which no mart keeps, start from the staging layer.
+stay's diagnosis, disposition or month, which no mart keeps, start from the staging layer and count
+same-day stays as the standard marts do.
 """
 
 from __future__ import annotations
@@ -12,27 +13,31 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions import exact, labels
+from wardbook.functions import exact, labels, risk
 from wardbook.operators import features, measures, reports
 from wardbook.operators.cleaning import Staging
 
 
 def _pooled_rate() -> list[Column]:
     """Aggregates over mart rows. A pooled rate has the unlabelled stays in its denominator."""
-    admissions, readmissions = F.sum("total_admissions"), F.sum("readmissions")
     return [
-        admissions.alias("total_admissions"),
-        readmissions.alias("readmissions"),
-        exact.percent(readmissions, admissions).alias("readmission_rate_pct"),
+        F.sum("total_admissions").alias("total_admissions"),
+        F.sum("readmissions").alias("readmissions"),
+        exact.percent("sum(readmissions)", "sum(total_admissions)").alias("readmission_rate_pct"),
     ]
 
 
+def _volumes(staging: Staging, stays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return measures.totals(features.with_history(stays, staging), keys, measures.VOLUMES)
+
+
 def hospitals_above_rate(
     readmissions: DataFrame, *, state: str = "MA", year: int = 2022, threshold: float = 20
 ) -> DataFrame:
     """A state's hospitals whose pooled rate of the year, before rounding, exceeds the threshold."""
     return (
-        readmissions.where((F.col("hospital_state") == state.upper()) & (F.col("admit_year") == year))
+        readmissions.where(F.col("hospital_state") == state.upper())
+        .where(F.col("admit_year") == year)
         .groupBy("hospital_id", "hospital_name")
         .agg(*_pooled_rate())
         .where(F.col("readmissions") * 100 > F.col("total_admissions") * Decimal(str(threshold)))
@@ -84,9 +89,10 @@ def medicare_icu_share(patients: DataFrame) -> DataFrame:
 def charges_by_hospital_size(staging: Staging, *, code_prefix: str = "I50") -> DataFrame:
     """The mean charges of one family of primary diagnoses, by default heart failure."""
     wanted = F.col("primary_diagnosis_code").startswith(code_prefix.upper())
-    by_hospital = measures.totals(measures.stay_measures(staging).where(wanted), ["hospital_id"])
+    stays = features.with_history(staging.admissions, staging).where(wanted)
+    by_hospital = measures.totals(stays, ["hospital_id"], measures.VOLUMES)
     sized = features.with_hospitals(by_hospital, staging.hospitals)
-    return measures.totals(sized, ["hospital_size"]).select(
+    return measures.merged(sized, ["hospital_size"], measures.VOLUMES).select(
         "hospital_size", "total_admissions", measures.mean_charges().alias("avg_charges")
     )
 
@@ -95,9 +101,11 @@ def high_risk_by_disposition(
     staging: Staging, *, dispositions: Sequence[str] = ("Snf", "Home")
 ) -> DataFrame:
     """How many high-risk stays and patients ended with each of the cleaned dispositions."""
+    below_high = risk.series_below(risk.CORE_POINTS, "repeats", risk.HIGH_FROM)
     return (
-        measures.stay_measures(staging)
-        .where(F.col("discharge_disposition").isin(*dispositions) & (F.col("high_risk") > 0))
+        features.risk_inputs(staging)
+        .where(F.col("discharge_disposition").isin(*dispositions))
+        .where(f"{below_high} < repeats")
         .groupBy("discharge_disposition")
         .agg(F.count_distinct("patient_id").alias("patients"), F.count("*").alias("stays"))
     )
@@ -105,11 +113,13 @@ def high_risk_by_disposition(
 
 def monthly_trend(staging: Staging, *, year: int | None = None) -> DataFrame:
     """Admissions, readmissions and mean charges month by month, over all hospitals."""
-    # None of these figures depends on earlier days, so the other years needn't be read.
-    stays = reports.matching(staging.admissions, reports.equals("admit_year", year))
+    stays = staging.admissions
+    # No figure depends on earlier days, and a range of dates lets the scan skip the other years.
+    if year:
+        stays = stays.where(f"admit_date BETWEEN DATE '{year:04}-01-01' AND DATE '{year:04}-12-31'")
     month = ["admit_month_key", "admit_year"]
     return (
-        measures.totals(measures.stay_measures(staging, stays), month)
+        _volumes(staging, stays, month)
         .select(
             *month,
             "total_admissions",
@@ -124,7 +134,7 @@ def monthly_trend(staging: Staging, *, year: int | None = None) -> DataFrame:
 def diagnosis_year_summary(staging: Staging) -> DataFrame:
     """Readmissions, stay length and charges per primary diagnosis, wording and year."""
     group = ["primary_diagnosis_code", "primary_diagnosis_desc", "admit_year"]
-    return measures.totals(measures.stay_measures(staging), group).select(
+    return _volumes(staging, staging.admissions, group).select(
         *group,
         "total_admissions",
         "readmissions",

@@ -121,6 +121,7 @@ def top_write_offs(
         "charge_vs_national",
         "cost_efficiency_flag",
     )
+    ties = map(F.asc_nulls_last, described_by)
     return (
         matching(
             costs,
@@ -130,7 +131,7 @@ def top_write_offs(
             contains("cost_efficiency_flag", flag),
         )
         .select(*described_by, "total_write_off_estimate")
-        .orderBy(F.desc_nulls_last("total_write_off_estimate"), *map(F.asc_nulls_last, described_by))
+        .orderBy(F.desc_nulls_last("total_write_off_estimate"), *ties)
         .limit(checked_limit(limit, MAX_LISTED_ROWS))
     )
 

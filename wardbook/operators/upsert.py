@@ -21,27 +21,26 @@ FEED_ORDER = ("batch_date", "line_id")
 
 def typed(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The lines with their cells converted. An unreadable cell becomes null."""
-    return lines.withColumns({field.name: cells.value(field) for field in spec.fields})
+    values = {field.name: f"{cells.value(field)} AS {field.name}" for field in spec.fields}
+    return lines.selectExpr(*(values.get(name, name) for name in lines.columns))
 
 
 def typed_with_bad_cells(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """``typed``, with the number of each line's unreadable cells in ``bad_cells``."""
-    flags = [flag.cast("int") for flag in map(cells.unreadable, spec.fields) if flag is not None]
-    return typed(lines.withColumn("bad_cells", sum(flags, F.lit(0))), spec)
+    flags = [f"int({flag})" for flag in map(cells.unreadable, spec.fields) if flag]
+    return typed(lines.selectExpr("*", f"{' + '.join(flags) or 0} AS bad_cells"), spec)
 
 
 def latest_versions(
     lines: DataFrame, spec: TableSpec, order: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
-    """Each key's last line, typed, with the ``first_batch_date`` on which the key came.
+    """The last of each key's typed lines, with the ``first_batch_date`` on which the key came.
 
     An aggregate and not a window, so a key sent very often shrinks before the shuffle.
     """
-    last = F.max_by(F.struct(*order, *spec.columns[1:]), F.struct(*order))
-    winners = lines.groupBy(spec.key).agg(
-        last.alias("last"), F.min("batch_date").alias("first_batch_date")
-    )
-    return typed(winners.select(spec.key, "last.*", "first_batch_date"), spec)
+    last = F.expr(f"max(struct({', '.join([*order, *spec.columns[1:]])})) AS last")
+    winners = lines.groupBy(spec.key).agg(last, F.expr("min(batch_date) AS first_batch_date"))
+    return winners.selectExpr(spec.key, "last.*", "first_batch_date")
 
 
 def merged_rows(versions: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
@@ -50,36 +49,35 @@ def merged_rows(versions: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     A known key takes the supplied columns, nulls included, and keeps the rest. A new key gets the
     declared defaults for the columns that ``versions`` lacks.
     """
-    kept = {
-        field.name: F.lit(field.default).cast(field.type)
+    supplied = versions.columns
+    initial = {
+        field.name: "NULL" if field.default is None else str(field.default)
         for field in spec.fields
-        if field.name not in versions.columns
+        if field.name not in supplied
     }
-    kept["loaded_at"] = F.expr(f"to_timestamp_ntz(first_batch_date || ' {LOAD_TIME}')")
-    kept["first_batch_date"] = F.col("first_batch_date")
-    before = stored.select(spec.key, F.struct(*kept).alias("_stored"))
-    is_new = F.isnull("_stored")
-    return (
-        versions.join(before, spec.key, "left")
-        .withColumns(
-            {
-                name: F.when(is_new, initial).otherwise(F.col(f"_stored.{name}"))
-                for name, initial in kept.items()
-            }
-        )
-        .select(*stored.columns)
+    initial["loaded_at"] = (
+        f"CAST(first_batch_date AS TIMESTAMP_NTZ) + INTERVAL '{LOAD_TIME}' HOUR TO SECOND"
     )
+    initial["first_batch_date"] = "first_batch_date"
+    before = stored.selectExpr(spec.key, f"struct({', '.join(initial)}) AS stored")
+    kept = {
+        name: f"if(stored IS NULL, {value}, stored.{name}) AS {name}"
+        for name, value in initial.items()
+    }
+    joined = versions.join(before, spec.key, "left")
+    return joined.selectExpr(*(kept.get(name, name) for name in stored.columns))
 
 
 def change_counts(lines: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """How many keys the well-formed ``lines`` would add, change, leave alone or not mention."""
-    readable = lines.where(checks.has_sound_cells(spec, (cells.missing, cells.misfit)))
-    values = F.struct(*spec.columns[1:])
-    delivered = latest_versions(readable, spec).select(spec.key, values.alias("delivered"))
-    counts = delivered.join(stored.select(spec.key, values.alias("stored")), spec.key, "full").agg(
-        F.expr("count_if(stored IS NULL) AS new"),
-        F.expr("count_if(delivered != stored) AS changed"),
-        F.expr("count_if(delivered = stored) AS unchanged"),
-        F.expr("count_if(delivered IS NULL) AS not_delivered"),
+    readable = typed(lines.where(checks.has_sound_cells(spec, checks.FORM_RULES)), spec)
+    values = f"struct({', '.join(spec.columns[1:])})"
+    delivered = latest_versions(readable, spec).selectExpr(spec.key, f"{values} AS delivered")
+    both = delivered.join(stored.selectExpr(spec.key, f"{values} AS stored"), spec.key, "full")
+    counts = both.selectExpr(
+        "count_if(stored IS NULL) AS new",
+        "count_if(delivered != stored) AS changed",
+        "count_if(delivered = stored) AS unchanged",
+        "count_if(delivered IS NULL) AS not_delivered",
     )
     return counts.unpivot([], counts.columns, "change", "key_count")

@@ -4,27 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import (
+from wardbook.analyses import (
     comorbidity,
     finance,
     journeys,
-    marts,
     outcomes,
     sketches,
     transfers,
     utilisation,
 )
-from wardbook.operators.features import ordered_features
-from wardbook.plans.query import query, staged
-from wardbook.sources.scratch import scratch_folder
+from wardbook.common.scratch import scratch_folder
+from wardbook.plans.query import marts_of, query, scored_once, staged
 from wardbook.sources.table import Table
 
 
 @query
 def readmission_vs_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital quarter against the whole year's national rate, and ranked in its state."""
-    staging = staged(spark, data_dir)
-    return outcomes.readmission_vs_annual_rate(staging.admissions, staging.hospitals)
+    return outcomes.readmission_vs_annual_rate(staged(spark, data_dir))
 
 
 @query
@@ -36,19 +33,19 @@ def readmission_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def risk_tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether higher risk tiers and scores really go with more readmissions."""
-    return outcomes.risk_tier_calibration(ordered_features(staged(spark, data_dir)))
+    return outcomes.risk_tier_calibration(scored_once(spark, data_dir))
 
 
 @query
 def risk_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the fixed score ranks readmitted stays first, per year and age group."""
-    return outcomes.risk_score_auc(ordered_features(staged(spark, data_dir)))
+    return outcomes.risk_score_auc(scored_once(spark, data_dir))
 
 
 @query
 def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's readmissions against those expected from its mix of patients."""
-    return outcomes.risk_adjusted_readmissions(ordered_features(staged(spark, data_dir)))
+    return outcomes.risk_adjusted_readmissions(scored_once(spark, data_dir))
 
 
 @query
@@ -84,7 +81,7 @@ def patient_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def top_decile_utilisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top tenth of patients by stays or by lifetime charges."""
-    return utilisation.top_decile_utilisers(marts.patient_mart(staged(spark, data_dir)))
+    return utilisation.top_decile_utilisers(marts_of(spark, data_dir).patients)
 
 
 @query
@@ -97,15 +94,14 @@ def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def hospital_write_off_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's yearly write-off, its largest source and its rank in the state."""
-    staging = staged(spark, data_dir)
-    return finance.hospital_write_off_exposure(staging.costs, staging.hospitals)
+    return finance.hospital_write_off_exposure(staged(spark, data_dir))
 
 
 @query
 def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's yearly readmission and cost figures side by side."""
-    staging = staged(spark, data_dir)
-    return finance.hospital_scorecard(marts.readmission_mart(staging), marts.cost_mart(staging))
+    marts = marts_of(spark, data_dir)
+    return finance.hospital_scorecard(marts.readmissions, marts.costs)
 
 
 @query
@@ -149,8 +145,8 @@ def transfer_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patients per hospital, year and overall, estimated from a stored table of sketches."""
-    table = Table(spark, scratch_folder(spark, "sketches"), ["hospital_id", "admit_year"])
+    """Distinct patients per hospital, year and overall, estimated from stored sketches."""
+    table = Table(spark, scratch_folder(spark, "sketches"))
     table.replace(sketches.patient_sketches(staged(spark, data_dir).admissions))
     return sketches.distinct_patients(table.read())
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.analyses import outcomes
+from wardbook.common.scratch import scratch_folder, working_folder
 from wardbook.jobs import history, incremental, publish, quarantine
 from wardbook.jobs.load import Stopped, load
 from wardbook.jobs.refresh import refresh
-from wardbook.operators import checks, marts, outcomes, upsert
+from wardbook.operators import checks, upsert
 from wardbook.operators.cleaning import Staging
-from wardbook.plans.query import query, scratch_warehouse, staged
+from wardbook.operators.marts import Marts
+from wardbook.plans.query import marts_of, query, scratch_warehouse
 from wardbook.schema import (
     ADMISSIONS,
     COSTS,
@@ -29,7 +32,6 @@ from wardbook.schema import (
 from wardbook.sources import csv_files, extracts
 from wardbook.sources.deliveries import Deliveries, deliver_feeds
 from wardbook.sources.folder import TableFolder
-from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.warehouse import Warehouse
 
 _ALL = tuple(TABLES.values())
@@ -37,17 +39,19 @@ _ALL = tuple(TABLES.values())
 _CLINICAL = (HOSPITALS, PATIENTS, ADMISSIONS, DIAGNOSES)
 
 
-def _source(folder: TableFolder, tables: Sequence[TableSpec] = _ALL) -> str:
-    """A new source folder that holds the tables' feeds as daily CSV files."""
-    source = scratch_folder(folder.spark, "source")
-    deliver_feeds(folder.spark, {spec: folder.read(spec.feed) for spec in tables}, source)
-    return source
+@contextmanager
+def _delivered(folder: TableFolder, tables: Sequence[TableSpec] = _ALL) -> Iterator[str]:
+    """A source folder that holds the tables' feeds as daily CSV files."""
+    with working_folder(folder.spark, "source") as source:
+        deliver_feeds(folder.spark, {spec: folder.read(spec.feed) for spec in tables}, source)
+        yield source
 
 
 def _load_feeds(
     folder: TableFolder, warehouse: Warehouse, tables: Sequence[TableSpec] = _ALL, **options
 ) -> Warehouse:
-    load(warehouse, Deliveries.under(folder.spark, _source(folder, tables)), tables, **options)
+    with _delivered(folder, tables) as source:
+        load(warehouse, Deliveries.under(folder.spark, source), tables, **options)
     return warehouse
 
 
@@ -115,21 +119,24 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job from end to end: load, gate, build and test."""
     folder = TableFolder(spark, data_dir)
-    return refresh(spark, _source(folder), scratch_warehouse(folder).root).to_frame(spark)
+    with _delivered(folder) as source:
+        return refresh(spark, source, scratch_warehouse(folder).root).to_frame(spark)
 
 
 @query
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the readmission mart after a refresh was stopped mid-load and run again."""
     folder = TableFolder(spark, data_dir)
-    source, warehouse = _source(folder), scratch_warehouse(folder)
-    deliveries = Deliveries.under(spark, source)
-    load(warehouse, deliveries.only(deliveries.days[:-1]))
-    with suppress(Stopped):
-        refresh(spark, source, warehouse.root, stop_before=lambda table: table == DIAGNOSES.name)
-    if refresh(spark, source, warehouse.root).marts_published:
+    warehouse = scratch_warehouse(folder)
+    with _delivered(folder) as source:
+        deliveries = Deliveries.under(spark, source)
+        load(warehouse, deliveries.only(deliveries.days[:-1]))
+        with suppress(Stopped):
+            refresh(spark, source, warehouse.root, stop_before=lambda name: name == DIAGNOSES.name)
+        report = refresh(spark, source, warehouse.root)
+    if report.marts_published:
         return warehouse.read(READMISSION_MART)
-    return marts.readmission_mart(Staging(warehouse.read)).where("false")
+    return marts_of(spark, data_dir).readmissions.where("false")
 
 
 @query
@@ -147,8 +154,8 @@ def readmission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital quarters whose figures change once late and corrected rows are loaded."""
     folder = TableFolder(spark, data_dir)
     warehouse = scratch_warehouse(folder, [spec.name for spec in _CLINICAL])
-    after = marts.readmission_mart(Staging(_load_feeds(folder, warehouse, _CLINICAL).read))
-    return outcomes.readmission_restatement(marts.readmission_mart(staged(spark, data_dir)), after)
+    after = Marts(Staging(_load_feeds(folder, warehouse, _CLINICAL).read)).readmissions
+    return outcomes.readmission_restatement(marts_of(spark, data_dir).readmissions, after)
 
 
 @query
@@ -169,8 +176,9 @@ def load_admissions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admission table after loading every sound line and setting the faulty ones aside."""
     folder = TableFolder(spark, data_dir)
     warehouse = scratch_warehouse(folder, [ADMISSIONS.name])
-    parents = checks.parent_keys(ADMISSIONS, folder.read, folder.read)
-    origins = quarantine.load_sound_lines(warehouse, folder.read(ADMISSIONS.feed), ADMISSIONS, parents)
+    lines = folder.read(ADMISSIONS.feed)
+    parents = checks.parent_keys(ADMISSIONS, stored=folder.read, feeds=folder.read)
+    origins = quarantine.load_sound_lines(warehouse, lines, ADMISSIONS, parents)
     return warehouse.read(ADMISSIONS.name).join(origins, ADMISSIONS.key, "left")
 
 

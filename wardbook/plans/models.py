@@ -4,30 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import marts, models
-from wardbook.operators.features import ordered_features
-from wardbook.plans.query import query, staged
+from wardbook.analyses import models
+from wardbook.plans.query import marts_of, query, scored_once
 
 
 @query
 def readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of readmission of each stay since 2023, learnt from the stays before."""
-    return models.readmission_model(ordered_features(staged(spark, data_dir)))
+    return models.readmission_model(scored_once(spark, data_dir))
 
 
 @query
 def risk_weight_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the fixed score's seven terms matters in the data."""
-    return models.risk_weight_refit(ordered_features(staged(spark, data_dir)))
+    return models.risk_weight_refit(scored_once(spark, data_dir))
 
 
 @query
 def charge_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges of each stay since 2023 against what earlier stays lead one to expect."""
-    return models.charge_model(ordered_features(staged(spark, data_dir)))
+    return models.charge_model(scored_once(spark, data_dir))
 
 
 @query
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients in five segments of similar hospital use."""
-    return models.patient_segments(marts.patient_mart(staged(spark, data_dir)))
+    return models.patient_segments(marts_of(spark, data_dir).patients)

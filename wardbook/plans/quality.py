@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.common.frames import by_table, stacked
 from wardbook.functions import cells
-from wardbook.operators import checks, marts, quality, upsert
-from wardbook.operators.quality import by_table
-from wardbook.plans.query import query, staged
+from wardbook.operators import checks, quality, reconciliation, upsert
+from wardbook.plans.query import marts_of, query, staged
 from wardbook.schema import PATIENTS, TABLES
 from wardbook.sources.folder import TableFolder
 
@@ -43,14 +41,15 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines that name a patient, hospital or stay neither stored nor delivered in time."""
+    """Delivered lines that name a patient, hospital or stay neither stored nor sent in time."""
     read = TableFolder(spark, data_dir).read
-    faults = {
-        name: checks.reference_faults(read(spec.feed), spec, checks.parent_keys(spec, read, read))
-        for name, spec in TABLES.items()
-    }
-    stacked = {name: reduce(DataFrame.union, found) for name, found in faults.items() if found}
-    return by_table(stacked).drop("problem").distinct()
+    faults = {}
+    for name, spec in TABLES.items():
+        if known := checks.parent_keys(spec, stored=read, feeds=read):
+            lines = read(spec.feed)
+            found = (checks.unknown_references(lines, f, known[f.parent]) for f in spec.references)
+            faults[name] = stacked(found)
+    return by_table(faults).drop("problem").distinct()
 
 
 @query
@@ -81,19 +80,25 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(TableFolder(spark, data_dir).read, quality.SOURCE_TESTS)
 
 
+@query
+def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of a load, tested on stored tables that may have come from elsewhere."""
+    return quality.quality_report(TableFolder(spark, data_dir).read, quality.CONSTRAINT_TESTS)
+
+
 @query
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight tests on the marts."""
-    return quality.quality_report(marts.by_name(staged(spark, data_dir)), quality.MART_TESTS)
+    return quality.quality_report(marts_of(spark, data_dir).read, quality.MART_TESTS)
 
 
 @query
 def staging_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows cleaning drops or leaves unlinked, and why."""
-    return quality.staging_losses(TableFolder(spark, data_dir).read)
+    return reconciliation.staging_losses(TableFolder(spark, data_dir).read)
 
 
 @query
 def duplicate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with several stays on one day: double registrations and real transfers."""
-    return quality.duplicate_stays(staged(spark, data_dir).admissions)
+    return reconciliation.duplicate_stays(staged(spark, data_dir).admissions)

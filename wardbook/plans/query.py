@@ -7,10 +7,12 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.common.scratch import scratch_folder
+from wardbook.operators import features
 from wardbook.operators.cleaning import Staging
+from wardbook.operators.marts import Marts
 from wardbook.schema import TABLES
 from wardbook.sources.folder import TableFolder
-from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.warehouse import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +39,16 @@ def staged(spark: SparkSession, data_dir: str) -> Staging:
     return Staging(TableFolder(spark, data_dir).read)
 
 
+def scored_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's cleaned stays, each scored exactly once."""
+    return features.admission_features(staged(spark, data_dir), count_once=True)
+
+
+def marts_of(spark: SparkSession, data_dir: str) -> Marts:
+    """The folder's marts as plans, so that Spark computes only what a query needs of them."""
+    return Marts(staged(spark, data_dir))
+
+
 def scratch_warehouse(folder: TableFolder, names: Iterable[str] = TABLES) -> Warehouse:
     """A new warehouse that starts from the folder's tables."""
     warehouse = Warehouse(folder.spark, scratch_folder(folder.spark, "warehouse"))

@@ -1,14 +1,11 @@
-"""The standard reports and ready answers, with typical filters.
-
-The marts are planned here rather than read, so Spark computes only what a report needs of them.
-"""
+"""The standard reports and ready answers, with typical filters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import adhoc, marts, questions, reports
-from wardbook.plans.query import query, staged
+from wardbook.operators import adhoc, questions, reports
+from wardbook.plans.query import marts_of, query, staged
 from wardbook.schema import RUN_LOG
 from wardbook.sources.folder import TableFolder
 
@@ -36,40 +33,40 @@ STATE_OVERVIEW = """
 @query
 def top_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters of acute hospitals in Massachusetts with the highest readmission rates."""
-    mart = marts.readmission_mart(staged(spark, data_dir))
+    mart = marts_of(spark, data_dir).readmissions
     return reports.top_readmissions(mart, state="ma", hospital_type="acute")
 
 
 @query
 def readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """National readmission figures per year."""
-    return reports.readmission_summary(marts.readmission_mart(staged(spark, data_dir)))
+    return reports.readmission_summary(marts_of(spark, data_dir).readmissions)
 
 
 @query
 def top_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost outliers of 2022 with the largest write-offs."""
-    mart = marts.cost_mart(staged(spark, data_dir))
+    mart = marts_of(spark, data_dir).costs
     return reports.top_write_offs(mart, year=2022, flag="outlier")
 
 
 @query
 def drg_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """National charges, Medicare payments and volume per billing group and year."""
-    return reports.drg_report(marts.cost_mart(staged(spark, data_dir)))
+    return reports.drg_report(marts_of(spark, data_dir).costs)
 
 
 @query
 def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riskiest high utilisers whose insurance has "VA" in its name."""
-    mart = marts.patient_mart(staged(spark, data_dir))
+    mart = marts_of(spark, data_dir).patients
     return reports.top_risk_patients(mart, insurance="VA", high_utiliser=True)
 
 
 @query
 def demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted patients by age group, gender, race and insurance."""
-    return reports.demographics(marts.patient_mart(staged(spark, data_dir)))
+    return reports.demographics(marts_of(spark, data_dir).patients)
 
 
 @query
@@ -81,37 +78,37 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def mart_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's query across all three marts, guarded and capped: the five busiest states."""
-    return adhoc.mart_sql(spark, marts.by_name(staged(spark, data_dir)), STATE_OVERVIEW, max_rows=5)
+    return adhoc.mart_sql(spark, marts_of(spark, data_dir).read, STATE_OVERVIEW, max_rows=5)
 
 
 @query
 def hospitals_above_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals in Massachusetts that readmitted more than 20% of their stays in 2022."""
-    return questions.hospitals_above_rate(marts.readmission_mart(staged(spark, data_dir)))
+    return questions.hospitals_above_rate(marts_of(spark, data_dir).readmissions)
 
 
 @query
 def teaching_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readmission rates of teaching and other hospitals."""
-    return questions.teaching_comparison(marts.readmission_mart(staged(spark, data_dir)))
+    return questions.teaching_comparison(marts_of(spark, data_dir).readmissions)
 
 
 @query
 def top_drg_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five billing groups with the largest total write-off."""
-    return questions.top_drg_write_offs(marts.cost_mart(staged(spark, data_dir)))
+    return questions.top_drg_write_offs(marts_of(spark, data_dir).costs)
 
 
 @query
 def drg_high_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high cost outliers of billing group 470."""
-    return questions.drg_high_cost_outliers(marts.cost_mart(staged(spark, data_dir)))
+    return questions.drg_high_cost_outliers(marts_of(spark, data_dir).costs)
 
 
 @query
 def medicare_icu_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of admitted Medicare-eligible patients who had intensive care."""
-    return questions.medicare_icu_share(marts.patient_mart(staged(spark, data_dir)))
+    return questions.medicare_icu_share(marts_of(spark, data_dir).patients)
 
 
 @query

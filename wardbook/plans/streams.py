@@ -1,79 +1,66 @@
-"""The streaming jobs run as backfills: the folder's rows are replayed, and the end state returned."""
+"""The streaming jobs as backfills: the folder's rows are replayed, and the end state returned."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators import checks
+from wardbook.common.concurrency import side_by_side
+from wardbook.common.scratch import scratch_folder, working_folder
 from wardbook.plans.query import query
-from wardbook.schema import ADMISSIONS, COSTS, DIAGNOSES
-from wardbook.session import side_by_side
 from wardbook.sources.folder import TableFolder
-from wardbook.sources.scratch import scratch_folder
 from wardbook.streaming import landing
 from wardbook.streaming.admissions import AdmissionLoader, CorrectedRates
 from wardbook.streaming.coding import TimelyDiagnoses
-from wardbook.streaming.job import drain
+from wardbook.streaming.job import StreamJob, drain
 from wardbook.streaming.monitors import CostOutliers, HighUtilisers, RollingReadmissions
 
 
-def _replayed(folder: TableFolder, name: str, in_order_of: str | None = None) -> DataFrame:
-    landed = f"{scratch_folder(folder.spark, 'landing')}/{name}"
-    return landing.replay(folder.read(name), landed, in_order_of)
+def _backfilled(
+    spark: SparkSession, data_dir: str, kind: type[StreamJob], in_order_of: str | None = None
+) -> DataFrame:
+    stored = TableFolder(spark, data_dir)
+    job = kind(stored, scratch_folder(spark, "stream"))
+    with working_folder(spark, "landing") as landed:
+
+        def replayed(name: str) -> DataFrame:
+            rows = stored.read(name).selectExpr(*kind.INPUTS[name])
+            return landing.replay(rows, f"{landed}/{name}", in_order_of)
+
+        drain(job.follow(*side_by_side(spark, replayed, kind.INPUTS).values()))
+    return job.result()
 
 
 @query
 def stream_load_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admission table after upserting the feed's lines as they land."""
-    folder = TableFolder(spark, data_dir)
-    parents = checks.parent_keys(ADMISSIONS, folder.read)
-    job = AdmissionLoader(spark, scratch_folder(spark, "stream"), parents)
-    job.stays.adopt(folder.path(ADMISSIONS.name))
-    drain(job.follow(_replayed(folder, ADMISSIONS.feed)))
-    return job.result()
+    return _backfilled(spark, data_dir, AdmissionLoader)
 
 
 @query
 def stream_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly readmissions per hospital, kept current through new stays and corrections."""
-    folder = TableFolder(spark, data_dir)
-    job = CorrectedRates(spark, scratch_folder(spark, "stream"))
-    job.start_from(folder.path(ADMISSIONS.name))
-    drain(job.follow(_replayed(folder, ADMISSIONS.feed)))
-    return job.result()
+    return _backfilled(spark, data_dir, CorrectedRates)
 
 
 @query
 def stream_rolling_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hospital's readmission rate over rolling four-week periods."""
-    job = RollingReadmissions(spark, scratch_folder(spark, "stream"))
-    drain(job.follow(_replayed(TableFolder(spark, data_dir), ADMISSIONS.name)))
-    return job.result()
+    return _backfilled(spark, data_dir, RollingReadmissions)
 
 
 @query
 def stream_high_utilisers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay with which each patient reached the high-utiliser thresholds."""
-    job = HighUtilisers(spark, scratch_folder(spark, "stream"))
-    drain(job.follow(_replayed(TableFolder(spark, data_dir), ADMISSIONS.name)))
-    return job.result()
+    return _backfilled(spark, data_dir, HighUtilisers)
 
 
 @query
 def stream_stay_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comorbidities coded within 30 days of each stay's arrival, from two streams."""
-    folder = TableFolder(spark, data_dir)
-    job = TimelyDiagnoses(spark, scratch_folder(spark, "stream"))
-    names = (ADMISSIONS.name, DIAGNOSES.name)
-    drain(job.follow(*side_by_side(spark, lambda name: _replayed(folder, name, "loaded_at"), names)))
-    return job.result()
+    return _backfilled(spark, data_dir, TimelyDiagnoses, in_order_of="loaded_at")
 
 
 @query
 def stream_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming cost lines whose charges are more than a quarter off the stored benchmark."""
-    folder = TableFolder(spark, data_dir)
-    job = CostOutliers(spark, scratch_folder(spark, "stream"))
-    job.start_from(folder.read(COSTS.name))
-    drain(job.follow(_replayed(folder, COSTS.feed)))
-    return job.result()
+    return _backfilled(spark, data_dir, CostOutliers)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.common.scratch import scratch_folder
 from wardbook.jobs import publish
 from wardbook.operators import features, marts
-from wardbook.plans.query import query, scratch_warehouse, staged
+from wardbook.operators.marts import CORRECTED, STANDARD, Conventions, Marts
+from wardbook.plans.query import query, scored_once, scratch_warehouse, staged
 from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART
 from wardbook.sources.folder import TableFolder
+from wardbook.sources.warehouse import Warehouse
 
 
 @query
@@ -56,7 +59,7 @@ def admission_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def admission_features_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays scored for readmission risk, each exactly once."""
-    return features.ordered_features(staged(spark, data_dir))
+    return scored_once(spark, data_dir)
 
 
 @query
@@ -65,10 +68,12 @@ def drg_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.drg_benchmarks(staged(spark, data_dir).costs)
 
 
-def _published(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    warehouse = scratch_warehouse(TableFolder(spark, data_dir))
-    publish.publish_marts(warehouse, [mart])
-    return warehouse.read(mart)
+def _published(
+    spark: SparkSession, data_dir: str, name: str, conventions: Conventions = STANDARD
+) -> DataFrame:
+    table = Warehouse(spark, scratch_folder(spark, "warehouse")).mart(name)
+    table.replace(Marts(staged(spark, data_dir), conventions).read(name))
+    return table.read()
 
 
 @query
@@ -77,6 +82,12 @@ def mart_readmission_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, READMISSION_MART)
 
 
+@query
+def mart_readmission_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the readmission mart with each stay counted once, against the whole year's rate."""
+    return _published(spark, data_dir, READMISSION_MART, CORRECTED)
+
+
 @query
 def mart_cost_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cost mart: each record against its benchmark, with outlier flag and write-off."""

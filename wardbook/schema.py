@@ -70,10 +70,15 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def references(self) -> list[Field]:
+        """The fields that hold keys of other tables."""
+        return [field for field in self.fields if field.parent]
+
     @property
     def parents(self) -> list[TableSpec]:
         """The tables that this one refers to."""
-        return [TABLES[field.parent] for field in self.fields if field.parent]
+        return [TABLES[field.parent] for field in self.references]
 
     @property
     def delivered_schema(self) -> StructType:
@@ -181,6 +186,9 @@ COSTS = TableSpec(
 # In load order: every table comes after its parents.
 TABLES = {spec.name: spec for spec in (HOSPITALS, PATIENTS, ADMISSIONS, DIAGNOSES, COSTS)}
 
+# The sender's word on whether the patient came back within 30 days of a stay.
+LABEL = "readmitted_30_days"
+
 RUN_LOG = "load_runs"
 RUN_LOG_SCHEMA = struct(
     run_id=LONG,

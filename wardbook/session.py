@@ -1,19 +1,10 @@
-"""Starting a Spark session, and two conveniences for working with one."""
+"""Starting a Spark session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from pyspark.sql import SparkSession
 
 # No result depends on these; they suit the jobs' shape and can be overridden.
 SETTINGS = {
@@ -21,7 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Split a hot key's join partition even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh compiles several hundred classes, and reports reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,18 +25,3 @@ def start(master: str | None = None, settings: Mapping[str, str] | None = None)
     """Get or create a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("wardbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of rows as a DataFrame. Going through Arrow spares it the Python workers."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one Spark action per item at once, so that none waits for another's last tasks."""
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [run.result() for run in runs]

@@ -8,21 +8,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.common.concurrency import side_by_side
+from wardbook.common.files import Files
+from wardbook.common.frames import small_frame
 from wardbook.schema import TableSpec
-from wardbook.session import side_by_side, small_frame
 from wardbook.sources import csv_files
 from wardbook.sources.csv_files import Header
-from wardbook.sources.files import Files
 
-# The columns that put the lines of ``Deliveries.batches`` in order.
+# The columns that put ``Batches.lines`` in order.
 LINE_ORDER = ("batch_date", "line_id", "place")
 
 _DAY_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
@@ -34,11 +34,35 @@ class MissingFiles(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Batches:
-    """The lines of consecutive ``days`` whose files supply the fields of ``spec``."""
+    """One table's files of several days. They share a header, which supplies ``spec``'s fields."""
 
-    days: list[date]
     spec: TableSpec
-    lines: DataFrame
+    header: Header
+    paths: Mapping[date, str]
+
+    def only(self, days: Iterable[date]) -> Batches:
+        return replace(self, paths={day: self.paths[day] for day in days})
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """All the files in one scan: the ``LINE_ORDER`` columns and the cells as text."""
+        if not self.paths or not self.header.names:
+            return small_frame(spark, [], self.spec.feed_schema).selectExpr("*", "0 AS place")
+        wanted = ["line_id", *self.spec.columns]
+        return csv_files.read_cells(spark, [*self.paths.values()], self.header, wanted).selectExpr(
+            "try_cast(line_id AS BIGINT) AS line_id",
+            f"{self._day_of_file()} AS batch_date",
+            *self.spec.columns,
+            "struct(_metadata.file_name, _metadata.file_block_start,"
+            " monotonically_increasing_id() AS record) AS place",
+        )
+
+    def _day_of_file(self) -> str:
+        *earlier, last = self.paths
+        found = [
+            f"if(contains(_metadata.file_path, '/{day}/{self.spec.name}.csv'), DATE '{day}', NULL)"
+            for day in earlier
+        ]
+        return f"coalesce({''.join(f'{choice}, ' for choice in found)}DATE '{last}')"
 
 
 @dataclass(frozen=True)
@@ -49,11 +73,13 @@ class Deliveries:
     folders: Mapping[date, str]
 
     @classmethod
-    def under(cls, spark: SparkSession, source: str) -> Deliveries:
-        """Find the day folders in ``source``."""
+    def under(cls, spark: SparkSession, source: str, day: date | None = None) -> Deliveries:
+        """Find the day folders in ``source``. With ``day``, it is that one day's folder itself."""
         files = Files(spark, source)
         if not files.exists(source):
             raise MissingFiles(f"there is no source folder {source}")
+        if day:
+            return cls(spark, {day: source})
         names = filter(_DAY_FOLDER.fullmatch, files.names(source))
         return cls(spark, {date.fromisoformat(name): f"{source}/{name}" for name in names})
 
@@ -62,51 +88,45 @@ class Deliveries:
         return sorted(self.folders)
 
     def only(self, days: Iterable[date]) -> Deliveries:
-        return Deliveries(self.spark, {day: self.folders[day] for day in days})
+        return replace(self, folders={day: self.folders[day] for day in days})
 
     def path(self, day: date, spec: TableSpec) -> str:
         return f"{self.folders[day]}/{spec.name}.csv"
 
+    def missing_files(self, specs: Sequence[TableSpec]) -> list[tuple[date, TableSpec]]:
+        """The days and tables that have no file."""
+        missing = []
+        for day, folder in sorted(self.folders.items()):
+            files = Files(self.spark, folder)
+            missing += [(day, spec) for spec in specs if not files.exists(self.path(day, spec))]
+        return missing
+
     def require_files(self, specs: Sequence[TableSpec]) -> None:
         """Raise ``MissingFiles``, naming them all, unless every day has a file per table."""
-        missing = []
-        for day in self.days:
-            present = Files(self.spark, self.folders[day]).names(self.folders[day])
-            missing += [self.path(day, s) for s in specs if f"{s.name}.csv" not in present]
-        if missing:
+        if missing := [self.path(day, spec) for day, spec in self.missing_files(specs)]:
             raise MissingFiles(f"missing from the delivery: {', '.join(missing)}")
 
-    def batches(self, spec: TableSpec) -> Iterator[Batches]:
-        """One table's lines, oldest day first. Days in a row with one header come together."""
-
-        def header(day: date) -> Header:
-            return Header.of(Files(self.spark, self.folders[day]), self.path(day, spec))
-
-        for shared, run in groupby(self.days, header):
-            days, supplied = list(run), spec.supplied_by(shared.names)
-            yield Batches(days, supplied, self._lines(days, supplied, shared))
-
-    def _lines(self, days: Sequence[date], spec: TableSpec, header: Header) -> DataFrame:
-        if not header.names:
-            return small_frame(self.spark, [], spec.feed_schema).selectExpr("*", "0 AS place")
-        wanted = ["line_id", *spec.columns]
-        line_id, *cells = (name if name in header.names else "string(NULL)" for name in wanted)
-        reader = header.reader(self.spark, wanted)
-        by_day = [
-            reader.csv(self.path(day, spec)).selectExpr(
-                f"DATE '{day}' AS _batch_date", "_metadata.file_name AS _file", "*"
-            )
-            for day in days
-        ]
-        return reduce(DataFrame.union, by_day).selectExpr(
-            f"try_cast({line_id} AS BIGINT) AS line_id",
-            "_batch_date AS batch_date",
-            *(f"{cell} AS {name}" for cell, name in zip(cells, spec.columns, strict=True)),
-            "struct(_file, monotonically_increasing_id()) AS place",
-        )
+    def grouped(self, specs: Sequence[TableSpec], max_days: int) -> Iterator[list[Batches]]:
+        """The tables' batches, oldest first, in runs of days in which no header changes."""
+
+        def headers_of(day: date) -> list[Header]:
+            files = Files(self.spark, self.folders[day])
+            return [Header.of(files, self.path(day, spec)) for spec in specs]
+
+        by_day = side_by_side(self.spark, headers_of, self.days)
+        for headers, run in groupby(self.days, by_day.get):
+            alike = list(run)
+            for start in range(0, len(alike), max_days):
+                days = alike[start : start + max_days]
+                yield [
+                    Batches(spec.supplied_by(h.names), h, {d: self.path(d, spec) for d in days})
+                    for spec, h in zip(specs, headers, strict=True)
+                ]
 
 
-def deliver_feeds(spark: SparkSession, feeds: Mapping[TableSpec, DataFrame], source: str) -> Deliveries:
+def deliver_feeds(
+    spark: SparkSession, feeds: Mapping[TableSpec, DataFrame], source: str
+) -> Deliveries:
     """Turn archived feeds back into the daily files that they came from, to load them again.
 
     Every day found in any feed gets a file for each of the tables, be it only a header.
@@ -123,9 +143,7 @@ def deliver_feeds(spark: SparkSession, feeds: Mapping[TableSpec, DataFrame], sou
 
     side_by_side(spark, write, feeds)
     deliveries = Deliveries.under(spark, source)
-    for spec, feed in feeds.items():
-        header = ",".join(name for name in feed.columns if name != "batch_date")
-        for day in deliveries.days:
-            if not files.exists(deliveries.path(day, spec)):
-                files.publish(deliveries.path(day, spec), f"{header}\n")
+    for day, spec in deliveries.missing_files(list(feeds)):
+        header = ",".join(name for name in feeds[spec].columns if name != "batch_date")
+        files.publish(deliveries.path(day, spec), f"{header}\n")
     return deliveries

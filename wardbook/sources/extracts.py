@@ -1,27 +1,29 @@
 """Folders of CSV extracts from many senders, where every file may have a header of its own.
 
-Spark's CSV source binds one schema to all files by position. Here it only splits the records into
-cells. A task meets each file's records in order, header first, so an Arrow step can put the cells
-under their names without a shuffle and without holding a file in memory.
+Spark's CSV source binds one schema to all files by position, and fetching millions of headers ahead
+of the scan would take longer than the scan. So a small file is read as one value and cut up by the
+task that reads it. Only the large ones go through the CSV source, grouped by their headers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.schema import TEXT, struct
+from wardbook.common.files import Files
+from wardbook.common.frames import stacked
+from wardbook.common.sizing import spread
 from wardbook.sources import csv_files
-from wardbook.sources.csv_files import BYTE_ORDER_MARK
+from wardbook.sources.csv_files import BYTE_ORDER_MARK, CELL, RECORD, Header
+
+_SOURCE_FILE = "_metadata.file_path AS source_file"
 
 
 def unpack(archive: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as a file, at ``<folder>/file_id=<file_id>/``."""
-    tasks = archive.sparkSession.sparkContext.defaultParallelism
-    contents = archive.select("file_id", "content").repartition(tasks, "file_id")
+    contents = spread(archive.select("file_id", "content"), "file_id")
     contents.write.partitionBy("file_id").text(folder)
 
 
@@ -30,44 +32,40 @@ def scan(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
 
     A cell that is empty, missing from a short record or absent from the header is null.
     """
-    schema = struct(source_file=TEXT, **dict.fromkeys(columns, TEXT))
-
-    # Defined in here so that it travels with the job, whether or not executors have this package.
-    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, header = None, []
-        for batch in map(without_line_ends, batches):
-            start = 0
-            for end in pc.run_end_encode(batch["source_file"]).run_ends.to_pylist():
-                run, start = batch.slice(start, end - start), end
-                if run["source_file"][0].as_py() != current:
-                    current, *header = (column[0].as_py() or "" for column in run.columns)
-                    header[0] = header[0].removeprefix(BYTE_ORDER_MARK)
-                    run = run.slice(1)
-                named = dict(zip(header, run.columns[1:], strict=True))
-                absent = pa.nulls(run.num_rows, pa.string())
-                cells = [named.get(name, absent) for name in columns]
-                yield pa.record_batch([run["source_file"], *cells], schema.names)
-
-    def without_line_ends(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Records were cut at LF. Take the CR of a CRLF off the last cell, and drop empty lines."""
-        source_file, *cells = batch.columns
-        rest_absent = pa.scalar(True)
-        for position, cell in reversed(list(enumerate(cells))):
-            only_line_end = pc.and_(rest_absent, pc.equal(cell, "\r").fill_null(False))
-            trimmed = pc.if_else(rest_absent, pc.replace_substring_regex(cell, r"\r\z", ""), cell)
-            cells[position] = pc.if_else(only_line_end, None, trimmed)
-            rest_absent = pc.and_(rest_absent, cell.is_null())
-        trimmed_batch = pa.record_batch([source_file, *cells], batch.schema.names)
-        return trimmed_batch.filter(pc.invert(only_line_end))
-
-    return _records(spark, folder, len(columns)).mapInArrow(by_header, schema)
-
-
-def _records(spark: SparkSession, folder: str, expected_width: int) -> DataFrame:
-    """Every record with its file, in enough positional cells that the last few stay unused."""
-    spare = 4
-    slots = [f"_{position}" for position in range(expected_width + 2 * spare)]
-    records = csv_files.reader(spark, slots).csv(folder, recursiveFileLookup=True)
-    if records.dropna("all", subset=slots[-spare:]).count():
-        return _records(spark, folder, 4 * len(slots))
-    return records.selectExpr("_metadata.file_path AS source_file", *slots)
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    is_large = f"_metadata.file_size >= {csv_files.LARGE_FILE_BYTES}"
+
+    files, by_header = Files(spark, folder), defaultdict(list)
+    for large in found.where(is_large).select("path").toLocalIterator():
+        by_header[Header.of(files, large.path)].append(large.path)
+    streamed = [
+        csv_files.read_cells(spark, paths, header, columns).selectExpr(_SOURCE_FILE, "*")
+        for header, paths in by_header.items()
+    ]
+    return stacked([_cut_up(found.where(f"NOT {is_large}"), columns), *streamed])
+
+
+def _cut_up(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    text = f"trim(LEADING '{BYTE_ORDER_MARK}' FROM string(content))"
+    records = rf"array_remove(regexp_extract_all({text}, r'({RECORD})(?:\r?\n|\z)'), '')"
+    header = f"transform({_cells('get(records, 0)')}, cell -> {_unquoted('cell')})"
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
+    picked = [f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(columns)]
+    return (
+        files.selectExpr(_SOURCE_FILE, f"{records} AS records")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("source_file", "records", f"array({places}) AS places")
+        .selectExpr("source_file", "places", "explode(slice(records, 2, size(records))) AS record")
+        .selectExpr("source_file", "places", f"{_cells('record')} AS cells")
+        .selectExpr("source_file", *picked)
+        .selectExpr("source_file", *(f"nullif({_unquoted(n)}, '') AS {n}" for n in columns))
+    )
+
+
+def _cells(record: str) -> str:
+    return f"regexp_extract_all({record} || ',', r'({CELL}),')"
+
+
+def _unquoted(cell: str) -> str:
+    inside = f"substr({cell}, 2, length({cell}) - 2)"
+    return f"""if(startswith({cell}, '"'), replace({inside}, '""', '"'), {cell})"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.schema import TABLES
 
-_DECLARED = {
+# The declared schema of each stored table and feed.
+SCHEMAS = {
     **{spec.name: spec.schema for spec in TABLES.values()},
     **{spec.feed: spec.feed_schema for spec in TABLES.values()},
 }
@@ -27,6 +28,6 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         """The named table. A declared schema saves Spark the job that would infer it."""
         reader = self.spark.read
-        if name in _DECLARED:
-            reader = reader.schema(_DECLARED[name])
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from wardbook.sources.files import Files
+from wardbook.common.files import Files
 
 LEASE_SECONDS = 120.0
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.ranking import sliced_row_number
+from wardbook.common.ranking import sliced_row_number
 from wardbook.schema import ADMISSIONS, COSTS, DIAGNOSES, HOSPITALS, PATIENTS, TableSpec
 
 SEED = 42
@@ -78,7 +78,7 @@ class _Dice:
         return F.get(F.lit(list(options)), self.integer(name, 0, len(options) - 1).cast("int"))
 
     def shuffled(self, name: str, items: Column) -> Column:
-        keyed = F.transform(items, lambda item: F.struct(self._bits(name, item), item.alias("item")))
+        keyed = F.transform(items, lambda one: F.struct(self._bits(name, one), one.alias("item")))
         return F.sort_array(keyed)["item"]
 
     def key(self, name: str) -> Column:
@@ -181,7 +181,7 @@ def diagnoses(admissions: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def costs(hospitals: DataFrame, seed: int = SEED) -> DataFrame:
-    """A cost record, in one of three years, for about 70% of each given hospital's billing groups."""
+    """A cost record, in one of three years, for about 70% of each hospital's billing groups."""
     dice = _Dice(seed, "row")
     offered = (
         hospitals.select("hospital_id", F.explode(F.lit(list(BILLING_GROUPS))).alias("drg_code"))
@@ -203,7 +203,9 @@ def costs(hospitals: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
-def all_tables(spark: SparkSession, scale: float = 1, seed: int = SEED) -> dict[TableSpec, DataFrame]:
+def all_tables(
+    spark: SparkSession, scale: float = 1, seed: int = SEED
+) -> dict[TableSpec, DataFrame]:
     """Five consistent tables. Scale 1 has 50 hospitals, 5,000 patients and 15,000 stays."""
     places = hospitals(spark, round(50 * scale), seed)
     people = patients(spark, round(5_000 * scale), seed)

@@ -18,17 +18,23 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.operators.joins import join_with_nulls
+from wardbook.common import buckets
+from wardbook.common.files import Files
+from wardbook.common.frames import small_frame
+from wardbook.common.joins import join_with_nulls
+from wardbook.common.sizing import estimated_bytes
 from wardbook.schema import BOOLEAN, LONG, struct
-from wardbook.session import small_frame
-from wardbook.sources.files import Files
 
-# Readers pay for every change set, so they are folded into the table when there are this many.
+# Readers pay for every change set, so this many are merged into one. Once they reach this share of
+# the rest in size, the whole table is rewritten instead.
 MAX_CHANGE_SETS = 16
+MAX_CHANGED_SHARE = 0.1
+
+BUCKET_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,7 @@ class Manifest:
     version: int = 0
     schema: dict | None = None
     base: list[str] = field(default_factory=list)
+    buckets: int | None = None
     changes: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -45,7 +52,8 @@ class Manifest:
 class Table:
     """A table under ``root``, with the ``key`` that upserts match on.
 
-    A declared ``schema`` makes it readable, as empty, before the first write.
+    A declared ``schema`` makes it readable, as empty, before the first write. With ``null_keys`` a
+    null is a key like any other, at the price that joins can't make use of buckets.
     """
 
     def __init__(
@@ -54,91 +62,107 @@ class Table:
         root: str,
         key: Sequence[str] = (),
         schema: StructType | None = None,
+        *,
+        null_keys: bool = False,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.root = root
         self.key = list(key)
         self._declared = schema
+        self._join = join_with_nulls if null_keys else _join
+        self._partition_by = partition_by
         self._files = Files(spark, root)
         self._manifests = {0: Manifest()}
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        commits = self._files.names(f"{self.root}/commits")
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+        seen = max(self._manifests)
+        if not self._files.exists(self._manifest_path(seen + 1)):
+            return seen
+        return int(self._files.names(f"{self.root}/commits")[-1].removesuffix(".json"))
 
     @property
     def notes(self) -> dict:
+        """What jobs have noted in their commits. A later note replaces one of the same name."""
         return self._manifest().notes
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         manifest = self._manifest(version)
-        schema = self._schema(manifest)
-        base = self._scan(manifest.base, schema)
+        base = self._base(manifest)
         if not manifest.changes:
             return base
-        changes = self._scan(manifest.changes, struct(schema, _version=LONG, _removed=BOOLEAN))
-        untouched = join_with_nulls(base, changes.select(*self.key), self.key, "left_anti")
-        if len(manifest.changes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where("NOT _removed").select(*schema.names))
+        changes = self._change_rows(manifest, manifest.changes)
+        untouched = self._join(base, changes.selectExpr(*self.key), self.key, "left_anti")
+        newest = changes if len(manifest.changes) == 1 else self._newest(changes)
+        columns = base.columns
+        return untouched.selectExpr(*columns).union(newest.where("_kept").selectExpr(*columns))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows of these keys. While the keys are few, the table is scanned but not shuffled."""
-        return join_with_nulls(self.read(), keys.select(*self.key), self.key, "left_semi")
+        """The rows of these keys. The table isn't shuffled if it is compacted or they are few."""
+        return self._join(self.read(), keys.selectExpr(*self.key), self.key, "left_semi")
 
-    def history(self) -> DataFrame:
-        """The current rows along with any versions that they replaced. A plain scan, no overlay."""
+    def with_replaced_rows(self) -> DataFrame:
+        """The current rows along with any versions that they replaced: a scan without overlay."""
         manifest = self._manifest()
-        return self._scan([*manifest.base, *manifest.changes], self._schema(manifest))
+        return self._base(manifest).union(self._scan(manifest.changes, self._schema(manifest)))
 
     def changes_since(self, version: int) -> DataFrame:
-        """The rows of every upsert after ``version``."""
-        manifests = [self._manifest(later) for later in range(version, self.version + 1)]
-        added = {path for manifest in manifests for path in manifest.changes}
-        paths = sorted(added.difference(manifests[0].changes))
-        return self._scan(paths, self._schema(manifests[-1]))
+        """The rows of every upsert after ``version``, some possibly more than once."""
+        later = [self._manifest(number) for number in range(version + 1, self.version + 1)]
+        paths = sorted({path for manifest in later for path in manifest.changes})
+        changes = self._change_rows(self._manifest(), paths)
+        return changes.where(f"_version > {version}").drop("_version", "_kept")
 
     def adopt(self, path: str) -> None:
         """Start from existing Parquet files, which are neither copied nor ever changed."""
         if self.version:
             raise FileExistsError(f"{self.root} already holds a table")
         schema = self._declared or self.spark.read.parquet(path).schema
-        self._commit(Manifest(), {}, schema=schema.jsonValue(), base=[self._files.absolute(path)])
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
-        """Make ``rows`` the whole table."""
-        before = self._manifest()
-        path = self._write(self._conformed(rows), partition_by)
-        self._commit(before, notes, schema=self._described(rows), base=[path], changes=[])
-
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` to a table that has no key."""
-        before = self._manifest()
-        base = [*before.base, self._write(self._conformed(rows))]
-        self._commit(before, notes, schema=self._described(rows), base=base)
-
-    def upsert(self, rows: DataFrame, remove: Column | None = None, **notes) -> None:
-        """Insert or replace ``rows``, one per key. Where ``remove`` holds, the key goes instead."""
-        before = self._manifest()
-        if len(before.changes) >= MAX_CHANGE_SETS:
-            self.compact()
-            before = self._manifest()
-        flagged = rows.withColumn("_removed", F.lit(False) if remove is None else remove)
-        path = self._write(self._conformed(flagged, "_removed", f"{before.version + 1}L AS _version"))
-        self._commit(before, notes, schema=self._described(rows), changes=[*before.changes, path])
-
-    def note(self, **notes) -> None:
-        """Record progress without changing any row."""
-        self._commit(self._manifest(), notes)
+        self.commit(self._draft(schema=schema.jsonValue(), base=[self._files.absolute(path)]))
+
+    def draft_replace(self, rows: DataFrame) -> Manifest:
+        """Write ``rows`` as the whole table. Like every draft, it shows only after ``commit``."""
+        path = self._write(self._conformed(rows))
+        return self._draft(rows, base=[path], buckets=None, changes=[])
+
+    def draft_append(self, rows: DataFrame) -> Manifest:
+        """Write ``rows`` as an addition to a table that has no key."""
+        return self._draft(rows, base=[*self._manifest().base, self._write(self._conformed(rows))])
+
+    def draft_upsert(self, rows: DataFrame, remove: str = "false") -> Manifest:
+        """Write ``rows``, one per key, as inserts or replacements.
+
+        Where the SQL condition ``remove`` holds, the key is deleted instead.
+        """
+        self._limit_change_sets()
+        stamps = (f"{self.version + 1}L AS _version", f"NOT ({remove}) AS _kept")
+        path = self._write(self._conformed(rows, *stamps))
+        return self._draft(rows, changes=[*self._manifest().changes, path])
+
+    def commit(self, draft: Manifest | None = None, **notes) -> None:
+        """Publish a draft together with ``notes``. Fails if another commit has come in between."""
+        draft = draft or self._draft()
+        manifest = replace(draft, notes=draft.notes | notes)
+        self._files.publish(self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        self._manifests[manifest.version] = manifest
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """``draft_replace`` and ``commit`` in one."""
+        self.commit(self.draft_replace(rows), **notes)
+
+    def upsert(self, rows: DataFrame, remove: str = "false", **notes) -> None:
+        """``draft_upsert`` and ``commit`` in one."""
+        self.commit(self.draft_upsert(rows, remove), **notes)
 
     def compact(self) -> None:
-        """Rewrite the table without change sets, so that reading it is a plain scan again."""
-        if self._manifest().changes:
-            self.replace(self.read())
+        """Rewrite the table in buckets of its key. Later upserts then shuffle only the changes."""
+        rows, path = self.read(), f"data/{uuid4().hex}"
+        count = estimated_bytes(rows) // BUCKET_BYTES + self.spark.sparkContext.defaultParallelism
+        buckets.write(rows, self._located(path), self.key, count)
+        self.commit(self._draft(base=[path], buckets=count, changes=[]))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention policy to expire."""
@@ -147,6 +171,16 @@ class Table:
         used = {*manifest.base, *manifest.changes}
         return [f"{self.root}/{path}" for path in written if path not in used]
 
+    def _limit_change_sets(self) -> None:
+        manifest = self._manifest()
+        if len(manifest.changes) < MAX_CHANGE_SETS:
+            return
+        changes = self._change_rows(manifest, manifest.changes)
+        if estimated_bytes(changes) >= MAX_CHANGED_SHARE * estimated_bytes(self._base(manifest)):
+            self.compact()
+        else:
+            self.commit(self._draft(changes=[self._write(self._newest(changes))]))
+
     def _manifest(self, version: int | None = None) -> Manifest:
         version = self.version if version is None else version
         if version not in self._manifests:
@@ -157,37 +191,55 @@ class Table:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010}.json"
 
+    def _draft(self, rows: DataFrame | None = None, **changed) -> Manifest:
+        if rows is not None:
+            changed["schema"] = (self._declared or rows.schema).jsonValue()
+        current = self._manifest()
+        return replace(current, version=current.version + 1, **changed)
+
     def _schema(self, manifest: Manifest) -> StructType:
         if not self._declared and not manifest.schema:
             raise FileNotFoundError(f"nothing has been written to {self.root} yet")
         return self._declared or StructType.fromJson(manifest.schema)
 
+    def _base(self, manifest: Manifest) -> DataFrame:
+        schema = self._schema(manifest)
+        if not manifest.buckets:
+            return self._scan(manifest.base, schema)
+        folder = self._located(manifest.base[0])
+        return buckets.read(self.spark, folder, schema, self.key, manifest.buckets)
+
+    def _change_rows(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths, struct(self._schema(manifest), _version=LONG, _kept=BOOLEAN))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
+
+    def _located(self, path: str) -> str:
+        return self._files.absolute(f"{self.root}/{path}") if path.startswith("data/") else path
+
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], schema)
-        folders = [f"{self.root}/{path}" if path.startswith("data/") else path for path in paths]
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(*map(self._located, paths))
+        # Spark moves a partition column to the end.
+        return rows.selectExpr(*schema.names) if self._partition_by else rows
 
     def _conformed(self, rows: DataFrame, *stamps: str) -> DataFrame:
         """The table's columns, in their declared types if there are any, and then ``stamps``."""
-        if self._declared:
-            types = {column.name: column.dataType.simpleString() for column in self._declared}
-            columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()]
-        else:
-            columns = [name for name in rows.columns if name not in stamps]
-        return rows.selectExpr(*columns, *stamps)
+        if not self._declared:
+            return rows.selectExpr("*", *stamps)
+        types = {column.name: column.dataType.simpleString() for column in self._declared}
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+        return rows.selectExpr(*typed, *stamps)
 
-    def _described(self, rows: DataFrame) -> dict:
-        return (self._declared or rows.schema).jsonValue()
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame) -> str:
         path = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=list(partition_by) or None)
+        rows.write.parquet(self._located(path), partitionBy=self._partition_by)
         return path
 
-    def _commit(self, before: Manifest, notes: dict, **changed) -> None:
-        after = replace(before, version=before.version + 1, notes=before.notes | notes, **changed)
-        self._files.publish(self._manifest_path(after.version), json.dumps(asdict(after)))
-        self._manifests[after.version] = after
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return left.join(right, keys, how)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from wardbook.schema import DATE, MARTS, PATIENT_MART, RUN_LOG, RUN_LOG_SCHEMA, TABLES, struct
+from wardbook import schema
+from wardbook.common.concurrency import side_by_side
+from wardbook.schema import DATE, MARTS, RUN_LOG, RUN_LOG_SCHEMA, TABLES, struct
 from wardbook.sources.folder import TableFolder
 from wardbook.sources.lock import exclusive
 from wardbook.sources.table import Table
 
+# Most reports ask for one year, and then read only its folder. Patients are updated one by one.
+_MART_LAYOUTS = {
+    schema.READMISSION_MART: {"partition_by": "admit_year"},
+    schema.COST_MART: {"partition_by": "year"},
+    schema.PATIENT_MART: {"key": ["patient_id"], "null_keys": True},
+}
+
 
 class Warehouse:
     """Tables under ``root``: ``raw/`` as loaded, ``analytics/`` for marts and ``quarantine/``."""
@@ -27,17 +35,20 @@ class Warehouse:
     def stored(self, name: str) -> Table:
         """A stored table. ``first_batch_date`` is null for rows that no load brought."""
         spec = TABLES[name]
-        return self._table(f"raw/{name}", [spec.key], struct(spec.schema, first_batch_date=DATE))
+        columns = struct(spec.schema, first_batch_date=DATE)
+        return self._table(f"raw/{name}", key=[spec.key], schema=columns)
 
     def mart(self, name: str) -> Table:
-        return self._table(f"analytics/{name}", ["patient_id"] if name == PATIENT_MART else [])
+        """A published mart."""
+        return self._table(f"analytics/{name}", **_MART_LAYOUTS[name])
 
     def quarantine(self, name: str) -> Table:
         """The lines that were set aside instead of being loaded into the named table."""
-        return self._table(f"quarantine/{name}", ["batch_date", "line_id"])
+        return self._table(f"quarantine/{name}", key=["batch_date", "line_id"])
 
     @property
     def run_log(self) -> Table:
+        """The audit trail of load attempts."""
         return self._table(f"raw/{RUN_LOG}", schema=RUN_LOG_SCHEMA)
 
     def read(self, name: str) -> DataFrame:
@@ -50,12 +61,24 @@ class Warehouse:
             return self.run_log.read()
         raise KeyError(f"the warehouse has no table {name!r}")
 
+    def versions(self) -> dict[str, int]:
+        """The current version of each stored table. A mart notes those that it was built from."""
+        return {name: self.stored(name).version for name in TABLES}
+
     def adopt(self, folder: TableFolder, names: Iterable[str] = TABLES) -> None:
         """Start from tables that another system exported, without copying them."""
-        for name in names:
+
+        def adopt(name: str) -> None:
             table = self.run_log if name == RUN_LOG else self.stored(name)
             table.adopt(folder.path(name))
 
+        side_by_side(self.spark, adopt, names)
+
+    def compact(self) -> None:
+        """Rewrite the stored tables in buckets, so that later loads don't shuffle them."""
+        with self.writing():
+            side_by_side(self.spark, lambda name: self.stored(name).compact(), TABLES)
+
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Keep other writers out. A job may call another while it holds the lease."""
@@ -69,7 +92,7 @@ class Warehouse:
             finally:
                 self._writer = None
 
-    def _table(self, path: str, key: Sequence[str] = (), schema: StructType | None = None) -> Table:
+    def _table(self, path: str, **layout) -> Table:
         if path not in self._tables:
-            self._tables[path] = Table(self.spark, f"{self.root}/{path}", key, schema)
+            self._tables[path] = Table(self.spark, f"{self.root}/{path}", **layout)
         return self._tables[path]

@@ -1,28 +1,26 @@
 """Streams of admission lines, in which a stay may come many times and out of order.
 
 A stay's current version is its line with the latest ``batch_date`` and then the highest
-``line_id``. Both are stored with the stay, so a line that arrives after a newer one changes nothing.
+``line_id``. Both are stored with the stay, so a line that arrives after a newer one has no effect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from wardbook.functions import cells, exact
+from wardbook.common.scratch import materialize, working_folder
+from wardbook.functions import exact
 from wardbook.operators import checks, cleaning, upsert
-from wardbook.schema import ADMISSIONS, DATE, LONG, RATE, REASONS, TEXT, TableSpec, struct
-from wardbook.sources.scratch import cached
+from wardbook.schema import ADMISSIONS, DATE, LABEL, LONG, RATE, REASONS, TEXT, TableSpec, struct
+from wardbook.sources.folder import TableFolder
 from wardbook.sources.table import Table
-from wardbook.streaming.job import StreamJob
+from wardbook.streaming.job import Change, StreamJob
 
 
 def _superseding(lines: DataFrame, spec: TableSpec, stays: Table) -> DataFrame:
-    """Each stay's last line, if newer than its stored version, which it carries as ``before``."""
-    stored = stays.lookup(lines).select("admission_id", F.struct("*").alias("before"))
+    """Each stay's last typed line, if newer than the stored version, which it has as ``before``."""
+    stored = stays.lookup(lines).selectExpr("admission_id", "struct(*) AS before")
     newer = "before.line_id IS NULL OR (batch_date, line_id) > (before.batch_date, before.line_id)"
     return upsert.latest_versions(lines, spec).join(stored, "admission_id", "left").where(newer)
 
@@ -30,29 +28,37 @@ def _superseding(lines: DataFrame, spec: TableSpec, stays: Table) -> DataFrame:
 class AdmissionLoader(StreamJob):
     """Upserts sound lines into ``stays`` as they land, and puts faulty ones into ``quarantine``.
 
-    ``parents`` are the ``checks.parent_keys``: the patients and hospitals that lines may refer to.
+    Lines may refer to the stored patients and hospitals.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, parents: Mapping[str, DataFrame]):
-        super().__init__(spark, folder)
-        self._parents = parents
+    INPUTS = {ADMISSIONS.feed: ADMISSIONS.feed_schema.names}
+
+    def __init__(self, stored: TableFolder, folder: str):
+        super().__init__(stored, folder)
+        self._stored = stored
         versioned = struct(ADMISSIONS.delivered_schema, batch_date=DATE, line_id=LONG)
         self.stays = self._table("admissions", ["admission_id"], versioned)
         with_reasons = struct(ADMISSIONS.feed_schema, reasons=REASONS)
         self.quarantine = self._table("quarantine", ["line_id"], with_reasons)
-
-    def follow(self, lines: DataFrame) -> DataStreamWriter:
-        return self._writer(lines)
+        if not self.stays.version:
+            self.stays.adopt(stored.path(ADMISSIONS.name))
 
     def result(self) -> DataFrame:
-        """The current stays, each with the line that it came from."""
         return self.stays.read().selectExpr(*ADMISSIONS.columns, "line_id AS source_line_id")
 
+    def _transform(self, lines: DataFrame) -> DataFrame:
+        return lines
+
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with cached(checks.set_aside(batch, ADMISSIONS, self._parents)) as faulty:
-            self._commit(self.quarantine, faulty, number)
-            sound = batch.join(faulty, "line_id", "left_anti")
-            self._commit(self.stays, _superseding(sound, ADMISSIONS, self.stays), number)
+        parents = checks.parent_keys(ADMISSIONS, self._stored.read)
+        with working_folder(self.spark, "batch") as folder:
+            judged = materialize(checks.with_reasons(batch, ADMISSIONS, parents), folder)
+            sound = upsert.typed(judged.where("reasons IS NULL"), ADMISSIONS)
+            self._commit(
+                number,
+                Change(self.quarantine, judged.where("reasons IS NOT NULL").distinct()),
+                Change(self.stays, _superseding(sound, ADMISSIONS, self.stays)),
+            )
 
 
 class CorrectedRates(StreamJob):
@@ -61,11 +67,13 @@ class CorrectedRates(StreamJob):
     ``stays`` holds the version in which each stay is counted at present.
     """
 
-    _COUNTED = ADMISSIONS.supplied_by(["hospital_id", "readmitted_30_days"])
+    _COUNTED = ADMISSIONS.supplied_by(["hospital_id", LABEL])
     _MONTH = ("hospital_id", "admit_month_key")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    INPUTS = {ADMISSIONS.feed: _COUNTED.feed_schema.names}
+
+    def __init__(self, stored: TableFolder, folder: str):
+        super().__init__(stored, folder)
         versioned = struct(self._COUNTED.delivered_schema, batch_date=DATE, line_id=LONG)
         self.stays = self._table("stays", ["admission_id"], versioned)
         counts = struct(
@@ -76,32 +84,30 @@ class CorrectedRates(StreamJob):
             readmissions=LONG,
             readmission_rate_pct=RATE,
         )
-        self.rates = self._table("rates", self._MONTH, counts)
-
-    def start_from(self, admissions_path: str) -> None:
-        """Count the stays that are stored already. Does nothing once that has been done."""
+        self.rates = self._table("rates", self._MONTH, counts, null_keys=True)
         if not self.stays.version:
-            self.stays.adopt(admissions_path)
+            self.stays.adopt(stored.path(ADMISSIONS.name))
         if not self.rates.version:
             self.rates.replace(self._summed(self._counts(self.stays.read(), sign=1)))
 
-    def follow(self, lines: DataFrame) -> DataStreamWriter:
-        for field in self._COUNTED.fields:
-            if field.required:
-                lines = lines.where(cells.value(field).isNotNull())
-        return self._writer(lines.select(*self._COUNTED.feed_schema.names))
-
     def result(self) -> DataFrame:
         return self.rates.read().drop("labelled")
 
+    def _transform(self, lines: DataFrame) -> DataFrame:
+        return upsert.typed(lines, self._COUNTED).dropna(subset=["admission_id", "admit_date"])
+
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with cached(_superseding(batch, self._COUNTED, self.stays)) as changed:
+        with working_folder(self.spark, "batch") as folder:
+            changed = materialize(_superseding(batch, self._COUNTED, self.stays), folder)
             withdrawn = changed.where("before IS NOT NULL").select("before.*")
             changes = self._counts(changed, sign=1).union(self._counts(withdrawn, sign=-1))
-            so_far = self.rates.lookup(changes).select(changes.columns)
+            so_far = self.rates.lookup(changes).selectExpr(*changes.columns)
             # The rates go first: repeating the batch needs the stays as they were before it.
-            self._commit(self.rates, self._summed(changes.union(so_far)), number, F.expr("stays = 0"))
-            self._commit(self.stays, changed, number)
+            self._commit(
+                number,
+                Change(self.rates, self._summed(changes.union(so_far)), remove="stays = 0"),
+                Change(self.stays, changed),
+            )
 
     @staticmethod
     def _counts(stays: DataFrame, sign: int) -> DataFrame:
@@ -109,8 +115,8 @@ class CorrectedRates(StreamJob):
             "hospital_id",
             cleaning.month_key().alias("admit_month_key"),
             F.expr(f"{sign}L AS stays"),
-            F.expr(f"if(readmitted_30_days IS NULL, 0, {sign}L) AS labelled"),
-            F.expr(f"if(readmitted_30_days, {sign}L, 0) AS readmissions"),
+            F.expr(f"if({LABEL} IS NULL, 0, {sign}L) AS labelled"),
+            F.expr(f"if({LABEL}, {sign}L, 0) AS readmissions"),
         )
 
     def _summed(self, counts: DataFrame) -> DataFrame:

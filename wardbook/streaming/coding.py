@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.schema import BOOLEAN, INTEGER, LONG, TEXT, TIMESTAMP, struct
-from wardbook.streaming.job import StreamJob
+from wardbook.sources.folder import TableFolder
+from wardbook.streaming.job import Change, StreamJob
 
 TIMELY_DAYS = 30
 
@@ -21,29 +21,34 @@ class TimelyDiagnoses(StreamJob):
     batch's reach in time are skipped by their statistics, and either stream may run far ahead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    INPUTS = {
+        "admissions": ("admission_id", "hospital_id", "loaded_at"),
+        "diagnoses": ("admission_id", "loaded_at"),
+    }
+
+    def __init__(self, stored: TableFolder, folder: str):
+        super().__init__(stored, folder)
         stay = struct(admission_id=TEXT, hospital_id=TEXT)
         arrival = struct(stay, loaded_at=TIMESTAMP, day=INTEGER, is_stay=BOOLEAN, count=LONG)
         self.arrivals = self._table("arrivals", [], arrival)
         counted = struct(stay, comorbidity_count=LONG, last_coded_at=TIMESTAMP)
         self.counts = self._table("counts", ["admission_id"], counted)
 
-    def follow(self, admissions: DataFrame, diagnoses: DataFrame) -> DataStreamWriter:
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
+    def _transform(self, admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
         stays = admissions.selectExpr("admission_id", "hospital_id", "loaded_at", "true AS is_stay")
         codes = diagnoses.selectExpr("admission_id", "loaded_at", "false AS is_stay")
         arrivals = stays.unionByName(codes, allowMissingColumns=True)
         timed = arrivals.dropna(subset=["admission_id", "loaded_at"])
-        return self._writer(timed.withColumn("day", F.unix_date(F.to_date("loaded_at"))))
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+        return timed.withColumn("day", F.unix_date(F.to_date("loaded_at")))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         first, last = batch.selectExpr("min(day)", "max(day)").first()
         if first is None:
             return
-        self._commit(self.arrivals, batch.groupBy(batch.columns).count(), number)
+        self._commit(number, Change(self.arrivals, batch.groupBy(batch.columns).count()))
 
         def within(days: int) -> DataFrame:
             return self.arrivals.read().where(F.col("day").between(first - days, last + days))
@@ -64,4 +69,4 @@ class TimelyDiagnoses(StreamJob):
                 F.max("coded_at").alias("last_coded_at"),
             )
         )
-        self._commit(self.counts, counts, number)
+        self._commit(number, Change(self.counts, counts))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wardbook.sources.table import Table
+from wardbook.common.concurrency import side_by_side
+from wardbook.sources.folder import TableFolder
+from wardbook.sources.table import Manifest, Table
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -16,34 +20,62 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class StreamJob:
-    """A job whose checkpoint and tables live in ``folder``. Started on it again, it resumes.
+class Change(NamedTuple):
+    """Rows to upsert, or to append to a table without a key. ``remove`` is as for an upsert."""
 
-    After a failure Spark repeats the last batch. Each table notes the number of the last batch that
-    it took, in the same commit as the rows, so a repeat reaches only the tables that missed it.
+    table: Table
+    rows: DataFrame
+    remove: str = "false"
+
+
+class StreamJob(ABC):
+    """A job that starts from the ``stored`` tables and keeps its own in ``folder``.
+
+    Started on the same folder again, it resumes. After a failure Spark repeats the last batch. Each
+    table notes the number of the last batch that it took, in the same commit as the rows, so a
+    repeat reaches only the tables that missed it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    # The tables or feeds that the job follows, and the columns that it needs of each.
+    INPUTS: ClassVar[Mapping[str, Sequence[str]]]
+    OUTPUT_MODE: ClassVar[str] = "append"
+
+    def __init__(self, stored: TableFolder, folder: str):
+        self.spark: SparkSession = stored.spark
         self.folder = folder
 
+    def follow(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job, ready to be started, on one stream for each of the ``INPUTS``."""
+        return (
+            self._transform(*streams)
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .outputMode(self.OUTPUT_MODE)
+            .foreachBatch(self._apply)
+        )
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+
+    @abstractmethod
+    def _transform(self, *streams: DataFrame) -> DataFrame:
+        """The streaming part of the plan."""
+
+    @abstractmethod
     def _apply(self, batch: DataFrame, number: int) -> None:
-        raise NotImplementedError
-
-    def _table(self, name: str, key: Sequence[str], schema: StructType) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key, schema)
-
-    def _writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.outputMode(mode).foreachBatch(self._apply)
-
-    @staticmethod
-    def _commit(table: Table, rows: DataFrame, number: int, remove: Column | None = None) -> bool:
-        """Upsert, or append to a table without a key. False if the table has this batch already."""
-        if table.notes.get("batch", -1) >= number:
-            return False
-        if table.key:
-            table.upsert(rows, remove, batch=number)
-        else:
-            table.append(rows, batch=number)
-        return True
+        """Bring the tables up to date with one batch of ``_transform``'s rows."""
+
+    def _table(self, name: str, key: Sequence[str], schema: StructType, **layout) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", key, schema, **layout)
+
+    def _commit(self, number: int, *changes: Change) -> bool:
+        """Write the changes side by side and commit them in order. False if all had been before."""
+        due = {c.table: c for c in changes if c.table.notes.get("batch", -1) < number}
+
+        def draft(table: Table) -> Manifest:
+            _, rows, remove = due[table]
+            return table.draft_upsert(rows, remove) if table.key else table.draft_append(rows)
+
+        for table, written in side_by_side(self.spark, draft, due).items():
+            table.commit(written, batch=number)
+        return bool(due)

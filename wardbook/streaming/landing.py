@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardbook.sources.files import Files
+from wardbook.common.files import Files
 
 REPLAY_BATCHES = 3
 

@@ -2,46 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
-from wardbook.functions import cells, exact, labels
+from wardbook.common.scratch import cached
+from wardbook.functions import exact, labels
 from wardbook.operators import checks, cleaning, upsert
 from wardbook.operators.marts import HIGH_USE_CHARGES, HIGH_USE_STAYS
-from wardbook.operators.outcomes import LABEL
-from wardbook.schema import COSTS, DATE, INTEGER, LONG, RATE, TEXT, struct
-from wardbook.sources.scratch import cached
-from wardbook.streaming.job import StreamJob
+from wardbook.schema import COSTS, DATE, INTEGER, LABEL, LONG, RATE, TEXT, struct
+from wardbook.sources.folder import TableFolder
+from wardbook.streaming.job import Change, StreamJob
 
 _MONEY = DecimalType(18, 2)
 
 
-class RollingReadmissions(StreamJob):
+class _StatefulJob(StreamJob):
+    """A job that keeps its state in Spark's state store, and only stores what that puts out."""
+
+    def _store(self, number: int, change: Change) -> None:
+        if not self._commit(number, change):
+            # A repeated batch must still run to its end, or the state store would miss it.
+            change.rows.write.format("noop").mode("append").save()
+
+
+class RollingReadmissions(_StatefulJob):
     """Keeps each hospital's ``rates`` over the four weeks from every Monday.
 
-    The running counts live in Spark's state store, one per hospital and week. There is no
-    watermark, since stays arrive up to years late and must still count.
+    The state is one set of counts per hospital and week. There is no watermark, since stays arrive
+    up to years late and must still count.
     """
 
+    INPUTS = {"admissions": ("hospital_id", "admit_date", "discharge_date", LABEL)}
+    OUTPUT_MODE = "update"
     WEEKS = 4
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        counts = struct(
-            hospital_id=TEXT,
-            period_start=DATE,
-            stays=LONG,
-            readmissions=LONG,
-            readmission_rate_pct=RATE,
-        )
-        self.rates = self._table("rates", ["hospital_id", "period_start"], counts)
+    def __init__(self, stored: TableFolder, folder: str):
+        super().__init__(stored, folder)
+        period = struct(hospital_id=TEXT, period_start=DATE)
+        counts = struct(period, stays=LONG, readmissions=LONG, readmission_rate_pct=RATE)
+        self.rates = self._table("rates", period.names, counts, null_keys=True)
+
+    def result(self) -> DataFrame:
+        return self.rates.read()
 
-    def follow(self, admissions: DataFrame) -> DataStreamWriter:
+    def _transform(self, admissions: DataFrame) -> DataFrame:
         # Date arithmetic rather than ``window``, whose edges move with the session's time zone.
         start = F.expr("admit_date - weekday(admit_date) - 7 * weeks_back AS period_start")
-        counts = (
+        return (
             admissions.where(cleaning.has_possible_dates())
             .withColumn("weeks_back", F.expr(f"explode(sequence(0, {self.WEEKS - 1}))"))
             .groupBy("hospital_id", start)
@@ -51,14 +59,9 @@ class RollingReadmissions(StreamJob):
                 exact.rate(LABEL).alias("readmission_rate_pct"),
             )
         )
-        return self._writer(counts, "update")
-
-    def result(self) -> DataFrame:
-        return self.rates.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        # A repeated batch must run again for the state store's sake. Its totals overwrite themselves.
-        self.rates.upsert(batch)
+        self._store(number, Change(self.rates, batch))
 
 
 class HighUtilisers(StreamJob):
@@ -68,54 +71,64 @@ class HighUtilisers(StreamJob):
     remembered. A late stay can push one of them out, and so move or withdraw the alert.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    _STAY = ("patient_id", "admission_id", "admit_date", "total_charges")
+
+    INPUTS = {"admissions": (*_STAY, "discharge_date")}
+
+    def __init__(self, stored: TableFolder, folder: str):
+        super().__init__(stored, folder)
         stay = struct(patient_id=TEXT, admission_id=TEXT, admit_date=DATE)
         remembered = struct(stay, total_charges=_MONEY, stays_so_far=LONG)
         self.first_stays = self._table("first_stays", ["patient_id", "stays_so_far"], remembered)
         alert = struct(stay, stays_so_far=LONG, charges_so_far=_MONEY, reason=TEXT)
         self.alerts = self._table("alerts", ["patient_id"], alert)
 
-    def follow(self, admissions: DataFrame) -> DataStreamWriter:
-        stays = admissions.where(cleaning.has_possible_dates()).where("patient_id IS NOT NULL")
-        return self._writer(stays.select("patient_id", "admission_id", "admit_date", "total_charges"))
-
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _transform(self, admissions: DataFrame) -> DataFrame:
+        stays = admissions.where(cleaning.has_possible_dates()).where("patient_id IS NOT NULL")
+        return stays.select(*self._STAY)
+
     def _apply(self, batch: DataFrame, number: int) -> None:
         earlier = self.first_stays.read().join(batch, "patient_id", "left_semi")
         in_order = Window.partitionBy("patient_id").orderBy("admit_date", "admission_id")
         # Spark applies a limit on a row number before the shuffle too, which tames a busy patient.
         first_stays = (
-            batch.union(earlier.select(batch.columns))
+            batch.union(earlier.select(*self._STAY))
             .withColumn("stays_so_far", F.row_number().over(in_order))
-            .where(F.col("stays_so_far") <= HIGH_USE_STAYS)
+            .where(f"stays_so_far <= {HIGH_USE_STAYS}")
             .withColumn("charges_so_far", F.sum(F.zeroifnull("total_charges")).over(in_order))
         )
         with cached(first_stays):
             # The alerts go first: repeating the batch needs the first stays as they were before it.
-            self._commit(self.alerts, self._triggers(first_stays), number, F.isnull("reason"))
-            self._commit(self.first_stays, first_stays, number)
+            self._commit(
+                number,
+                Change(self.alerts, self._triggers(first_stays), remove="reason IS NULL"),
+                Change(self.first_stays, first_stays),
+            )
 
     @staticmethod
     def _triggers(first_stays: DataFrame) -> DataFrame:
         """One row per patient; all but the id is null for a patient without a trigger."""
-        by_stays = F.col("stays_so_far") >= HIGH_USE_STAYS
-        by_charges = F.col("charges_so_far") >= HIGH_USE_CHARGES
-        reason = F.when(by_stays & by_charges, "both").when(by_stays, "stays").otherwise("charges")
-        alert = F.struct(
-            "stays_so_far", "admission_id", "admit_date", "charges_so_far", reason.alias("reason")
-        )
-        first = F.min(F.when(by_stays | by_charges, alert)).alias("alert")
+        by_stays = f"stays_so_far >= {HIGH_USE_STAYS}"
+        by_charges = f"charges_so_far >= {HIGH_USE_CHARGES}"
+        reason = f"if({by_stays}, if({by_charges}, 'both', 'stays'), 'charges') AS reason"
+        alert = f"struct(stays_so_far, admission_id, admit_date, charges_so_far, {reason})"
+        first = F.expr(f"min(if({by_stays} OR {by_charges}, {alert}, NULL)) AS alert")
         return first_stays.groupBy("patient_id").agg(first).select("patient_id", "alert.*")
 
 
-class CostOutliers(StreamJob):
-    """Adds to ``alerts`` each cost line whose charges are far from the stored ``benchmarks``."""
+class CostOutliers(_StatefulJob):
+    """Adds to ``alerts`` each cost line whose charges are far from the ``benchmarks``.
+
+    Those are fixed from the stored costs when the job first starts.
+    """
+
+    INPUTS = {COSTS.feed: COSTS.feed_schema.names}
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, stored: TableFolder, folder: str):
+        super().__init__(stored, folder)
         benchmark = struct(drg_code=TEXT, year=INTEGER, national_avg_charges=_MONEY)
         self.benchmarks = self._table("benchmarks", [], benchmark)
         alert = struct(
@@ -129,19 +142,19 @@ class CostOutliers(StreamJob):
             cost_efficiency_flag=TEXT,
         )
         self.alerts = self._table("alerts", [], alert)
-
-    def start_from(self, costs: DataFrame) -> None:
-        """Fix the benchmarks from the stored costs. Does nothing once that has been done."""
         if not self.benchmarks.version:
             mean = exact.mean("avg_covered_charges").alias("national_avg_charges")
-            charged = costs.where(cleaning.has_charges())
+            charged = stored.read(COSTS.name).where(cleaning.has_charges())
             self.benchmarks.replace(charged.groupBy("drg_code", "year").agg(mean))
 
-    def follow(self, lines: DataFrame) -> DataStreamWriter:
-        sound = lines.where(checks.has_sound_cells(COSTS, (cells.missing, cells.misfit)))
-        flag = labels.cost_flag(F.col("avg_covered_charges"), F.col("national_avg_charges"))
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _transform(self, lines: DataFrame) -> DataFrame:
+        sound = lines.where(checks.has_sound_cells(COSTS, checks.FORM_RULES))
+        flag = labels.cost_flag("avg_covered_charges", "national_avg_charges")
         # Copies are dropped last, so that only the ids of alerts are kept as state.
-        alerts = (
+        return (
             upsert.typed(sound, COSTS)
             .where(cleaning.has_charges())
             .join(self.benchmarks.read(), ["drg_code", "year"])
@@ -149,12 +162,6 @@ class CostOutliers(StreamJob):
             .where(F.col("cost_efficiency_flag") != labels.WITHIN_BENCHMARK)
             .dropDuplicates(["line_id"])
         )
-        return self._writer(alerts)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        if not self._commit(self.alerts, batch, number):
-            # A repeated batch must run again for the state store's sake.
-            batch.write.format("noop").mode("append").save()
+        self._store(number, Change(self.alerts, batch))
