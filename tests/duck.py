@@ -10,15 +10,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from wardbook.schema import RUN_LOG, TABLES
-
-VIEWS = [*TABLES, *(spec.feed for spec in TABLES.values()), "admission_files", RUN_LOG]
+from tests.records import ALL_SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """The statement's rows, with each of the folder's tables as a view."""
     with duckdb.connect() as connection:
-        for name in VIEWS:
+        for name in ALL_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")

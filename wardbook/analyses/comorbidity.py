@@ -26,7 +26,7 @@ def chapter_burden(staging: Staging) -> DataFrame:
     stays = features.with_patients(staging.admissions, staging.patients)
     group_sizes = stays.groupBy("age_group").agg(F.count("*").alias("all_stays"))
     burden = (
-        staging.diagnoses.groupBy("admission_id", "icd_chapter")
+        staging.codes.groupBy("admission_id", "icd_chapter")
         .count()
         .join(stays, "admission_id")
         .groupBy("icd_chapter", "age_group")

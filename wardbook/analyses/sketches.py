@@ -78,8 +78,12 @@ def frequent_diagnoses(
             F.expr("count(*) AS rows"),
             F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"),
         )
-        .selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-        .where("total_rows > 0")
+        # Without a grouping key, Spark fails on any task that has no sketch to combine.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr("sum(rows) AS total_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
         .where(f"count * {one_in} >= total_rows")
         .withColumn("codes", F.from_json("item", combination))

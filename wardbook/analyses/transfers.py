@@ -20,7 +20,7 @@ from wardbook.common.sizing import measured
 MAX_DIRECT_SIDE = 4
 
 # The partners within a large handover are worked out in pieces of about this many stays.
-_STAYS_PER_PIECE = 1_024
+STAYS_PER_PIECE = 1_024
 
 
 def _numbered(hospitals: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _partner_counts(members: DataFrame) -> DataFrame:
     sides = members.selectExpr(
         "handover",
         "node",
-        f"(all_departed + all_arrived) div {_STAYS_PER_PIECE} + 1 AS pieces",
+        f"(all_departed + all_arrived) div {STAYS_PER_PIECE} + 1 AS pieces",
         "stack(2, true, departed, false, arrived) AS (sending, stays)",
     ).where("stays > 0")
     opposite = (

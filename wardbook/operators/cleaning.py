@@ -86,13 +86,15 @@ def clean_admissions(admissions: DataFrame) -> DataFrame:
     )
 
 
+def _with_standard_codes(diagnoses: DataFrame) -> DataFrame:
+    coded = diagnoses.withColumn("icd_code", text.code("icd_code"))
+    return coded.withColumn("icd_chapter", labels.icd_chapter("icd_code"))
+
+
 def clean_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """Secondary diagnoses with a standard code and its chapter."""
-    return _staged(
-        diagnoses.withColumn("icd_code", text.code("icd_code")),
-        schema.DIAGNOSES,
-        icd_chapter=labels.icd_chapter("icd_code"),
-    )
+    coded = _with_standard_codes(diagnoses)
+    return _staged(coded, schema.DIAGNOSES, icd_chapter=coded.icd_chapter)
 
 
 def has_charges() -> Column:
@@ -134,6 +136,15 @@ class Staging:
     def diagnoses(self) -> DataFrame:
         return clean_diagnoses(self._read("diagnoses"))
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """The stay, code and chapter of each diagnosis.
+
+        This trusts that a stored row has its key, and so skips the largest column of all.
+        """
+        coded = _with_standard_codes(self._read("diagnoses"))
+        return coded.selectExpr("admission_id", "icd_code", "icd_chapter")
+
     @cached_property
     def costs(self) -> DataFrame:
         return clean_costs(self._read("medicare_costs"))

@@ -114,9 +114,10 @@ def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False
 
 def _numbered_by_window(stays: DataFrame, patients: DataFrame, count_once: bool) -> DataFrame:
     # A stay without a patient stands in as its own owner, so that the nulls form no hot key.
+    # Should its id equal that of a patient, it sorts behind their stays and leaves those alone.
     owned = stays.selectExpr("*", "coalesce(patient_id, admission_id) AS _owner")
     order = ("admit_date", "admission_id") if count_once else ("admit_date",)
-    history = Window.partitionBy("_owner", "patient_id").orderBy(*order)
+    history = Window.partitionBy("_owner").orderBy(F.isnull("patient_id"), *order)
     numbers = {"prior_admission_count": F.rank().over(history) - 1}
     if not count_once:
         numbers["repeats"] = F.count("*").over(history.rangeBetween(0, 0))
@@ -161,7 +162,7 @@ def risk_inputs(
     ``hospital_id`` is still the stay's own, so that hospitals can be joined after aggregating.
     ``stays`` narrows the work to a part of the cleaned stays.
     """
-    stays = with_conditions(staging.admissions if stays is None else stays, staging.diagnoses)
+    stays = with_conditions(staging.admissions if stays is None else stays, staging.codes)
     return with_history(stays, staging, count_once=count_once)
 
 

@@ -6,6 +6,7 @@ as an analyst's.
 
 from __future__ import annotations
 
+import logging
 import re
 import subprocess
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ from wardbook.operators import adhoc
 from wardbook.operators.reports import checked_limit
 from wardbook.schema import MARTS
 
+log = logging.getLogger(__name__)
+
 # Gives the reply to a prompt.
 Model = Callable[[str], str]
 
@@ -57,4 +60,5 @@ def answer_question(
     reply = model("\n".join(prompt))
     fenced = _FENCED.search(reply)
     sql = (fenced[1] if fenced else reply).strip()
+    log.info("the model wrote: %s", sql)
     return Answer(question, sql, adhoc.mart_sql(spark, read, sql, max_rows))

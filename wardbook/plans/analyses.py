@@ -120,13 +120,13 @@ def chapter_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secondary diagnoses that occur together, with their lift and readmission rate."""
     staging = staged(spark, data_dir)
-    return comorbidity.comorbidity_pairs(staging.diagnoses, staging.admissions)
+    return comorbidity.comorbidity_pairs(staging.codes, staging.admissions)
 
 
 @query
 def frequent_comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four secondary diagnoses that many stays share."""
-    return comorbidity.frequent_comorbidity_sets(staged(spark, data_dir).diagnoses)
+    return comorbidity.frequent_comorbidity_sets(staged(spark, data_dir).codes)
 
 
 @query
@@ -161,4 +161,4 @@ def approx_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest combinations of primary and secondary diagnosis, with estimated counts."""
     staging = staged(spark, data_dir)
-    return sketches.frequent_diagnoses(staging.diagnoses, staging.admissions)
+    return sketches.frequent_diagnoses(staging.codes, staging.admissions)

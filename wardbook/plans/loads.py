@@ -194,7 +194,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived admission extracts, unpacked into a folder and read by their own headers."""
     unpacked = f"{scratch_folder(spark, 'extracts')}/files"
     extracts.unpack(TableFolder(spark, data_dir).read("admission_files"), unpacked)
-    file_id = F.regexp_extract("source_file", r"file_id=(-?\d+)/[^/]*$", 1).cast("long")
+    file_id = F.regexp_extract("source_file", extracts.FILE_ID_IN_PATH, 1).cast("long")
     records = extracts.scan(spark, unpacked, ADMISSIONS.columns)
     return records.select(file_id.alias("file_id"), *ADMISSIONS.columns)
 

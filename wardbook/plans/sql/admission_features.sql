@@ -1,7 +1,8 @@
 WITH terms AS (
     SELECT
         e.*,
-        (SELECT count(*) FROM diagnoses d WHERE d.admission_id = e.admission_id) AS comorbidity_count,
+        (SELECT count(*) FROM diagnoses d WHERE d.admission_id = e.admission_id)
+            AS comorbidity_count,
         coalesce(n.number, 0) AS prior_admission_count,
         list_contains(['Snf', 'Rehab', 'Home Health'], discharge_disposition) IS TRUE
             AS complex_discharge

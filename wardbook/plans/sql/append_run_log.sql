@@ -1,4 +1,6 @@
-SELECT run_id, dag_id, run_type, start_time, rows_loaded, status, error_message IS NOT NULL AS has_error
+SELECT
+    run_id, dag_id, run_type, start_time, rows_loaded, status,
+    error_message IS NOT NULL AS has_error
 FROM load_runs
 UNION ALL
 SELECT

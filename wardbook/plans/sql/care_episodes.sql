@@ -14,5 +14,6 @@ SELECT
     count(*) AS stays,
     count(DISTINCT hospital_id) AS hospitals,
     sum(total_charges) AS total_charges
-FROM clean_admissions a ASOF JOIN starts s ON s.patient_id = a.patient_id AND admit_date >= start_date
+FROM clean_admissions a
+ASOF JOIN starts s ON s.patient_id = a.patient_id AND admit_date >= start_date
 GROUP BY ALL

@@ -1,4 +1,6 @@
-WITH group_sizes AS (SELECT age_group AS sized, count(*) AS size FROM enriched_admissions GROUP BY ALL)
+WITH group_sizes AS (
+    SELECT age_group AS sized, count(*) AS size FROM enriched_admissions GROUP BY ALL
+)
 SELECT
     icd_chapter, age_group,
     count(*) AS diagnosis_rows,

@@ -10,8 +10,6 @@ WITH all_cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (line_id, batch_date)))
     UNION SELECT 'medicare_costs', * FROM cost_feed
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (line_id, batch_date)))
-), keys(column_name, keyed_table) AS (VALUES
-    ('hospital_id', 'hospitals'), ('patient_id', 'patients'), ('admission_id', 'admissions'),
-    ('diagnosis_id', 'diagnoses'), ('cost_id', 'medicare_costs')
 )
-SELECT * REPLACE (coalesce(value, '') AS value) FROM all_cells LEFT JOIN keys USING (column_name)
+SELECT * REPLACE (coalesce(value, '') AS value)
+FROM all_cells LEFT JOIN key_columns USING (column_name)

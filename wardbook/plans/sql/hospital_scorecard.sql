@@ -10,7 +10,8 @@ WITH clinical AS (
     SELECT
         hospital_id, year,
         count(*) AS cost_rows,
-        round(10000 * sum(cost_efficiency_flag = 'High Cost Outlier') / count(*)) / 100 AS high_cost_pct,
+        round(10000 * sum(cost_efficiency_flag = 'High Cost Outlier') / count(*)) / 100
+            AS high_cost_pct,
         sum(total_write_off_estimate) AS total_write_off
     FROM mart_cost_analysis
     GROUP BY ALL

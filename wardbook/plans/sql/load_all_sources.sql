@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT
         batch_date,
-        unnest(['hospitals', 'patients', 'admissions', 'diagnoses', 'medicare_costs']) AS table_name,
+        unnest(['hospitals', 'patients', 'admissions', 'diagnoses', 'medicare_costs'])
+            AS table_name,
         unnest(range(5)) AS turn
     FROM (SELECT DISTINCT batch_date FROM feed_cells)
 ), judged AS (

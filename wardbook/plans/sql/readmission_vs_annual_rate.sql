@@ -1,7 +1,8 @@
 WITH nation AS (
     SELECT
         admit_year,
-        round(10000 * sum(readmitted_30_days) / count(readmitted_30_days)) / 100 AS national_rate_pct
+        round(10000 * sum(readmitted_30_days) / count(readmitted_30_days)) / 100
+            AS national_rate_pct
     FROM enriched_admissions
     GROUP BY ALL
 ), quarters AS (

@@ -4,7 +4,8 @@ WITH sizes(model, layer, row_count) AS (
     UNION ALL SELECT 'clean_admissions', 'staging', count(*) FROM clean_admissions
     UNION ALL SELECT 'clean_diagnoses', 'staging', count(*) FROM clean_diagnoses
     UNION ALL SELECT 'clean_costs', 'staging', count(*) FROM clean_costs
-    UNION ALL SELECT 'mart_readmission_analysis', 'analytics', count(*) FROM mart_readmission_analysis
+    UNION ALL
+    SELECT 'mart_readmission_analysis', 'analytics', count(*) FROM mart_readmission_analysis
     UNION ALL SELECT 'mart_cost_analysis', 'analytics', count(*) FROM mart_cost_analysis
     UNION ALL SELECT 'mart_patient_summary', 'analytics', count(*) FROM mart_patient_summary
 )

@@ -11,4 +11,6 @@ WITH loads AS (
 )
 SELECT 'load' AS stage, table_name AS item, rows_loaded AS value, up_to_date AS passed FROM loads
 UNION ALL
-SELECT 'gate', table_name, size, size >= min_rows FROM loads WHERE (SELECT bool_and(up_to_date) FROM loads)
+SELECT 'gate', table_name, size, size >= min_rows
+FROM loads
+WHERE (SELECT bool_and(up_to_date) FROM loads)

@@ -1,6 +1,6 @@
 -- The batches that aren't applied, when tables are loaded in turn and when each is loaded alone.
--- A batch goes for its own faulty cells, for a key that only unapplied batches deliver, or, in turn,
--- for an earlier table of its day.
+-- A batch goes for its own faulty cells, for a key that only unapplied batches deliver, or, in
+-- turn, for an earlier table of its day.
 WITH links AS (SELECT *, unnest([true, false]) AS in_turn FROM unstored_links),
 faulty AS (
     SELECT DISTINCT unnest([true, false]) AS in_turn, table_name, batch_date
@@ -18,7 +18,8 @@ faulty AS (
     UNION SELECT in_turn, table_name, batch_date FROM links l
     WHERE table_name = 'admissions' AND len(delivered_on) = (
         SELECT count(*) FROM up_to_patients r
-        WHERE (r.in_turn, r.table_name) = (l.in_turn, l.keyed_table) AND r.batch_date IN l.delivered_on
+        WHERE (r.in_turn, r.table_name) = (l.in_turn, l.keyed_table)
+            AND r.batch_date IN l.delivered_on
     )
 ), on_their_own AS (
     SELECT * FROM up_to_admissions
@@ -26,7 +27,8 @@ faulty AS (
     UNION SELECT in_turn, table_name, batch_date FROM links l
     WHERE len(delivered_on) = (
         SELECT count(*) FROM up_to_admissions r
-        WHERE (r.in_turn, r.table_name) = (l.in_turn, l.keyed_table) AND r.batch_date IN l.delivered_on
+        WHERE (r.in_turn, r.table_name) = (l.in_turn, l.keyed_table)
+            AND r.batch_date IN l.delivered_on
     )
 )
 SELECT * FROM on_their_own

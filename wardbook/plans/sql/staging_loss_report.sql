@@ -3,7 +3,8 @@ WITH outcomes(table_name, outcome) AS (
     UNION ALL
     SELECT 'patients', CASE
         WHEN (age BETWEEN 0 AND 120) IS NOT TRUE THEN 'invalid_age'
-        WHEN (patient_id IN (SELECT patient_id FROM clean_admissions)) IS NOT TRUE THEN 'never_admitted'
+        WHEN (patient_id IN (SELECT patient_id FROM clean_admissions)) IS NOT TRUE
+            THEN 'never_admitted'
     END FROM patients
     UNION ALL
     SELECT 'admissions', CASE
@@ -13,7 +14,8 @@ WITH outcomes(table_name, outcome) AS (
     END FROM admissions
     UNION ALL
     SELECT 'diagnoses', CASE
-        WHEN (admission_id IN (SELECT admission_id FROM clean_admissions)) IS NOT TRUE THEN 'no_stay'
+        WHEN (admission_id IN (SELECT admission_id FROM clean_admissions)) IS NOT TRUE
+            THEN 'no_stay'
     END FROM diagnoses
     UNION ALL
     SELECT 'medicare_costs', CASE

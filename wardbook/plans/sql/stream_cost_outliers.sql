@@ -6,6 +6,7 @@ WITH benchmarks AS (
 SELECT
     line_id, cost_id, hospital_id, drg_code, year, avg_covered_charges,
     cents / 100 AS national_avg_charges,
-    if(100 * avg_covered_charges > cents, 'High Cost Outlier', 'Low Cost Outlier') AS cost_efficiency_flag
+    if(100 * avg_covered_charges > cents, 'High Cost Outlier', 'Low Cost Outlier')
+        AS cost_efficiency_flag
 FROM cost_versions JOIN benchmarks USING (drg_code, year)
 WHERE well_formed AND avg_covered_charges > 0 AND 4 * abs(100 * avg_covered_charges - cents) > cents

@@ -13,7 +13,8 @@ WITH refused AS (
     QUALIFY lead(line_id) OVER history IS NULL
 )
 SELECT
-    supplied.*, patient_id, hospital_id, admission_type, primary_diagnosis_code, primary_diagnosis_desc,
+    supplied.*, patient_id, hospital_id, admission_type,
+    primary_diagnosis_code, primary_diagnosis_desc,
     if(kept.admission_id IS NULL, false, readmitted_30_days) AS readmitted_30_days,
     if(kept.admission_id IS NULL, 0, icu_hours) AS icu_hours
 FROM supplied LEFT JOIN admissions kept ON kept.admission_id = supplied.admission_id

@@ -8,9 +8,11 @@ task that reads it. Only the large ones go through the CSV source, grouped by th
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardbook.common.files import Files
 from wardbook.common.frames import stacked
@@ -18,13 +20,29 @@ from wardbook.common.sizing import spread
 from wardbook.sources import csv_files
 from wardbook.sources.csv_files import BYTE_ORDER_MARK, CELL, RECORD, Header
 
+# Finds the ``file_id`` in the path of an unpacked file.
+FILE_ID_IN_PATH = r".*/file_id=(-?\d+)"
+
 _SOURCE_FILE = "_metadata.file_path AS source_file"
 
 
 def unpack(archive: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as a file, at ``<folder>/file_id=<file_id>/``."""
+    """Write each row's ``content`` as a file in the new ``folder``; see ``FILE_ID_IN_PATH``."""
     contents = spread(archive.select("file_id", "content"), "file_id")
-    contents.write.partitionBy("file_id").text(folder)
+    scheme, _, mounted = Files(archive.sparkSession, folder).absolute(folder).partition(":")
+    if scheme != "file":
+        contents.write.partitionBy("file_id").text(folder)
+        return
+
+    # On a mounted file system Hadoop starts a process for every file and folder that it creates.
+    def write(rows: Iterator[Row]) -> None:
+        for file_id, content in rows:
+            draft = Path(mounted, f"_draft-{uuid4().hex}")
+            draft.write_bytes(content.encode())
+            draft.rename(draft.with_name(f"file_id={file_id}.csv"))
+
+    Path(mounted).mkdir(parents=True)
+    contents.foreachPartition(write)
 
 
 def scan(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
