@@ -8,7 +8,7 @@ more rows than the calendar has days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.common import ranking
@@ -91,6 +91,44 @@ def readmission_label_audit(stays: DataFrame) -> DataFrame:
     )
 
 
+def readmission_leakage(stays: DataFrame) -> DataFrame:
+    """Per hospital, the observed readmissions that went elsewhere and so escape its own records."""
+    destinations = stays.selectExpr("admission_id AS next_admission_id", "hospital_id AS went_to")
+    return (
+        _with_next_stay(stays)
+        .where("observed_30_days AND hospital_id IS NOT NULL")
+        .join(destinations, "next_admission_id")
+        .groupBy("hospital_id")
+        .agg(
+            F.count("*").alias("readmissions"),
+            F.expr("count_if(went_to = hospital_id) AS same_hospital"),
+            F.expr("count_if(went_to != hospital_id) AS other_hospital"),
+            exact.rate("went_to != hospital_id").alias("leakage_pct"),
+        )
+    )
+
+
+def time_to_readmission(stays: DataFrame, *, horizon: int = 90) -> DataFrame:
+    """Per disposition, the share of patients back in hospital by each day after their discharge.
+
+    A Kaplan-Meier estimate, with a row for each day on which someone came back. A recent stay
+    counts as at risk only up to the latest admission on record, so it doesn't flatter the curve.
+    """
+    watched = F.coalesce("days_to_next", F.datediff(latest_admit_date(stays), "discharge_date"))
+    curve = Window.partitionBy("discharge_disposition")
+    at_risk = F.sum("leaving").over(curve.orderBy(F.desc("day")))
+    still_out = F.product(F.expr("1 - readmissions / at_risk")).over(curve.orderBy("day"))
+    return (
+        _with_next_stay(stays)
+        .withColumn("day", F.least(F.greatest(watched, F.lit(0)), F.lit(horizon)))
+        .groupBy("discharge_disposition", "day")
+        .agg(F.expr("count(*) AS leaving"), F.expr("count_if(days_to_next = day) AS readmissions"))
+        .select("discharge_disposition", "day", at_risk.alias("at_risk"), "readmissions")
+        .where("readmissions > 0")
+        .withColumn("share_readmitted", 1 - still_out)
+    )
+
+
 def readmission_chains(stays: DataFrame) -> DataFrame:
     """Each stay's predecessor, the stay that began its chain, and the number of steps back to it.
 

@@ -192,9 +192,10 @@ def risk_weight_refit(scored: DataFrame, penalty: float = 0.00005) -> DataFrame:
     return small_frame(scored.sparkSession, rows, struct(term=TEXT, odds_ratio=DOUBLE, stays=LONG))
 
 
-def patient_segments(patients: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def patient_segments(patients: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """The patient mart in segments of similar use, by k-means on standardised log measures.
 
+    A single start can end a quarter looser than the best, so the tightest of several is kept.
     Segments are numbered from the lightest use to the heaviest.
     """
     known = materialize(patients.dropna(subset="patient_id").select("patient_id", *USE_MEASURES))
@@ -204,7 +205,12 @@ def patient_segments(patients: DataFrame, segments: int = 5, seed: int = 0) -> D
 
     if scaled:
         points = known.select("*", _features(scaled))
-        model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
+        fits = side_by_side(
+            points.sparkSession,
+            lambda seed: KMeans(k=segments, seed=seed, tol=0.02, maxIter=50).fit(points),
+            range(starts),
+        )
+        model = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
         levels = [(sum(centre), place) for place, centre in enumerate(model.clusterCenters())]
         numbers = F.lit([sorted(levels).index(level) for level in levels])
         known = model.transform(points).withColumn("segment", F.get(numbers, "prediction"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wardbook.analyses.journeys import latest_admit_date
 from wardbook.common import ranking
 from wardbook.common.concurrency import side_by_side
+from wardbook.common.joins import join_with_nulls
 from wardbook.common.scratch import materialize
+from wardbook.common.sizing import measured
 from wardbook.functions import exact
 
 
@@ -68,6 +70,26 @@ def top_decile_utilisers(patients: DataFrame) -> DataFrame:
     )
 
 
+def excess_bed_days(stays: DataFrame) -> DataFrame:
+    """Each hospital's yearly bed days against the national mean for the same primary diagnoses.
+
+    Stays of unknown or negative length are left out.
+    """
+    peers = ["primary_diagnosis_code", "admit_year"]
+    known = stays.where("los_days >= 0")
+    norms = known.groupBy(*peers).agg(exact.mean("los_days", places=4).alias("usual_days"))
+    return (
+        join_with_nulls(known, measured(norms), peers)
+        .groupBy("hospital_id", "admit_year")
+        .agg(
+            F.count("*").alias("stays"),
+            F.sum("los_days").alias("bed_days"),
+            F.sum("usual_days").alias("expected_days"),
+        )
+        .withColumn("excess_days", F.expr("bed_days - expected_days"))
+    )
+
+
 def daily_bed_census(stays: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Occupied beds per hospital and night, up to the latest admission. Open stays don't count.
 

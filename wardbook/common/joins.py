@@ -1,8 +1,9 @@
 """Join shapes that several operators share.
 
-None of them forces a broadcast: hospitals, patients and benchmarks all grow with the data. Spark
-broadcasts a side whose size it finds below its threshold. Otherwise it shuffles both, and adaptive
-execution splits the partitions of hot keys.
+None of them forces a broadcast. Spark broadcasts a side whose size it finds below its threshold.
+Otherwise it shuffles both, and adaptive execution splits the partitions of hot keys. It can do so
+only for the side whose rows are kept, and only if the other side doesn't come straight out of an
+aggregation on the join key; ``sizing.measured`` sees to that.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return joined.withColumn(key, F.expr(f"if(_matched, `{key}`, NULL)")).drop("_matched")
 
 
+def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``, where a hot key shrinks before any shuffle."""
+    return rows.join(others.select(key).distinct(), key, "left_semi")
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

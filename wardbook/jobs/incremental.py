@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wardbook.common.frames import stacked
-from wardbook.common.joins import join_with_nulls
+from wardbook.common.joins import among, join_with_nulls
 from wardbook.common.scratch import materialize, working_folder
 from wardbook.jobs import publish
 from wardbook.operators import marts, measures
@@ -51,7 +51,7 @@ def touched_patients(
         return before[name].join(changes, table.key, "left_semi").unionByName(changes)
 
     # A recoded stay that has changed too is among the changed stays, so its earlier owner will do.
-    recoded = before["admissions"].join(then_and_now("diagnoses"), "admission_id", "left_semi")
+    recoded = among(before["admissions"], then_and_now("diagnoses"), "admission_id")
     owners = [then_and_now("patients"), then_and_now("admissions"), recoded]
     ids = stacked(rows.select("patient_id") for rows in owners).distinct()
 

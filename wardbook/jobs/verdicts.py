@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.frames import stacked
+from wardbook.common.joins import among
 from wardbook.jobs.history import Outcome, Status
 from wardbook.operators import checks
 from wardbook.schema import Field, TableSpec
@@ -43,13 +44,13 @@ def findings(
 ) -> list[Finding]:
     """The findings on one table. ``staged`` has each table's typed lines with their ``reason``."""
     own = staged[spec.name].selectExpr(
-        "batch_date", "reason", "string(NULL) AS parent", "0 AS mended_by", "line_id"
+        "batch_date", "reason", "string(NULL) AS parent", "0 AS mended_by", "1 AS lines", "line_id"
     )
     unknown = [_unknown_references(warehouse, staged, days, spec, f) for f in spec.references]
     counts = (
         stacked([own, *unknown])
         .groupBy("batch_date", "reason", "parent", "mended_by")
-        .agg(F.count("*"), F.min("line_id"))
+        .agg(F.sum("lines"), F.min("line_id"))
     )
     return [Finding(*row) for row in counts.collect()]
 
@@ -61,24 +62,28 @@ def _unknown_references(
     spec: TableSpec,
     field: Field,
 ) -> DataFrame:
-    lines, key = staged[spec.name], field.name
+    lines, key = staged[spec.name].where(f"{field.name} IS NOT NULL"), field.name
+    uses = lines.groupBy(key, "batch_date").agg(
+        F.expr("count(*) AS lines"), F.expr("min(line_id) AS line_id")
+    )
     # Loads never delete, so a stored key was good on any day from that of its arrival on.
-    stored = warehouse.stored(field.parent).with_replaced_rows().join(lines, key, "left_semi")
+    stored = among(warehouse.stored(field.parent).with_replaced_rows(), lines, key)
     known = stored.selectExpr(f"{key} AS known_key", "first_batch_date AS known_from")
-    faults = checks.unknown_references(lines, field, known)
+    unknown = uses.join(known, checks.known_in_time(field), "left_anti")
 
     listed = ", ".join(f"DATE '{day}'" for day in days)
     day_bit = f"shiftleft(1, int(array_position(array({listed}), batch_date)) - 1)"
     mended_by = "0"
     if field.parent in staged:
-        brought = staged[field.parent].groupBy(key).agg(F.expr(f"bit_or({day_bit})"))
-        faults = faults.join(brought.toDF("value", "brought_on"), "value", "left")
+        brought = staged[field.parent].groupBy(key).agg(F.expr(f"bit_or({day_bit}) AS brought_on"))
+        unknown = unknown.join(brought, key, "left")
         mended_by = f"coalesce(brought_on, 0) & (2 * {day_bit} - 1)"
-    return faults.selectExpr(
+    return unknown.selectExpr(
         "batch_date",
-        "column_name || ': ' || problem AS reason",
+        f"'{key}: {checks.UNKNOWN_REFERENCE}' AS reason",
         f"'{field.parent}' AS parent",
         f"{mended_by} AS mended_by",
+        "lines",
         "line_id",
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.frames import Read
+from wardbook.common.sizing import measured
 from wardbook.functions import cells
 from wardbook.schema import Field, TableSpec
 
@@ -68,12 +69,13 @@ def parent_keys(spec: TableSpec, stored: Read, feeds: Read | None = None) -> dic
         if feeds:
             earliest = "if(bool_or(known_from IS NULL), NULL, min(known_from)) AS known_from"
             delivered = feeds(parent.feed).selectExpr(key, "batch_date AS known_from")
-            keys = keys.union(delivered).groupBy("known_key").agg(F.expr(earliest))
+            keys = measured(keys.union(delivered).groupBy("known_key").agg(F.expr(earliest)))
         known[parent.name] = keys
     return known
 
 
-def _known_in_time(field: Field) -> Column:
+def known_in_time(field: Field) -> Column:
+    """The condition that joins a line to the ``known_key`` that it may refer to on its day."""
     return F.expr(f"{field.name} = known_key AND coalesce(known_from <= batch_date, true)")
 
 
@@ -81,7 +83,7 @@ def unknown_references(lines: DataFrame, field: Field, known: DataFrame) -> Data
     """One fault per line whose filled ``field`` isn't among the keys ``known`` on its day."""
     return (
         lines.where(cells.filled(field))
-        .join(known, _known_in_time(field), "left_anti")
+        .join(known, known_in_time(field), "left_anti")
         .selectExpr(
             "line_id",
             f"'{field.name}' AS column_name",
@@ -102,7 +104,7 @@ def with_reasons(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFr
         unknown = f"{cells.filled(field)} AND known_key IS NULL"
         extended = f"if({unknown}, reasons || ';{field.name}: {UNKNOWN_REFERENCE}', reasons)"
         lines = (
-            lines.join(parents[field.parent], _known_in_time(field), "left")
+            lines.join(parents[field.parent], known_in_time(field), "left")
             .withColumn("reasons", F.expr(extended))
             .drop("known_key", "known_from")
         )

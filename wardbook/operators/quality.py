@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardbook.common.frames import Read, by_table, stacked
+from wardbook.common.sizing import measured
 from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART, TABLES, TableSpec
 
 
@@ -43,8 +44,8 @@ class _RowRule(Expectation):
 
 class _Unique(Expectation):
     def offending_rows(self, read: Read) -> DataFrame:
-        rows = read(self.table)
-        return rows.join(self.failures(read), self.column, "left_semi").selectExpr(*rows.columns)
+        rows, repeated = read(self.table), measured(self.failures(read))
+        return rows.join(repeated, self.column, "left_semi").selectExpr(*rows.columns)
 
     def failures(self, read: Read) -> DataFrame:
         values = read(self.table).where(f"{self.column} IS NOT NULL")

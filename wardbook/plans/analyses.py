@@ -60,6 +60,18 @@ def readmission_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.readmission_label_audit(staged(spark, data_dir).admissions)
 
 
+@query
+def readmission_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hospital's readmitted patients went to another hospital."""
+    return journeys.readmission_leakage(staged(spark, data_dir).admissions)
+
+
+@query
+def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon patients are back within 90 days of their discharge, by where they went."""
+    return journeys.time_to_readmission(staged(spark, data_dir).admissions)
+
+
 @query
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay traced back through successive readmissions to the stay that began them."""
@@ -84,6 +96,12 @@ def top_decile_utilisers(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilisation.top_decile_utilisers(marts_of(spark, data_dir).patients)
 
 
+@query
+def excess_bed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's bed days beyond those that its mix of diagnoses leads one to expect."""
+    return utilisation.excess_bed_days(staged(spark, data_dir).admissions)
+
+
 @query
 def daily_bed_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's occupied beds night by night, against its capacity."""

@@ -54,7 +54,7 @@ def scan(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     is_large = f"_metadata.file_size >= {csv_files.LARGE_FILE_BYTES}"
 
     files, by_header = Files(spark, folder), defaultdict(list)
-    for large in found.where(is_large).select("path").toLocalIterator():
+    for large in found.where(is_large).select("path").collect():
         by_header[Header.of(files, large.path)].append(large.path)
     streamed = [
         csv_files.read_cells(spark, paths, header, columns).selectExpr(_SOURCE_FILE, "*")

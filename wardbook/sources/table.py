@@ -102,7 +102,7 @@ class Table:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of these keys. The table isn't shuffled if it is compacted or they are few."""
-        return self._join(self.read(), keys.selectExpr(*self.key), self.key, "left_semi")
+        return self._join(self.read(), keys.selectExpr(*self.key).distinct(), self.key, "left_semi")
 
     def with_replaced_rows(self) -> DataFrame:
         """The current rows along with any versions that they replaced: a scan without overlay."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.common.joins import among
+from wardbook.common.scratch import materialize, working_folder
 from wardbook.schema import BOOLEAN, INTEGER, LONG, TEXT, TIMESTAMP, struct
 from wardbook.sources.folder import TableFolder
 from wardbook.streaming.job import Change, StreamJob
@@ -53,20 +55,25 @@ class TimelyDiagnoses(StreamJob):
         def within(days: int) -> DataFrame:
             return self.arrivals.read().where(F.col("day").between(first - days, last + days))
 
-        stays = within(TIMELY_DAYS).where("is_stay").join(batch, "admission_id", "left_semi")
-        codes = (
-            within(2 * TIMELY_DAYS)
-            .where("NOT is_stay")
-            .selectExpr("admission_id AS coded_stay", "loaded_at AS coded_at", "count AS codes")
-        )
-        limit = f"INTERVAL {TIMELY_DAYS} DAYS"
-        timely = F.expr(f"admission_id = coded_stay AND abs(coded_at - loaded_at) <= {limit}")
-        counts = (
-            stays.join(codes, timely, "left")
-            .groupBy("admission_id", "hospital_id")
-            .agg(
-                F.expr("coalesce(sum(codes), 0) AS comorbidity_count"),
-                F.max("coded_at").alias("last_coded_at"),
-            )
+        with working_folder(self.spark, "batch") as folder:
+            touched = among(within(TIMELY_DAYS).where("is_stay"), batch, "admission_id")
+            stays = materialize(touched.select("admission_id", "hospital_id", "loaded_at"), folder)
+            codes = within(2 * TIMELY_DAYS).where("NOT is_stay")
+            self._commit(number, Change(self.counts, _timely_counts(stays, codes)))
+
+
+def _timely_counts(stays: DataFrame, codes: DataFrame) -> DataFrame:
+    # An inner join, because Spark can't split a hot stay's diagnoses in an outer one.
+    timely = (
+        codes.selectExpr("admission_id", "loaded_at AS coded_at", "count")
+        .join(stays, "admission_id")
+        .where(f"abs(coded_at - loaded_at) <= INTERVAL {TIMELY_DAYS} DAYS")
+    )
+    return (
+        timely.unionByName(stays, allowMissingColumns=True)
+        .groupBy("admission_id", "hospital_id")
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS comorbidity_count"),
+            F.expr("max(coded_at) AS last_coded_at"),
         )
-        self._commit(number, Change(self.counts, counts))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from wardbook.common.joins import among
 from wardbook.common.scratch import cached
 from wardbook.functions import exact, labels
 from wardbook.operators import checks, cleaning, upsert
@@ -91,7 +92,7 @@ class HighUtilisers(StreamJob):
         return stays.select(*self._STAY)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        earlier = self.first_stays.read().join(batch, "patient_id", "left_semi")
+        earlier = among(self.first_stays.read(), batch, "patient_id")
         in_order = Window.partitionBy("patient_id").orderBy("admit_date", "admission_id")
         # Spark applies a limit on a row number before the shuffle too, which tames a busy patient.
         first_stays = (
