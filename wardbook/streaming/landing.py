@@ -36,7 +36,7 @@ def replay(
     else:
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(Files(spark, folder).names(folder))
-    return watch(spark, folder, rows.schema, math.ceil(files / batches))
+    return watch(spark, folder, rows.schema, max(1, files // batches))
 
 
 def _land_by_period(rows: DataFrame, folder: str, time: str, periods: int) -> None:
