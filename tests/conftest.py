@@ -8,10 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward, records
+from tests import awkward, conditions, records
 from wardbook import session
-from wardbook.analyses import comorbidity, transfers
-from wardbook.common import graph
 from wardbook.jobs import steps
 from wardbook.operators import cleaning
 from wardbook.sources import csv_files
@@ -27,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -62,22 +61,9 @@ def staging_of(folder_of):
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Has small tables take the plans meant for huge ones: no broadcasts, and hot keys split."""
-    monkeypatch.setattr(cleaning, "MAX_PATIENT_STAYS", 20)
-    monkeypatch.setattr(cleaning, "MAX_STATE_HOSPITALS", 2)
-    monkeypatch.setattr(comorbidity, "TILE_CODES", 3)
-    monkeypatch.setattr(transfers, "MAX_DIRECT_SIDE", 1)
-    monkeypatch.setattr(transfers, "STAYS_PER_PIECE", 4)
-    monkeypatch.setattr(graph, "BATCHES_AT_ONCE", 1)
-    with records.settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
-        },
-    ):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """``conditions.as_if_large`` for one test."""
+    with conditions.as_if_large(spark):
         yield
 
 
@@ -90,5 +76,5 @@ def no_pause_between_retries(monkeypatch: pytest.MonkeyPatch) -> None:
 def in_small_splits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Has a CSV file of a few kilobytes count as large."""
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
-    with records.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with conditions.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         yield

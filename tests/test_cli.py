@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.records import arrow_table, stay
+from tests.records import arrow_table, line, stay
 from wardbook import cli
 from wardbook.cli import commands
 
@@ -62,12 +62,16 @@ def test_failed_checks_are_shown_and_set_the_exit_status(run, awkward_dir, tmp_p
     assert sorted(row["hospital_id"] for row in offenders) == ["H1", "H1", "H1", "nowhere"]
 
 
-def test_a_stream_catches_up(run, awkward_dir, tmp_path):
-    (tmp_path / "admissions").mkdir()
-    pq.write_table(arrow_table("admissions", [stay("A")]), tmp_path / "admissions" / "1.parquet")
-    rows = run("stream", "rolling-readmissions", awkward_dir, tmp_path, tmp_path / "job", "--once")
-    mondays = ["2021-12-06", "2021-12-13", "2021-12-20", "2021-12-27"]
-    assert sorted(row["period_start"] for row in rows) == mondays
+def test_named_queries_read_a_warehouse(warehouse, run):
+    assert len(run("query", "clean_hospitals", warehouse)) == 10
+
+
+def test_a_stream_starts_from_a_warehouse(warehouse, run, tmp_path):
+    landing = tmp_path / "admission_feed"
+    landing.mkdir()
+    pq.write_table(arrow_table(landing.name, [line(1, stay("A"))]), landing / "1.parquet")
+    rows = run("stream", "corrected-rates", warehouse, tmp_path, tmp_path / "job", "--once")
+    assert sum(row["stays"] for row in rows) == 3_001
 
 
 def test_a_large_result_is_written_whole(run, awkward_dir, tmp_path):

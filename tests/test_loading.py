@@ -90,6 +90,17 @@ def test_a_refusal_ends_the_day_and_its_keys_stay_unknown(
     ]
 
 
+def test_the_latest_day_can_be_corrected_in_place(source, warehouse, load):
+    tables = (HOSPITALS, PATIENTS, ADMISSIONS)
+    files = {"hospitals": [hospital()], "patients": [patient(age=777)], "admissions": [stay("A")]}
+    deliver(source, "2024-03-01", **files)
+    load(*tables)
+    (source / "2024-03-01" / "patients.csv").write_text("patient_id,age\nP1,77\n")
+    assert [outcome.status for outcome in load(*tables)] == ["loaded"] * 3
+    assert warehouse.versions()["hospitals"] == 1
+    assert logged(warehouse, "status", "rows_loaded") == [("failed", 1), ("success", 3)]
+
+
 def test_a_reference_is_mended_only_by_an_accepted_batch():
     days = [date(2024, 3, day) for day in (1, 2, 3)]
     found = {

@@ -23,7 +23,7 @@ from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART, RUN_LOG,
 from wardbook.sources import csv_files, synthetic
 from wardbook.sources.deliveries import Deliveries
 from wardbook.sources.folder import SCHEMAS, TableFolder
-from wardbook.sources.warehouse import Warehouse
+from wardbook.sources.warehouse import Warehouse, open_tables
 from wardbook.streaming.admissions import AdmissionLoader, CorrectedRates
 from wardbook.streaming.coding import TimelyDiagnoses
 from wardbook.streaming.job import drain
@@ -206,8 +206,11 @@ def export(spark: SparkSession, warehouse: str, table: str, folder: str) -> None
 def stream(
     spark: SparkSession, job: str, data_dir: str, landing: str, folder: str, *, once: bool = False
 ) -> Iterator[DataFrame]:
-    """Run or resume a streaming job, whose checkpoint and tables live in the folder."""
-    running = STREAM_JOBS[job](TableFolder(spark, data_dir), folder)
+    """Run or resume a streaming job, whose checkpoint and tables live in the folder.
+
+    It starts from the stored tables of the data folder, which may also be a warehouse.
+    """
+    running = STREAM_JOBS[job](open_tables(spark, data_dir), folder)
     streams = [
         watch(spark, f"{landing}/{name}", SCHEMAS[name]).select(*columns)
         for name, columns in running.INPUTS.items()
@@ -220,7 +223,7 @@ def stream(
 
 
 def query(spark: SparkSession, query_name: str, data_dir: str) -> Iterator[DataFrame]:
-    """Run a named query on a folder of Parquet tables."""
+    """Run a named query on a folder of Parquet tables, or on a warehouse if it only reads."""
     yield QUERIES[query_name](spark, data_dir)
 
 

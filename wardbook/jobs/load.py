@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from wardbook.common.scratch import materialize, working_folder
 from wardbook.jobs import history, verdicts
-from wardbook.jobs.history import Outcome, RunLog
+from wardbook.jobs.history import Outcome, RunLog, Status
 from wardbook.jobs.steps import for_each
 from wardbook.operators import checks, upsert
 from wardbook.schema import TABLES, TableSpec
@@ -52,47 +52,59 @@ def load(
 ) -> list[Outcome]:
     """Load the days that aren't finished yet, and return the outcomes of all days so far.
 
-    Nothing starts while a file is missing. With ``skip_after_refusal`` off, a refused batch holds
-    up only the batches that refer to its keys. ``stop_before`` is asked, with a table's name,
-    before that table is committed.
+    Nothing starts while a file is missing. Batches of the latest day that were refused or skipped
+    are tried again, so a faulty file can be corrected in place until the next day's arrive.
+
+    With ``skip_after_refusal`` off, a refused batch holds up only the batches that refer to its
+    keys. ``stop_before`` is asked, with a table's name, before that table is committed.
     """
     specs = [spec for spec in TABLES.values() if spec in tables]
     with warehouse.writing():
-        run_log = RunLog(warehouse)
-        waiting = deliveries.only(_waiting_days(warehouse, run_log, deliveries.days, specs))
+        run_log, settled = RunLog(warehouse), _settled(warehouse, deliveries.days)
+        unlogged = set(deliveries.days) - run_log.finished_days()
+        waiting = deliveries.only(unlogged | _unsettled_days(deliveries.days, specs, settled))
         waiting.require_files(specs)
         for batches in waiting.grouped(specs, MAX_DAYS_PER_PASS):
             days = list(batches[0].paths)
             with run_log.attempt(days), working_folder(warehouse.spark, "load") as folder:
-                _Pass(warehouse, batches, folder).run(skip_after_refusal, stop_before)
+                _Pass(warehouse, batches, settled, folder).run(skip_after_refusal, stop_before)
         return history.outcomes(warehouse)
 
 
-def _waiting_days(
-    warehouse: Warehouse, run_log: RunLog, delivered: Collection[date], specs: Sequence[TableSpec]
+def _settled(warehouse: Warehouse, delivered: Collection[date]) -> list[Outcome]:
+    """The outcomes that are final: those of loaded batches, and of any day but the latest."""
+    done = history.outcomes(warehouse)
+    latest = max([*delivered, *(outcome.day for outcome in done)], default=None)
+    return [outcome for outcome in done if outcome.status is Status.LOADED or outcome.day != latest]
+
+
+def _unsettled_days(
+    delivered: Collection[date], specs: Sequence[TableSpec], settled: Sequence[Outcome]
 ) -> set[date]:
-    waiting = set(delivered) - run_log.finished_days()
+    waiting = set()
     for spec in specs:
-        settled = {outcome.day for outcome in history.outcomes(warehouse, [spec.name])}
-        unsettled = set(delivered) - settled
-        if settled and unsettled and min(unsettled) < max(settled):
+        done = {outcome.day for outcome in settled if outcome.table == spec.name}
+        due = set(delivered) - done
+        if done and due and min(due) < max(done):
             raise OutOfOrder(
-                f"{spec.name} of {min(unsettled)} came after {max(settled)} had been loaded;"
+                f"{spec.name} of {min(due)} came after {max(done)} had been loaded;"
                 " deliver it under a later date"
             )
-        waiting |= unsettled
+        waiting |= due
     return waiting
 
 
 class _Pass:
-    """One attempt at the batches of several days. It leaves out those already committed."""
+    """One attempt at the batches of several days. It leaves out those already ``settled``."""
 
-    def __init__(self, warehouse: Warehouse, batches: Sequence[Batches], folder: str):
+    def __init__(
+        self, warehouse: Warehouse, batches: Sequence[Batches], settled: list[Outcome], folder: str
+    ):
         self._warehouse = warehouse
-        self._folder = folder
         self._days = list(batches[0].paths)
         self._batches = {own.spec.name: own for own in batches}
-        self._settled = history.outcomes(warehouse)
+        self._settled = settled
+        self._folder = folder
 
     def run(self, skip_after_refusal: bool, stop_before: StopRequest | None) -> None:
         spark, names = self._warehouse.spark, list(self._batches)

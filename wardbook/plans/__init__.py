@@ -1,6 +1,8 @@
 """Named queries: ready-made plans that take a session and a folder of Parquet tables.
 
 Each is a function ``(spark, data_dir) -> DataFrame``. The folder is only read. Queries that load,
-publish or stream do so in a scratch folder, and return what they stored there. ``sql/`` restates
-the results in DuckDB SQL, which the tests compare them with.
+publish or stream do so in a scratch folder, and return what they stored there. Those that only read
+stored tables also accept a warehouse folder.
+
+``sql/`` restates the results in DuckDB SQL, which the tests compare them with.
 """

@@ -10,6 +10,7 @@ from wardbook.operators import checks, quality, reconciliation, upsert
 from wardbook.plans.query import marts_of, query, staged
 from wardbook.schema import PATIENTS, TABLES
 from wardbook.sources.folder import TableFolder
+from wardbook.sources.warehouse import open_tables
 
 
 def _cell_faults(folder: TableFolder, rule: checks.Rule) -> DataFrame:
@@ -71,19 +72,19 @@ def feed_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def row_count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored table's size against its minimum."""
-    return quality.row_count_gate(TableFolder(spark, data_dir).read)
+    return quality.row_count_gate(open_tables(spark, data_dir).read)
 
 
 @query
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen tests on the stored tables."""
-    return quality.quality_report(TableFolder(spark, data_dir).read, quality.SOURCE_TESTS)
+    return quality.quality_report(open_tables(spark, data_dir).read, quality.SOURCE_TESTS)
 
 
 @query
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of a load, tested on stored tables that may have come from elsewhere."""
-    return quality.quality_report(TableFolder(spark, data_dir).read, quality.CONSTRAINT_TESTS)
+    return quality.quality_report(open_tables(spark, data_dir).read, quality.CONSTRAINT_TESTS)
 
 
 @query
@@ -95,7 +96,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def staging_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows cleaning drops or leaves unlinked, and why."""
-    return reconciliation.staging_losses(TableFolder(spark, data_dir).read)
+    return reconciliation.staging_losses(open_tables(spark, data_dir).read)
 
 
 @query

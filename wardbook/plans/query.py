@@ -13,7 +13,7 @@ from wardbook.operators.cleaning import Staging
 from wardbook.operators.marts import Marts
 from wardbook.schema import TABLES
 from wardbook.sources.folder import TableFolder
-from wardbook.sources.warehouse import Warehouse
+from wardbook.sources.warehouse import Warehouse, open_tables
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -36,7 +36,7 @@ def query(build: Query) -> Query:
 
 def staged(spark: SparkSession, data_dir: str) -> Staging:
     """The cleaned tables of the folder."""
-    return Staging(TableFolder(spark, data_dir).read)
+    return Staging(open_tables(spark, data_dir).read)
 
 
 def scored_once(spark: SparkSession, data_dir: str) -> DataFrame:

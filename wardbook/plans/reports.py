@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.operators import adhoc, questions, reports
 from wardbook.plans.query import marts_of, query, staged
 from wardbook.schema import RUN_LOG
-from wardbook.sources.folder import TableFolder
+from wardbook.sources.warehouse import open_tables
 
 STATE_OVERVIEW = """
     WITH stays AS (
@@ -72,7 +72,7 @@ def demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest twenty load attempts."""
-    return reports.recent_runs(TableFolder(spark, data_dir).read(RUN_LOG))
+    return reports.recent_runs(open_tables(spark, data_dir).read(RUN_LOG))
 
 
 @query

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans.query import query
 from wardbook.sources import synthetic
-from wardbook.sources.folder import TableFolder
+from wardbook.sources.warehouse import open_tables
 
 
 @query
 def synth_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """On average three invented stays per stored patient, at the stored hospitals."""
-    read = TableFolder(spark, data_dir).read
+    read = open_tables(spark, data_dir).read
     return synthetic.admissions(read("patients"), read("hospitals"))
 
 
 @query
 def synth_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One to five invented secondary diagnoses for each stored stay."""
-    return synthetic.diagnoses(TableFolder(spark, data_dir).read("admissions"))
+    return synthetic.diagnoses(open_tables(spark, data_dir).read("admissions"))
 
 
 @query
 def synth_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invented cost records for each stored hospital."""
-    return synthetic.costs(TableFolder(spark, data_dir).read("hospitals"))
+    return synthetic.costs(open_tables(spark, data_dir).read("hospitals"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook import schema
 from wardbook.common.concurrency import side_by_side
+from wardbook.common.files import Files
 from wardbook.schema import DATE, MARTS, RUN_LOG, RUN_LOG_SCHEMA, TABLES, struct
 from wardbook.sources.folder import TableFolder
 from wardbook.sources.lock import exclusive
@@ -96,3 +97,13 @@ class Warehouse:
         if path not in self._tables:
             self._tables[path] = Table(self.spark, f"{self.root}/{path}", **layout)
         return self._tables[path]
+
+
+# Where stored tables can be read from.
+StoredTables = Warehouse | TableFolder
+
+
+def open_tables(spark: SparkSession, root: str) -> StoredTables:
+    """The warehouse under ``root``, or else the exported tables there."""
+    is_warehouse = Files(spark, root).exists(f"{root}/raw")
+    return Warehouse(spark, root) if is_warehouse else TableFolder(spark, root)

@@ -15,9 +15,21 @@ from wardbook.operators import checks, cleaning, upsert
 from wardbook.schema import ADMISSIONS, DATE, LABEL, LONG, RATE, REASONS, TEXT, TableSpec, struct
 from wardbook.sources.folder import TableFolder
 from wardbook.sources.table import Table
+from wardbook.sources.warehouse import StoredTables
 from wardbook.streaming.job import Change, StreamJob
 
 
+def _seed(stays: Table, stored: StoredTables) -> None:
+    """Start a new table from the stored stays. Exported files needn't be copied for that."""
+    if stays.version:
+        return
+    if isinstance(stored, TableFolder):
+        stays.adopt(stored.path(ADMISSIONS.name))
+    else:
+        unversioned = dict.fromkeys(upsert.FEED_ORDER, F.lit(None))
+        stays.replace(stored.read(ADMISSIONS.name).withColumns(unversioned))
+
+
 def _superseding(lines: DataFrame, spec: TableSpec, stays: Table) -> DataFrame:
     """Each stay's last typed line, if newer than the stored version, which it has as ``before``."""
     stored = stays.lookup(lines).selectExpr("admission_id", "struct(*) AS before")
@@ -33,15 +45,14 @@ class AdmissionLoader(StreamJob):
 
     INPUTS = {ADMISSIONS.feed: ADMISSIONS.feed_schema.names}
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         self._stored = stored
         versioned = struct(ADMISSIONS.delivered_schema, batch_date=DATE, line_id=LONG)
         self.stays = self._table("admissions", ["admission_id"], versioned)
         with_reasons = struct(ADMISSIONS.feed_schema, reasons=REASONS)
         self.quarantine = self._table("quarantine", ["line_id"], with_reasons)
-        if not self.stays.version:
-            self.stays.adopt(stored.path(ADMISSIONS.name))
+        _seed(self.stays, stored)
 
     def result(self) -> DataFrame:
         return self.stays.read().selectExpr(*ADMISSIONS.columns, "line_id AS source_line_id")
@@ -72,7 +83,7 @@ class CorrectedRates(StreamJob):
 
     INPUTS = {ADMISSIONS.feed: _COUNTED.feed_schema.names}
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         versioned = struct(self._COUNTED.delivered_schema, batch_date=DATE, line_id=LONG)
         self.stays = self._table("stays", ["admission_id"], versioned)
@@ -85,8 +96,7 @@ class CorrectedRates(StreamJob):
             readmission_rate_pct=RATE,
         )
         self.rates = self._table("rates", self._MONTH, counts, null_keys=True)
-        if not self.stays.version:
-            self.stays.adopt(stored.path(ADMISSIONS.name))
+        _seed(self.stays, stored)
         if not self.rates.version:
             self.rates.replace(self._summed(self._counts(self.stays.read(), sign=1)))
 

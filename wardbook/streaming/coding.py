@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.common.joins import among
 from wardbook.common.scratch import materialize, working_folder
 from wardbook.schema import BOOLEAN, INTEGER, LONG, TEXT, TIMESTAMP, struct
-from wardbook.sources.folder import TableFolder
+from wardbook.sources.warehouse import StoredTables
 from wardbook.streaming.job import Change, StreamJob
 
 TIMELY_DAYS = 30
@@ -28,7 +28,7 @@ class TimelyDiagnoses(StreamJob):
         "diagnoses": ("admission_id", "loaded_at"),
     }
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         stay = struct(admission_id=TEXT, hospital_id=TEXT)
         arrival = struct(stay, loaded_at=TIMESTAMP, day=INTEGER, is_stay=BOOLEAN, count=LONG)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wardbook.common.concurrency import side_by_side
-from wardbook.sources.folder import TableFolder
 from wardbook.sources.table import Manifest, Table
+from wardbook.sources.warehouse import StoredTables
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -40,7 +40,7 @@ class StreamJob(ABC):
     INPUTS: ClassVar[Mapping[str, Sequence[str]]]
     OUTPUT_MODE: ClassVar[str] = "append"
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         self.spark: SparkSession = stored.spark
         self.folder = folder
 

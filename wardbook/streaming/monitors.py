@@ -12,7 +12,7 @@ from wardbook.functions import exact, labels
 from wardbook.operators import checks, cleaning, upsert
 from wardbook.operators.marts import HIGH_USE_CHARGES, HIGH_USE_STAYS
 from wardbook.schema import COSTS, DATE, INTEGER, LABEL, LONG, RATE, TEXT, struct
-from wardbook.sources.folder import TableFolder
+from wardbook.sources.warehouse import StoredTables
 from wardbook.streaming.job import Change, StreamJob
 
 _MONEY = DecimalType(18, 2)
@@ -38,7 +38,7 @@ class RollingReadmissions(_StatefulJob):
     OUTPUT_MODE = "update"
     WEEKS = 4
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         period = struct(hospital_id=TEXT, period_start=DATE)
         counts = struct(period, stays=LONG, readmissions=LONG, readmission_rate_pct=RATE)
@@ -76,7 +76,7 @@ class HighUtilisers(StreamJob):
 
     INPUTS = {"admissions": (*_STAY, "discharge_date")}
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         stay = struct(patient_id=TEXT, admission_id=TEXT, admit_date=DATE)
         remembered = struct(stay, total_charges=_MONEY, stays_so_far=LONG)
@@ -128,7 +128,7 @@ class CostOutliers(_StatefulJob):
 
     INPUTS = {COSTS.feed: COSTS.feed_schema.names}
 
-    def __init__(self, stored: TableFolder, folder: str):
+    def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         benchmark = struct(drg_code=TEXT, year=INTEGER, national_avg_charges=_MONEY)
         self.benchmarks = self._table("benchmarks", [], benchmark)
