@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from wardbook.analyses import comorbidity, transfers
-from wardbook.common import graph
+from wardbook.common import as_of, graph
 from wardbook.operators import cleaning
 
 
@@ -40,5 +40,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(comorbidity, "TILE_CODES", 3)
         patch.setattr(transfers, "MAX_DIRECT_SIDE", 1)
         patch.setattr(transfers, "STAYS_PER_PIECE", 4)
+        patch.setattr(as_of, "LANE_ROWS", 30)
         patch.setattr(graph, "BATCHES_AT_ONCE", 1)
         yield

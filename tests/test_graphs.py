@@ -21,7 +21,7 @@ def test_a_chain_of_readmissions_may_have_any_length(staging_of):
     days = [date(1950, 1, 1) + timedelta(30 * number) for number in range(1_000)]
     stays = [stay(str(number), day, day) for number, day in enumerate(days)]
     stays.append(stay("too late", days[-1] + timedelta(31)))
-    chains = journeys.readmission_chains(staging_of(admissions=stays[::-1]).admissions)
+    chains = journeys.readmission_chains(staging_of(admissions=stays[::-1]))
     expected = {str(number): ("0", number) for number in range(1_000)}
     found = keyed(chains, "admission_id", "index_admission_id", "depth")
     assert found == expected | {"too late": ("too late", 0)}

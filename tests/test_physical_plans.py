@@ -35,6 +35,10 @@ def test_scoring_shuffles_the_stays_once_per_table_that_they_meet(plan):
     assert shuffle_keys(plan("admission_features")) == sorted(both_sides)
 
 
+def test_the_next_stay_is_found_in_one_shuffle(plan):
+    assert shuffle_keys(plan("observed_readmissions")) == ["patient_id"]
+
+
 @pytest.mark.parametrize(
     "name", ["enriched_admissions", "demographics", "drg_report", "readmission_cube"]
 )

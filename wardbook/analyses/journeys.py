@@ -1,82 +1,74 @@
 """What the dates of a patient's stays say: readmissions, chains of them, and episodes of care.
 
-These are as-of joins and interval merges within a patient. None pairs stays with each other. Stays
-are first reduced to one row per patient and day, the answer is worked out along those days, and it
-is joined back on patient and day. However many stays a patient has, a window or list then holds no
-more rows than the calendar has days.
+These are as-of joins and interval merges within a patient. None pairs stays with each other. What a
+window or list holds of a busy patient is first reduced to one row per day, and so can't outgrow the
+calendar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.common import ranking
+from wardbook.common.as_of import with_nearest_event
 from wardbook.functions import exact
+from wardbook.operators.cleaning import Staging
 
 READMISSION_DAYS = 30
 
 
-def _before(order: Column | str) -> WindowSpec:
-    return ranking.preceding(["patient_id"], order)
-
-
-def _calendar(stays: DataFrame) -> DataFrame:
-    """Per patient and day, the lowest-numbered stay that ``began`` and the one that ``ended``."""
-    stay = "struct(admission_id, admit_date)"
-    events = f"stack(2, admit_date, admission_id, NULL, discharge_date, NULL, {stay})"
-    return (
-        stays.selectExpr("patient_id", f"{events} AS (day, began, ended)")
-        .dropna(subset=["patient_id", "day"])
-        .groupBy("patient_id", "day")
-        .agg(F.min("began").alias("began"), F.min("ended").alias("ended"))
-    )
-
-
 def latest_admit_date(stays: DataFrame) -> Column:
     """The end of the observed period, as a scalar subquery."""
     return stays.select(F.max("admit_date")).scalar()
 
 
-def _with_next_stay(stays: DataFrame) -> DataFrame:
-    admission = F.when(F.isnotnull("began"), F.struct("day", "began"))
-    following = _calendar(stays).select(
+def _days_on_record(staging: Staging) -> Column:
+    """For how long after a stay's discharge a return could have been seen."""
+    return F.datediff(latest_admit_date(staging.admissions), "discharge_date")
+
+
+def _with_neighbour(staging: Staging, own: str, other: str, event: str, later: bool) -> DataFrame:
+    """Add the ``event`` of the patient's stay whose ``other`` date is nearest a stay's ``own``."""
+    stays = staging.admissions.dropna(subset="patient_id")
+    return with_nearest_event(
+        stays.dropna(subset=own).selectExpr("*", f"{own} AS day"),
+        stays.dropna(subset=other).selectExpr("patient_id", f"{other} AS day", f"{event} AS event"),
         "patient_id",
-        F.col("day").alias("discharge_date"),
-        F.last(admission, ignorenulls=True).over(_before(F.desc("day"))).alias("next"),
+        later=later,
+        hot=staging.busy_patients,
+        salt="admission_id",
     )
-    closed = stays.dropna(subset=["patient_id", "discharge_date"])
-    gap = F.datediff("next.day", "discharge_date")
-    return closed.join(following.dropna(), ["patient_id", "discharge_date"], "left").withColumns(
-        {
-            "next_admission_id": F.col("next.began"),
-            "days_to_next": gap,
-            "observed_30_days": (gap <= READMISSION_DAYS).eqNullSafe(True),
-        }
+
+
+def _with_next_stay(staging: Staging, event: str = "admission_id") -> DataFrame:
+    gap = "datediff(event_day, discharge_date)"
+    return _with_neighbour(staging, "discharge_date", "admit_date", event, later=True).selectExpr(
+        "*", f"{gap} AS days_to_next", f"({gap} <= {READMISSION_DAYS}) IS TRUE AS observed_30_days"
     )
 
 
-def observed_readmissions(stays: DataFrame) -> DataFrame:
+def observed_readmissions(staging: Staging) -> DataFrame:
     """For each closed stay, the patient's first stay anywhere that began after its last day."""
-    return _with_next_stay(stays).select(
+    return _with_next_stay(staging).selectExpr(
         "admission_id",
         "patient_id",
         "hospital_id",
         "readmitted_30_days",
-        "next_admission_id",
+        "event AS next_admission_id",
         "days_to_next",
         "observed_30_days",
     )
 
 
-def readmission_label_audit(stays: DataFrame) -> DataFrame:
+def readmission_label_audit(staging: Staging) -> DataFrame:
     """Per hospital, how its reported readmission labels agree with the observed ones.
 
     Stays discharged too recently for a return to have been seen are left out.
     """
-    settled = F.datediff(latest_admit_date(stays), "discharge_date") >= READMISSION_DAYS
+    settled = _days_on_record(staging) >= READMISSION_DAYS
     return (
-        _with_next_stay(stays)
+        _with_next_stay(staging)
         .where(settled)
         .groupBy("hospital_id")
         .agg(
@@ -91,13 +83,12 @@ def readmission_label_audit(stays: DataFrame) -> DataFrame:
     )
 
 
-def readmission_leakage(stays: DataFrame) -> DataFrame:
+def readmission_leakage(staging: Staging) -> DataFrame:
     """Per hospital, the observed readmissions that went elsewhere and so escape its own records."""
-    destinations = stays.selectExpr("admission_id AS next_admission_id", "hospital_id AS went_to")
     return (
-        _with_next_stay(stays)
+        _with_next_stay(staging, "struct(admission_id, hospital_id)")
         .where("observed_30_days AND hospital_id IS NOT NULL")
-        .join(destinations, "next_admission_id")
+        .withColumn("went_to", F.col("event.hospital_id"))
         .groupBy("hospital_id")
         .agg(
             F.count("*").alias("readmissions"),
@@ -108,18 +99,18 @@ def readmission_leakage(stays: DataFrame) -> DataFrame:
     )
 
 
-def time_to_readmission(stays: DataFrame, *, horizon: int = 90) -> DataFrame:
+def time_to_readmission(staging: Staging, *, horizon: int = 90) -> DataFrame:
     """Per disposition, the share of patients back in hospital by each day after their discharge.
 
     A Kaplan-Meier estimate, with a row for each day on which someone came back. A recent stay
     counts as at risk only up to the latest admission on record, so it doesn't flatter the curve.
     """
-    watched = F.coalesce("days_to_next", F.datediff(latest_admit_date(stays), "discharge_date"))
+    watched = F.coalesce("days_to_next", _days_on_record(staging))
     curve = Window.partitionBy("discharge_disposition")
     at_risk = F.sum("leaving").over(curve.orderBy(F.desc("day")))
     still_out = F.product(F.expr("1 - readmissions / at_risk")).over(curve.orderBy("day"))
     return (
-        _with_next_stay(stays)
+        _with_next_stay(staging)
         .withColumn("day", F.least(F.greatest(watched, F.lit(0)), F.lit(horizon)))
         .groupBy("discharge_disposition", "day")
         .agg(F.expr("count(*) AS leaving"), F.expr("count_if(days_to_next = day) AS readmissions"))
@@ -129,18 +120,18 @@ def time_to_readmission(stays: DataFrame, *, horizon: int = 90) -> DataFrame:
     )
 
 
-def readmission_chains(stays: DataFrame) -> DataFrame:
+def readmission_chains(staging: Staging) -> DataFrame:
     """Each stay's predecessor, the stay that began its chain, and the number of steps back to it.
 
     A predecessor is the patient's stay with the latest discharge 1 to 30 days before the admission.
     """
-    discharge = F.when(F.isnotnull("ended"), F.struct("day", "ended"))
+    link = "struct(day, event.admission_id, event.admit_date)"
+    previous = "struct(admission_id, admit_date)"
     links = (
-        _calendar(stays)
-        .withColumn("previous", F.last(discharge, ignorenulls=True).over(_before("day")))
-        .where(f"began IS NOT NULL AND datediff(day, previous.day) <= {READMISSION_DAYS}")
+        _with_neighbour(staging, "admit_date", "discharge_date", previous, later=False)
+        .where(f"datediff(day, event_day) <= {READMISSION_DAYS}")
         .groupBy("patient_id")
-        .agg(F.collect_list(F.struct("day", "previous.ended.*")).alias("links"))
+        .agg(F.expr(f"collect_set({link}) AS links"))
     )
     traced = links.select("patient_id", F.inline(F.arrays_zip("links", _origins().alias("origin"))))
     by_day = traced.selectExpr(
@@ -151,7 +142,7 @@ def readmission_chains(stays: DataFrame) -> DataFrame:
         "origin.steps AS depth",
     )
     return (
-        stays.dropna(subset="patient_id")
+        staging.admissions.dropna(subset="patient_id")
         .join(by_day, ["patient_id", "admit_date"], "left")
         .selectExpr(
             "admission_id",
@@ -195,8 +186,9 @@ def care_episodes(stays: DataFrame) -> DataFrame:
     stays = stays.dropna(subset="patient_id").withColumn(
         "last_day", F.coalesce("discharge_date", "admit_date")
     )
-    continues = F.max("last_day").over(_before("admit_date")) >= F.col("admit_date")
-    latest_start = F.max(F.expr("if(continues, NULL, admit_date)")).over(_before("admit_date"))
+    earlier_days = ranking.preceding(["patient_id"], "admit_date")
+    continues = F.max("last_day").over(earlier_days) >= F.col("admit_date")
+    latest_start = F.max(F.expr("if(continues, NULL, admit_date)")).over(earlier_days)
     # Most stays begin their own episode, so only the days that continue one are joined back.
     continuations = (
         stays.groupBy("patient_id", "admit_date")

@@ -8,6 +8,7 @@ from datetime import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.common.joins import among
 from wardbook.functions import cells
 from wardbook.operators import checks
 from wardbook.schema import TableSpec
@@ -73,11 +74,12 @@ def change_counts(lines: DataFrame, stored: DataFrame, spec: TableSpec) -> DataF
     readable = typed(lines.where(checks.has_sound_cells(spec, checks.FORM_RULES)), spec)
     values = f"struct({', '.join(spec.columns[1:])})"
     delivered = latest_versions(readable, spec).selectExpr(spec.key, f"{values} AS delivered")
-    both = delivered.join(stored.selectExpr(spec.key, f"{values} AS stored"), spec.key, "full")
-    counts = both.selectExpr(
+    # The stored rows that no line mentions are only counted, and needn't take part in a join.
+    mentioned = among(stored, lines, spec.key).selectExpr(spec.key, f"{values} AS stored")
+    counts = delivered.join(mentioned, spec.key, "left").selectExpr(
         "count_if(stored IS NULL) AS new",
         "count_if(delivered != stored) AS changed",
         "count_if(delivered = stored) AS unchanged",
-        "count_if(delivered IS NULL) AS not_delivered",
     )
-    return counts.unpivot([], counts.columns, "change", "key_count")
+    rest = stored.selectExpr("count(*)").scalar() - F.expr("changed + unchanged")
+    return counts.withColumn("not_delivered", rest).unpivot([], None, "change", "key_count")

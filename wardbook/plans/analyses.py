@@ -51,31 +51,31 @@ def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def observed_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions within 30 days, derived from the dates of each patient's stays."""
-    return journeys.observed_readmissions(staged(spark, data_dir).admissions)
+    return journeys.observed_readmissions(staged(spark, data_dir))
 
 
 @query
 def readmission_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hospital's reported readmissions agree with the observed ones."""
-    return journeys.readmission_label_audit(staged(spark, data_dir).admissions)
+    return journeys.readmission_label_audit(staged(spark, data_dir))
 
 
 @query
 def readmission_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each hospital's readmitted patients went to another hospital."""
-    return journeys.readmission_leakage(staged(spark, data_dir).admissions)
+    return journeys.readmission_leakage(staged(spark, data_dir))
 
 
 @query
 def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon patients are back within 90 days of their discharge, by where they went."""
-    return journeys.time_to_readmission(staged(spark, data_dir).admissions)
+    return journeys.time_to_readmission(staged(spark, data_dir))
 
 
 @query
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay traced back through successive readmissions to the stay that began them."""
-    return journeys.readmission_chains(staged(spark, data_dir).admissions)
+    return journeys.readmission_chains(staged(spark, data_dir))
 
 
 @query

@@ -30,9 +30,9 @@ def _seed(stays: Table, stored: StoredTables) -> None:
         stays.replace(stored.read(ADMISSIONS.name).withColumns(unversioned))
 
 
-def _superseding(lines: DataFrame, spec: TableSpec, stays: Table) -> DataFrame:
-    """Each stay's last typed line, if newer than the stored version, which it has as ``before``."""
-    stored = stays.lookup(lines).selectExpr("admission_id", "struct(*) AS before")
+def _superseding(lines: DataFrame, spec: TableSpec, current: DataFrame) -> DataFrame:
+    """Each stay's last typed line, if newer than its ``current`` row, which becomes ``before``."""
+    stored = current.selectExpr("admission_id", "struct(*) AS before")
     newer = "before.line_id IS NULL OR (batch_date, line_id) > (before.batch_date, before.line_id)"
     return upsert.latest_versions(lines, spec).join(stored, "admission_id", "left").where(newer)
 
@@ -65,10 +65,12 @@ class AdmissionLoader(StreamJob):
         with working_folder(self.spark, "batch") as folder:
             judged = materialize(checks.with_reasons(batch, ADMISSIONS, parents), folder)
             sound = upsert.typed(judged.where("reasons IS NULL"), ADMISSIONS)
+            # Any line beats a row that no line has brought, so only the others are looked up.
+            current = self.stays.lookup(sound).where("line_id IS NOT NULL")
             self._commit(
                 number,
                 Change(self.quarantine, judged.where("reasons IS NOT NULL").distinct()),
-                Change(self.stays, _superseding(sound, ADMISSIONS, self.stays)),
+                Change(self.stays, _superseding(sound, ADMISSIONS, current)),
             )
 
 
@@ -108,7 +110,8 @@ class CorrectedRates(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         with working_folder(self.spark, "batch") as folder:
-            changed = materialize(_superseding(batch, self._COUNTED, self.stays), folder)
+            current = self.stays.lookup(batch)
+            changed = materialize(_superseding(batch, self._COUNTED, current), folder)
             withdrawn = changed.where("before IS NOT NULL").select("before.*")
             changes = self._counts(changed, sign=1).union(self._counts(withdrawn, sign=-1))
             so_far = self.rates.lookup(changes).selectExpr(*changes.columns)
