@@ -78,9 +78,9 @@ _DAYS = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-05"]
 _BOOLEAN_SPELLINGS = ["True", "false", " YES ", "1", "t", "\N{NO-BREAK SPACE}true", "", None]
 
 
-def tables() -> dict[str, list[dict]]:
+def tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of the stored tables, their feeds and the load log."""
-    dice = Random(7)
+    dice = Random(seed)
     made = {}
     for name, spec in TABLES.items():
         made[name] = [_stored(dice, spec, number) for number in range(_STORED_ROWS[name])]

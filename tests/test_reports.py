@@ -113,6 +113,7 @@ def test_runs_and_statements_have_limits_of_their_own(spark, marts, folder_of):
         "select count(*) from Analytics.MART_COST_ANALYSIS;",
         "SELECT count(*) FROM `analytics`.`mart_cost_analysis` -- it's fine; DROP TABLE x",
         "WITH patients AS (SELECT * FROM mart_patient_summary) SELECT count(*) FROM patients",
+        "SELECT DISTINCT count(*) OVER w FROM mart_cost_analysis WINDOW w AS (); -- done",
         "SELECT (SELECT count(*) FROM analytics.mart_patient_summary)",
         "SELECT length('analytics.mart_cost_analysis') - 26",
     ],
@@ -139,6 +140,8 @@ def test_queries_on_the_marts_run(spark, marts, statement):
         "SELECT reflect('java.lang.System', 'getenv')",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getenv')",
         "SELECT TRANSFORM (year) USING 'cat' FROM mart_cost_analysis",
+        "SELECT (SELECT rank() OVER w WINDOW w AS (ORDER BY (SELECT max(age) FROM patients)))",
+        "SELECT rank() OVER w WINDOW w AS (ORDER BY reflect('java.lang.System', 'getenv'))",
         "TABLE clean_costs",
         "DROP VIEW mart_cost_analysis",
         "SET spark.sql.ansi.enabled = false",

@@ -131,6 +131,7 @@ def readmission_chains(staging: Staging) -> DataFrame:
         _with_neighbour(staging, "admit_date", "discharge_date", previous, later=False)
         .where(f"datediff(day, event_day) <= {READMISSION_DAYS}")
         .groupBy("patient_id")
+        # The stays of one day share their predecessor, so the set has one link per day at most.
         .agg(F.expr(f"collect_set({link}) AS links"))
     )
     traced = links.select("patient_id", F.inline(F.arrays_zip("links", _origins().alias("origin"))))
@@ -182,7 +183,7 @@ def _origins() -> Column:
 
 
 def care_episodes(stays: DataFrame) -> DataFrame:
-    """A patient's stays merged wherever they share a day. An open stay covers only one."""
+    """A patient's stays merged wherever they share a day. An open stay lasts one day."""
     stays = stays.dropna(subset="patient_id").withColumn(
         "last_day", F.coalesce("discharge_date", "admit_date")
     )

@@ -92,9 +92,12 @@ def _add(choices, function: Callable) -> argparse.ArgumentParser:
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         spec = {**_parsing(hints[parameter.name]), "help": commands.HELP.get(parameter.name)}
         if parameter.name in commands.CHOICES:
-            spec["choices"] = commands.CHOICES[parameter.name]
+            allowed = commands.CHOICES[parameter.name]
+            spec.update(choices=allowed, metavar=parameter.name, help="from: %(choices)s")
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = f"--{parameter.name.replace('_', '-')}"
+            if type(parameter.default) in (int, float, str):
+                spec["help"] = "default: %(default)s"
             parser.add_argument(flag, default=parameter.default, **spec)
         else:
             parser.add_argument(parameter.name, **spec)

@@ -107,6 +107,7 @@ class _Pass:
         self._folder = folder
 
     def run(self, skip_after_refusal: bool, stop_before: StopRequest | None) -> None:
+        """Prepare all tables at once, then commit them in load order."""
         spark, names = self._warehouse.spark, list(self._batches)
         staged = for_each(spark, "reading", self._stage, names)
         found = for_each(spark, "checking", lambda name: self._check(name, staged), names)

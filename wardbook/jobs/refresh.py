@@ -42,10 +42,12 @@ class Report:
 
     @property
     def failed_stage(self) -> str | None:
+        """The stage with an item that didn't pass, if any."""
         return next((item.stage for item in self.items if not item.passed), None)
 
     @property
     def marts_published(self) -> bool:
+        """Whether the job got as far as replacing the marts."""
         return any(item.stage == "build" for item in self.items)
 
     def raise_for_failure(self) -> None:
@@ -54,6 +56,7 @@ class Report:
             raise RefreshFailed(f"stage {self.failed_stage} failed for {', '.join(failed)}")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per item."""
         schema = struct(stage=TEXT, item=TEXT, value=LONG, passed=BOOLEAN)
         return small_frame(spark, self.items, schema)
 

@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,12 @@ _FORBIDDEN_NODES = re.compile(
 )
 _FORBIDDEN_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
 
-# A mart's ``analytics.`` qualifier. The first alternative steps over string literals and comments.
-_QUALIFIER = re.compile(
+# What a statement may have but Spark doesn't take here: a mart's ``analytics.`` qualifier, and a
+# closing semicolon. The first alternative steps over string literals and comments.
+_DISPENSABLE = re.compile(
     r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/)"""
-    rf"|(?<![\w.`])(?:analytics|`analytics`)\s*\.\s*(?=`?(?:{'|'.join(MARTS)})\b)",
+    rf"|(?<![\w.`])(?:analytics|`analytics`)\s*\.\s*(?=`?(?:{'|'.join(MARTS)})\b)"
+    r"|;(?=(?:\s|--[^\n]*+)*\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -42,7 +45,7 @@ class Refused(ValueError):
 def mart_sql(spark: SparkSession, read: Read, sql: str, max_rows: int = DEFAULT_ROWS) -> DataFrame:
     """The first ``max_rows`` rows of one query. ``read`` gives a mart by name."""
     checked_limit(max_rows, MAX_ROWS)
-    sql = _QUALIFIER.sub(r"\1", sql).strip().rstrip(";")
+    sql = _DISPENSABLE.sub(r"\1", sql)
     for name in _marts_used(spark, sql):
         read(name).createOrReplaceTempView(name)
     return spark.sql(sql).limit(max_rows)
@@ -63,8 +66,12 @@ def _marts_used(spark: SparkSession, sql: str) -> set[str]:
         registries = (catalyst.FunctionRegistry, catalyst.TableFunctionRegistry)
         return any(registry.builtin().functionExists(name) for registry in registries)
 
+    in_windows = list(_nodes([json.loads(spec.toJSON()) for spec in _named_windows(plan)]))
+    if any("plan" in node for node in in_windows):
+        raise Refused("a named window may not hold a subquery")
+
     used = set()
-    for node in _nodes(json.loads(plan.toJSON())):
+    for node in [*_nodes(json.loads(plan.toJSON())), *in_windows]:
         kind = node["class"].rpartition(".")[2]
         if _FORBIDDEN_NODES.search(kind):
             raise Refused(f"{kind} is not allowed in a query")
@@ -79,6 +86,20 @@ def _marts_used(spark: SparkSession, sql: str) -> set[str]:
     return used
 
 
+def _named_windows(plan: JavaObject) -> Iterator[JavaObject]:
+    """The definitions of all WINDOW clauses, which a plan leaves out of its JSON."""
+    if plan.nodeName() == "WithWindowDefinition":
+        yield from _items(plan.windowDefinitions().values())
+    for part in [*_items(plan.children()), *_items(plan.subqueries())]:
+        yield from _named_windows(part)
+
+
+def _items(collection: JavaObject) -> Iterator[JavaObject]:
+    remaining = collection.iterator()
+    while remaining.hasNext():
+        yield remaining.next()
+
+
 def _nodes(plan: object) -> Iterator[dict]:
     """Every operator and expression in a plan's JSON, subqueries included."""
     if isinstance(plan, dict):

@@ -190,15 +190,18 @@ class Marts:
 
     @cached_property
     def readmissions(self) -> DataFrame:
+        """The ``readmission_mart``."""
         national = national_rates(self._staging, self._conventions)
         return readmission_mart(self.stays, self._staging.hospitals, national)
 
     @cached_property
     def costs(self) -> DataFrame:
+        """The ``cost_mart``."""
         return cost_mart(self._staging.costs, self._staging.hospitals)
 
     @cached_property
     def patients(self) -> DataFrame:
+        """The ``patient_mart``."""
         return patient_mart(self.stays, self._staging.patients)
 
     def read(self, name: str) -> DataFrame:

@@ -83,21 +83,29 @@ def merged(parts: DataFrame, keys: Sequence[str], measures: Measures = EVERYTHIN
     return totals(parts, keys, {name: (how, name) for name, (how, _) in measures.items()})
 
 
+# The figures that marts and reports publish, from a row of totals.
+
+
 def readmission_rate() -> Column:
+    """Readmissions as a percentage of the labelled stays."""
     return exact.percent("readmissions", "labelled")
 
 
 def mean_length() -> Column:
+    """Days per stay of known length."""
     return exact.ratio("inpatient_days", "with_length")
 
 
 def mean_charges() -> Column:
+    """Charges per stay with known charges."""
     return exact.per_item("charges", "with_charges")
 
 
 def mean_comorbidities() -> Column:
+    """Secondary diagnoses per stay."""
     return exact.ratio("comorbidities", "total_admissions")
 
 
 def mean_risk() -> Column:
+    """The mean of the capped risk scores."""
     return exact.ratio("risk_points", f"total_admissions * {risk.TENTHS}")

@@ -59,6 +59,7 @@ def top_drg_write_offs(costs: DataFrame, *, limit: int = 5) -> DataFrame:
         .agg(F.sum("total_write_off_estimate").alias("total_write_off"))
         .orderBy(*order)
         .limit(reports.checked_limit(limit, reports.MAX_LISTED_ROWS))
+        # The window has no partitions, but sees only the rows within the limit.
         .withColumn("position", F.row_number().over(Window.orderBy(*order)))
     )
 

@@ -25,16 +25,16 @@ def checked_limit(limit: int, maximum: int) -> int:
     return limit
 
 
-def matching(rows: DataFrame, *filters: Column | None) -> DataFrame:
+def _matching(rows: DataFrame, *filters: Column | None) -> DataFrame:
     """The rows that pass all the filters that are given."""
     return reduce(DataFrame.where, (test for test in filters if test is not None), rows)
 
 
-def equals(name: str, value: str | int | None) -> Column | None:
+def _equals(name: str, value: str | int | None) -> Column | None:
     return F.col(name) == value if value else None
 
 
-def contains(name: str, text: str | None) -> Column | None:
+def _contains(name: str, text: str | None) -> Column | None:
     return F.col(name).ilike("%" + text.replace("\\", "\\\\") + "%") if text else None
 
 
@@ -50,11 +50,11 @@ def top_readmissions(
     """The hospital quarters with the highest readmission rates."""
     rate = F.col("readmission_rate_pct")
     return (
-        matching(
+        _matching(
             readmissions,
-            equals("hospital_state", state and state.upper()),
-            equals("admit_year", year),
-            contains("hospital_type", hospital_type),
+            _equals("hospital_state", state and state.upper()),
+            _equals("admit_year", year),
+            _contains("hospital_type", hospital_type),
             None if min_rate is None else rate >= Decimal(str(min_rate)),
         )
         .orderBy(rate.desc(), F.asc_nulls_last("hospital_id"), "admit_year", "admit_quarter")
@@ -81,7 +81,7 @@ def top_readmissions(
 def readmission_summary(readmissions: DataFrame, *, year: int | None = None) -> DataFrame:
     """National figures per year. Its means weigh every hospital quarter alike."""
     return (
-        matching(readmissions, equals("admit_year", year))
+        _matching(readmissions, _equals("admit_year", year))
         .groupBy("admit_year")
         .agg(
             F.count_distinct("hospital_id").alias("hospitals"),
@@ -123,12 +123,12 @@ def top_write_offs(
     )
     ties = map(F.asc_nulls_last, described_by)
     return (
-        matching(
+        _matching(
             costs,
-            equals("state", state and state.upper()),
-            equals("drg_code", drg_code),
-            equals("year", year),
-            contains("cost_efficiency_flag", flag),
+            _equals("state", state and state.upper()),
+            _equals("drg_code", drg_code),
+            _equals("year", year),
+            _contains("cost_efficiency_flag", flag),
         )
         .select(*described_by, "total_write_off_estimate")
         .orderBy(F.desc_nulls_last("total_write_off_estimate"), *ties)
@@ -139,7 +139,7 @@ def top_write_offs(
 def drg_report(costs: DataFrame, *, year: int | None = None) -> DataFrame:
     """National charges, Medicare payments and volume per billing group and year, largest first."""
     return (
-        matching(costs, equals("year", year))
+        _matching(costs, _equals("year", year))
         .groupBy("drg_code", "drg_description", "year")
         .agg(
             F.count_distinct("hospital_id").alias("hospitals_reporting"),
@@ -163,10 +163,10 @@ def top_risk_patients(
 ) -> DataFrame:
     """The patients with the highest mean risk score."""
     return (
-        matching(
+        _matching(
             patients,
-            contains("age_group", age_group),
-            contains("insurance_type", insurance),
+            _contains("age_group", age_group),
+            _contains("insurance_type", insurance),
             None if high_utiliser is None else F.col("high_utiliser") == high_utiliser,
             None if min_admissions is None else F.col("total_admissions") >= min_admissions,
         )

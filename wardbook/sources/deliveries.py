@@ -41,6 +41,7 @@ class Batches:
     paths: Mapping[date, str]
 
     def only(self, days: Iterable[date]) -> Batches:
+        """Just the files of these days."""
         return replace(self, paths={day: self.paths[day] for day in days})
 
     def lines(self, spark: SparkSession) -> DataFrame:
@@ -85,12 +86,15 @@ class Deliveries:
 
     @property
     def days(self) -> list[date]:
+        """The delivered days, oldest first."""
         return sorted(self.folders)
 
     def only(self, days: Iterable[date]) -> Deliveries:
+        """Just the deliveries of these days."""
         return replace(self, folders={day: self.folders[day] for day in days})
 
     def path(self, day: date, spec: TableSpec) -> str:
+        """Where the table's file of that day belongs."""
         return f"{self.folders[day]}/{spec.name}.csv"
 
     def missing_files(self, specs: Sequence[TableSpec]) -> list[tuple[date, TableSpec]]:

@@ -23,6 +23,7 @@ class TableFolder:
     root: str
 
     def path(self, name: str) -> str:
+        """Where the named table lies."""
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:

@@ -91,6 +91,12 @@ def _label(labels: Mapping[str, str], code: Column) -> Column:
     return F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))[code]
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows numbered from 1 by their first column, so that a draw can pick one."""
+    as_one_group = rows.selectExpr("*", "true AS everyone")
+    return sliced_row_number(as_one_group, ["everyone"], rows.columns[:1], name).drop("everyone")
+
+
 def _table(rows: DataFrame, spec: TableSpec, **columns: Column) -> DataFrame:
     typed = [F.col(field.name).cast(field.type) for field in spec.fields]
     return rows.withColumns(columns).select(typed)
@@ -147,8 +153,8 @@ def admissions(
             "primary_diagnosis_code": dice.pick("diagnosis", DIAGNOSIS_CODES),
         }
     )
-    who = sliced_row_number(patients.select("patient_id", "age"), [], ["patient_id"], "patient")
-    where = sliced_row_number(hospitals.select("hospital_id"), [], ["hospital_id"], "hospital")
+    who = _numbered(patients.select("patient_id", "age"), "patient")
+    where = _numbered(hospitals.select("hospital_id"), "hospital")
     chance = F.expr("0.12 + if(los_days > 7, 0.08, 0) + if(age > 65, 0.06, 0)")
     return _table(
         drawn.join(who, "patient").join(where, "hospital"),
