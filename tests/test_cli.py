@@ -46,6 +46,18 @@ def test_sql_sees_the_marts_only(warehouse, run):
     assert run("sql", warehouse, "SELECT * FROM raw.patients", status=1) == []
 
 
+def test_a_question_is_put_to_the_given_command(warehouse, run):
+    # A made-up stand-in for a language model.
+    model = "echo 'SELECT min(total_admissions) AS n FROM mart_patient_summary'"
+    assert run("ask", warehouse, model, "What are the fewest stays of a patient?") == [{"n": 1}]
+
+
+def test_marts_can_be_rebuilt_and_updated_without_loading(warehouse, run):
+    published = run("rebuild", warehouse, "--layers", "analytics")
+    assert [(mart["layer"], mart["failed_tests"]) for mart in published] == [("analytics", 0)] * 3
+    run("update-patients", warehouse)
+
+
 def test_an_export_can_be_loaded_again(warehouse, run, tmp_path):
     run("export", warehouse, "patients", tmp_path / "in" / "2024-04-01" / "patients.csv")
     (loaded,) = run("load", tmp_path / "in", tmp_path / "copy", "--tables", "patients")

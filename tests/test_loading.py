@@ -90,6 +90,18 @@ def test_a_refusal_ends_the_day_and_its_keys_stay_unknown(
     ]
 
 
+def test_a_load_builds_on_compacted_tables(source, warehouse, load, folder_of, as_if_large):
+    stored = stay("A", loaded_at="2023-01-01 06:00:00")
+    warehouse.adopt(folder_of(hospitals=[hospital()], patients=[patient()], admissions=[stored]))
+    warehouse.compact()
+    deliver(source, "2024-03-01", admissions=[stay("A", los_days=2), stay("B")])
+    load(ADMISSIONS)
+    assert keyed(warehouse.read("admissions"), "admission_id", "los_days", "loaded_at") == {
+        "A": (2, "2023-01-01 06:00:00"),
+        "B": (None, "2024-03-01 06:00:00"),
+    }
+
+
 def test_the_latest_day_can_be_corrected_in_place(source, warehouse, load):
     tables = (HOSPITALS, PATIENTS, ADMISSIONS)
     files = {"hospitals": [hospital()], "patients": [patient(age=777)], "admissions": [stay("A")]}

@@ -35,8 +35,9 @@ def test_scoring_shuffles_the_stays_once_per_table_that_they_meet(plan):
     assert shuffle_keys(plan("admission_features")) == sorted(both_sides)
 
 
-def test_the_next_stay_is_found_in_one_shuffle(plan):
-    assert shuffle_keys(plan("observed_readmissions")) == ["patient_id"]
+@pytest.mark.parametrize("name", ["observed_readmissions", "care_episodes"])
+def test_journeys_take_one_shuffle(plan, name):
+    assert shuffle_keys(plan(name)) == ["patient_id"]
 
 
 @pytest.mark.parametrize(

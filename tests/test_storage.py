@@ -50,6 +50,15 @@ def test_upserts_agree_with_a_dictionary(spark, tmp_path, monkeypatch, changed_s
         assert keyed(table.changes_since(version), "key", "value") == batch
 
 
+def test_a_large_first_load_is_folded_in_before_the_next(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGED_BYTES", 100)
+    table.upsert(rows(a=1, b=1))
+    draft = table.draft_upsert(table.lookup(rows(b=0)).selectExpr("key", "value + 1 AS value"))
+    assert draft.buckets and len(draft.changes) == 1
+    table.commit(draft)
+    assert contents(table) == {"a": 1, "b": 2}
+
+
 def test_a_failed_write_and_an_uncommitted_draft_are_invisible(spark, table, rows):
     table.upsert(rows(a=1))
     failing = spark.range(8).selectExpr("string(id)", "if(id < 7, id, raise_error('full'))")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardbook.common import ranking
 from wardbook.common.as_of import with_nearest_event
+from wardbook.common.sizing import measured
 from wardbook.functions import exact
 from wardbook.operators.cleaning import Staging
 
@@ -182,30 +183,33 @@ def _origins() -> Column:
     return F.aggregate(F.expr("array_repeat(0, int(ceil(log2(size(links)))))"), first, skip_ahead)
 
 
-def care_episodes(stays: DataFrame) -> DataFrame:
+def care_episodes(staging: Staging) -> DataFrame:
     """A patient's stays merged wherever they share a day. An open stay lasts one day."""
-    stays = stays.dropna(subset="patient_id").withColumn(
+    stays = staging.admissions.dropna(subset="patient_id").withColumn(
         "last_day", F.coalesce("discharge_date", "admit_date")
     )
-    earlier_days = ranking.preceding(["patient_id"], "admit_date")
-    continues = F.max("last_day").over(earlier_days) >= F.col("admit_date")
-    latest_start = F.max(F.expr("if(continues, NULL, admit_date)")).over(earlier_days)
-    # Most stays begin their own episode, so only the days that continue one are joined back.
-    continuations = (
-        stays.groupBy("patient_id", "admit_date")
-        .agg(F.max("last_day").alias("last_day"))
-        .withColumn("continues", continues)
-        .withColumn("begun_on", latest_start)
-        .where("continues")
-        .select("patient_id", "admit_date", "begun_on")
-    )
-    return (
-        stays.join(continuations, ["patient_id", "admit_date"], "left")
-        .groupBy("patient_id", F.coalesce("begun_on", "admit_date").alias("start_date"))
-        .agg(
-            F.max("last_day").alias("end_date"),
-            F.count("*").alias("stays"),
-            F.count_distinct("hospital_id").alias("hospitals"),
-            F.sum("total_charges").alias("total_charges"),
-        )
+    busy, day = staging.busy_patients, ["patient_id", "admit_date"]
+    if busy is None:
+        return _episodes(_with_episode_start(stays))
+    busy_days = stays.where(busy).groupBy(*day).agg(F.max("last_day").alias("last_day"))
+    starts = measured(_with_episode_start(busy_days).select(*day, "start_date"))
+    # Each part is summed up by itself, so that the others keep their partitioning by patient.
+    others = _episodes(_with_episode_start(stays.where(~busy)))
+    return others.union(_episodes(stays.where(busy).join(starts, day)))
+
+
+def _with_episode_start(spans: DataFrame) -> DataFrame:
+    covered_until = F.max("last_day").over(ranking.preceding(["patient_id"], "admit_date"))
+    opening = F.expr("if(covered_until >= admit_date, NULL, admit_date)")
+    so_far = Window.partitionBy("patient_id").orderBy("admit_date")
+    covered = spans.withColumn("covered_until", covered_until)
+    return covered.withColumn("start_date", F.max(opening).over(so_far))
+
+
+def _episodes(stays: DataFrame) -> DataFrame:
+    return stays.groupBy("patient_id", "start_date").agg(
+        F.max("last_day").alias("end_date"),
+        F.count("*").alias("stays"),
+        F.count_distinct("hospital_id").alias("hospitals"),
+        F.sum("total_charges").alias("total_charges"),
     )

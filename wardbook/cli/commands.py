@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.common.files import Files
+from wardbook.common.scratch import cached
 from wardbook.jobs import history, incremental, publish
 from wardbook.jobs.load import load as load_deliveries
 from wardbook.jobs.refresh import refresh as refresh_warehouse
@@ -172,10 +173,10 @@ def check(
             raise ValueError(f"choose a test from {', '.join(tests)}")
         yield tests[show].offending_rows(read)
         return
-    results = quality.quality_report(read, SUITES[suite]).cache()
-    yield results
-    if failed := results.where("NOT passed").count():
-        raise NotPassed(f"{failed} of {len(tests)} tests failed")
+    with cached(quality.quality_report(read, SUITES[suite])) as results:
+        yield results
+        if failed := results.where("NOT passed").count():
+            raise NotPassed(f"{failed} of {len(tests)} tests failed")
 
 
 def sql(

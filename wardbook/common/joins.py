@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.common.sizing import is_small
+
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add the columns of ``lookup``. Without a match they are null, and so is ``key``."""
@@ -21,9 +23,15 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return joined.withColumn(key, F.expr(f"if(_matched, `{key}`, NULL)")).drop("_matched")
 
 
+def keys_of(rows: DataFrame, *key: str) -> DataFrame:
+    """The right side of a semi join. If it is to be shuffled, a hot key shrinks beforehand."""
+    keys = rows.selectExpr(*key)
+    return keys if is_small(keys) else keys.distinct()
+
+
 def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``, where a hot key shrinks before any shuffle."""
-    return rows.join(others.select(key).distinct(), key, "left_semi")
+    """The rows whose ``key`` occurs in ``others``."""
+    return rows.join(keys_of(others, key), key, "left_semi")
 
 
 def join_with_nulls(

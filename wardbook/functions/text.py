@@ -6,18 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEPARATOR = r"([^\p{L}\p{Nd}])"
-_PLAIN_TITLE = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)?\z"
+_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
 
 
 def title_case(name: str) -> Column:
     """Capitalise every run of letters and digits: ``self-pay`` becomes ``Self-Pay``.
 
     ``initcap`` starts a word only after a space, so every separator is lent one for the occasion.
-    Most values are a word or two that need no change, and skip that work.
+    Most values have no other separator, and skip that work.
     """
     spaced = f"regexp_replace(`{name}`, r'{_SEPARATOR}', '$1 ')"
     recased = f"regexp_replace(initcap({spaced}), r'{_SEPARATOR} ', '$1')"
-    return F.expr(f"if(`{name}` RLIKE r'{_PLAIN_TITLE}', `{name}`, {recased})")
+    return F.expr(f"if(`{name}` RLIKE r'{_PLAIN_WORDS}', initcap(`{name}`), {recased})")
 
 
 def code(name: str) -> Column:

@@ -81,7 +81,7 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping stays and transfers merged into continuous episodes of care."""
-    return journeys.care_episodes(staged(spark, data_dir).admissions)
+    return journeys.care_episodes(staged(spark, data_dir))
 
 
 @query

@@ -25,13 +25,14 @@ from pyspark.sql.types import StructType
 from wardbook.common import buckets
 from wardbook.common.files import Files
 from wardbook.common.frames import small_frame
-from wardbook.common.joins import join_with_nulls
+from wardbook.common.joins import join_with_nulls, keys_of
 from wardbook.common.sizing import estimated_bytes
 from wardbook.schema import BOOLEAN, LONG, struct
 
-# Readers pay for every change set, so this many are merged into one. Once they reach this share of
-# the rest in size, the whole table is rewritten instead.
+# Readers pay for change sets that are many or large. Those are folded into the table once they
+# reach a share of its size. Until then, too many are just merged into one.
 MAX_CHANGE_SETS = 16
+MAX_CHANGED_BYTES = 2**30
 MAX_CHANGED_SHARE = 0.1
 
 BUCKET_BYTES = 256 * 2**20
@@ -102,7 +103,7 @@ class Table:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of these keys. The table isn't shuffled if it is compacted or they are few."""
-        return self._join(self.read(), keys.selectExpr(*self.key).distinct(), self.key, "left_semi")
+        return self._join(self.read(), keys_of(keys, *self.key), self.key, "left_semi")
 
     def with_replaced_rows(self) -> DataFrame:
         """The current rows along with any versions that they replaced: a scan without overlay."""
@@ -173,12 +174,15 @@ class Table:
 
     def _limit_change_sets(self) -> None:
         manifest = self._manifest()
-        if len(manifest.changes) < MAX_CHANGE_SETS:
+        if not manifest.changes:
             return
         changes = self._change_rows(manifest, manifest.changes)
-        if estimated_bytes(changes) >= MAX_CHANGED_SHARE * estimated_bytes(self._base(manifest)):
+        size, too_many = estimated_bytes(changes), len(manifest.changes) >= MAX_CHANGE_SETS
+        if not too_many and size <= MAX_CHANGED_BYTES:
+            return
+        if size >= MAX_CHANGED_SHARE * estimated_bytes(self._base(manifest)):
             self.compact()
-        else:
+        elif too_many:
             self.commit(self._draft(changes=[self._write(self._newest(changes))]))
 
     def _manifest(self, version: int | None = None) -> Manifest:
