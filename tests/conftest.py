@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -78,3 +80,12 @@ def in_small_splits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Ite
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
     with conditions.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         yield
+
+
+@pytest.fixture
+def remote_folder(spark: SparkSession, tmp_path: Path) -> str:
+    """``tmp_path`` behind a Hadoop file system of another scheme, as HDFS would be."""
+    mount_table = uuid4().hex
+    link = f"fs.viewfs.mounttable.{mount_table}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{mount_table}/data"

@@ -4,26 +4,38 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tests.records import ALL_SCHEMAS
+from wardbook.plans import sql
 
 
-def run_sql(data_dir: str, sql: str) -> list[dict]:
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in ALL_SCHEMAS:
+        path = Path(data_dir, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
+    return connection
+
+
+def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The statement's rows, with each of the folder's tables as a view."""
-    with duckdb.connect() as connection:
-        for name in ALL_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
-        result = connection.sql(sql)
+    with _connect(data_dir) as connection:
+        result = connection.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def expected_rows(data_dir: str, query: str) -> list[dict]:
+    """What the named query should return, according to its SQL."""
+    with _connect(data_dir) as connection:
+        statement = sql.with_plain_types(connection, sql.statement(query))
+    return run_sql(data_dir, statement)
+
+
 def assert_matches(rows: DataFrame, expected: Sequence[dict], ordered: bool = False) -> None:
     """Equal rows, columns matched by name. Fractions may differ in their last bits only."""
     found = rows.toArrow().to_pylist()
@@ -37,10 +49,7 @@ def assert_matches(rows: DataFrame, expected: Sequence[dict], ordered: bool = Fa
 
 
 def _listed(rows: Iterable[dict], names: Sequence[str], ordered: bool) -> list[tuple]:
-    plain = [
-        tuple(float(row[name]) if isinstance(row[name], Decimal) else row[name] for name in names)
-        for row in rows
-    ]
+    plain = [tuple(row[name] for name in names) for row in rows]
     return plain if ordered else sorted(plain, key=lambda row: [(v is None, v) for v in row])
 
 

@@ -6,13 +6,14 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import duck
 from tests.awkward import TEXTS
 from tests.records import frame, hospital, listed
 from wardbook.plans import loads
 from wardbook.schema import ADMISSIONS, HOSPITALS
-from wardbook.sources import csv_files
+from wardbook.sources import csv_files, extracts
 from wardbook.sources.csv_files import BYTE_ORDER_MARK, Header
 
 
@@ -61,6 +62,14 @@ def test_awkward_extracts(spark, folder_of, monkeypatch, large_from):
     assert_scanned_like_python(spark, folder_of(admission_files=files).root)
 
 
+def test_extracts_on_another_file_system(spark, remote_folder):
+    archive = [{"file_id": number, "content": f"a,b\r\n{number},x"} for number in (1, 2)]
+    extracts.unpack(frame(spark, "admission_files", archive), f"{remote_folder}/files")
+    records = extracts.scan(spark, f"{remote_folder}/files", ["b", "a"])
+    traced = records.withColumn("id", F.regexp_extract("source_file", extracts.FILE_ID_IN_PATH, 1))
+    assert sorted(listed(traced, "id", "a", "b")) == [("1", "1", "x"), ("2", "2", "x")]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_an_export_loses_nothing(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

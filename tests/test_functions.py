@@ -116,6 +116,7 @@ def test_a_mean_is_rounded_only_once(spark):
 
 def test_quotients_agree_with_fractions(spark):
     pairs = list(product(range(-60, 61), [-16, -3, 0, 1, 7, 8, 40, 160, 200]))
+    pairs += [(2**63 - 1, 3 * 10**17), (-(10**18) - 5, 10**9)]
     rows = small_frame(spark, pairs, struct(n=LONG, d=LONG))
     found = rows.select(exact.ratio("n", "d", places=1), exact.percent("n", "d")).collect()
     assert found == [
@@ -131,14 +132,14 @@ def test_totals_beyond_64_bits_divide_exactly(spark):
         for digits in range(10, 27)
     ]
     rows = small_frame(spark, pairs, struct(total=DecimalType(38, 2), count=LONG))
-    found = rows.select(exact.per_item("total", "count")).collect()
+    found = rows.select(exact.ratio("total", "count")).collect()
     assert found == [(rounded(Fraction(total) / count, 2),) for total, count in pairs]
 
 
 def test_series_formulas_agree_with_listing_the_terms(spark):
     series = list(product([None, *range(-95, 1100, 15), 200, 500, 1000], [1, 2, 3, 50]))
     found = small_frame(spark, series, struct(first=LONG, length=LONG)).selectExpr(
-        risk.series_total("first", "length"),
+        risk.series_shortfall("first", "length"),
         risk.series_peak("first", "length"),
         risk.series_below("first", "length", 20),
         risk.series_below("first", "length", 50),
@@ -146,7 +147,7 @@ def test_series_formulas_agree_with_listing_the_terms(spark):
     for (first, length), row in zip(series, found.collect(), strict=True):
         terms = [1000 if first is None else min(1000, first + 30 * n) for n in range(length)]
         below = [sum(term < limit for term in terms) for limit in (200, 500)]
-        assert row == (sum(terms), max(terms), *below)
+        assert row == (1000 * length - sum(terms), max(terms), *below)
 
 
 def test_only_three_spellings_are_true(spark):

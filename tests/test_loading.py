@@ -90,6 +90,15 @@ def test_a_refusal_ends_the_day_and_its_keys_stay_unknown(
     ]
 
 
+def test_a_load_works_on_another_file_system(spark, source, remote_folder):
+    for day in ("2024-03-01", "2024-03-02"):
+        deliver(source, day, hospitals=[hospital(day)])
+    remote = Warehouse(spark, f"{remote_folder}/warehouse")
+    loading.load(remote, Deliveries.under(spark, f"{remote_folder}/{source.name}"), [HOSPITALS])
+    arrivals = keyed(remote.read("hospitals"), "hospital_id", "loaded_at")
+    assert arrivals == {day: f"{day} 06:00:00" for day in ("2024-03-01", "2024-03-02")}
+
+
 def test_a_load_builds_on_compacted_tables(source, warehouse, load, folder_of, as_if_large):
     stored = stay("A", loaded_at="2023-01-01 06:00:00")
     warehouse.adopt(folder_of(hospitals=[hospital()], patients=[patient()], admissions=[stored]))

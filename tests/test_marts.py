@@ -1,11 +1,12 @@
 """Risk scores and marts on cases worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.records import cost, diagnosis, hospital, keyed, listed, patient, stay
 from wardbook.common import sizing
 from wardbook.operators import cleaning, features
-from wardbook.operators.marts import CORRECTED, Marts
+from wardbook.operators.marts import CORRECTED, Marts, patient_mart
 
 SAME_DAY_STAYS = [
     stay("A", "2022-01-01", total_charges=100, los_days=0),
@@ -60,6 +61,14 @@ def test_marts_do_not_spell_out_the_repeats_of_a_crowded_day(staging_of, as_if_l
     assert listed(mart, *figures) == [(10**10, 10**10, 99.98)]
 
 
+def test_means_stay_exact_when_the_repeats_nearly_fill_64_bits(staging_of):
+    one = stay("A", los_days=3, total_charges="9999.99", readmitted_30_days=True)
+    staging = staging_of(patients=[patient()], admissions=[one])
+    repeated = Marts(staging).stays.withColumn("repeats", F.lit(10**17))
+    means = ("personal_readmission_rate_pct", "avg_los", "avg_charge_per_visit", "avg_risk_score")
+    assert listed(patient_mart(repeated, staging.patients), *means) == [(100, 3, 9999.99, 100)]
+
+
 @pytest.mark.parametrize("most_listed", [0, 10])
 def test_busy_patients_are_numbered_like_any_other(
     staging_of, as_if_large, monkeypatch, most_listed

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward, duck
 from tests.records import arrow_table, hospital, line, listed, patient, stay
-from wardbook.plans import sql
 from wardbook.sources.folder import SCHEMAS, TableFolder
 from wardbook.sources.table import Table
 from wardbook.streaming.admissions import AdmissionLoader, CorrectedRates
@@ -66,7 +65,7 @@ def test_a_crash_right_after_a_commit_loses_and_doubles_nothing(
         patch.setattr(Table, "commit", commit_and_crash)
         land(kind, stored, **{name: rows[1::2] for name, rows in shuffled.items()})
 
-    expected = duck.run_sql(awkward_dir, sql.statement(query))
+    expected = duck.expected_rows(awkward_dir, query)
     duck.assert_matches(land(kind, stored).result(), expected)
 
 

@@ -65,7 +65,7 @@ def drg_charge_growth(costs: DataFrame) -> DataFrame:
         .groupBy("drg_code", "year")
         .agg(
             F.expr(discharges).alias("discharges"),
-            exact.per_item(billed, discharges).alias("weighted_charges"),
+            exact.ratio(billed, discharges).alias("weighted_charges"),
         )
         .withColumn("previous_charges", F.when(follows, F.lag("weighted_charges").over(by_year)))
         .withColumn("growth_pct", exact.percent(change, base))

@@ -13,35 +13,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _rounded(halves: str, places: int) -> Column:
-    return F.expr(f"CAST({halves} * 5E-{places + 1}BD AS DECIMAL(18, {places}))")
-
-
 def cents(amount: str) -> str:
-    """SQL for an amount of money as a whole number, which divides ten times faster."""
+    """SQL for an amount of money as a whole number, which divides much faster."""
     return f"bigint(({amount}) * 100)"
 
 
+def _quotient(numerator: str, denominator: str, places: int, factor: int) -> Column:
+    scale, divisor = 2 * factor * 10**places, f"nullif({denominator}, 0)"
+    in_64_bits = f"div(try_cast(try_multiply({numerator}, {scale}L) AS BIGINT), {divisor})"
+    in_decimals = f"div(({numerator}) * {scale}BD, {divisor})"
+    halves = f"coalesce({in_64_bits}, {in_decimals})"
+    return F.expr(f"CAST({halves} * 5E-{places + 1}BD AS DECIMAL(18, {places}))")
+
+
 def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
-    """The quotient of two whole numbers."""
-    return _rounded(f"div(({numerator}) * {2 * 10**places}L, nullif({denominator}, 0))", places)
+    """A number with no more than ``places`` places, divided by a whole number."""
+    return _quotient(numerator, denominator, places, factor=1)
 
 
 def percent(part: str, whole: str) -> Column:
     """One whole number as a percentage of another, to two places."""
-    return ratio(f"({part}) * 100L", whole)
-
-
-def per_item(total: str, count: str, places: int = 2) -> Column:
-    """A decimal total of any size, with no more than ``places`` places, divided by a count."""
-    scaled, divisor = f"({total}) * {2 * 10**places}", f"nullif({count}, 0)"
-    in_64_bits = f"div(try_cast({scaled} AS BIGINT), {divisor})"
-    return _rounded(f"coalesce({in_64_bits}, div({scaled}, {divisor}))", places)
+    return _quotient(part, whole, places=2, factor=100)
 
 
 def mean(values: str, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null values; null without any."""
-    return per_item(f"sum({values})", f"count({values})", places)
+    return ratio(f"sum({values})", f"count({values})", places)
 
 
 def rate(flags: str) -> Column:

@@ -28,6 +28,7 @@ HIGH_FROM = 50
 COMPLEX_DISPOSITIONS = ("Snf", "Rehab", "Home Health")
 
 TENTHS = 10
+CAP = MAX_SCORE * TENTHS
 _STEP = round(CORE_COUNTS["prior_admission_count"] * TENTHS)
 
 
@@ -49,7 +50,7 @@ def complex_discharge() -> Column:
 
 def score(points: str) -> Column:
     """The capped score, as a decimal with one place."""
-    return F.expr(f"CAST(least({points}, {MAX_SCORE * TENTHS}) * 0.1 AS DECIMAL(18, 1))")
+    return F.expr(f"CAST(least({points}, {CAP}) * 0.1 AS DECIMAL(18, 1))")
 
 
 def tier(core: str) -> Column:
@@ -67,7 +68,7 @@ def tier(core: str) -> Column:
 
 def series_peak(first: str, length: str) -> str:
     """The last and highest term, capped."""
-    return f"least({first} + ({length} - 1) * {_STEP}, {MAX_SCORE * TENTHS})"
+    return f"least({first} + ({length} - 1) * {_STEP}, {CAP})"
 
 
 def series_below(first: str, length: str, limit: int) -> str:
@@ -75,8 +76,8 @@ def series_below(first: str, length: str, limit: int) -> str:
     return f"least({length}, greatest(div({limit * TENTHS + _STEP - 1} - {first}, {_STEP}), 0))"
 
 
-def series_total(first: str, length: str) -> str:
-    """The sum of the capped terms."""
+def series_shortfall(first: str, length: str) -> str:
+    """How far the terms stay below the cap in all, which unlike their sum remains small."""
     uncapped = series_below(first, length, MAX_SCORE)
-    rising = f"div({uncapped} * ({first} + {series_peak(first, uncapped)}), 2)"
-    return f"coalesce({rising}, 0) + ({length} - {uncapped}) * {MAX_SCORE * TENTHS}"
+    outer_gaps = f"{2 * CAP} - {first} - {series_peak(first, uncapped)}"
+    return f"coalesce(div({uncapped} * ({outer_gaps}), 2), 0)"

@@ -42,7 +42,7 @@ EVERYTHING: Measures = {
     "total_icu_hours": ("sum", "repeats * icu_hours"),
     "comorbidities": ("sum", "repeats * comorbidity_count"),
     "max_comorbidity_count": ("max", "comorbidity_count"),
-    "risk_points": ("sum", risk.series_total("points", "repeats")),
+    "points_below_cap": ("sum", risk.series_shortfall("points", "repeats")),
     "peak_points": ("max", risk.series_peak("points", "repeats")),
     "below_medium": ("sum", risk.series_below("core_points", "repeats", risk.MEDIUM_FROM)),
     "below_high": ("sum", risk.series_below("core_points", "repeats", risk.HIGH_FROM)),
@@ -98,7 +98,7 @@ def mean_length() -> Column:
 
 def mean_charges() -> Column:
     """Charges per stay with known charges."""
-    return exact.per_item("charges", "with_charges")
+    return exact.ratio("charges", "with_charges")
 
 
 def mean_comorbidities() -> Column:
@@ -108,4 +108,5 @@ def mean_comorbidities() -> Column:
 
 def mean_risk() -> Column:
     """The mean of the capped risk scores."""
-    return exact.ratio("risk_points", f"total_admissions * {risk.TENTHS}")
+    scores = f"{risk.MAX_SCORE}BD * total_admissions - {1 / risk.TENTHS} * points_below_cap"
+    return exact.ratio(scores, "total_admissions")

@@ -21,6 +21,7 @@ NAMES = frozenset(_TEXTS)
 
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _INLINED = re.compile(r"\{([a-z_]+)\}")
+_PLAIN_TYPES = {"decimal": "::DOUBLE", "hugeint": "::BIGINT"}
 
 
 def statement(name: str) -> str:
@@ -30,6 +31,19 @@ def statement(name: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{_body(name)})" if helpers else _body(name)
 
 
+def with_plain_types(connection, sql: str) -> str:
+    """The query with doubles for decimals and 64-bit sums, as the named queries return them.
+
+    ``connection`` is a DuckDB connection that has the views; the query isn't run.
+    """
+    result = connection.sql(sql)
+    columns = [
+        f'"{name}"{_PLAIN_TYPES.get(kind.id, "")} AS "{name}"'
+        for name, kind in zip(result.columns, result.types, strict=True)
+    ]
+    return f"SELECT {', '.join(columns)} FROM (\n{sql})"
+
+
 def _body(name: str) -> str:
     return _INLINED.sub(lambda found: statement(found[1]), _TEXTS[name])
 
