@@ -55,6 +55,18 @@ def test_charge_percentiles(spark, data_dir):
     assert not exact
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analyses.approx_distinct_patients,
+        analyses.approx_charge_percentiles,
+        analyses.approx_frequent_diagnoses,
+    ],
+)
+def test_empty_tables_give_no_estimates(spark, folder_of, query):
+    assert listed(query(spark, folder_of().root)) == []
+
+
 def test_frequent_diagnoses(spark, data_dir):
     statement = f"""
         SELECT primary_diagnosis_code, icd_code, count(*)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward, duck
 from tests.records import arrow_table, hospital, line, listed, patient, stay
+from wardbook.plans.query import with_doubles
 from wardbook.sources.folder import SCHEMAS, TableFolder
 from wardbook.sources.table import Table
 from wardbook.streaming.admissions import AdmissionLoader, CorrectedRates
@@ -66,7 +67,7 @@ def test_a_crash_right_after_a_commit_loses_and_doubles_nothing(
         land(kind, stored, **{name: rows[1::2] for name, rows in shuffled.items()})
 
     expected = duck.expected_rows(awkward_dir, query)
-    duck.assert_matches(land(kind, stored).result(), expected)
+    duck.assert_matches(with_doubles(land(kind, stored).result()), expected)
 
 
 def test_a_late_stay_withdraws_an_alert(folder_of, land):

@@ -41,14 +41,15 @@ def hot_keys(rows: DataFrame, key: str, max_rows: int) -> Column | None:
     """A never-null test for the values of ``key`` with about ``max_rows`` rows or more, if any.
 
     It only routes rows between two exact ways of doing the same work, so an estimate is enough.
-    If there are too many hot values to list, every value counts as hot.
+    If there are too many hot values to list, every value counts as hot. Values go by their hash,
+    which keeps ids out of query plans and so out of Spark's logs.
     """
     if is_small(rows):
         return None
-    share = min(1.0, _SIGHTINGS / max_rows)
-    sightings = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+    share, hashed = min(1.0, _SIGHTINGS / max_rows), F.xxhash64(key)
+    sightings = rows.select(key).dropna().sample(share, seed=0).groupBy(hashed).count()
     hottest = sightings.where(f"count > {share * max_rows}").orderBy(F.desc("count"))
-    values = [row[key] for row in hottest.take(MAX_HOT_KEYS + 1)]
-    if len(values) > MAX_HOT_KEYS:
+    hashes = [value for value, _ in hottest.take(MAX_HOT_KEYS + 1)]
+    if len(hashes) > MAX_HOT_KEYS:
         return F.isnotnull(key)
-    return F.isnotnull(key) & F.col(key).isin(values) if values else None
+    return F.isnotnull(key) & hashed.isin(hashes) if hashes else None

@@ -52,6 +52,7 @@ ICD_CHAPTERS = {
     "Health Status Factors": "Z",
 }
 
+# The cost flags, and how far from its benchmark a charge must be to count as an outlier.
 HIGH_COST = "High Cost Outlier"
 LOW_COST = "Low Cost Outlier"
 WITHIN_BENCHMARK = "Within Benchmark"

@@ -12,6 +12,7 @@ from wardbook.common import sizing
 from wardbook.common.frames import Read
 from wardbook.functions import exact, labels, text
 
+# Medicare begins at this age, and a stay is long beyond this many days.
 MEDICARE_AGE = 65
 LONG_STAY_DAYS = 7
 

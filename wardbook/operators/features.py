@@ -7,7 +7,7 @@ share a date there are two conventions:
 * with ``count_once`` each counts once, and ``admission_id`` settles the tie.
 
 Stays are shuffled twice: by stay to meet their diagnoses, and by patient for both their history and
-their demographics. The stays of a very busy patient take a way round the second shuffle.
+their demographics. The stays of a very busy patient bypass the second shuffle.
 """
 
 from __future__ import annotations

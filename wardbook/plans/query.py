@@ -18,18 +18,22 @@ from wardbook.sources.warehouse import Warehouse, open_tables
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def with_doubles(rows: DataFrame) -> DataFrame:
+    """The rows with their exact decimals as doubles."""
+    return rows.selectExpr(
+        *(
+            f"double({name}) AS {name}" if kind.startswith("decimal") else name
+            for name, kind in rows.dtypes
+        )
+    )
+
+
 def query(build: Query) -> Query:
     """Make ``build`` a named query. Its exact decimals become doubles as the very last step."""
 
     @wraps(build)
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        rows = build(spark, data_dir)
-        return rows.selectExpr(
-            *(
-                f"double({name}) AS {name}" if kind.startswith("decimal") else name
-                for name, kind in rows.dtypes
-            )
-        )
+        return with_doubles(build(spark, data_dir))
 
     return run
 
