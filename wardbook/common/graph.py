@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.common.scratch import materialize
+from wardbook.common.scratch import materialize, working_folder
 
 # A task joins up the edges of this many Arrow batches at a time: by default 640,000, or 10 MB.
 BATCHES_AT_ONCE = 64
@@ -21,35 +21,38 @@ BATCHES_AT_ONCE = 64
 _STEPS_PER_WRITE = 8
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, into: str | None = None) -> DataFrame:
     """Add to ``nodes`` a ``component`` that linked nodes share. Links are ``source``, ``target``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes are renamed by a hash, which is
     one-to-one on 64-bit integers, and each merges into the lowest name nearby. The graph shrinks by
     a constant factor each time, so even one long path takes logarithmically many iterations.
+    The result is written to the folder ``into``, by default a scratch folder.
     """
     components = nodes.withColumn("component", F.xxhash64("node"))
-    edges = _renamed(links)
-    while not edges.isEmpty():
-        leaders = materialize(_lowest_nearby(edges))
-        components = (
-            components.join(leaders.toDF("component", "leader"), "component", "left")
-            .withColumn("component", F.expr("xxhash64(coalesce(leader, component))"))
-            .drop("leader")
-        )
-        edges = _renamed(
-            edges.join(leaders.toDF("source", "one"), "source")
-            .join(leaders.toDF("target", "other"), "target")
-            .selectExpr("one AS source", "other AS target")
-        )
-    return components
+    with working_folder(nodes.sparkSession, "components") as folder:
+        edges = materialize(_renamed(links), folder)
+        while not edges.isEmpty():
+            leaders = materialize(_lowest_nearby(edges), folder)
+            components = (
+                components.join(leaders.toDF("component", "leader"), "component", "left")
+                .withColumn("component", F.expr("xxhash64(coalesce(leader, component))"))
+                .drop("leader")
+            )
+            contracted = (
+                edges.join(leaders.toDF("source", "one"), "source")
+                .join(leaders.toDF("target", "other"), "target")
+                .selectExpr("one AS source", "other AS target")
+            )
+            edges = materialize(_renamed(contracted), folder)
+        return materialize(components, into)
 
 
 def _renamed(links: DataFrame) -> DataFrame:
     edges = links.where("source != target").selectExpr(
         "xxhash64(least(source, target)) AS source", "xxhash64(greatest(source, target)) AS target"
     )
-    return materialize(edges.distinct())
+    return edges.distinct()
 
 
 def _lowest_nearby(edges: DataFrame) -> DataFrame:
@@ -101,11 +104,12 @@ def page_rank(
         return moving.selectExpr("node", f"1 + {damping}D * amount AS rank", "previous")
 
     ranks = nodes.select("node", F.lit(1 / (1 - damping)).alias("rank"))
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            ranks = step(ranks)
-        ranks = materialize(ranks)
-        moved, total = ranks.selectExpr("max(abs(rank - previous))", "sum(rank)").first()
-        # Dividing by the total can double the error.
-        if moved is None or moved <= tolerance / 2:
-            return ranks.select("node", (F.col("rank") / total).alias("score"))
+    with working_folder(nodes.sparkSession, "ranks") as folder:
+        while True:
+            for _ in range(_STEPS_PER_WRITE):
+                ranks = step(ranks)
+            ranks = materialize(ranks, folder)
+            moved, total = ranks.selectExpr("max(abs(rank - previous))", "sum(rank)").first()
+            # Dividing by the total can double the error.
+            if moved is None or moved <= tolerance / 2:
+                return materialize(ranks.select("node", (F.col("rank") / total).alias("score")))
