@@ -1,13 +1,13 @@
 """A generative model of correlated voters, each of which flags a document or abstains.
 
-Given the true class, the votes follow a tree: every voter depends on one other (Chow and Liu,
+Given the true class, the votes follow a forest: a voter may depend on one other (Chow and Liu,
 1968). Voters that repeat each other end up as neighbours, so their agreement isn't mistaken for
-independent evidence. Expectation-maximisation learns the tree along with the accuracies.
+independent evidence. Expectation-maximisation learns the forest along with the accuracies.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,11 +15,17 @@ UNKNOWN = -1
 
 # Before seeing any votes: how often a voter flags a document of class 0 and of class 1, the share
 # of class 1, and how many documents these beliefs are worth.
-_PRIOR_RATES = np.array([0.01, 0.3])
+_PRIOR_RATES = np.array([0.003, 0.1])
 _PRIOR_SHARE = 0.1
 _PRIOR_WEIGHT = 4.0
 _MAX_ITERATIONS = 200
 
+# Weaker dependencies are ignored, or they would explain away the agreement that reveals the class.
+_MIN_CORRELATION = 0.3
+
+# With fewer labelled documents than this, the prior beliefs make up the difference as anchors.
+_MIN_ANCHORS = 100
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -71,22 +77,46 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 def fit(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit the model to rows of ``votes``, each seen ``counts`` times.
 
-    ``known`` holds a row's class, or ``UNKNOWN``. The voters first count as independent, which
-    settles what the classes mean; then their dependencies are let in.
+    ``known`` holds a row's probability of class 1, or ``UNKNOWN``. The voters first count as
+    independent, which settles what the classes mean; then their dependencies are let in.
     """
-    independent = (None,) * votes.shape[1]
-    model = LabelModel(*_estimate(votes, np.zeros((2, len(votes)))), independent)
+    model = _prior(votes)
+    independent = model.parents
     for correlated in (False, True):
         belief = np.full(len(votes), np.inf)
         for _ in range(_MAX_ITERATIONS):
             previous, belief = belief, np.where(known == UNKNOWN, model.posterior(votes), known)
-            share, joint = _estimate(votes, counts * np.stack([1 - belief, belief]))
-            model = LabelModel(share, joint, _tree(share, joint) if correlated else independent)
+            documents = counts * np.stack([1 - belief, belief])
+            model = LabelModel(*_estimate(votes, documents), independent)
+            if correlated:
+                model = replace(model, parents=_forest(model.correlations))
             if np.allclose(belief, previous, rtol=0, atol=1e-6):
                 break
     return model
 
 
+def fit_anchored(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
+    """``fit``, with the unlabelled rows together weighing no more than those that anchor it.
+
+    A few voters that only ever agree with each other, as those of a rare language do, look just
+    like correlated false alarms. Left to outweigh the labels, a large corpus could settle on that.
+    """
+    unknown = known == UNKNOWN
+    labelled, unlabelled = counts[~unknown].sum(), counts[unknown].sum()
+    anchors = max(labelled, min(unlabelled, _MIN_ANCHORS))
+    shares = counts * unknown / max(unlabelled, 1)
+    weights = np.where(unknown, shares * min(unlabelled, anchors), counts)
+    return fit(
+        np.concatenate([votes, votes]),
+        np.concatenate([weights, shares * (anchors - labelled)]),
+        np.concatenate([known, _prior(votes).posterior(votes)]),
+    )
+
+
+def _prior(votes: np.ndarray) -> LabelModel:
+    return LabelModel(*_estimate(votes, np.zeros((2, len(votes)))), (None,) * votes.shape[1])
+
+
 def _estimate(votes: np.ndarray, documents: np.ndarray) -> tuple[float, np.ndarray]:
     """The class share and pair tables, given how many ``documents`` of each class cast each row."""
     voters = votes.shape[1]
@@ -102,15 +132,12 @@ def _estimate(votes: np.ndarray, documents: np.ndarray) -> tuple[float, np.ndarr
     return share, np.reshape(tables, (2, voters, 2, voters, 2))
 
 
-def _tree(share: float, joint: np.ndarray) -> tuple[int | None, ...]:
-    """Each voter's parent in the spanning tree with the most information given the class."""
-    alone = np.einsum("ciaia->cia", joint)
-    expected = alone[:, :, :, None, None] * alone[:, None, None, :, :]
-    surprise = np.log(np.where(joint > 0, joint / expected, 1))
-    information = np.einsum("c,ciajb->ij", [1 - share, share], joint * surprise)
+def _forest(correlations: np.ndarray) -> tuple[int | None, ...]:
+    """Each voter's parent in the spanning tree of strongest correlations, less its weak edges."""
+    voters = range(len(correlations))
     parents: dict[int, int | None] = {0: None}
-    while outside := [voter for voter in range(len(information)) if voter not in parents]:
+    while outside := [voter for voter in voters if voter not in parents]:
         edges = ((voter, parent) for voter in outside for parent in parents)
-        voter, parent = max(edges, key=information.__getitem__)
-        parents[voter] = parent
-    return tuple(parents[voter] for voter in range(len(information)))
+        voter, parent = max(edges, key=correlations.__getitem__)
+        parents[voter] = parent if correlations[voter, parent] >= _MIN_CORRELATION else None
+    return tuple(parents[voter] for voter in voters)

@@ -174,7 +174,7 @@ def fit(
         examples = voted.orderBy(F.col("label") == UNKNOWN, "key").limit(max_examples).toArrow()
 
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
-    generative = label_model.fit(
+    generative = label_model.fit_anchored(
         _unpacked(patterns["votes"]), patterns["count"].to_numpy(), patterns["label"].to_numpy()
     )
     known = examples["label"].to_numpy()
