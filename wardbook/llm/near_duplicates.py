@@ -103,7 +103,7 @@ def _components(
 
     def connect(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-        return settle(connected_components(ends, links), folder)
+        return connected_components(ends, links, folder)
 
     members = settle(_bucket_members(nodes, folder), folder)
     links = _verified_links(_seats_within_blocks(members), nodes, texts, similarity, folder)
