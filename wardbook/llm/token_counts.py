@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 import sys
 from array import array
 from collections.abc import Callable
@@ -37,7 +38,10 @@ MAX_REMEMBERED = 400_000
 
 # How byte-level BPE cuts a text into words, which no token crosses.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_WORDS = "|".join(_CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORDS = "|".join(_CONTRACTIONS) + "| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}+", "N": r"\p{N}+", "S": r"\s+"}
+
+_BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
 # Words share the solutions for their first few bytes.
 _HEAD_BYTES = 5
@@ -108,15 +112,31 @@ def read_vocabulary(path: str) -> dict:
     return {
         "merges": [[half.translate(hidden).encode("latin-1") for half in pair] for pair in pairs],
         "specials": [token["content"] for token in added],
-        "unassigned": _too_new_for_tokenizers(),
+        "classes": _character_classes(),
     }
 
 
-def _too_new_for_tokenizers() -> str:
-    """Letters and digits of a later Unicode version than that library's, to which they are none."""
+def _character_classes() -> dict[str, str]:
+    """The members of the ``_CLASSES`` in the Unicode version of the ``tokenizers`` library."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    known_here = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
-    return normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known_here)
+    classes = {}
+    for name, pattern in _CLASSES.items():
+        members = "".join(regex.findall(pattern, everything))
+        too_new = normalizers.Replace(Regex(pattern), "").normalize_str(members)
+        classes[name] = members.translate(dict.fromkeys(map(ord, too_new)))
+    return classes
+
+
+def _word_pattern(classes: dict[str, str], highest: int) -> re.Pattern:
+    """``_WORDS`` for texts without a code point above ``highest``."""
+
+    def as_ranges(members: str) -> str:
+        points = np.frombuffer(members.encode("utf-32-le"), "<u4")
+        points = points[points <= highest]
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    return re.compile(_WORDS.format(**{name: as_ranges(held) for name, held in classes.items()}))
 
 
 class _Memo(dict):
@@ -135,7 +155,7 @@ class _Memo(dict):
 class PrefixCounter:
     """Counts tokens at every prefix. Tokens are numbered as bytes first, then in merge order."""
 
-    def __init__(self, merges: list[list[bytes]], specials: list[str], unassigned: str):
+    def __init__(self, merges: list[list[bytes]], specials: list[str], classes: dict[str, str]):
         self._tokens = {bytes([byte]): byte for byte in range(256)}
         self._halves: list[tuple[int, int] | None] = [None] * 256
         for left, right in merges:
@@ -143,11 +163,12 @@ class PrefixCounter:
             self._halves.append((self._tokens[left], self._tokens[right]))
         self._merged = {pair: token for token, pair in enumerate(self._halves) if pair}
 
-        self._unassigned = frozenset(unassigned)
-        self._words = regex.compile(_WORDS)
-        self._space_runs = regex.compile(r"\s\s+")
-        longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
-        self._specials = regex.compile("|".join(longest_first) or "(?!)")
+        # Classes within 16 bits compile to bitmaps, which match several times faster.
+        self._narrow_words = _word_pattern(classes, 0xFFFF)
+        self._wide_words = _word_pattern(classes, sys.maxunicode)
+        self._space_runs = re.compile("[{S}][{S}]+".format(**classes))
+        longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
+        self._specials = re.compile("|".join(longest_first) or "(?!)")
 
         self._stay_apart = _Memo(self._would_stay_apart)
         self._heads = _Memo(lambda head: self._solve(head, [-1], [0]))
@@ -164,16 +185,10 @@ class PrefixCounter:
         counts[done + 1 :] = counts[done] + self._ordinary_counts(text[done:])
         return counts
 
-    def _split(self, text: str) -> list[str]:
-        if text.isascii() or self._unassigned.isdisjoint(text):
-            return self._words.findall(text)
-        masked = "".join("#" if sign in self._unassigned else sign for sign in text)
-        return [text[word.start() : word.end()] for word in self._words.finditer(masked)]
-
     def _ordinary_counts(self, text: str) -> np.ndarray:
         """The token counts of ``text[:1]`` onwards, for a text without special strings."""
-        words = self._split(text)
-        increments = b"".join(map(self._increments.__getitem__, words))
+        pattern = self._wide_words if _BEYOND_16_BITS.search(text) else self._narrow_words
+        increments = b"".join(map(self._increments.__getitem__, pattern.findall(text)))
         counts = np.cumsum(np.frombuffer(increments, np.int16), dtype=np.int32)
         # A run of white space gives up its last character only to a word that follows it.
         for run in self._space_runs.finditer(text):
