@@ -17,6 +17,7 @@ from wardbook.common.scratch import materialize, working_folder
 
 # A task joins up the edges of this many Arrow batches at a time: by default 640,000, or 10 MB.
 BATCHES_AT_ONCE = 64
+_EDGES_PER_TASK = 640_000
 
 _STEPS_PER_WRITE = 8
 
@@ -32,8 +33,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, into: str | None =
     components = nodes.withColumn("component", F.xxhash64("node"))
     with working_folder(nodes.sparkSession, "components") as folder:
         edges = materialize(_renamed(links), folder)
-        while not edges.isEmpty():
-            leaders = materialize(_lowest_nearby(edges), folder)
+        while remaining := edges.count():
+            # Full pieces contract the graph much further than many nearly empty ones.
+            pieces = edges.coalesce(remaining // _EDGES_PER_TASK + 1)
+            leaders = materialize(_lowest_nearby(pieces), folder)
             components = (
                 components.join(leaders.toDF("component", "leader"), "component", "left")
                 .withColumn("component", F.expr("xxhash64(coalesce(leader, component))"))
