@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     stored,
     words_of,
 )
-from wardbook.llm import decontamination, queries
+from wardbook.llm import decontamination, queries, steps
 
 
 def by_every_window(rows, items):
@@ -68,6 +68,7 @@ def test_every_window_is_found_and_nothing_shorter(spark):
 
 def test_short_repetitive_and_odd_items(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_FINGERPRINTS", 0)
+    monkeypatch.setattr(steps, "MAX_BROADCAST_KEYS", 0)
     dice = Random(11)
     items = [(n, " ".join(dice.choices("ab", k=n))) for n in (6, 7, 9, 10, 14, 30)]
     items += [(1, "Ecole"), (2, "c c"), (2, "c c"), (None, "b c a c"), (3, "a " * 40), (4, None)]

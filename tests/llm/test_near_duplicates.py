@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_rows, documents, lower_ascii, odd_rows, prose, stored, words_of
-from wardbook.llm import near_duplicates, queries
+from wardbook.llm import near_duplicates, queries, steps
 from wardbook.llm.minhash import Similarity
 
 
@@ -51,6 +51,7 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
 
 def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 6)
+    monkeypatch.setattr(steps, "MAX_BROADCAST_KEYS", 0)
     dice = Random(7)
     base = prose(dice, 150)
     crowd = [edited(dice, base, 1) for _ in range(25)]

@@ -27,9 +27,8 @@ from wardbook.llm.expressions import (
     row_key,
     sliding,
     text_of,
-    without_rows,
 )
-from wardbook.llm.steps import settle
+from wardbook.llm.steps import keyed_texts, settle, without_rows
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -109,7 +108,7 @@ def _overlaps(docs: DataFrame, items: DataFrame, window: int, gram: int) -> Data
         schemes, index = _index(items, window, gram)
         index = settle(index, folder)
         hits = settle(_hits(docs, schemes, index), folder)
-        texts = docs.select(row_key(docs).alias("key"), "text").join(hits, "key")
+        texts = keyed_texts(docs, hits).join(hits, "key")
         surrounded = bind(_words(texts), lambda words: _in_context(words, texts["hits"], window))
         shared = _extended(texts.select("key", F.inline(surrounded)), index)
         one_word = F.struct(F.col("word").alias("start"), (F.col("word") + 1).alias("end"))

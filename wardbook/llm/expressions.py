@@ -23,11 +23,6 @@ def row_key(docs: DataFrame) -> Column:
     return F.unhex(F.md5(parts))
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is not a ``key`` of ``unwanted``."""
-    return docs.join(unwanted, row_key(docs) == unwanted["key"], "left_anti")
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often a lambda in it is called."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -24,7 +24,7 @@ from wardbook.common.scratch import working_folder
 from wardbook.llm.batches import changes, per_text
 from wardbook.llm.expressions import row_key, text_of
 from wardbook.llm.minhash import SKETCH, Shingles, Similarity
-from wardbook.llm.steps import settle
+from wardbook.llm.steps import keyed_texts, settle, without_rows
 
 # A block aims at no more than this many nodes and bytes of text. A tile is one or two blocks.
 BLOCK_NODES = 256
@@ -51,28 +51,33 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group: that with the smallest id, and one of them if it repeats."""
-    leaders = _leaders(docs, similarity).where("key = leader.key")
-    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
+    leaders = _leaders(docs, similarity)
+    singles = without_rows(docs, leaders.where("key != leader.key OR count > 1"))
+    repeated = leaders.where("key = leader.key AND count > 1")
+    if repeated.isEmpty():
+        return singles
     # Rows with one key differ at most in their other columns, which then decide.
-    others = F.col("row").dropFields("text").cast("string")
-    return (
-        rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(others)))
+    in_order = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    return singles.union(
+        docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
+        .join(repeated, "key", "left_semi")
+        .withColumn("copy", F.row_number().over(in_order))
         .where("copy = 1")
-        .join(leaders, "key")
         .select("row.*")
     )
 
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row ``key``, its ``n_shingles`` and the id and key of its group's ``leader``."""
-    texts = docs.select("doc_id", row_key(docs).alias("key"), text_of(docs).alias("text"))
+    """Per row ``key``: its ``count``, ``n_shingles``, and the id and key of its ``leader``."""
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
+    sketched = docs.select(
+        "doc_id",
+        row_key(docs).alias("key"),
+        F.octet_length(text_of(docs)).alias("bytes"),
+        per_text(similarity.sketch, SKETCH)(text_of(docs)).alias("sketch"),
+    )
     with working_folder(docs.sparkSession, "near-copies") as folder:
-        sketched = texts.withColumn("sketch", per_text(similarity.sketch, SKETCH)("text"))
-        sketches = settle(
-            sketched.select("doc_id", "key", F.octet_length("text").alias("bytes"), "sketch.*"),
-            folder,
-        )
+        sketches = settle(sketched.select("doc_id", "key", "bytes", "sketch.*"), folder)
         example = F.struct(itself.alias("leader"), "key", "bytes", "bands", "signature")
         nodes = settle(
             sketches.where("n_shingles > 0")
@@ -81,7 +86,7 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .select("digest", "example.*", F.monotonically_increasing_id().alias("node")),
             folder,
         )
-        components = _components(nodes, texts.drop("doc_id"), similarity, folder)
+        components = _components(nodes, docs, similarity, folder)
         linked = nodes.select("node", "digest", "leader").join(components, "node")
         of_component = linked.groupBy("component").agg(F.min("leader").alias("elected"))
         elected = components.join(settle(of_component, folder), "component")
@@ -89,31 +94,50 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "digest", F.coalesce("elected", "leader").alias("leader")
         )
         return settle(
-            sketches.select("doc_id", "key", "n_shingles", "digest")
-            .distinct()
+            sketches.groupBy("doc_id", "key", "n_shingles", "digest")
+            .count()
             .join(of_digest, "digest", "left")
-            .select("key", "n_shingles", F.coalesce("leader", itself).alias("leader"))
+            .select("key", "count", "n_shingles", F.coalesce("leader", itself).alias("leader"))
         )
 
 
-def _components(
-    nodes: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
-) -> DataFrame:
+def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
 
-    def connect(links: DataFrame) -> DataFrame:
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.take(np.unique(_plausible_pairs(tile, similarity)))
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _spanning_links(tile, similarity)
+
+    def screened(seats: DataFrame) -> DataFrame:
+        seated = seats.join(candidates, "node")
+        return settle(seated.groupBy(*_TILE).applyInArrow(screen, seated.schema), folder)
+
+    def verified(plausible: DataFrame) -> DataFrame:
+        tiles = plausible.join(texts, "key").groupBy(*_TILE)
+        return settle(tiles.applyInArrow(verify, "source long, target long"), folder)
+
+    def connected(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
         return connected_components(ends, links, folder)
 
-    members = settle(_bucket_members(nodes, folder), folder)
-    links = _verified_links(_seats_within_blocks(members), nodes, texts, similarity, folder)
-    components = connect(links)
+    members = _bucket_members(nodes, folder)
     crowded = members.where("blocks > 1")
+    candidates = nodes.select("node", "key", "bands", "signature").join(members, "node", "left_semi")
+    candidates = settle(candidates, folder)
+    plausible = screened(_seats_within_blocks(members))
+
+    # The corpus is consulted once, for every text that either pass over the tiles may need.
+    wanted = plausible.select("key").union(candidates.join(crowded, "node").select("key"))
+    texts = settle(keyed_texts(docs, settle(wanted.distinct(), folder)).distinct(), folder)
+    links = verified(plausible)
+    components = connected(links)
     if crowded.isEmpty():
         return components
     seats = _seats_across_blocks(crowded.join(components, "node", "left"), folder)
-    further = _verified_links(seats, nodes, texts, similarity, folder)
-    return components if further.isEmpty() else connect(links.unionByName(further))
+    further = verified(screened(seats))
+    return components if further.isEmpty() else connected(links.union(further))
 
 
 def _blocks_needed(count: Column, size: Column) -> Column:
@@ -123,20 +147,21 @@ def _blocks_needed(count: Column, size: Column) -> Column:
 def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
     """The nodes of each bucket that has several. Of buckets with equal members, the first stays."""
     banded = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
+    shared = settle(banded.groupBy("bucket").count().where("count > 1"), folder)
+    members = settle(banded.join(shared, "bucket", "left_semi"), folder)
     buckets = (
-        banded.groupBy("bucket", "band")
+        members.groupBy("bucket", "band")
         .agg(
             F.count("*").alias("count"),
             F.sum("bytes").alias("size"),
             F.min("node").alias("lowest"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
         )
-        .where("count > 1")
         .groupBy("count", "size", "lowest", "roster")
         .agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
         .select("bucket", "band", _blocks_needed(F.col("count"), F.col("size")).alias("blocks"))
     )
-    return banded.join(settle(buckets, folder), ["bucket", "band"])
+    return settle(members.join(buckets, ["bucket", "band"]), folder)
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -193,24 +218,6 @@ def _seats_across_blocks(members: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _verified_links(
-    seats: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, folder: str
-) -> DataFrame:
-    """Links, as ``source`` and ``target``, that connect all near copies which share a tile."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        return tile.take(np.unique(_plausible_pairs(tile, similarity)))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, similarity)
-
-    seated = seats.join(nodes.select("node", "key", "bands", "signature"), "node")
-    plausible = settle(seated.groupBy(*_TILE).applyInArrow(screen, seated.schema), folder)
-    with_texts = plausible.join(texts, "key").dropDuplicates([*_TILE, "node"])
-    links = with_texts.groupBy(*_TILE).applyInArrow(verify, "source long, target long")
-    return settle(links, folder)
-
-
 def _known_groups(tile: pa.Table) -> np.ndarray:
     """A number for each node, which those already known to be connected share."""
     known = tile["component"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()

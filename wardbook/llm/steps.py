@@ -1,10 +1,14 @@
-"""Intermediate tables of jobs whose shuffles are as large as the corpus."""
+"""Steps that jobs on a whole corpus share: intermediate tables, and picking rows by key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from wardbook.common.scratch import materialize
+from wardbook.llm.expressions import row_key, text_of
+
+# Up to this many row keys, of 16 bytes each, are broadcast. For more, the texts are shuffled.
+MAX_BROADCAST_KEYS = 500_000
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,3 +25,20 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialize(rows, folder)
     finally:
         settings.set(_CLEAN_UP, before)
+
+
+def keyed_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of the rows whose ``row_key`` is a ``key`` of ``chosen``."""
+    texts = docs.select(row_key(docs).alias("key"), text_of(docs).alias("text"))
+    return texts.join(_keys(chosen), "key", "left_semi")
+
+
+def without_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is not a ``key`` of ``chosen``."""
+    keys = _keys(chosen)
+    return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
+
+
+def _keys(chosen: DataFrame) -> DataFrame:
+    keys = chosen.select("key")
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
