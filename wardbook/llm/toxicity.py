@@ -136,15 +136,15 @@ def fit(
     docs: DataFrame,
     labels: DataFrame | None = None,
     max_labels: int = 30_000,
-    max_examples: int = 100_000,
+    max_unlabelled: int = 70_000,
     max_cues: int = 100_000,
 ) -> ToxicityModel:
     """Learn a model from a corpus and, if given, ``labels`` with ``doc_id`` and ``toxic``.
 
     The label model sees the votes on every document. Three bounds keep the rest within one
     machine: lexicons are mined from a sample of ``max_labels`` labelled documents, among the
-    ``max_cues`` cues that their toxic ones have most often, and the classifier is trained on
-    ``max_examples`` documents, the labelled first. Samples go by hash, so reruns agree.
+    ``max_cues`` cues that their toxic ones have most often, and the classifier is trained on that
+    sample and ``max_unlabelled`` other documents. Samples go by hash, so reruns agree.
 
     Labels with a null or without a document are ignored; a document labelled twice is toxic if
     either says so. Repeated rows count as often as they occur. Without documents, the model
@@ -153,14 +153,13 @@ def fit(
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with working_folder(docs.sparkSession, "toxicity") as folder:
-        sample = (
+        verdicts = (
             labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
             .dropna()
             .groupBy("doc_id")
             .agg(F.max("label").alias("label"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_labels)
         )
+        sample = _sample(settle(verdicts, folder), "doc_id", max_labels)
         rows = docs.select(
             "doc_id",
             row_key(docs).alias("key"),
@@ -171,7 +170,8 @@ def fit(
         voters = _mine_voters(rows.dropna(subset="label"), max_cues)
         voted = settle(_vote(rows, voters), folder)
         patterns = voted.groupBy("votes", "label").count().toArrow()
-        examples = voted.orderBy(F.col("label") == UNKNOWN, "key").limit(max_examples).toArrow()
+        unlabelled = _sample(voted.where(F.col("label") == UNKNOWN), "key", max_unlabelled)
+        examples = voted.where(F.col("label") != UNKNOWN).union(unlabelled).toArrow().sort_by("key")
 
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     generative = label_model.fit_anchored(
@@ -188,6 +188,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(docs["text"]) < threshold)
 
 
+def _sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Up to ``size`` rows, chosen by a hash of ``key``. Few more than those are ever sorted."""
+    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
+
+
 def _mine_voters(labelled: DataFrame, max_cues: int) -> Voters:
     """The built-in lexicons, and those that the labels support with each fold left out."""
 
