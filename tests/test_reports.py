@@ -116,6 +116,9 @@ def test_runs_and_statements_have_limits_of_their_own(spark, marts, folder_of):
         "SELECT DISTINCT count(*) OVER w FROM mart_cost_analysis WINDOW w AS (); -- done",
         "SELECT (SELECT count(*) FROM analytics.mart_patient_summary)",
         "SELECT length('analytics.mart_cost_analysis') - 26",
+        "SELECT count(*) FROM mart_cost_analysis; /* done /* really */ */",
+        "SELECT count(*) FROM analytics /* it's here */ . -- and\n mart_cost_analysis",
+        "SELECT count(r'\\') AS `it's` FROM analytics.mart_cost_analysis WHERE 'a' = 'a';",
     ],
 )
 def test_queries_on_the_marts_run(spark, marts, statement):
@@ -147,6 +150,10 @@ def test_queries_on_the_marts_run(spark, marts, statement):
         "SET spark.sql.ansi.enabled = false",
         "FROM mart_cost_analysis INSERT INTO mart_cost_analysis SELECT *",
         "SELECT 1; SELECT 2",
+        "SELECT 1; /* and */ SELECT 2 /* too */",
+        "SELECT '${env:PATH}'",
+        "SELECT '${system:user.name}'",
+        "SELECT 1 AS `${spark.master}`",
         "",
     ],
 )

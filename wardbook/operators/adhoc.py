@@ -28,12 +28,17 @@ _FORBIDDEN_NODES = re.compile(
 )
 _FORBIDDEN_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
 
+# A line comment, or a block comment with others nested in it two deep.
+_IN_BLOCK = r"(?!/\*|\*/)."
+_COMMENT = rf"--[^\r\n]*+|/\*(?:{_IN_BLOCK}|/\*(?:{_IN_BLOCK}|/\*.*?\*/)*+\*/)*+\*/"
+_GAP = rf"(?:\s|{_COMMENT})*+"
+
 # What a statement may have but Spark doesn't take here: a mart's ``analytics.`` qualifier, and a
-# closing semicolon. The first alternative steps over string literals and comments.
+# closing semicolon. The last alternative steps over literals, quoted names and comments.
 _DISPENSABLE = re.compile(
-    r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/)"""
-    rf"|(?<![\w.`])(?:analytics|`analytics`)\s*\.\s*(?=`?(?:{'|'.join(MARTS)})\b)"
-    r"|;(?=(?:\s|--[^\n]*+)*\Z)",
+    rf"(?<![\w.`])(?:analytics|`analytics`){_GAP}\.{_GAP}(?=`?(?:{'|'.join(MARTS)})\b)"
+    rf"|;(?=(?:{_GAP};?)*+\Z)"
+    rf"""|(\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|{_COMMENT})""",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -53,6 +58,9 @@ def mart_sql(spark: SparkSession, read: Read, sql: str, max_rows: int = DEFAULT_
 
 def _marts_used(spark: SparkSession, sql: str) -> set[str]:
     """The marts that the query reads. Raises ``Refused`` if it does anything else."""
+    if "${" in sql:
+        # Spark would put in its settings and environment variables, even inside a literal.
+        raise Refused("a query may not hold ${")
     catalyst = spark._jvm.org.apache.spark.sql.catalyst.analysis
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
