@@ -45,7 +45,7 @@ def test_title_case_starts_a_word_after_any_separator(spark):
         "": "",
         None: None,
     }
-    assert_maps(spark, text.title_case("x"), cases)
+    assert_maps(spark, F.expr(text.title_case("x")), cases)
 
 
 def test_title_case_agrees_with_a_letter_by_letter_version(spark):
@@ -53,12 +53,14 @@ def test_title_case_agrees_with_a_letter_by_letter_version(spark):
         starts = [True, *(not character.isalnum() for character in value)]
         return "".join(c.upper() if start else c.lower() for c, start in zip(value, starts))
 
-    values = ["".join(letters) for size in range(5) for letters in product("aBé7 -'", repeat=size)]
-    assert_maps(spark, text.title_case("x"), {value: recased(value) for value in values})
+    alphabet = "aBé7 -'ßǆǅ_|"
+    values = ["".join(letters) for size in range(5) for letters in product(alphabet, repeat=size)]
+    assert_maps(spark, F.expr(text.title_case("x")), {value: recased(value) for value in values})
 
 
 def test_codes_lose_only_spaces(spark):
-    assert_maps(spark, text.code("x"), {" i50.9 ": "I50.9", "\ti10": "\tI10", "  ": "", None: None})
+    cases = {" i50.9 ": "I50.9", "\ti10": "\tI10", "  ": "", None: None}
+    assert_maps(spark, F.expr(text.code("x")), cases)
 
 
 @pytest.mark.parametrize(
@@ -96,12 +98,12 @@ def test_codes_lose_only_spaces(spark):
 )
 def test_band_edges(spark, bands, members):
     cases = {value: label for label, values in members.items() for value in values}
-    assert_maps(spark, bands.of("x"), cases, INTEGER)
+    assert_maps(spark, F.expr(bands.of("x")), cases, INTEGER)
 
 
 def test_chapters(spark):
     cases = {"I50.9": "Circulatory System", "T14": "Injury & Trauma", "U07.1": "Other", "": "Other"}
-    assert_maps(spark, labels.icd_chapter("x"), cases)
+    assert_maps(spark, F.expr(labels.icd_chapter("x")), cases)
 
 
 def test_a_rate_on_an_exact_half_rounds_up(spark):

@@ -78,7 +78,7 @@ def test_busy_patients_are_numbered_like_any_other(
     strangers = [stay(f"S{number}", patient_id="nobody") for number in range(3)]
     others = [stay("O", patient_id="P2"), stay("P2", patient_id=None), *strangers]
     staging = staging_of(patients=[patient(), patient("P2")], admissions=SAME_DAY_STAYS + others)
-    assert staging.admissions.where(staging.busy_patients).count() == (6 if most_listed else 7)
+    assert staging.admissions.where(staging.busy_patients).count() == 6
     scored = features.admission_features(staging, count_once=True)
     assert keyed(scored, "admission_id", "patient_id", "prior_admission_count") == {
         "A": ("P1", 0),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.common.frames import stacked
 from wardbook.common.joins import attach, join_with_nulls
-from wardbook.common.scratch import materialize
+from wardbook.common.scratch import materialize, working_folder
 from wardbook.common.sizing import measured, spread
 from wardbook.functions import exact
 from wardbook.operators import features
@@ -24,6 +25,7 @@ TILE_CODES = 64
 def chapter_burden(staging: Staging) -> DataFrame:
     """How many stays of each age group carry a diagnosis of each chapter, and how they fare."""
     stays = features.with_patients(staging.admissions, staging.patients)
+    stays = materialize(stays.select("admission_id", "patient_id", "age_group", LABEL))
     group_sizes = stays.groupBy("age_group").agg(F.count("*").alias("all_stays"))
     burden = (
         staging.codes.groupBy("admission_id", "icd_chapter")
@@ -122,22 +124,38 @@ def frequent_comorbidity_sets(
     coded_stays = _coded(diagnoses).select(F.count_distinct("admission_id")).first()[0]
     needed = max(min_stays, math.ceil(Fraction(str(min_support)) * coded_stays))
     baskets = _code_sets(diagnoses, needed).where("size(codes) > 1")
-    alike = materialize(baskets.groupBy("codes").agg(F.count("*").alias("stays")))
-
     members, found = ["code_1"], []
-    growing = _with_next_code(alike, members[-1])
-    for size in range(2, max_size + 1):
-        members.append(f"code_{size}")
-        growing = _with_next_code(growing, members[-1])
-        counts = growing.groupBy(*members).agg(F.sum("stays").alias("stays"))
-        frequent = materialize(counts.where(F.col("stays") >= needed))
-        growing = growing.join(frequent, members, "left_semi")
-        listed = F.concat_ws("|", *members).alias("codes")
-        found.append(frequent.select(listed, F.lit(size).alias("set_size"), "stays"))
+    with working_folder(diagnoses.sparkSession, "sets") as folder:
+        baskets = materialize(baskets.groupBy("codes").agg(F.count("*").alias("stays")), folder)
+        for size in range(2, max_size + 1):
+            level = materialize(prefixes(baskets, members), folder)
+            members.append(f"code_{size}")
+            grown = level.withColumn(members[-1], F.explode("codes")).drop("codes")
+            counts = grown.groupBy(*members).agg(F.sum("stays").alias("stays"))
+            frequent = materialize(counts.where(F.col("stays") >= needed))
+            # A prefix keeps only the codes that proved frequent in its company.
+            baskets = (
+                grown.join(frequent, members, "left_semi")
+                .groupBy("basket", *members[:-1], "stays")
+                .agg(F.sort_array(F.collect_list(members[-1])).alias("codes"))
+            )
+            listed = F.concat_ws("|", *members).alias("codes")
+            found.append(frequent.select(listed, F.lit(size).alias("set_size"), "stays"))
     return stacked(found).withColumn("support", F.col("stays") / coded_stays)
 
 
-def _with_next_code(growing: DataFrame, name: str) -> DataFrame:
-    """Take each of the remaining ``codes`` in turn, leaving those that sort after it."""
-    taken = growing.selectExpr("*", f"posexplode(codes) AS (place, {name})")
-    return taken.withColumn("codes", F.expr("slice(codes, place + 2, size(codes))")).drop("place")
+def prefixes(baskets: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Make each of the ``codes`` in turn the last of ``members``, leaving those that sort after it.
+
+    Equal results merge into one numbered ``basket``, and those of a long one go to many tasks.
+    """
+    taken = spread(baskets.where("size(codes) > 1"), *members[:-1], "codes").selectExpr(
+        "*", f"posexplode(slice(codes, 1, size(codes) - 1)) AS (place, {members[-1]})"
+    )
+    rests = taken.selectExpr(*members, "slice(codes, place + 2, size(codes)) AS codes", "stays")
+    return (
+        spread(rests, *members, "codes")
+        .groupBy(*members, "codes")
+        .agg(F.sum("stays").alias("stays"))
+        .withColumn("basket", F.monotonically_increasing_id())
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.common.sizing import measured
+from wardbook.common.sizing import measured, spread
 
 LANE_ROWS = 50_000
 
@@ -54,11 +54,8 @@ def _in_lanes(
     needed = F.expr(f"count(*) div {LANE_ROWS} + 1 AS _lanes")
     lanes = measured(rows.where(hot).groupBy(key).agg(needed))
     dealt = rows.join(lanes, key, "left").withColumn("_lane", F.pmod(F.xxhash64(salt), "_lanes"))
-    copies = (
-        events.where(hot)
-        .groupBy(key, "day")
-        .agg(F.min("event").alias("event"))
-        .join(lanes, key)
-        .selectExpr(key, "day", "event", "explode(sequence(0, _lanes - 1)) AS _lane")
+    daily = events.where(hot).groupBy(key, "day").agg(F.min("event").alias("event"))
+    copies = spread(daily.join(lanes, key), key, "day").selectExpr(
+        key, "day", "event", "explode(sequence(0, _lanes - 1)) AS _lane"
     )
     return dealt.drop("_lanes"), events.where(~hot).unionByName(copies, allowMissingColumns=True)

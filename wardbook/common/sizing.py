@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.scratch import materialize
 
+# Up to this many hot keys are listed in the plan. More are kept in a table.
 MAX_HOT_KEYS = 1_000
 
+# ``spread`` gives a task about this many bytes of files, or this many rows to produce.
+SPREAD_BYTES = 64 * 2**20
+SPREAD_ROWS = 2_000_000
+
 # How often a key that is just hot can be expected to show up among the probed rows.
 _SIGHTINGS = 25
 
@@ -32,24 +39,45 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialize(summary)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal ``rows`` out to all cores ahead of a step that may multiply them."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def spread(rows: DataFrame, *key: str, growing_to: int = 0) -> DataFrame:
+    """Deal ``rows`` out ahead of a step that may multiply them, to ``growing_to`` rows if known.
+
+    Adaptive execution would merge the partitions by their size before that step. So their number
+    is fixed: by the files that the rows come from, and at least one for each core.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    relations = (leaves.apply(number) for number in range(leaves.size()))
+    scanned = sum(
+        leaf.relation().sizeInBytes() for leaf in relations if leaf.nodeName() == "LogicalRelation"
+    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, scanned // SPREAD_BYTES, growing_to // SPREAD_ROWS), *key)
 
 
 def hot_keys(rows: DataFrame, key: str, max_rows: int) -> Column | None:
     """A never-null test for the values of ``key`` with about ``max_rows`` rows or more, if any.
 
     It only routes rows between two exact ways of doing the same work, so an estimate is enough.
-    If there are too many hot values to list, every value counts as hot. Values go by their hash,
-    which keeps ids out of query plans and so out of Spark's logs.
+    Values go by their hash, which keeps ids out of query plans and so out of Spark's logs.
     """
     if is_small(rows):
         return None
-    share, hashed = min(1.0, _SIGHTINGS / max_rows), F.xxhash64(key)
-    sightings = rows.select(key).dropna().sample(share, seed=0).groupBy(hashed).count()
-    hottest = sightings.where(f"count > {share * max_rows}").orderBy(F.desc("count"))
-    hashes = [value for value, _ in hottest.take(MAX_HOT_KEYS + 1)]
-    if len(hashes) > MAX_HOT_KEYS:
-        return F.isnotnull(key)
-    return F.isnotnull(key) & hashed.isin(hashes) if hashes else None
+    crowds = _crowds(rows, [key], max_rows).select("hashed")
+    hashes = [hashed for (hashed,) in crowds.orderBy("hashed").take(MAX_HOT_KEYS + 1)]
+    if not hashes:
+        return None
+    listed = hashes if len(hashes) <= MAX_HOT_KEYS else materialize(crowds)
+    return F.isnotnull(key) & F.xxhash64(key).isin(listed)
+
+
+def pairs_in_crowds(rows: DataFrame, key: Sequence[str], min_rows: int) -> int:
+    """About how many pairs of rows share a ``key`` that has ``min_rows`` rows or more."""
+    return int(_crowds(rows, key, min_rows).selectExpr("sum(size * size)").first()[0] or 0)
+
+
+def _crowds(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
+    """The ``hashed`` keys without nulls that a sample finds that often, and their likely ``size``."""
+    share = min(1.0, _SIGHTINGS / min_rows)
+    probed = rows.select(*key).dropna().sample(share, seed=0)
+    sizes = probed.groupBy(F.xxhash64(*key).alias("hashed")).agg((F.count("*") / share).alias("size"))
+    return sizes.where(F.col("size") > min_rows)

@@ -18,22 +18,23 @@ def cents(amount: str) -> str:
     return f"bigint(({amount}) * 100)"
 
 
-def _quotient(numerator: str, denominator: str, places: int, factor: int) -> Column:
+def quotient(numerator: str, denominator: str, places: int, factor: int = 1) -> str:
+    """SQL for ``factor`` times a ``ratio``."""
     scale, divisor = 2 * factor * 10**places, f"nullif({denominator}, 0)"
     in_64_bits = f"div(try_cast(try_multiply({numerator}, {scale}L) AS BIGINT), {divisor})"
     in_decimals = f"div(({numerator}) * {scale}BD, {divisor})"
     halves = f"coalesce({in_64_bits}, {in_decimals})"
-    return F.expr(f"CAST({halves} * 5E-{places + 1}BD AS DECIMAL(18, {places}))")
+    return f"CAST({halves} * 5E-{places + 1}BD AS DECIMAL(18, {places}))"
 
 
 def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     """A number with no more than ``places`` places, divided by a whole number."""
-    return _quotient(numerator, denominator, places, factor=1)
+    return F.expr(quotient(numerator, denominator, places))
 
 
 def percent(part: str, whole: str) -> Column:
     """One whole number as a percentage of another, to two places."""
-    return _quotient(part, whole, places=2, factor=100)
+    return F.expr(quotient(part, whole, places=2, factor=100))
 
 
 def mean(values: str, places: int = 2) -> Column:

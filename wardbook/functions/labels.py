@@ -17,8 +17,8 @@ class Bands:
     below: Mapping[int, str]
     otherwise: str
 
-    def of(self, name: str) -> Column:
-        """The label of the first bound that the named column stays below."""
+    def of(self, name: str) -> str:
+        """SQL for the label of the first bound that the named column stays below."""
         cases = {f"`{name}` < {bound}": label for bound, label in self.below.items()}
         return _first_match(cases, self.otherwise)
 
@@ -59,19 +59,15 @@ WITHIN_BENCHMARK = "Within Benchmark"
 OUTLIER_MARGIN = Decimal("0.25")
 
 
-def _first_match(cases: Mapping[str, str], otherwise: str) -> Column:
+def _first_match(cases: Mapping[str, str], otherwise: str) -> str:
     branches = " ".join(f"WHEN {test} THEN '{label}'" for test, label in cases.items())
-    return F.expr(f"CASE {branches} ELSE '{otherwise}' END")
+    return f"CASE {branches} ELSE '{otherwise}' END"
 
 
-def icd_chapter(name: str) -> Column:
-    """The chapter of the cleaned diagnosis code in the named column."""
-    cases = {
-        f"startswith(`{name}`, '{letter}')": chapter
-        for chapter, letters in ICD_CHAPTERS.items()
-        for letter in letters
-    }
-    return _first_match(cases, "Other")
+def icd_chapter(code: str) -> str:
+    """SQL for the chapter of a cleaned diagnosis code, which is given as SQL too."""
+    pairs = (f"'{letter}', '{name}'" for name, letters in ICD_CHAPTERS.items() for letter in letters)
+    return f"coalesce(map({', '.join(pairs)})[left({code}, 1)], 'Other')"
 
 
 def cost_flag(charges: str, benchmark: str) -> Column:
@@ -80,4 +76,4 @@ def cost_flag(charges: str, benchmark: str) -> Column:
         f"`{charges}` > `{benchmark}` * {1 + OUTLIER_MARGIN}": HIGH_COST,
         f"`{charges}` < `{benchmark}` * {1 - OUTLIER_MARGIN}": LOW_COST,
     }
-    return _first_match(cases, WITHIN_BENCHMARK)
+    return F.expr(_first_match(cases, WITHIN_BENCHMARK))

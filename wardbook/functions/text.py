@@ -1,25 +1,38 @@
-"""Standard spellings of free text and codes."""
+"""Standard spellings of free text and codes, as SQL on a named column."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _SEPARATOR = r"([^\p{L}\p{Nd}])"
 _PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
 
+# The letters whose title case isn't their upper case, such as ß and ǆ. None lies above U+FB17.
+_IRREGULAR = "".join(sign for sign in map(chr, range(0xFB18)) if sign.title() != sign.upper())
+
 
-def title_case(name: str) -> Column:
+def title_case(name: str) -> str:
     """Capitalise every run of letters and digits: ``self-pay`` becomes ``Self-Pay``.
 
     ``initcap`` starts a word only after a space, so every separator is lent one for the occasion.
-    Most values have no other separator, and skip that work.
+    Most values have no other separator, and skip that work. A lambda over the words would be
+    plainer, but would keep the whole projection out of generated code.
     """
     spaced = f"regexp_replace(`{name}`, r'{_SEPARATOR}', '$1 ')"
-    recased = f"regexp_replace(initcap({spaced}), r'{_SEPARATOR} ', '$1')"
-    return F.expr(f"if(`{name}` RLIKE r'{_PLAIN_WORDS}', initcap(`{name}`), {recased})")
+    irregular = f"`{name}` RLIKE '(?![ -~])[{_IRREGULAR}]'"
+    capitalised = f"if({irregular}, {_with_upper_case_initials(spaced)}, initcap({spaced}))"
+    recased = f"regexp_replace({capitalised}, r'{_SEPARATOR} ', '$1')"
+    return f"if(`{name}` RLIKE r'{_PLAIN_WORDS}', initcap(`{name}`), {recased})"
 
 
-def code(name: str) -> Column:
+def code(name: str) -> str:
     """A code without surrounding spaces, in upper case."""
-    return F.upper(F.trim(name))
+    return f"upper(trim(`{name}`))"
+
+
+def _with_upper_case_initials(spaced: str) -> str:
+    """Shield irregular initials from ``initcap`` by a _, then look them up in an appended list.
+
+    In the text itself, a space follows every _ and |, so neither can be mistaken.
+    """
+    shielded = f"initcap(regexp_replace({spaced}, '(?<![^ ])[{_IRREGULAR}]', '_$0'))"
+    spellings = "".join(f"|{letter}{letter.upper()}" for letter in _IRREGULAR)
+    return rf"regexp_replace({shielded} || '{spellings}', r'(?s)_(\S)(?=.*\|\1([^|]+))|\|\S.*', '$2')"

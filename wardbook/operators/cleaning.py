@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -20,99 +22,124 @@ LONG_STAY_DAYS = 7
 MAX_PATIENT_STAYS = 5_000
 MAX_STATE_HOSPITALS = 100_000
 
-
-def _staged(stored: DataFrame, spec: schema.TableSpec, **columns: Column) -> DataFrame:
-    """Rows that have their key, with ``columns`` replaced or added ahead of ``loaded_at``."""
-    added = [name for name in columns if name not in spec.columns]
-    keyed = stored.where(f"{spec.key} IS NOT NULL")
-    return keyed.withColumns(columns).selectExpr(*spec.columns, *added, "loaded_at")
-
-
-def clean_hospitals(hospitals: DataFrame) -> DataFrame:
-    """Hospitals with trimmed names, upper-case states and a size class."""
-    return _staged(
-        hospitals,
-        schema.HOSPITALS,
-        hospital_name=F.trim("hospital_name"),
-        state=text.code("state"),
-        city=F.trim("city"),
-        hospital_size=labels.HOSPITAL_SIZE.of("bed_count"),
-    )
+# From this many stays of a patient on one day, their repeats are spread over tasks.
+CROWDED_DAY_STAYS = 100
+
+_VALID_AGE = "age BETWEEN {} AND {}".format(*schema.VALID_AGES)
+_POSSIBLE_DATES = "coalesce(discharge_date, admit_date) >= admit_date"
+_CHARGED = "avg_covered_charges > 0"
+_MONTH_KEY = "date_format(admit_date, 'yyyy-MM')"
+
+
+@dataclass(frozen=True)
+class Cleaning:
+    """Keeps the rows that have their key and meet ``condition``, with ``columns`` replaced or added.
+
+    The rules are SQL on the stored columns, so that they serve DataFrames and catalog views alike.
+    """
+
+    spec: schema.TableSpec
+    columns: Mapping[str, str]
+    condition: str = "true"
+
+    def __call__(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self._kept).selectExpr(*self._selected)
+
+    def query(self, source: str) -> str:
+        """The same as a query on the table named ``source``."""
+        return f"SELECT {', '.join(self._selected)} FROM {source} WHERE {self._kept}"
+
+    @property
+    def _kept(self) -> str:
+        return f"{self.spec.key} IS NOT NULL AND {self.condition}"
+
+    @property
+    def _selected(self) -> list[str]:
+        names = dict.fromkeys([*self.spec.columns, *self.columns, "loaded_at"])
+        return [f"{self.columns[name]} AS {name}" if name in self.columns else name for name in names]
+
+
+clean_hospitals = Cleaning(
+    schema.HOSPITALS,
+    {
+        "hospital_name": "trim(hospital_name)",
+        "state": text.code("state"),
+        "city": "trim(city)",
+        "hospital_size": labels.HOSPITAL_SIZE.of("bed_count"),
+    },
+)
+
+# Medicare eligibility follows age, not insurance.
+clean_patients = Cleaning(
+    schema.PATIENTS,
+    {
+        "gender": "upper(gender)",
+        "race": text.title_case("race"),
+        "insurance_type": text.title_case("insurance_type"),
+        "state": "upper(state)",
+        "age_group": labels.AGE_GROUP.of("age"),
+        "medicare_eligible": f"age >= {MEDICARE_AGE}",
+    },
+    _VALID_AGE,
+)
+
+# The reported length of stay is trusted.
+clean_admissions = Cleaning(
+    schema.ADMISSIONS,
+    {
+        "admission_type": text.title_case("admission_type"),
+        "primary_diagnosis_code": text.code("primary_diagnosis_code"),
+        "discharge_disposition": text.title_case("discharge_disposition"),
+        "had_icu_stay": "icu_hours > 0",
+        "long_stay_flag": f"los_days > {LONG_STAY_DAYS}",
+        "los_bucket": labels.STAY_LENGTH.of("los_days"),
+        "admit_year": "year(admit_date)",
+        "admit_month": "month(admit_date)",
+        "admit_quarter": "quarter(admit_date)",
+        "admit_month_key": _MONTH_KEY,
+    },
+    _POSSIBLE_DATES,
+)
+
+clean_diagnoses = Cleaning(
+    schema.DIAGNOSES,
+    {"icd_code": text.code("icd_code"), "icd_chapter": labels.icd_chapter(text.code("icd_code"))},
+)
+
+# The share that Medicare paid, and the part that nobody paid.
+clean_costs = Cleaning(
+    schema.COSTS,
+    {
+        "medicare_payment_ratio": exact.quotient(
+            exact.cents("avg_medicare_payments"), exact.cents("avg_covered_charges"), places=4
+        ),
+        "cost_payment_gap": "avg_covered_charges - avg_total_payments",
+        "volume_tier": labels.VOLUME_TIER.of("total_discharges"),
+    },
+    _CHARGED,
+)
+
+CLEANINGS = (clean_hospitals, clean_patients, clean_admissions, clean_diagnoses, clean_costs)
 
 
 def has_valid_age() -> Column:
     """Whether a stored patient is kept; null for an unknown age, which is not."""
-    return F.col("age").between(*schema.VALID_AGES)
-
-
-def clean_patients(patients: DataFrame) -> DataFrame:
-    """Patients of a known, plausible age. Medicare eligibility follows age, not insurance."""
-    return _staged(
-        patients.where(has_valid_age()),
-        schema.PATIENTS,
-        gender=F.upper("gender"),
-        race=text.title_case("race"),
-        insurance_type=text.title_case("insurance_type"),
-        state=F.upper("state"),
-        age_group=labels.AGE_GROUP.of("age"),
-        medicare_eligible=F.expr(f"age >= {MEDICARE_AGE}"),
-    )
+    return F.expr(_VALID_AGE)
 
 
 def has_possible_dates() -> Column:
     """Whether a stored stay is kept: it has begun, and didn't end before that."""
-    return F.expr("coalesce(discharge_date, admit_date) >= admit_date")
-
-
-def month_key() -> Column:
-    """The month of admission, such as ``2022-06``."""
-    return F.date_format("admit_date", "yyyy-MM")
-
-
-def clean_admissions(admissions: DataFrame) -> DataFrame:
-    """Possible stays with flags and calendar columns. The reported length of stay is trusted."""
-    return _staged(
-        admissions.where(has_possible_dates()),
-        schema.ADMISSIONS,
-        admission_type=text.title_case("admission_type"),
-        primary_diagnosis_code=text.code("primary_diagnosis_code"),
-        discharge_disposition=text.title_case("discharge_disposition"),
-        had_icu_stay=F.expr("icu_hours > 0"),
-        long_stay_flag=F.expr(f"los_days > {LONG_STAY_DAYS}"),
-        los_bucket=labels.STAY_LENGTH.of("los_days"),
-        admit_year=F.year("admit_date"),
-        admit_month=F.month("admit_date"),
-        admit_quarter=F.quarter("admit_date"),
-        admit_month_key=month_key(),
-    )
-
-
-def _with_standard_codes(diagnoses: DataFrame) -> DataFrame:
-    coded = diagnoses.withColumn("icd_code", text.code("icd_code"))
-    return coded.withColumn("icd_chapter", labels.icd_chapter("icd_code"))
-
-
-def clean_diagnoses(diagnoses: DataFrame) -> DataFrame:
-    """Secondary diagnoses with a standard code and its chapter."""
-    coded = _with_standard_codes(diagnoses)
-    return _staged(coded, schema.DIAGNOSES, icd_chapter=coded.icd_chapter)
+    return F.expr(_POSSIBLE_DATES)
 
 
 def has_charges() -> Column:
     """Whether a stored cost record is kept; null for unknown charges, which are not."""
-    return F.expr("avg_covered_charges > 0")
+    return F.expr(_CHARGED)
 
 
-def clean_costs(costs: DataFrame) -> DataFrame:
-    """Cost records with charges, the share that Medicare paid and the part that nobody paid."""
-    paid, billed = exact.cents("avg_medicare_payments"), exact.cents("avg_covered_charges")
-    return _staged(
-        costs.where(has_charges()),
-        schema.COSTS,
-        medicare_payment_ratio=exact.ratio(paid, billed, places=4),
-        cost_payment_gap=F.expr("avg_covered_charges - avg_total_payments"),
-        volume_tier=labels.VOLUME_TIER.of("total_discharges"),
-    )
+def month_key() -> Column:
+    """The month of admission, such as ``2022-06``."""
+    return F.expr(_MONTH_KEY)
 
 
 class Staging:
@@ -143,8 +170,8 @@ class Staging:
 
         This trusts that a stored row has its key, and so skips the largest column of all.
         """
-        coded = _with_standard_codes(self._read("diagnoses"))
-        return coded.selectExpr("admission_id", "icd_code", "icd_chapter")
+        cleaned = (f"{sql} AS {name}" for name, sql in clean_diagnoses.columns.items())
+        return self._read("diagnoses").selectExpr("admission_id", *cleaned)
 
     @cached_property
     def costs(self) -> DataFrame:
@@ -155,6 +182,12 @@ class Staging:
         """A test of ``patient_id`` for those with too many stays for one task, if there are any."""
         return sizing.hot_keys(self._read("admissions"), "patient_id", MAX_PATIENT_STAYS)
 
+    @cached_property
+    def crowded_day_pairs(self) -> int:
+        """About how many pairs of stays share a patient and a crowded day."""
+        day = ("patient_id", "admit_date")
+        return sizing.pairs_in_crowds(self._read("admissions"), day, CROWDED_DAY_STAYS)
+
     @cached_property
     def has_crowded_state(self) -> bool:
         """Whether some state has too many hospitals to rank them in one task."""

@@ -99,7 +99,7 @@ def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False
         numbered = _numbered_by_window(stays, staging.patients, count_once)
     else:
         number_apart = _numbered_by_ranges if count_once else _numbered_by_days
-        hot = number_apart(sizing.spread(stays.where(busy), "admission_id"))
+        hot = number_apart(stays.where(busy))
         numbered = _numbered_by_window(stays.where(~busy), staging.patients, count_once)
         numbered = numbered.unionByName(
             with_patients(hot, sizing.measured(staging.patients.where(busy)))
@@ -162,8 +162,12 @@ def risk_inputs(
     ``hospital_id`` is still the stay's own, so that hospitals can be joined after aggregating.
     ``stays`` narrows the work to a part of the cleaned stays.
     """
-    stays = with_conditions(staging.admissions if stays is None else stays, staging.codes)
-    return with_history(stays, staging, count_once=count_once)
+    stays = staging.admissions if stays is None else stays
+    if staging.busy_patients is None:
+        # This order leaves the rows partitioned by patient.
+        return with_history(with_conditions(stays, staging.codes), staging, count_once=count_once)
+    # The history takes two ways then, and the diagnoses are joined once, after those have met.
+    return with_conditions(with_history(stays, staging, count_once=count_once), staging.codes)
 
 
 def admission_features(staging: Staging, *, count_once: bool = False) -> DataFrame:
@@ -173,6 +177,8 @@ def admission_features(staging: Staging, *, count_once: bool = False) -> DataFra
     """
     stays = with_hospitals(risk_inputs(staging, count_once=count_once), staging.hospitals)
     if not count_once:
+        if staging.crowded_day_pairs:
+            stays = sizing.spread(stays, "admission_id", growing_to=staging.crowded_day_pairs)
         numbers = "sequence(prior_admission_count, prior_admission_count + repeats - 1)"
         stays = stays.withColumn("prior_admission_count", F.explode(F.expr(numbers)))
     terms = ("comorbidity_count", "prior_admission_count", "complex_discharge")
