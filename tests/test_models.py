@@ -34,7 +34,7 @@ def area_under_curve(labels, scores):
     return (np.sign(differences).mean() + 1) / 2
 
 
-def test_the_readmission_model_beats_the_fixed_score_without_seeing_later_labels(scored):
+def test_the_readmission_model_beats_the_fixed_score_without_seeing_later_labels(scored, caplog):
     predictions = models.readmission_model(scored)
     assert predictions.count() == scored.where(LATER).count()
     labels, learnt, fixed = numbers(predictions, LABEL, "probability", "readmission_risk_score").T
@@ -42,6 +42,7 @@ def test_the_readmission_model_beats_the_fixed_score_without_seeing_later_labels
     assert quality["model"] == pytest.approx(area_under_curve(labels, learnt), abs=1e-3)
     assert quality["fixed score"] == pytest.approx(area_under_curve(labels, fixed))
     assert quality["model"] > quality["fixed score"]
+    assert all(f"{scorer}: AUC {auc}" in caplog.text for scorer, auc in quality.items())
     assert learnt[~np.isnan(labels)].mean() == pytest.approx(np.nanmean(labels), abs=0.05)
 
     flipped = models.predict_readmissions(scored.withColumn(LABEL, F.expr(f"{LABEL} != ({LATER})")))

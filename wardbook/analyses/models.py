@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -141,11 +141,18 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     return ranking_quality(both, "score", ["scorer"])
 
 
-def readmission_model(scored: DataFrame, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
-    """``predict_readmissions``, with its held-out quality written to the log."""
+def readmission_model(
+    scored: DataFrame,
+    first_day: date = FIRST_SCORED_DAY,
+    report: Callable[[str], object] = log.warning,
+) -> DataFrame:
+    """``predict_readmissions``, with its held-out quality handed to ``report``.
+
+    By default that is the lowest log level which shows without any logging set up.
+    """
     predictions = materialize(predict_readmissions(scored, first_day))
     for scorer, positives, negatives, auc in prediction_quality(predictions).collect():
-        log.info("%s: AUC %s over %d later stays", scorer, auc, positives + negatives)
+        report(f"{scorer}: AUC {auc} over {positives + negatives} later stays")
     return predictions
 
 
