@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tests.records import keyed, listed
 from wardbook.common.scratch import materialize
 from wardbook.operators import quality
-from wardbook.plans import synthetic as plans
 from wardbook.sources import synthetic
 from wardbook.sources.folder import TableFolder
 
@@ -43,13 +42,12 @@ def test_secondary_codes_differ_from_each_other_and_from_the_primary(tables):
 
 
 def test_rows_for_stored_tables_do_not_depend_on_partitioning(spark, awkward_dir):
-    def dealt(name):
-        return TableFolder(spark, awkward_dir).read(name).repartition(3)
-
-    repeats = {
-        plans.synth_admissions: synthetic.admissions(dealt("patients"), dealt("hospitals")),
-        plans.synth_diagnoses: synthetic.diagnoses(dealt("admissions")),
-        plans.synth_costs: synthetic.costs(dealt("hospitals")),
+    read = TableFolder(spark, awkward_dir).read
+    sources = {
+        synthetic.admissions: ("patients", "hospitals"),
+        synthetic.diagnoses: ("admissions",),
+        synthetic.costs: ("hospitals",),
     }
-    for query, again in repeats.items():
-        assert sorted(listed(query(spark, awkward_dir))) == sorted(listed(again)) != []
+    for invent, names in sources.items():
+        once, again = (invent(*(read(name).repartition(n) for name in names)) for n in (1, 3))
+        assert sorted(listed(once)) == sorted(listed(again)) != []
