@@ -14,7 +14,7 @@ from tests import awkward, conditions, records
 from wardbook import session
 from wardbook.jobs import steps
 from wardbook.operators import cleaning
-from wardbook.sources import csv_files
+from wardbook.sources import csv_reading
 from wardbook.sources.folder import TableFolder
 
 
@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 10,000 stays."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -77,7 +79,7 @@ def no_pause_between_retries(monkeypatch: pytest.MonkeyPatch) -> None:
 @pytest.fixture
 def in_small_splits(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Has a CSV file of a few kilobytes count as large."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    monkeypatch.setattr(csv_reading, "LARGE_FILE_BYTES", 1_000)
     with conditions.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         yield
 

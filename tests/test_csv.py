@@ -8,13 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests import duck
+from tests import conditions, duck
 from tests.awkward import TEXTS
 from tests.records import frame, hospital, listed
 from wardbook.plans import loads
 from wardbook.schema import ADMISSIONS, HOSPITALS
-from wardbook.sources import csv_files, extracts
-from wardbook.sources.csv_files import BYTE_ORDER_MARK, Header
+from wardbook.sources import csv_files, csv_reading, extracts
+from wardbook.sources.csv_reading import BYTE_ORDER_MARK
 
 
 def parsed(text, columns):
@@ -46,9 +46,9 @@ def test_realistic_extracts(spark, sample_dir):
     assert_scanned_like_python(spark, sample_dir)
 
 
-@pytest.mark.parametrize("large_from", [csv_files.LARGE_FILE_BYTES, 400])
+@pytest.mark.parametrize("large_from", [csv_reading.LARGE_FILE_BYTES, 400, 1])
 def test_awkward_extracts(spark, folder_of, monkeypatch, large_from):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_from)
+    monkeypatch.setattr(csv_reading, "LARGE_FILE_BYTES", large_from)
     dice = Random(3)
     contents = [
         "",
@@ -56,6 +56,9 @@ def test_awkward_extracts(spark, folder_of, monkeypatch, large_from):
         '\n\r\nadmission_id\n""\n \nA\r\nA\n',
         f"{BYTE_ORDER_MARK}admission_id,los_days\nA,5\" tall\n",
         'admission_id\n"' + '""x,\n' * 20_000 + '"',
+        "admission_id,los_days\r\nA1,5\r\nB1,7\nB2,8\nA2,5\r\n",
+        "admission_id,los_days\nA1,5\r\n   \r\nA2,5\r\n",
+        'los_days,"two\nlines",admission_id,\r\n5,x,A1,\n',
         *(made_up_extract(dice) for _ in range(20)),
     ]
     files = [{"file_id": n, "file_name": "_same", "content": c} for n, c in enumerate(contents, -3)]
@@ -104,14 +107,38 @@ def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("cell", "is_split"), [('a, "b"', True), ('a"\n"b', False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(
-    spark, tmp_path, in_small_splits, line_end, cell, is_split
+@pytest.mark.parametrize("cell", ['a, "b"', 'a"\n"b', "a\r\n" * 30])
+def test_a_large_file_is_split_even_if_cells_span_lines(
+    spark, tmp_path, in_small_splits, line_end, cell
 ):
-    records = [(str(number), cell) for number in range(300)]
+    records = [(str(number), cell) for number in range(600)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("key", "cell"), *records])
-    header = Header(("key", "cell"), line_end)
-    cells = csv_files.read_cells(spark, [file.name], header, header.names)
-    assert (cells.rdd.getNumPartitions() > 1) == is_split
-    assert Counter(listed(cells)) == Counter(records)
+    cells = csv_reading.read(spark, [file.name], ["key", "cell"])
+    found = listed(cells.withColumn("task", F.spark_partition_id()), "key", "cell", "task")
+    assert Counter(row[:2] for row in found) == Counter(records)
+    assert max(Counter(task for *_, task in found).values()) < len(records) / 4
+
+
+@pytest.mark.parametrize("large_from", [csv_reading.LARGE_FILE_BYTES, 1])
+def test_any_text_gives_the_records_and_line_numbers_of_the_csv_module(
+    spark, tmp_path, as_if_large, monkeypatch, large_from
+):
+    monkeypatch.setattr(csv_reading, "LARGE_FILE_BYTES", large_from)
+    dice, expected = Random(4), []
+    for number in range(12):
+        # Made-up text, deliberately corrupted with stray and unclosed quotes.
+        bits = dice.choices(['"', ",", "\n", "\r\n", "é", " "], [number, 4, 4, 2, 6, 1], k=900)
+        text = "\n" * 5 * number + "a,b\r\n" + "".join(bits) + '",x"\n'
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        reader = csv.reader(io.StringIO(text, newline=""))
+        records = [(reader.line_num, *row, None) for row in reader if row]
+        expected += [(line, a or None, b or None) for line, a, b, *_ in records[1:]]
+    with conditions.settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = csv_reading.read(spark, [str(tmp_path)], ["a", "b"])
+        assert Counter(listed(found, "source_line", "a", "b")) == Counter(expected)
+
+
+def test_a_lone_carriage_return_is_text(spark, tmp_path):
+    (tmp_path / "file.csv").write_bytes(b'a,b\nx\ry,"p\rq"\r\n')
+    assert listed(csv_reading.read(spark, [str(tmp_path)], ["a", "b"]), "a", "b") == [("x\ry", "p\rq")]

@@ -8,6 +8,7 @@ from tests.records import deliver, diagnosis, hospital, keyed, line, listed, pat
 from wardbook.jobs import history, incremental, publish, quarantine, steps, verdicts
 from wardbook.jobs import load as loading
 from wardbook.jobs.history import Outcome, Status
+from wardbook.jobs.patient_history import update_patient_history
 from wardbook.jobs.refresh import RefreshFailed, refresh
 from wardbook.operators import checks
 from wardbook.operators.cleaning import Staging
@@ -70,6 +71,83 @@ def test_the_last_line_wins_in_a_file_that_is_split(source, warehouse, load, in_
     assert listed(warehouse.read("hospitals"), "bed_count") == [499]
 
 
+@pytest.mark.parametrize("padding", [0, 200], ids=["small", "large"])
+@pytest.mark.parametrize(("header_end", "record_end"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_parts_go_by_their_own_headers_and_line_ends(
+    source, warehouse, load, in_small_splits, padding, header_end, record_end
+):
+    parts = {
+        "hospital_id,hospital_name,state,city": ["H1,One,MA,Boston", 'H2,Two,MA,"New\r\nSalem"'],
+        "city,state,hospital_name,hospital_id,": ["Troy,NY,Three,H3,"],
+    }
+    folder = source / "2024-03-01" / "hospitals.csv"
+    folder.mkdir(parents=True)
+    for number, (header, records) in enumerate(parts.items()):
+        text = header + header_end + record_end.join(records * (1 + padding))
+        (folder / f"part-{number}.csv").write_bytes(text.encode())
+    assert [outcome.rows_loaded for outcome in load(HOSPITALS)] == [3 * (1 + padding)]
+    assert keyed(warehouse.read("hospitals"), "hospital_id", "hospital_name", "city") == {
+        "H1": ("One", "Boston"),
+        "H2": ("Two", "New\r\nSalem"),
+        "H3": ("Three", "Troy"),
+    }
+
+
+@pytest.mark.parametrize("padding", [1, 500], ids=["small", "large"])
+@pytest.mark.parametrize(
+    ("flaw", "reason"),
+    [("\n   \n", "hospital_name: missing"), (",city\n", loading.ODD_HEADER)],
+)
+def test_a_faulty_part_is_refused_with_a_reason(
+    source, load, in_small_splits, padding, flaw, reason
+):
+    folder, header = source / "2024-03-01" / "hospitals.csv", "hospital_id,hospital_name,state"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text(f"{header}\nH1,One,MA\n")
+    (folder / "part-1.csv").write_text(header + flaw + "H2,Two,MA\n" * padding)
+    (outcome,) = load(HOSPITALS)
+    assert outcome.status is Status.FAILED and reason in outcome.reason
+
+
+def test_corrected_files_of_earlier_days_are_reported_and_reloaded(spark, source, warehouse, load):
+    tables, first_day = (HOSPITALS, PATIENTS, ADMISSIONS), source / "2024-03-01"
+    deliver(source, "2024-03-01", hospitals=[hospital(), hospital("H2")], admissions=[stay("A")])
+    deliver(source, "2024-03-02", patients=[patient()])
+    load(*tables)
+    (first_day / "hospitals.csv").write_text("hospital_id,hospital_name,state\nH1,Renamed,MA\n")
+    (first_day / "patients.csv").touch()
+    assert [outcome.status for outcome in load(*tables)[:3]] == ["changed", "loaded", "failed"]
+
+    deliveries = Deliveries.under(spark, str(source))
+    with pytest.raises(loading.OutOfOrder):
+        loading.reload(warehouse, deliveries.only(deliveries.days[:1]), tables)
+    reloaded = loading.reload(warehouse, deliveries, tables)
+    assert [differs for _, differs in reloaded] == [True] + [False] * 5
+    assert [outcome.status for outcome in load(*tables)] == ["loaded"] * 6
+    names = keyed(warehouse.read("hospitals"), "hospital_id", "hospital_name")
+    assert names == {"H1": "Renamed", "H2": "Hospital H2"}
+    assert listed(warehouse.read("admissions"), "loaded_at") == ["2024-03-01 06:00:00"]
+    assert logged(warehouse, "status") == ["failed", "success", "success", "success"]
+
+
+def test_later_batches_extend_the_patient_history(spark, source, warehouse, load, folder_of):
+    warehouse.adopt(folder_of(patients=[patient(state="MA")]))
+    source.mkdir()
+    update_patient_history(warehouse, Deliveries.under(spark, str(source)))
+    for ages in ({1: 30, 2: 31, 3: 777}, {4: 30}):
+        for day, age in ages.items():
+            deliver(source, f"2024-03-0{day}", patients=[patient(age=age), patient("P2")])
+        load(PATIENTS)
+        update_patient_history(warehouse, Deliveries.under(spark, str(source)))
+    versions = warehouse.patient_history.read().orderBy("patient_id", "version")
+    assert listed(versions, "version", "valid_from", "valid_to", "age", "state") == [
+        (1, None, "2024-03-02", 30, "MA"),
+        (2, "2024-03-02", "2024-03-04", 31, "MA"),
+        (3, "2024-03-04", None, 30, "MA"),
+        (1, "2024-03-01", None, 30, None),
+    ]
+
+
 @pytest.mark.parametrize("days_per_pass", [1, 10])
 def test_a_refusal_ends_the_day_and_its_keys_stay_unknown(
     source, warehouse, load, monkeypatch, days_per_pass

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.records import deliver, diagnosis
+from wardbook.jobs.refresh import refresh
 from wardbook.plans.catalog import QUERIES
 from wardbook.sources.folder import TableFolder
+from wardbook.sources.table import Table
 from wardbook.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -66,15 +69,34 @@ def test_scans_read_only_what_is_needed(plan):
     assert "ReadSchema: struct<admission_id:string>" in plan("top_risk_patients")
 
 
-def test_an_upsert_does_not_shuffle_a_compacted_table(spark, awkward_dir, tmp_path, explained):
-    warehouse = Warehouse(spark, str(tmp_path))
+def above_bucketed_scans(rows):
+    """The names of the operators through which the rows of each bucketed scan pass."""
+
+    def paths(node, above):
+        if "Bucketed: true" in node.simpleString(1_000):
+            yield above
+        for number in range(node.children().size()):
+            yield from paths(node.children().apply(number), [*above, node.nodeName()])
+
+    return list(paths(rows._jdf.queryExecution().executedPlan().initialPlan(), []))
+
+
+def test_a_refreshed_table_is_read_without_being_shuffled(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.adopt(TableFolder(spark, awkward_dir), ["diagnoses"])
+    deliver(tmp_path / "source", "2024-03-01", diagnoses=[diagnosis("new", None)])
+    refresh(spark, str(tmp_path / "source"), warehouse.root)
     table = warehouse.stored("diagnoses")
-    changes = table.read().where("diagnosis_rank = 2")
-    table.upsert(changes)
-    shuffles_before = len(shuffle_keys(explained(table.lookup(changes))))
-    table.compact()
-    table.upsert(changes)
-    lookup = explained(table.lookup(changes))
-    assert "Bucketed: true" in lookup and len(shuffle_keys(lookup)) == shuffles_before - 1
-    assert table.lookup(changes).count() == changes.count()
+    keys = TableFolder(spark, awkward_dir).read("diagnoses").where("diagnosis_rank = 2")
+    for rows in (table.read(), table.lookup(keys)):
+        (operators,) = above_bucketed_scans(rows)
+        assert "SortMergeJoin" in operators and "Exchange" not in operators
+    assert table.lookup(keys).count() == keys.count()
+
+
+def test_a_table_with_null_keys_is_not_shuffled_either(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], null_keys=True)
+    table.replace(spark.range(100).selectExpr("nullif(id, 0) AS id"))
+    table.upsert(table.read().where("id IS NULL"))
+    (operators,) = above_bucketed_scans(table.read())
+    assert "Exchange" not in operators and table.read().count() == 100

@@ -6,6 +6,7 @@ from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -59,6 +60,26 @@ def test_a_large_first_load_is_folded_in_before_the_next(table, rows, monkeypatc
     assert contents(table) == {"a": 1, "b": 2}
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(table, rows, tmp_path):
+    table.replace(rows(**{f"k{number}": number for number in range(50)}))
+    table.compact()
+    for file in (tmp_path / "data").glob("*/*_0000*.parquet"):
+        if "k7" not in pq.read_table(file)["key"].to_pylist():
+            # Deliberately corrupted for the test, so that opening it would fail.
+            file.write_bytes(b"not Parquet")
+    assert listed(table.lookup(rows(k7=0))) == [("k7", 7)]
+
+
+def test_appended_folders_are_merged(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDED_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), schema=SCHEMA, partition_by="key")
+    for number in range(7):
+        draft = table.draft_append(rows(a=number, b=number))
+        assert len(draft.base) <= 3
+        table.commit(draft)
+    assert sorted(listed(table.read())) == [(key, number) for key in "ab" for number in range(7)]
+
+
 def test_a_failed_write_and_an_uncommitted_draft_are_invisible(spark, table, rows):
     table.upsert(rows(a=1))
     failing = spark.range(8).selectExpr("string(id)", "if(id < 7, id, raise_error('full'))")

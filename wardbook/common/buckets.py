@@ -6,11 +6,12 @@ external table just long enough to write it or to plan a scan; dropping the entr
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,14 +31,24 @@ def write(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> Non
         writer.saveAsTable(name, "parquet", path=folder)
 
 
-def read(
-    spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], buckets: int
-) -> DataFrame:
-    """Scan a folder that ``write`` made with the same key and number of buckets."""
+def layout(key: Sequence[str], buckets: int) -> str:
+    """The clause of a table definition that describes what ``write`` made."""
     columns = ", ".join(key)
+    return f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
+
+
+def holding(keys: DataFrame, buckets: int) -> list[int]:
+    """The numbers of the buckets in which these keys would lie."""
+    numbers = keys.select(F.pmod(F.hash(*keys.columns), F.lit(buckets))).distinct()
+    return [number for (number,) in numbers.collect()]
+
+
+def read(spark: SparkSession, definition: str, only: Collection[int] | None = None) -> DataFrame:
+    """Scan the folder that a table ``definition`` describes, or open ``only`` some buckets of it."""
     with _catalog_entry(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {folder!r}"
-            f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
-        )
-        return spark.table(name)
+        spark.sql(f"CREATE TABLE {name} {definition}")
+        rows = spark.table(name)
+    if only is None:
+        return rows
+    number = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+\.", 1).cast("int")
+    return rows.where(number.isin(list(only)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,8 +30,8 @@ class Files:
         return self._fs.isDirectory(self._path(path))
 
     def size(self, path: str) -> int:
-        """A file's length in bytes. A folder's contents don't count."""
-        return self._fs.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def modified(self, path: str) -> float:
         """When the file was last written or touched, in seconds since the epoch."""
@@ -38,20 +41,25 @@ class Files:
         """The folder's entries in order, without those that Spark regards as hidden."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entries[place].getPath().getName() for place in range(len(entries)))
+        hadoop = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = self._as_text(hadoop.stat2Paths(self._fs.listStatus(self._path(folder))))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def first_line(self, path: str) -> str:
-        """The first non-empty line of a UTF-8 file, up to its LF; "" if there is none."""
+    def stamp(self, path: str) -> str:
+        """A text that changes whenever the file, or any file in the folder, is written again."""
+        entries = self._as_text(self._fs.listStatus(self._path(path)))
+        facts = sorted(re.findall(r"; (?:length|modification_time)=\d+", entry) for entry in entries)
+        return sha256(repr(facts).encode()).hexdigest()[:16]
+
+    def lines(self, path: str) -> Iterator[str]:
+        """The lines of a UTF-8 file, each up to its LF, fetched only as they are asked for."""
         with closing(self._fs.open(self._path(path))) as stream:
             lines = getattr(self._jvm, "java.util.Scanner")(stream, "UTF-8").useDelimiter("\n")
             while lines.hasNext():
-                if (line := lines.next()) not in ("", "\r"):
-                    return line
+                yield lines.next()
             if failure := lines.ioException():
                 raise OSError(f"could not read {path}: {failure.toString()}")
-        return ""
 
     def publish(self, path: str, text: str) -> None:
         """Create a text file that appears complete or not at all."""
@@ -88,6 +96,11 @@ class Files:
         self._fs.deleteOnExit(folder)
         return Owned(path, self._fs, folder)
 
+    def _as_text(self, java_array) -> list[str]:
+        """The elements as text, in one call to the JVM however many there are."""
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+        return joined.split("\0") if joined else []
+
 
 class Owned:
     """A file or folder that this process created, and so may touch and remove."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
 from enum import StrEnum
 
@@ -28,27 +28,36 @@ _BATCH_NOTE = "batch "
 
 
 class Status(StrEnum):
-    """A batch went in, was refused, or came after a refused one on the same day."""
+    """A batch went in, was refused, or came after a refused one on the same day.
+
+    ``CHANGED`` says that it went in, but that its file now holds something else, which didn't.
+    """
 
     LOADED = "loaded"
     FAILED = "failed"
     SKIPPED = "skipped"
+    CHANGED = "changed"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one table's batch of one day."""
+    """What became of one table's batch of one day.
+
+    ``digest`` sums up the lines that its file held, and ``stamp`` when that was written.
+    """
 
     day: date
     table: str
     status: Status
     rows_loaded: int = 0
     reason: str | None = None
+    digest: int | None = None
+    stamp: str | None = None
 
 
 def as_notes(outcomes: Iterable[Outcome]) -> dict[str, list]:
     """One table's outcomes, to be committed with its rows."""
-    return {f"{_BATCH_NOTE}{o.day}": [o.status, o.rows_loaded, o.reason] for o in outcomes}
+    return {f"{_BATCH_NOTE}{outcome.day}": list(astuple(outcome)[2:]) for outcome in outcomes}
 
 
 def outcomes(warehouse: Warehouse, tables: Iterable[str] = TABLES) -> list[Outcome]:
@@ -58,16 +67,19 @@ def outcomes(warehouse: Warehouse, tables: Iterable[str] = TABLES) -> list[Outco
         for name, note in warehouse.stored(table).notes.items():
             if name.startswith(_BATCH_NOTE):
                 day = date.fromisoformat(name.removeprefix(_BATCH_NOTE))
-                status, rows_loaded, reason = note
-                found.append(Outcome(day, table, Status(status), rows_loaded, reason))
+                status, *details = note
+                found.append(Outcome(day, table, Status(status), *details))
     return sorted(found, key=lambda outcome: outcome.day)
 
 
-def load_report(warehouse: Warehouse) -> DataFrame:
-    """Every batch's status and size, with the number of rows that its table had afterwards."""
+def load_report(warehouse: Warehouse, found: Iterable[Outcome] | None = None) -> DataFrame:
+    """Every batch's status and size, with the number of rows that its table had afterwards.
+
+    ``found`` is what a load returned; without it, the committed outcomes are reported.
+    """
     batches = small_frame(
         warehouse.spark,
-        [(o.day, o.table, o.status, o.rows_loaded) for o in outcomes(warehouse)],
+        [(o.day, o.table, o.status, o.rows_loaded) for o in found or outcomes(warehouse)],
         struct(batch_date=DATE, table_name=TEXT, status=TEXT, rows_loaded=LONG),
     )
     arrivals = by_table(

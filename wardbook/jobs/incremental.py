@@ -1,4 +1,8 @@
-"""Updating the patient mart by recomputing only the patients that loads have touched."""
+"""Updating the patient mart by recomputing only the patients that loads have touched.
+
+Who is touched follows from the change sets and from lookups by key, which read only the buckets
+concerned. Stays and diagnoses are then scanned once each, to pick out those patients' records.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wardbook.common.frames import stacked
-from wardbook.common.joins import among, join_with_nulls
+from wardbook.common.joins import join_with_nulls
 from wardbook.common.scratch import materialize, working_folder
 from wardbook.jobs import publish
-from wardbook.operators import marts, measures
+from wardbook.operators import cleaning, marts, measures
 from wardbook.operators.cleaning import Staging
 from wardbook.schema import PATIENT_MART
 from wardbook.sources.warehouse import Warehouse
@@ -31,52 +35,51 @@ def update_patient_mart(warehouse: Warehouse) -> None:
                 staging = Staging(_records_of(warehouse, touched, folder).get)
                 stays = measures.scored_stays(staging, count_once=mart.notes["count_once"])
                 fresh = marts.patient_mart(stays, staging.patients)
-                rows = join_with_nulls(touched, fresh, ["patient_id"], "left")
+                rows = join_with_nulls(touched.select("patient_id"), fresh, ["patient_id"], "left")
                 mart.upsert(rows, remove="total_admissions IS NULL", built_from=versions)
 
 
-def touched_patients(
-    warehouse: Warehouse, since: Mapping[str, int], folder: str | None = None
-) -> DataFrame:
-    """The ids whose mart rows may differ from those built on the tables' versions ``since``.
+def touched_patients(warehouse: Warehouse, since: Mapping[str, int], folder: str) -> DataFrame:
+    """Each ``patient_id`` whose mart row may differ from that built on the versions ``since``.
 
-    A changed row touches whoever it belonged to before as well as whoever it belongs to now. The
-    null patient is touched through any of them who isn't, or wasn't, a valid patient.
+    Its ``record`` is the stored patient, if valid. A changed row touches whoever it belonged to
+    before as well as whoever it belongs to now. The null patient is touched through any of them
+    who isn't, or wasn't, a valid patient.
     """
-    before = {name: warehouse.stored(name).read(since[name]) for name in _INPUTS}
+    patients, stays, diagnoses = map(warehouse.stored, _INPUTS)
+    new_patients, new_stays, new_codes = (
+        warehouse.stored(name).changes_since(since[name]) for name in _INPUTS
+    )
 
-    def then_and_now(name: str) -> DataFrame:
-        table = warehouse.stored(name)
-        changes = table.changes_since(since[name])
-        return before[name].join(changes, table.key, "left_semi").unionByName(changes)
+    def distinct(column: str, *sources: DataFrame) -> DataFrame:
+        return materialize(stacked(rows.select(column) for rows in sources).distinct(), folder)
 
-    # A recoded stay that has changed too is among the changed stays, so its earlier owner will do.
-    recoded = among(before["admissions"], then_and_now("diagnoses"), "admission_id")
-    owners = [then_and_now("patients"), then_and_now("admissions"), recoded]
-    ids = stacked(rows.select("patient_id") for rows in owners).distinct()
+    old_codes = diagnoses.lookup(new_codes, since["diagnoses"])
+    stay_ids = distinct("admission_id", new_stays, new_codes, old_codes)
+    old_stays = stays.lookup(stay_ids, since["admissions"])
+    ids = distinct("patient_id", new_patients, new_stays, old_stays)
 
-    valid_now = Staging(warehouse.read).patients
-    always_valid = Staging(before.get).patients.join(valid_now, "patient_id", "left_semi")
-    marked = ids.join(always_valid.selectExpr("patient_id", "true AS valid"), "patient_id", "left")
-    rows = "explode(if(valid, array(patient_id), array(patient_id, NULL))) AS patient_id"
-    return materialize(marked.selectExpr(rows).distinct(), folder)
+    valid = cleaning.has_valid_age()
+    records = patients.lookup(ids).where(valid).selectExpr("patient_id", "struct(*) AS record")
+    named = materialize(ids.join(records, "patient_id", "left"), folder)
+    were_invalid = patients.lookup(new_patients, since["patients"]).where(~valid.eqNullSafe(True))
+    unlinked = stacked(rows.select() for rows in (named.where("record IS NULL"), were_invalid))
+    null_patient = unlinked.limit(1).selectExpr("string(NULL) AS patient_id")
+    everyone = named.dropna(subset="patient_id").unionByName(null_patient, allowMissingColumns=True)
+    return materialize(everyone, folder)
 
 
 def _records_of(warehouse: Warehouse, touched: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """The stored rows behind the ``touched`` mart rows.
-
-    While those are few, they are picked out during the scans and no whole table is shuffled.
-    """
-    stored = {name: warehouse.read(name) for name in _INPUTS}
-    owners = touched
-    if not touched.where("patient_id IS NULL").isEmpty():
-        admitted = stored["admissions"].select("patient_id").distinct()
-        unknown = admitted.join(Staging(stored.get).patients, "patient_id", "left_anti")
-        owners = materialize(touched.union(unknown), folder)
-    stays = join_with_nulls(stored["admissions"], owners, ["patient_id"], "left_semi")
+    """The stored rows behind the ``touched`` mart rows."""
+    stays = warehouse.read("admissions")
+    if touched.where("patient_id IS NULL").isEmpty():
+        stays = stays.join(touched, "patient_id", "left_semi")
+    else:
+        valid = warehouse.read("patients").where(cleaning.has_valid_age())
+        stays = stays.join(valid.join(touched, "patient_id", "left_anti"), "patient_id", "left_anti")
     stays = materialize(stays, folder)
     return {
-        "patients": stored["patients"].join(touched, "patient_id", "left_semi"),
+        "patients": touched.where("record IS NOT NULL").select("record.*"),
         "admissions": stays,
-        "diagnoses": stored["diagnoses"].join(stays, "admission_id", "left_semi"),
+        "diagnoses": warehouse.read("diagnoses").join(stays, "admission_id", "left_semi"),
     }

@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardbook.common.files import Files
 from wardbook.common.scratch import materialize, working_folder
 from wardbook.jobs import history, verdicts
 from wardbook.jobs.history import Outcome, RunLog, Status
@@ -31,6 +35,8 @@ log = logging.getLogger(__name__)
 # This keeps the findings of a pass below 2,048 per reason.
 MAX_DAYS_PER_PASS = 10
 
+ODD_HEADER = "header: differs_between_parts"
+
 StopRequest = Callable[[str], bool]
 
 
@@ -53,22 +59,76 @@ def load(
     """Load the days that aren't finished yet, and return the outcomes of all days so far.
 
     Nothing starts while a file is missing. Batches of the latest day that were refused or skipped
-    are tried again, so a faulty file can be corrected in place until the next day's arrive.
+    are tried again, so a faulty file can be corrected in place until the next day's arrive. A
+    loaded file that has been changed since is reported as such, and left to ``reload``.
 
     With ``skip_after_refusal`` off, a refused batch holds up only the batches that refer to its
     keys. ``stop_before`` is asked, with a table's name, before that table is committed.
     """
     specs = [spec for spec in TABLES.values() if spec in tables]
     with warehouse.writing():
-        run_log, settled = RunLog(warehouse), _settled(warehouse, deliveries.days)
-        unlogged = set(deliveries.days) - run_log.finished_days()
+        settled = _settled(warehouse, deliveries.days)
+        unlogged = set(deliveries.days) - RunLog(warehouse).finished_days()
         waiting = deliveries.only(unlogged | _unsettled_days(deliveries.days, specs, settled))
-        waiting.require_files(specs)
-        for batches in waiting.grouped(specs, MAX_DAYS_PER_PASS):
-            days = list(batches[0].paths)
-            with run_log.attempt(days), working_folder(warehouse.spark, "load") as folder:
-                _Pass(warehouse, batches, settled, folder).run(skip_after_refusal, stop_before)
-        return history.outcomes(warehouse)
+        for attempt in _passes(warehouse, waiting, specs, settled):
+            attempt.run(skip_after_refusal, stop_before)
+        return [_noting_change(deliveries, outcome) for outcome in history.outcomes(warehouse)]
+
+
+class Reloaded(NamedTuple):
+    """The new ``outcome`` of a file, and whether it ``differs`` from its earlier delivery."""
+
+    outcome: Outcome
+    differs: bool
+
+
+def reload(
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    tables: Collection[TableSpec] = tuple(TABLES.values()),
+) -> list[Reloaded]:
+    """Judge and apply every delivered file anew, oldest day first, whatever became of it before.
+
+    Lines are upserted as always, so dropping one from a file deletes nothing. A day can be reloaded
+    only along with all later ones, whose corrections it would otherwise undo.
+    """
+    specs = [spec for spec in TABLES.values() if spec in tables]
+    names, days = [spec.name for spec in specs], deliveries.days
+    with warehouse.writing():
+        earlier = {(o.day, o.table): o.digest for o in history.outcomes(warehouse, names)}
+        if left_out := {day for day, _ in earlier if days and day > days[0]} - set(days):
+            raise OutOfOrder(f"{days[0]} can be reloaded only along with {min(left_out)}")
+        for attempt in _passes(warehouse, deliveries, specs, settled=[]):
+            attempt.run(skip_after_refusal=True, reloading=True)
+        outcomes = [o for o in history.outcomes(warehouse, names) if o.day in days]
+    report = [Reloaded(o, earlier.get((o.day, o.table), o.digest) != o.digest) for o in outcomes]
+    for outcome, differs in report:
+        if differs:
+            log.warning("%s of %s differs from its earlier delivery", outcome.table, outcome.day)
+    return report
+
+
+def _passes(
+    warehouse: Warehouse, deliveries: Deliveries, specs: Sequence[TableSpec], settled: list[Outcome]
+) -> list[_Pass]:
+    deliveries.require_files(specs)
+    grouped = deliveries.grouped(specs, MAX_DAYS_PER_PASS)
+    return [_Pass(warehouse, batches, settled) for batches in grouped]
+
+
+def _noting_change(deliveries: Deliveries, outcome: Outcome) -> Outcome:
+    """The outcome as it stands. Only a file that was written again is read to find out."""
+    spec, day = TABLES[outcome.table], outcome.day
+    if outcome.status is not Status.LOADED or not outcome.stamp or day not in deliveries.folders:
+        return outcome
+    if deliveries.stamp(day, spec) in (outcome.stamp, None):
+        return outcome
+    lines = deliveries.batches(spec, day).lines(deliveries.spark)
+    if lines.agg(F.zeroifnull(F.sum("digest"))).first()[0] == outcome.digest:
+        return outcome
+    reason = f"{spec.name} of {day} has changed since it was loaded; reload it"
+    log.warning(reason)
+    return replace(outcome, status=Status.CHANGED, reason=reason)
 
 
 def _settled(warehouse: Warehouse, delivered: Collection[date]) -> list[Outcome]:
@@ -97,41 +157,60 @@ def _unsettled_days(
 class _Pass:
     """One attempt at the batches of several days. It leaves out those already ``settled``."""
 
-    def __init__(
-        self, warehouse: Warehouse, batches: Sequence[Batches], settled: list[Outcome], folder: str
-    ):
+    def __init__(self, warehouse: Warehouse, batches: Sequence[Batches], settled: list[Outcome]):
         self._warehouse = warehouse
         self._days = list(batches[0].paths)
         self._batches = {own.spec.name: own for own in batches}
         self._settled = settled
-        self._folder = folder
 
-    def run(self, skip_after_refusal: bool, stop_before: StopRequest | None) -> None:
+    def run(
+        self,
+        skip_after_refusal: bool,
+        stop_before: StopRequest | None = None,
+        reloading: bool = False,
+    ) -> None:
         """Prepare all tables at once, then commit them in load order."""
-        spark, names = self._warehouse.spark, list(self._batches)
-        staged = for_each(spark, "reading", self._stage, names)
-        found = for_each(spark, "checking", lambda name: self._check(name, staged), names)
-        decided = verdicts.decide(self._days, found, self._settled, skip_after_refusal)
-        outcomes = {name: [o for o in decided if o.table == name] for name in names}
-        drafts = for_each(
-            spark, "writing", lambda name: self._draft(name, staged[name], outcomes[name]), names
-        )
-        for name in names:
-            if stop_before and stop_before(name):
-                raise Stopped(f"stopped on request before {name}")
-            if outcomes[name]:
-                self._commit(name, drafts[name], outcomes[name])
-
-    def _stage(self, name: str) -> DataFrame:
+        warehouse, spark, names = self._warehouse, self._warehouse.spark, list(self._batches)
+
+        def check(name: str) -> list[verdicts.Finding]:
+            spec = self._batches[name].spec
+            return verdicts.findings(warehouse, staged, self._days, spec, reloading=reloading)
+
+        def draft(name: str) -> Manifest | None:
+            return self._draft(name, staged[name], outcomes[name])
+
+        with RunLog(warehouse).attempt(self._days), working_folder(spark, "load") as folder:
+            stamps = self._stamps()
+            staged = for_each(spark, "reading", lambda name: self._stage(name, folder), names)
+            found = for_each(spark, "checking", check, names)
+            outcomes = {name: [] for name in names}
+            for outcome in verdicts.decide(self._days, found, self._settled, skip_after_refusal):
+                day, name = outcome.day, outcome.table
+                digest = sum(finding.digest for finding in found[name] if finding.day == day)
+                outcomes[name].append(replace(outcome, digest=digest, stamp=stamps[day, name]))
+            drafts = for_each(spark, "writing", draft, names)
+            for name in names:
+                if stop_before and stop_before(name):
+                    raise Stopped(f"stopped on request before {name}")
+                if outcomes[name]:
+                    self._commit(name, drafts[name], outcomes[name])
+
+    def _stamps(self) -> dict[tuple[date, str], str]:
+        """Taken ahead of reading, so that a file written meanwhile counts as written again."""
+        return {
+            (day, name): Files(self._warehouse.spark, path).stamp(path)
+            for name, batches in self._batches.items()
+            for day, path in batches.paths.items()
+        }
+
+    def _stage(self, name: str, folder: str) -> DataFrame:
         """The table's lines, parsed once: typed, and with the ``reason`` of a faulty cell."""
         done = {outcome.day for outcome in self._settled if outcome.table == name}
         batches = self._batches[name].only(day for day in self._days if day not in done)
+        self._warehouse.stored(name).tidy()
         lines = batches.lines(self._warehouse.spark)
-        judged = lines.withColumn("reason", checks.first_reason(batches.spec))
-        return materialize(upsert.typed(judged, batches.spec), self._folder)
-
-    def _check(self, name: str, staged: dict[str, DataFrame]) -> list[verdicts.Finding]:
-        return verdicts.findings(self._warehouse, staged, self._days, self._batches[name].spec)
+        reason = F.when(F.col("odd_header"), ODD_HEADER).otherwise(checks.first_reason(batches.spec))
+        return materialize(upsert.typed(lines.withColumn("reason", reason), batches.spec), folder)
 
     def _draft(self, name: str, lines: DataFrame, outcomes: Sequence[Outcome]) -> Manifest | None:
         accepted = [f"DATE '{outcome.day}'" for outcome in outcomes if outcome.rows_loaded]

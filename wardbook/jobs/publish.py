@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from wardbook.common.frames import by_table, stacked
 from wardbook.common.scratch import cached
 from wardbook.jobs.steps import for_each
-from wardbook.operators import quality
-from wardbook.operators.cleaning import Staging
+from wardbook.operators import profiling, quality
+from wardbook.operators.cleaning import CLEANINGS, Staging
 from wardbook.operators.marts import STANDARD, Conventions, Marts
 from wardbook.schema import MARTS, PATIENT_MART, READMISSION_MART
+from wardbook.sources import catalog
+from wardbook.sources.catalog import ANALYTICS, RAW, STAGING
 from wardbook.sources.warehouse import Warehouse
 
-STAGING = "staging"
-ANALYTICS = "analytics"
 LAYERS = (STAGING, ANALYTICS)
 
 
-def publish_views(warehouse: Warehouse) -> list[str]:
-    """Make the cleaned tables available to the session's SQL, and return their names."""
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make the cleaned tables available to the session's SQL, and return them by name."""
     views = Staging(warehouse.read).views()
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    return list(views)
+    return views
 
 
 def publish_marts(
@@ -49,6 +49,33 @@ def publish_marts(
             mart.commit(draft, built_from=versions, count_once=conventions.count_once)
 
 
+def publish_catalog(warehouse: Warehouse) -> list[str]:
+    """Give the cleaned tables and the marts lasting names in the catalog, and return those.
+
+    Every session that shares the catalog can then query ``staging.stg_<table>`` and
+    ``analytics.<mart>``. Later jobs keep the names current, so the views follow each load and the
+    marts each rebuild. Marts that have never been built are built first.
+    """
+    views = {f"{STAGING}.stg_{cleaning.spec.name}": cleaning for cleaning in CLEANINGS}
+    with warehouse.writing():
+        publish_marts(warehouse, [name for name in MARTS if not warehouse.mart(name).version])
+        catalog.claim(warehouse.spark, warehouse.root)
+        warehouse.update_catalog()
+        for name, cleaning in views.items():
+            cleaned = cleaning.query(f"{RAW}.{cleaning.spec.name}")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {cleaned}")
+    return [*views, *(f"{ANALYTICS}.{name}" for name in MARTS)]
+
+
+def publish_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Describe every column of the views and the published marts, replacing the earlier result."""
+    with warehouse.writing():
+        views = publish_views(warehouse)
+        marts = {name: warehouse.read(name) for name in MARTS}
+        warehouse.dictionary.replace(profiling.describe_columns(views | marts))
+        return warehouse.dictionary.read()
+
+
 def rebuild(
     warehouse: Warehouse, layers: Collection[str] = LAYERS, conventions: Conventions = STANDARD
 ) -> DataFrame:
@@ -57,7 +84,7 @@ def rebuild(
         raise ValueError(f"choose layers from {LAYERS}, not {layers}")
     published = []
     if STAGING in layers:
-        views = {name: warehouse.spark.table(name) for name in publish_views(warehouse)}
+        views = publish_views(warehouse)
         published.append(_sizes(views, STAGING).selectExpr("*", "bigint(NULL) AS failed_tests"))
     if ANALYTICS in layers:
         publish_marts(warehouse, conventions=conventions)

@@ -72,9 +72,9 @@ def refresh(
 ) -> Report:
     """Bring the warehouse up to date with the day folders in ``source``, or with the one ``day``.
 
-    A stage that doesn't pass ends the job, so marts are never built on a refused latest delivery or
-    on a nearly empty table. Failed tests are reported but leave the marts published. The job can be
-    stopped or killed at any point and simply run again.
+    A stage that doesn't pass ends the job, so marts are never built on a refused latest delivery,
+    on a nearly empty table, or while a changed file awaits its reload. Failed tests are reported
+    but leave the marts published. The job can be stopped or killed at any point and run again.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     with warehouse.writing():
@@ -92,7 +92,8 @@ def _load(
     items = []
     for name in TABLES:
         own = [outcome for outcome in outcomes if outcome.table == name]
-        current = not own or own[-1].status is Status.LOADED
+        changed = any(outcome.status is Status.CHANGED for outcome in own)
+        current = not changed and (not own or own[-1].status is Status.LOADED)
         items.append(Item("load", name, sum(outcome.rows_loaded for outcome in own), current))
     return items
 

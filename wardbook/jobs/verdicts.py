@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.frames import stacked
-from wardbook.common.joins import among
 from wardbook.jobs.history import Outcome, Status
 from wardbook.operators import checks
 from wardbook.schema import Field, TableSpec
@@ -37,20 +36,38 @@ class Finding(NamedTuple):
     mended_by: int
     lines: int
     first_line: int | None
+    digest: int = 0
 
 
 def findings(
-    warehouse: Warehouse, staged: Mapping[str, DataFrame], days: Sequence[date], spec: TableSpec
+    warehouse: Warehouse,
+    staged: Mapping[str, DataFrame],
+    days: Sequence[date],
+    spec: TableSpec,
+    *,
+    reloading: bool = False,
 ) -> list[Finding]:
-    """The findings on one table. ``staged`` has each table's typed lines with their ``reason``."""
+    """The findings on one table. ``staged`` has each table's typed lines with their ``reason``.
+
+    When ``reloading``, a line may also refer to stored keys that arrived after its day.
+    """
     own = staged[spec.name].selectExpr(
-        "batch_date", "reason", "string(NULL) AS parent", "0 AS mended_by", "1 AS lines", "line_id"
+        "batch_date",
+        "reason",
+        "string(NULL) AS parent",
+        "0 AS mended_by",
+        "1 AS lines",
+        "line_id",
+        "digest",
     )
-    unknown = [_unknown_references(warehouse, staged, days, spec, f) for f in spec.references]
+    unknown = [
+        _unknown_references(warehouse, staged, days, spec, field, reloading)
+        for field in spec.references
+    ]
     counts = (
         stacked([own, *unknown])
         .groupBy("batch_date", "reason", "parent", "mended_by")
-        .agg(F.sum("lines"), F.min("line_id"))
+        .agg(F.sum("lines"), F.min("line_id"), F.sum("digest"))
     )
     return [Finding(*row) for row in counts.collect()]
 
@@ -61,14 +78,16 @@ def _unknown_references(
     days: Sequence[date],
     spec: TableSpec,
     field: Field,
+    reloading: bool,
 ) -> DataFrame:
     lines, key = staged[spec.name].where(f"{field.name} IS NOT NULL"), field.name
     uses = lines.groupBy(key, "batch_date").agg(
         F.expr("count(*) AS lines"), F.expr("min(line_id) AS line_id")
     )
     # Loads never delete, so a stored key was good on any day from that of its arrival on.
-    stored = among(warehouse.stored(field.parent).with_replaced_rows(), lines, key)
-    known = stored.selectExpr(f"{key} AS known_key", "first_batch_date AS known_from")
+    stored = warehouse.stored(field.parent).all_versions(lines)
+    since = "date(NULL)" if reloading else "first_batch_date"
+    known = stored.selectExpr(f"{key} AS known_key", f"{since} AS known_from")
     unknown = uses.join(known, checks.known_in_time(field), "left_anti")
 
     listed = ", ".join(f"DATE '{day}'" for day in days)
@@ -85,6 +104,7 @@ def _unknown_references(
         f"{mended_by} AS mended_by",
         "lines",
         "line_id",
+        "0 AS digest",
     )
 
 

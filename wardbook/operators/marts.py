@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -177,9 +178,18 @@ def patient_mart(stays: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 class Marts:
-    """The three marts over the cleaned tables, each planned when first needed."""
+    """The three marts over the cleaned tables, each planned when first needed.
 
-    def __init__(self, staging: Staging, conventions: Conventions = STANDARD):
+    Those given as ``published`` are taken as they are.
+    """
+
+    def __init__(
+        self,
+        staging: Staging,
+        conventions: Conventions = STANDARD,
+        published: Mapping[str, DataFrame] | None = None,
+    ):
+        self._published = published or {}
         self._staging = staging
         self._conventions = conventions
 
@@ -191,17 +201,23 @@ class Marts:
     @cached_property
     def readmissions(self) -> DataFrame:
         """The ``readmission_mart``."""
+        if READMISSION_MART in self._published:
+            return self._published[READMISSION_MART]
         national = national_rates(self._staging, self._conventions)
         return readmission_mart(self.stays, self._staging.hospitals, national)
 
     @cached_property
     def costs(self) -> DataFrame:
         """The ``cost_mart``."""
+        if COST_MART in self._published:
+            return self._published[COST_MART]
         return cost_mart(self._staging.costs, self._staging.hospitals)
 
     @cached_property
     def patients(self) -> DataFrame:
         """The ``patient_mart``."""
+        if PATIENT_MART in self._published:
+            return self._published[PATIENT_MART]
         return patient_mart(self.stays, self._staging.patients)
 
     def read(self, name: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.analyses import outcomes
+from wardbook.common.concurrency import side_by_side
+from wardbook.common.frames import small_frame
 from wardbook.common.scratch import scratch_folder, working_folder
 from wardbook.jobs import history, incremental, publish, quarantine
 from wardbook.jobs.load import Stopped, load
+from wardbook.jobs.patient_history import update_patient_history
 from wardbook.jobs.refresh import refresh
 from wardbook.operators import checks, upsert
 from wardbook.operators.cleaning import Staging
@@ -22,12 +25,15 @@ from wardbook.schema import (
     COSTS,
     DIAGNOSES,
     HOSPITALS,
+    LONG,
     PATIENT_MART,
     PATIENTS,
     READMISSION_MART,
     RUN_LOG,
     TABLES,
+    TEXT,
     TableSpec,
+    struct,
 )
 from wardbook.sources import csv_files, extracts
 from wardbook.sources.deliveries import Deliveries, deliver_feeds
@@ -149,6 +155,39 @@ def patient_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PATIENT_MART)
 
 
+@query
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each patient's record and when it held, through the daily files."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = scratch_warehouse(folder, [PATIENTS.name])
+    with _delivered(folder, [PATIENTS]) as source:
+        deliveries = Deliveries.under(spark, source)
+        update_patient_history(warehouse, deliveries)
+        load(warehouse, deliveries, [PATIENTS])
+        update_patient_history(warehouse, deliveries)
+    return warehouse.patient_history.read()
+
+
+@query
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that another session finds by name: once published, after a load, after a rebuild."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = scratch_warehouse(folder)
+    names = publish.publish_catalog(warehouse)
+
+    def counts() -> Iterable[int]:
+        other = spark.newSession()
+        return side_by_side(spark, lambda name: other.table(name).count(), names).values()
+
+    published = counts()
+    _load_feeds(folder, warehouse)
+    loaded = counts()
+    publish.publish_marts(warehouse)
+    sizes = dict.fromkeys(["rows_published", "rows_after_load", "rows_after_rebuild"], LONG)
+    rows = zip(names, published, loaded, counts(), strict=True)
+    return small_frame(spark, rows, struct(object_name=TEXT, **sizes))
+
+
 @query
 def readmission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital quarters whose figures change once late and corrected rows are loaded."""

@@ -49,8 +49,13 @@ def scored_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts_of(spark: SparkSession, data_dir: str) -> Marts:
-    """The folder's marts as plans, so that Spark computes only what a query needs of them."""
-    return Marts(staged(spark, data_dir))
+    """The folder's marts: as published where that is current, and otherwise as plans.
+
+    Of a plan, Spark computes only what the query needs.
+    """
+    tables = open_tables(spark, data_dir)
+    published = tables.current_marts() if isinstance(tables, Warehouse) else {}
+    return Marts(Staging(tables.read), published=published)
 
 
 def scratch_warehouse(folder: TableFolder, names: Iterable[str] = TABLES) -> Warehouse:

@@ -104,3 +104,11 @@ def mart_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five cleaned views and the three marts, and test the marts."""
     return publish.rebuild(scratch_warehouse(TableFolder(spark, data_dir)))
+
+
+@query
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the published views and marts: its type, its nulls and its variety."""
+    warehouse = scratch_warehouse(TableFolder(spark, data_dir))
+    publish.publish_marts(warehouse)
+    return publish.publish_dictionary(warehouse)

@@ -202,6 +202,11 @@ RUN_LOG_SCHEMA = struct(
     created_at=TIMESTAMP,
 )
 
+PATIENT_HISTORY = struct(
+    struct(patient_id=TEXT, version=INTEGER, valid_from=DATE, valid_to=DATE),
+    **{field.name: field.type for field in PATIENTS.fields[1:]},
+)
+
 READMISSION_MART = "mart_readmission_analysis"
 COST_MART = "mart_cost_analysis"
 PATIENT_MART = "mart_patient_summary"

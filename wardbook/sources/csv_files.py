@@ -1,91 +1,27 @@
-"""CSV as senders write it: UTF-8, a header, LF or CRLF, and quotes doubled inside quoted cells.
-
-Cells are read as text, untrimmed, and go to columns by header name. A large file is split between
-tasks unless one of its cells holds a line break. Such data should come as a folder of part files.
-"""
+"""Writing stored tables as CSV, in the form that a load accepts."""
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook.common.files import Files
 from wardbook.common.frames import small_frame
 from wardbook.functions import cells
 from wardbook.schema import TEXT, TableSpec, struct
+from wardbook.sources import csv_reading
 
 RECORDS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 32 * 2**20
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-# One cell, as a Java pattern. A doubled quote is simply two quoted sections in a row.
-CELL = r'(?:"[^"]*+")*+(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"{CELL}(?:,{CELL})*+"
-
-# Spark's defaults treat a backslash, and then a NUL, as an escape character.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
-
-
-@dataclass(frozen=True)
-class Header:
-    """The first line of a CSV file. Files with equal headers can be read in one scan."""
-
-    names: tuple[str, ...]
-    line_end: str = "\n"
-
-    @classmethod
-    def of(cls, files: Files, path: str) -> Header:
-        """The header of a file, or of the first part of a folder. It has no names if empty."""
-        parts = [f"{path}/{n}" for n in files.names(path)] if files.is_folder(path) else [path]
-        line = next(filter(None, map(files.first_line, parts)), "").removeprefix(BYTE_ORDER_MARK)
-        return cls(tuple(next(csv.reader([line]))), "\r\n" if line.endswith("\r") else "\n")
-
-    def usable_names(self, wanted: Collection[str]) -> tuple[str, ...]:
-        """The names, with stand-ins where Spark would confuse one with another or a wanted one."""
-        taken = {"", *(name.lower() for name in wanted)}
-        names = []
-        for position, name in enumerate(self.names):
-            usable = name not in names if name in wanted else name.lower() not in taken
-            names.append(name if usable else f"_unused_{position}")
-            taken.add(name.lower())
-        return tuple(names)
-
-
-def read_cells(
-    spark: SparkSession, paths: Sequence[str], header: Header, wanted: Sequence[str]
-) -> DataFrame:
-    """The ``wanted`` columns of files that share ``header``; null if the header lacks one.
-
-    The scan fails on a file whose header turns out to differ. ``_metadata`` stays available.
-    """
-    names = header.usable_names(wanted)
-    records = (
-        spark.read.schema(struct(**dict.fromkeys(names, TEXT)))
-        # Left to guess the line end, Spark would rewrite it inside cells.
-        .options(**_QUOTING, lineSep=header.line_end, multiLine=not _worth_splitting(spark, paths))
-        .csv(list(paths), header=True, enforceSchema=names != header.names)
-    )
-    return records.selectExpr(*(n if n in names else f"string(NULL) AS {n}" for n in wanted))
-
-
-def _worth_splitting(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Whether there is a large file, and a parallel pass finds a whole record on every line."""
-    files = Files(spark, paths[0])
-    if all(files.size(path) < LARGE_FILE_BYTES for path in paths):
-        return False
-    lines = spark.read.text(list(paths), lineSep="\n")
-    return not lines.where(~F.col("value").rlike(rf"\A{RECORD}\z")).count()
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that keeps white space, and writes both null and empty text as an empty cell."""
     return rows.write.options(
-        **_QUOTING,
+        # Spark's defaults treat a backslash, and then a NUL, as an escape character.
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        encoding="UTF-8",
         header=True,
         lineSep="\n",
         emptyValue="",
@@ -96,7 +32,7 @@ def writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def export(table: DataFrame, spec: TableSpec, folder: str) -> None:
-    """Write a stored table to ``folder`` in the form that a load accepts; nothing if it is empty.
+    """Write a stored table to ``folder``; nothing if it is empty.
 
     The folder is swapped in when complete. An earlier export isn't deleted but moves to
     ``<folder>.replaced/``, and a folder that holds anything else is left alone.
@@ -114,8 +50,17 @@ def export(table: DataFrame, spec: TableSpec, folder: str) -> None:
     files.move(draft, folder)
 
 
+def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier exports to ``folder``, and the drafts of those that failed."""
+    files = Files(spark, folder)
+    parent, _, name = files.absolute(folder).rpartition("/")
+    drafts = [entry for entry in files.names(parent) if entry.startswith(f"{name}.draft-")]
+    replaced = [f"{name}.replaced/{entry}" for entry in files.names(f"{parent}/{name}.replaced")]
+    return [f"{parent}/{entry}" for entry in [*drafts, *replaced]]
+
+
 def read_export(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
     """The text cells of an export; no rows if there is none."""
     if not Files(spark, folder).exists(folder):
         return small_frame(spark, [], struct(**dict.fromkeys(spec.columns, TEXT)))
-    return read_cells(spark, [folder], Header(tuple(spec.columns)), spec.columns)
+    return csv_reading.read(spark, [folder], spec.columns).select(*spec.columns)

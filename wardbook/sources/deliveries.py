@@ -1,7 +1,8 @@
 """Daily deliveries: one CSV per stored table and day, at ``<source>/<yyyy-MM-dd>/<table>.csv``.
 
-``<table>.csv`` is a file, or a folder of part files that share one header. When a key comes twice
-in a batch the later line wins: by an optional ``line_id`` column, else by place in the files.
+``<table>.csv`` is a file, or a folder of part files that have the same columns in any order. When a
+key comes twice in a batch the later line wins: by an optional ``line_id`` column, else by place in
+the files.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import groupby
+from itertools import batched, groupby, product
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.common.concurrency import side_by_side
 from wardbook.common.files import Files
 from wardbook.common.frames import small_frame
-from wardbook.schema import TableSpec
-from wardbook.sources import csv_files
-from wardbook.sources.csv_files import Header
+from wardbook.schema import LONG, TABLES, TEXT, TableSpec, struct
+from wardbook.sources import csv_files, csv_reading
 
 # The columns that put ``Batches.lines`` in order.
 LINE_ORDER = ("batch_date", "line_id", "place")
@@ -34,10 +34,10 @@ class MissingFiles(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Batches:
-    """One table's files of several days. They share a header, which supplies ``spec``'s fields."""
+    """One table's files of several days. Their headers all have the ``named`` fields."""
 
     spec: TableSpec
-    header: Header
+    named: frozenset[str]
     paths: Mapping[date, str]
 
     def only(self, days: Iterable[date]) -> Batches:
@@ -45,22 +45,32 @@ class Batches:
         return replace(self, paths={day: self.paths[day] for day in days})
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """All the files in one scan: the ``LINE_ORDER`` columns and the cells as text."""
-        if not self.paths or not self.header.names:
-            return small_frame(spark, [], self.spec.feed_schema).selectExpr("*", "0 AS place")
-        wanted = ["line_id", *self.spec.columns]
-        return csv_files.read_cells(spark, [*self.paths.values()], self.header, wanted).selectExpr(
+        """All the files in one scan: the ``LINE_ORDER`` columns and the cells as text.
+
+        ``odd_header`` marks the lines of a part that names other fields than the first, and
+        ``digest`` is a hash of a line's cells and of where it stands.
+        """
+        wanted = [*TABLES[self.spec.name].columns, "line_id"]
+        if self.paths:
+            records = csv_reading.read(spark, [*self.paths.values()], wanted)
+        else:
+            origin = struct(source_file=TEXT, source_line=LONG, in_header=LONG)
+            records = small_frame(spark, [], struct(origin, **dict.fromkeys(wanted, TEXT)))
+        expected = sum(1 << place for place, name in enumerate(wanted) if name in self.named)
+        cells = ", ".join(f"ifnull({name}, '')" for name in wanted)
+        return records.selectExpr(
             "try_cast(line_id AS BIGINT) AS line_id",
             f"{self._day_of_file()} AS batch_date",
             *self.spec.columns,
-            "struct(_metadata.file_name, _metadata.file_block_start,"
-            " monotonically_increasing_id() AS record) AS place",
+            "struct(substring_index(source_file, '/', -1) AS file, source_line) AS place",
+            f"in_header % {1 << wanted.index('line_id')} != {expected} AS odd_header",
+            f"hash(in_header, if(line_id IS NULL, source_line, 0), {cells}) AS digest",
         )
 
     def _day_of_file(self) -> str:
-        *earlier, last = self.paths
+        *earlier, last = self.paths or [date.min]
         found = [
-            f"if(contains(_metadata.file_path, '/{day}/{self.spec.name}.csv'), DATE '{day}', NULL)"
+            f"if(contains(source_file, '/{day}/{self.spec.name}.csv'), DATE '{day}', NULL)"
             for day in earlier
         ]
         return f"coalesce({''.join(f'{choice}, ' for choice in found)}DATE '{last}')"
@@ -97,6 +107,19 @@ class Deliveries:
         """Where the table's file of that day belongs."""
         return f"{self.folders[day]}/{spec.name}.csv"
 
+    def stamp(self, day: date, spec: TableSpec) -> str | None:
+        """A text that changes whenever that file is written again; None if there is no file."""
+        files, path = Files(self.spark, self.folders[day]), self.path(day, spec)
+        return files.stamp(path) if files.exists(path) else None
+
+    def batches(self, spec: TableSpec, day: date) -> Batches:
+        """One day's file of a table, with the fields that the header of its first part names."""
+        files, path = Files(self.spark, self.folders[day]), self.path(day, spec)
+        parts = [f"{path}/{name}" for name in files.names(path)] if files.is_folder(path) else [path]
+        headers = (csv_reading.header_of(files.lines(part)) for part in parts)
+        named = frozenset(spec.columns).intersection(next(filter(None, headers), ()))
+        return Batches(spec.supplied_by(named), named, {day: path})
+
     def missing_files(self, specs: Sequence[TableSpec]) -> list[tuple[date, TableSpec]]:
         """The days and tables that have no file."""
         missing = []
@@ -111,20 +134,13 @@ class Deliveries:
             raise MissingFiles(f"missing from the delivery: {', '.join(missing)}")
 
     def grouped(self, specs: Sequence[TableSpec], max_days: int) -> Iterator[list[Batches]]:
-        """The tables' batches, oldest first, in runs of days in which no header changes."""
-
-        def headers_of(day: date) -> list[Header]:
-            files = Files(self.spark, self.folders[day])
-            return [Header.of(files, self.path(day, spec)) for spec in specs]
-
-        by_day = side_by_side(self.spark, headers_of, self.days)
-        for headers, run in groupby(self.days, by_day.get):
-            alike = list(run)
-            for start in range(0, len(alike), max_days):
-                days = alike[start : start + max_days]
+        """The tables' batches, oldest first, in runs of days in which no file changes its fields."""
+        by_day = side_by_side(self.spark, lambda d: [self.batches(s, d) for s in specs], self.days)
+        for _, run in groupby(self.days, lambda day: [own.named for own in by_day[day]]):
+            for days in batched(run, max_days):
                 yield [
-                    Batches(spec.supplied_by(h.names), h, {d: self.path(d, spec) for d in days})
-                    for spec, h in zip(specs, headers, strict=True)
+                    replace(first, paths={day: self.path(day, first.spec) for day in days})
+                    for first in by_day[days[0]]
                 ]
 
 
@@ -133,10 +149,14 @@ def deliver_feeds(
 ) -> Deliveries:
     """Turn archived feeds back into the daily files that they came from, to load them again.
 
-    Every day found in any feed gets a file for each of the tables, be it only a header.
+    Every day found in any feed or already in ``source`` gets a file for each of the tables, be it
+    only a header. A file that was there before moves to ``_replaced``.
     """
-    files = Files(spark, source)
-    staging = f"{source}/_staging-{uuid4().hex}"
+    files, run = Files(spark, source), uuid4().hex
+    staging, earlier = f"{source}/_staging-{run}", Deliveries.under(spark, source)
+    for day, spec in product(earlier.days, feeds):
+        if files.exists(earlier.path(day, spec)):
+            files.move(earlier.path(day, spec), f"{source}/_replaced/{run}/{day}/{spec.name}.csv")
 
     def write(spec: TableSpec) -> None:
         folder = f"{staging}/{spec.name}"

@@ -1,13 +1,7 @@
-"""Folders of CSV extracts from many senders, where every file may have a header of its own.
-
-Spark's CSV source binds one schema to all files by position, and fetching millions of headers ahead
-of the scan would take longer than the scan. So a small file is read as one value and cut up by the
-task that reads it. Only the large ones go through the CSV source, grouped by their headers.
-"""
+"""Folders of CSV extracts from many senders, where every file may have a header of its own."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 from uuid import uuid4
@@ -15,16 +9,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardbook.common.files import Files
-from wardbook.common.frames import stacked
 from wardbook.common.sizing import spread
-from wardbook.sources import csv_files
-from wardbook.sources.csv_files import BYTE_ORDER_MARK, CELL, RECORD, Header
+from wardbook.sources import csv_reading
 
 # Finds the ``file_id`` in the path of an unpacked file.
 FILE_ID_IN_PATH = r".*/file_id=(-?\d+)"
 
-_SOURCE_FILE = "_metadata.file_path AS source_file"
-
 
 def unpack(archive: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as a file in the new ``folder``; see ``FILE_ID_IN_PATH``."""
@@ -33,57 +23,22 @@ def unpack(archive: DataFrame, folder: str) -> None:
     if scheme != "file":
         contents.write.partitionBy("file_id").text(folder)
         return
+    marker = Path(mounted, f"_shared-{uuid4().hex}")
 
     # On a mounted file system Hadoop starts a process for every file and folder that it creates.
     def write(rows: Iterator[Row]) -> None:
+        if not marker.exists():
+            raise FileNotFoundError(f"{mounted} is not on a mount that the executors share")
         for file_id, content in rows:
             draft = Path(mounted, f"_draft-{uuid4().hex}")
             draft.write_bytes(content.encode())
             draft.rename(draft.with_name(f"file_id={file_id}.csv"))
 
-    Path(mounted).mkdir(parents=True)
+    marker.parent.mkdir(parents=True)
+    marker.touch()
     contents.foreachPartition(write)
 
 
 def scan(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The records of all files under ``folder``, as ``source_file`` and the text ``columns``.
-
-    A cell that is empty, missing from a short record or absent from the header is null.
-    """
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    is_large = f"_metadata.file_size >= {csv_files.LARGE_FILE_BYTES}"
-
-    files, by_header = Files(spark, folder), defaultdict(list)
-    for large in found.where(is_large).select("path").collect():
-        by_header[Header.of(files, large.path)].append(large.path)
-    streamed = [
-        csv_files.read_cells(spark, paths, header, columns).selectExpr(_SOURCE_FILE, "*")
-        for header, paths in by_header.items()
-    ]
-    return stacked([_cut_up(found.where(f"NOT {is_large}"), columns), *streamed])
-
-
-def _cut_up(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = f"trim(LEADING '{BYTE_ORDER_MARK}' FROM string(content))"
-    records = rf"array_remove(regexp_extract_all({text}, r'({RECORD})(?:\r?\n|\z)'), '')"
-    header = f"transform({_cells('get(records, 0)')}, cell -> {_unquoted('cell')})"
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
-    picked = [f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(columns)]
-    return (
-        files.selectExpr(_SOURCE_FILE, f"{records} AS records")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("source_file", "records", f"array({places}) AS places")
-        .selectExpr("source_file", "places", "explode(slice(records, 2, size(records))) AS record")
-        .selectExpr("source_file", "places", f"{_cells('record')} AS cells")
-        .selectExpr("source_file", *picked)
-        .selectExpr("source_file", *(f"nullif({_unquoted(n)}, '') AS {n}" for n in columns))
-    )
-
-
-def _cells(record: str) -> str:
-    return f"regexp_extract_all({record} || ',', r'({CELL}),')"
-
-
-def _unquoted(cell: str) -> str:
-    inside = f"substr({cell}, 2, length({cell}) - 2)"
-    return f"""if(startswith({cell}, '"'), replace({inside}, '""', '"'), {cell})"""
+    """The records of all files under ``folder``, as ``source_file`` and the text ``columns``."""
+    return csv_reading.read(spark, [folder], columns).select("source_file", *columns)

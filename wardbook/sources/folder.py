@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.common.joins import among
 from wardbook.schema import TABLES
 
 # The declared schema of each stored table and feed.
@@ -32,3 +33,7 @@ class TableFolder:
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a stored table whose key is among ``keys``."""
+        return among(self.read(name), keys, TABLES[name].key)

@@ -6,16 +6,17 @@ counts only once a one-line manifest names it::
     <root>/data/<id>/part-*.parquet
     <root>/commits/0000000007.json
 
-An upsert writes just the changed rows, and readers overlay them on the rest. Nothing is ever
-overwritten or deleted, so a failed write is invisible and running queries keep their version.
-There must be one writer at a time.
+An upsert writes just the changed rows, and readers overlay them on the rest, which lies in buckets
+so that it is never shuffled for that. Nothing is ever overwritten or deleted, so a failed write is
+invisible and running queries keep their version. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from wardbook.common import buckets
 from wardbook.common.files import Files
-from wardbook.common.frames import small_frame
-from wardbook.common.joins import join_with_nulls, keys_of
-from wardbook.common.sizing import estimated_bytes
-from wardbook.schema import BOOLEAN, LONG, struct
+from wardbook.common.frames import small_frame, stacked
+from wardbook.common.joins import keys_of
+from wardbook.common.sizing import estimated_bytes, is_small
+from wardbook.schema import BOOLEAN, LONG, TEXT, struct
 
 # Readers pay for change sets that are many or large. Those are folded into the table once they
 # reach a share of its size. Until then, too many are just merged into one.
@@ -37,6 +38,12 @@ MAX_CHANGED_SHARE = 0.1
 
 BUCKET_BYTES = 256 * 2**20
 
+# A table without a key merges its latest folders once it has this many.
+MAX_APPENDED_FOLDERS = 16
+
+# Stands in for a key that may hold nulls, since Spark uses no buckets to match those.
+_STORAGE_KEY = "_key"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -50,11 +57,19 @@ class Manifest:
     notes: dict = field(default_factory=dict)
 
 
+class Part(NamedTuple):
+    """One folder of a table, and what follows the name when it is entered in a catalog."""
+
+    folder: str
+    definition: str
+    partitioned: bool = False
+
+
 class Table:
     """A table under ``root``, with the ``key`` that upserts match on.
 
     A declared ``schema`` makes it readable, as empty, before the first write. With ``null_keys`` a
-    null is a key like any other, at the price that joins can't make use of buckets.
+    null is a key like any other.
     """
 
     def __init__(
@@ -71,7 +86,8 @@ class Table:
         self.root = root
         self.key = list(key)
         self._declared = schema
-        self._join = join_with_nulls if null_keys else _join
+        self._null_keys = null_keys
+        self._match = [_STORAGE_KEY] if null_keys else self.key
         self._partition_by = partition_by
         self._files = Files(spark, root)
         self._manifests = {0: Manifest()}
@@ -92,23 +108,42 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         manifest = self._manifest(version)
-        base = self._base(manifest)
-        if not manifest.changes:
-            return base
-        changes = self._change_rows(manifest, manifest.changes)
-        untouched = self._join(base, changes.selectExpr(*self.key), self.key, "left_anti")
-        newest = changes if len(manifest.changes) == 1 else self._newest(changes)
-        columns = base.columns
-        return untouched.selectExpr(*columns).union(newest.where("_kept").selectExpr(*columns))
+        changes = self._change_rows(manifest, manifest.changes) if manifest.changes else None
+        return self._overlaid(manifest, self._base(manifest), changes)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows of these keys. The table isn't shuffled if it is compacted or they are few."""
-        return self._join(self.read(), keys_of(keys, *self.key), self.key, "left_semi")
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of these keys. Only the buckets that hold any are read, and none is shuffled."""
+        manifest = self._manifest(version)
+        return self._overlaid(manifest, *self._narrowed(manifest, keys))
 
-    def with_replaced_rows(self) -> DataFrame:
-        """The current rows along with any versions that they replaced: a scan without overlay."""
+    def all_versions(self, keys: DataFrame) -> DataFrame:
+        """A ``lookup`` that saves itself the overlay, and so may also give replaced rows."""
         manifest = self._manifest()
-        return self._base(manifest).union(self._scan(manifest.changes, self._schema(manifest)))
+        found = (rows for rows in self._narrowed(manifest, keys) if rows is not None)
+        return stacked(rows.selectExpr(*self._schema(manifest).names) for rows in found)
+
+    def as_sql(self, enter: Callable[[Part], str]) -> str:
+        """A query for what ``read`` gives now. ``enter`` gives a folder a name in the catalog."""
+        manifest = self._manifest()
+        schema = self._schema(manifest)
+        columns, match = ", ".join(schema.names), ", ".join(self._match)
+
+        def union(parts: Sequence[Part], keyed: bool) -> str:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+            scans = " UNION ALL ".join(f"SELECT * FROM {enter(part)}" for part in parts)
+            scans = scans or f"SELECT {', '.join(nulls)} WHERE false"
+            return scans if keyed else f"SELECT *, {self._storage_key} FROM ({scans})"
+
+        base = union(self._base_parts(manifest), bool(manifest.buckets) or not self._null_keys)
+        if not manifest.changes:
+            return f"SELECT {columns} FROM ({base})"
+        parts = [self._part(path, _stamped(schema)) for path in manifest.changes]
+        changes = union(parts, not self._null_keys)
+        age = f"row_number() OVER (PARTITION BY {match} ORDER BY _version DESC) AS _age"
+        return (
+            f"SELECT {columns} FROM ({base}) ANTI JOIN ({changes}) USING ({match}) UNION ALL"
+            f" SELECT {columns} FROM (SELECT *, {age} FROM ({changes})) WHERE _age = 1 AND _kept"
+        )
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows of every upsert after ``version``, some possibly more than once."""
@@ -131,14 +166,14 @@ class Table:
 
     def draft_append(self, rows: DataFrame) -> Manifest:
         """Write ``rows`` as an addition to a table that has no key."""
-        return self._draft(rows, base=[*self._manifest().base, self._write(self._conformed(rows))])
+        return self._draft(rows, base=[*self._fewer_folders(), self._write(self._conformed(rows))])
 
     def draft_upsert(self, rows: DataFrame, remove: str = "false") -> Manifest:
         """Write ``rows``, one per key, as inserts or replacements.
 
         Where the SQL condition ``remove`` holds, the key is deleted instead.
         """
-        self._limit_change_sets()
+        self.tidy()
         stamps = (f"{self.version + 1}L AS _version", f"NOT ({remove}) AS _kept")
         path = self._write(self._conformed(rows, *stamps))
         return self._draft(rows, changes=[*self._manifest().changes, path])
@@ -162,9 +197,17 @@ class Table:
         """Rewrite the table in buckets of its key. Later upserts then shuffle only the changes."""
         rows, path = self.read(), f"data/{uuid4().hex}"
         count = estimated_bytes(rows) // BUCKET_BYTES + self.spark.sparkContext.defaultParallelism
-        buckets.write(rows, self._located(path), self.key, count)
+        buckets.write(self._keyed(rows), self._located(path), self._match, count)
         self.commit(self._draft(base=[path], buckets=count, changes=[]))
 
+    def tidy(self) -> None:
+        """Prepare for upserts: bucket a large table, and fold in changes that have piled up."""
+        manifest = self._manifest()
+        if manifest.base and not manifest.buckets and not is_small(self._base(manifest)):
+            self.compact()
+        elif manifest.changes:
+            self._limit_change_sets(manifest)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention policy to expire."""
         manifest = self._manifest()
@@ -172,10 +215,7 @@ class Table:
         used = {*manifest.base, *manifest.changes}
         return [f"{self.root}/{path}" for path in written if path not in used]
 
-    def _limit_change_sets(self) -> None:
-        manifest = self._manifest()
-        if not manifest.changes:
-            return
+    def _limit_change_sets(self, manifest: Manifest) -> None:
         changes = self._change_rows(manifest, manifest.changes)
         size, too_many = estimated_bytes(changes), len(manifest.changes) >= MAX_CHANGE_SETS
         if not too_many and size <= MAX_CHANGED_BYTES:
@@ -185,10 +225,24 @@ class Table:
         elif too_many:
             self.commit(self._draft(changes=[self._write(self._newest(changes))]))
 
+    def _fewer_folders(self) -> list[str]:
+        """The appended folders, the latest merged into one if there are too many.
+
+        A folder joins in only if the later ones are at least its size, so each row is rewritten
+        logarithmically often.
+        """
+        manifest = self._manifest()
+        if len(manifest.base) < MAX_APPENDED_FOLDERS:
+            return manifest.base
+        sizes = [self._files.size(self._located(path)) for path in manifest.base]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+        merged = self._scan(manifest.base[first:], self._schema(manifest))
+        return [*manifest.base[:first], self._write(merged.hint("rebalance"))]
+
     def _manifest(self, version: int | None = None) -> Manifest:
         version = self.version if version is None else version
         if version not in self._manifests:
-            text = self._files.first_line(self._manifest_path(version))
+            text = "".join(self._files.lines(self._manifest_path(version)))
             self._manifests[version] = Manifest(**json.loads(text))
         return self._manifests[version]
 
@@ -206,15 +260,58 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.root} yet")
         return self._declared or StructType.fromJson(manifest.schema)
 
-    def _base(self, manifest: Manifest) -> DataFrame:
-        schema = self._schema(manifest)
+    @property
+    def _storage_key(self) -> str:
+        return f"to_json(struct({', '.join(self.key)})) AS {_STORAGE_KEY}"
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        lacks_key = self._null_keys and _STORAGE_KEY not in rows.columns
+        return rows.selectExpr("*", self._storage_key) if lacks_key else rows
+
+    def _overlaid(self, manifest: Manifest, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+        columns = self._schema(manifest).names
+        if changes is None:
+            return base.drop(_STORAGE_KEY) if self._null_keys else base
+        replaced = self._keyed(changes).selectExpr(*self._match)
+        untouched = self._keyed(base).join(replaced, self._match, "left_anti")
+        newest = changes if len(manifest.changes) == 1 else self._newest(changes)
+        return untouched.selectExpr(*columns).union(newest.where("_kept").selectExpr(*columns))
+
+    def _narrowed(self, manifest: Manifest, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of these keys in the base, and in the change sets if there are any."""
+        wanted = keys_of(self._keyed(keys.selectExpr(*self.key)), *self._match)
+        only = buckets.holding(wanted, manifest.buckets) if manifest.buckets else None
+
+        def among_wanted(rows: DataFrame) -> DataFrame:
+            return self._keyed(rows).join(wanted, self._match, "left_semi")
+
+        base = among_wanted(self._base(manifest, only))
+        if not manifest.changes:
+            return base, None
+        return base, among_wanted(self._change_rows(manifest, manifest.changes))
+
+    def _base(self, manifest: Manifest, only: Sequence[int] | None = None) -> DataFrame:
         if not manifest.buckets:
-            return self._scan(manifest.base, schema)
-        folder = self._located(manifest.base[0])
-        return buckets.read(self.spark, folder, schema, self.key, manifest.buckets)
+            return self._scan(manifest.base, self._schema(manifest))
+        return buckets.read(self.spark, self._base_parts(manifest)[0].definition, only)
+
+    def _base_parts(self, manifest: Manifest) -> list[Part]:
+        layout = buckets.layout(self._match, manifest.buckets) if manifest.buckets else ""
+        return [self._part(path, self._base_schema(manifest), layout) for path in manifest.base]
+
+    def _base_schema(self, manifest: Manifest) -> StructType:
+        stores_key = manifest.buckets and self._null_keys
+        return struct(self._schema(manifest), **{_STORAGE_KEY: TEXT} if stores_key else {})
+
+    def _part(self, path: str, schema: StructType, layout: str = "") -> Part:
+        folder = self._located(path)
+        layout = f"PARTITIONED BY ({self._partition_by})" if self._partition_by else layout
+        columns = ", ".join(f"{each.name} {each.dataType.simpleString()}" for each in schema)
+        definition = f"({columns}) USING parquet LOCATION {folder!r} {layout}"
+        return Part(folder, definition, bool(self._partition_by))
 
     def _change_rows(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
-        return self._scan(paths, struct(self._schema(manifest), _version=LONG, _kept=BOOLEAN))
+        return self._scan(paths, _stamped(self._schema(manifest)))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
@@ -227,9 +324,12 @@ class Table:
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*map(self._located, paths))
-        # Spark moves a partition column to the end.
-        return rows.selectExpr(*schema.names) if self._partition_by else rows
+        reader = self.spark.read.schema(schema)
+        if not self._partition_by:
+            return reader.parquet(*map(self._located, paths))
+        # Spark finds partitions under one folder at a time, and moves their column to the end.
+        scans = (reader.parquet(self._located(path)) for path in paths)
+        return stacked(scans).selectExpr(*schema.names)
 
     def _conformed(self, rows: DataFrame, *stamps: str) -> DataFrame:
         """The table's columns, in their declared types if there are any, and then ``stamps``."""
@@ -241,9 +341,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         path = f"data/{uuid4().hex}"
+        if self._partition_by:
+            # Otherwise every task would write a file into every partition.
+            rows = rows.hint("rebalance", self._partition_by)
         rows.write.parquet(self._located(path), partitionBy=self._partition_by)
         return path
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    return left.join(right, keys, how)
+def _stamped(schema: StructType) -> StructType:
+    """The columns of a change set."""
+    return struct(schema, _version=LONG, _kept=BOOLEAN)

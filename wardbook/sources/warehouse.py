@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook import schema
 from wardbook.common.concurrency import side_by_side
 from wardbook.common.files import Files
-from wardbook.schema import DATE, MARTS, RUN_LOG, RUN_LOG_SCHEMA, TABLES, struct
+from wardbook.schema import DATE, MARTS, PATIENT_HISTORY, RUN_LOG, RUN_LOG_SCHEMA, TABLES, struct
+from wardbook.sources import catalog
 from wardbook.sources.folder import TableFolder
 from wardbook.sources.lock import exclusive
 from wardbook.sources.table import Table
@@ -52,6 +53,28 @@ class Warehouse:
         """The audit trail of load attempts."""
         return self._table(f"raw/{RUN_LOG}", schema=RUN_LOG_SCHEMA)
 
+    @property
+    def patient_history(self) -> Table:
+        """Every version of each patient. The current one is that without a ``valid_to``."""
+        key = ["patient_id", "valid_to"]
+        return self._table("history/patients", key=key, schema=PATIENT_HISTORY, null_keys=True)
+
+    @property
+    def dictionary(self) -> Table:
+        """The description of every published column."""
+        return self._table("analytics/data_dictionary")
+
+    def tables(self) -> dict[str, Table]:
+        """Every table that the warehouse can hold, by name."""
+        return {
+            **{name: self.stored(name) for name in TABLES},
+            **{name: self.mart(name) for name in MARTS},
+            **{f"{name}_quarantine": self.quarantine(name) for name in TABLES},
+            RUN_LOG: self.run_log,
+            "patient_history": self.patient_history,
+            "data_dictionary": self.dictionary,
+        }
+
     def read(self, name: str) -> DataFrame:
         """A stored table, a mart or the load log, by name."""
         if name in TABLES:
@@ -62,10 +85,19 @@ class Warehouse:
             return self.run_log.read()
         raise KeyError(f"the warehouse has no table {name!r}")
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a stored table whose key is among ``keys``."""
+        return self.stored(name).lookup(keys).drop("first_batch_date")
+
     def versions(self) -> dict[str, int]:
         """The current version of each stored table. A mart notes those that it was built from."""
         return {name: self.stored(name).version for name in TABLES}
 
+    def current_marts(self) -> dict[str, DataFrame]:
+        """The marts that were built by the standard conventions on the tables as they stand."""
+        standard = {"built_from": self.versions(), "count_once": False}
+        return {name: self.read(name) for name in MARTS if self.mart(name).notes == standard}
+
     def adopt(self, folder: TableFolder, names: Iterable[str] = TABLES) -> None:
         """Start from tables that another system exported, without copying them."""
 
@@ -80,9 +112,20 @@ class Warehouse:
         with self.writing():
             side_by_side(self.spark, lambda name: self.stored(name).compact(), TABLES)
 
+    def update_catalog(self) -> None:
+        """Point the catalog's names at the current versions, if it follows this warehouse."""
+        if catalog.follows(self.spark, self.root):
+            stored = {f"{catalog.RAW}.{name}": self.stored(name) for name in TABLES}
+            marts = {f"{catalog.ANALYTICS}.{name}": self.mart(name) for name in MARTS}
+            built = {name: mart for name, mart in marts.items() if mart.version}
+            catalog.point(self.spark, stored | built)
+
     @contextmanager
     def writing(self) -> Iterator[None]:
-        """Keep other writers out. A job may call another while it holds the lease."""
+        """Keep other writers out, and bring the catalog up to date at the end.
+
+        A job may call another while it holds the lease.
+        """
         if self._writer == get_ident():
             yield
             return
@@ -92,6 +135,7 @@ class Warehouse:
                 yield
             finally:
                 self._writer = None
+                self.update_catalog()
 
     def _table(self, path: str, **layout) -> Table:
         if path not in self._tables:
