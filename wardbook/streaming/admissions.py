@@ -20,7 +20,7 @@ from wardbook.streaming.job import Change, StreamJob
 
 
 def _seed(stays: Table, stored: StoredTables) -> None:
-    """Start a new table from the stored stays. Exported files needn't be copied for that."""
+    """Start a new table from the stored stays. Small exported files needn't be copied."""
     if stays.version:
         return
     if isinstance(stored, TableFolder):
@@ -28,6 +28,7 @@ def _seed(stays: Table, stored: StoredTables) -> None:
     else:
         unversioned = dict.fromkeys(upsert.FEED_ORDER, F.lit(None))
         stays.replace(stored.read(ADMISSIONS.name).withColumns(unversioned))
+    stays.tidy()
 
 
 def _superseding(lines: DataFrame, spec: TableSpec, current: DataFrame) -> DataFrame:
@@ -61,9 +62,11 @@ class AdmissionLoader(StreamJob):
         return lines
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        parents = checks.parent_keys(ADMISSIONS, self._stored.read)
         with working_folder(self.spark, "batch") as folder:
-            judged = materialize(checks.with_reasons(batch, ADMISSIONS, parents), folder)
+            # Once written, the batch has a size, and a small one is broadcast to the stored tables.
+            lines = materialize(batch, folder)
+            parents = checks.parent_keys(ADMISSIONS, lambda name: self._stored.lookup(name, lines))
+            judged = materialize(checks.with_reasons(lines, ADMISSIONS, parents), folder)
             sound = upsert.typed(judged.where("reasons IS NULL"), ADMISSIONS)
             # Any line beats a row that no line has brought, so only the others are looked up.
             current = self.stays.lookup(sound).where("line_id IS NOT NULL")
@@ -110,8 +113,9 @@ class CorrectedRates(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         with working_folder(self.spark, "batch") as folder:
-            current = self.stays.lookup(batch)
-            changed = materialize(_superseding(batch, self._COUNTED, current), folder)
+            lines = materialize(batch, folder)
+            current = self.stays.lookup(lines)
+            changed = materialize(_superseding(lines, self._COUNTED, current), folder)
             withdrawn = changed.where("before IS NOT NULL").select("before.*")
             changes = self._counts(changed, sign=1).union(self._counts(withdrawn, sign=-1))
             so_far = self.rates.lookup(changes).selectExpr(*changes.columns)

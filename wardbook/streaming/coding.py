@@ -13,14 +13,17 @@ from wardbook.streaming.job import Change, StreamJob
 
 TIMELY_DAYS = 30
 
+# Arrivals are stored in partitions of this many days.
+PERIOD_DAYS = 60
+
 
 class TimelyDiagnoses(StreamJob):
     """Keeps ``counts`` of the diagnoses loaded within 30 days before or after each stay.
 
     A stream-to-stream join would hold a stay's result back until the watermark passes, and keep all
     diagnoses of one stay in one task's state. Here each batch is summed up per stay and load time
-    into ``arrivals``, and the stays that it touches are recounted from there. Files outside the
-    batch's reach in time are skipped by their statistics, and either stream may run far ahead.
+    into ``arrivals``, and the stays that it touches are recounted from there. Periods outside the
+    batch's reach in time aren't opened, and either stream may run far ahead.
     """
 
     INPUTS = {
@@ -32,7 +35,8 @@ class TimelyDiagnoses(StreamJob):
         super().__init__(stored, folder)
         stay = struct(admission_id=TEXT, hospital_id=TEXT)
         arrival = struct(stay, loaded_at=TIMESTAMP, day=INTEGER, is_stay=BOOLEAN, count=LONG)
-        self.arrivals = self._table("arrivals", [], arrival)
+        by_period = struct(arrival, period=INTEGER)
+        self.arrivals = self._table("arrivals", [], by_period, partition_by="period")
         counted = struct(stay, comorbidity_count=LONG, last_coded_at=TIMESTAMP)
         self.counts = self._table("counts", ["admission_id"], counted)
 
@@ -47,16 +51,22 @@ class TimelyDiagnoses(StreamJob):
         return timed.withColumn("day", F.unix_date(F.to_date("loaded_at")))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        first, last = batch.selectExpr("min(day)", "max(day)").first()
-        if first is None:
-            return
-        self._commit(number, Change(self.arrivals, batch.groupBy(batch.columns).count()))
-
-        def within(days: int) -> DataFrame:
-            return self.arrivals.read().where(F.col("day").between(first - days, last + days))
-
         with working_folder(self.spark, "batch") as folder:
-            touched = among(within(TIMELY_DAYS).where("is_stay"), batch, "admission_id")
+            summed = batch.groupBy(batch.columns).count()
+            period = F.floor(F.col("day") / PERIOD_DAYS)
+            arrived = materialize(summed.withColumn("period", period), folder)
+            first, last = arrived.selectExpr("min(day)", "max(day)").first()
+            if first is None:
+                return
+            self._commit(number, Change(self.arrivals, arrived))
+            arrivals = self.arrivals.read()
+
+            def within(days: int) -> DataFrame:
+                start, end = first - days, last + days
+                periods = F.col("period").between(start // PERIOD_DAYS, end // PERIOD_DAYS)
+                return arrivals.where(periods & F.col("day").between(start, end))
+
+            touched = among(within(TIMELY_DAYS).where("is_stay"), arrived, "admission_id")
             stays = materialize(touched.select("admission_id", "hospital_id", "loaded_at"), folder)
             codes = within(2 * TIMELY_DAYS).where("NOT is_stay")
             self._commit(number, Change(self.counts, _timely_counts(stays, codes)))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import ArrayType, DecimalType
 
-from wardbook.common.joins import among
-from wardbook.common.scratch import cached
+from wardbook.common.scratch import materialize, working_folder
 from wardbook.functions import exact, labels
 from wardbook.operators import checks, cleaning, upsert
 from wardbook.operators.marts import HIGH_USE_CHARGES, HIGH_USE_STAYS
@@ -79,8 +78,8 @@ class HighUtilisers(StreamJob):
     def __init__(self, stored: StoredTables, folder: str):
         super().__init__(stored, folder)
         stay = struct(patient_id=TEXT, admission_id=TEXT, admit_date=DATE)
-        remembered = struct(stay, total_charges=_MONEY, stays_so_far=LONG)
-        self.first_stays = self._table("first_stays", ["patient_id", "stays_so_far"], remembered)
+        remembered = struct(patient_id=TEXT, stays=ArrayType(struct(stay, total_charges=_MONEY)))
+        self.first_stays = self._table("first_stays", ["patient_id"], remembered)
         alert = struct(stay, stays_so_far=LONG, charges_so_far=_MONEY, reason=TEXT)
         self.alerts = self._table("alerts", ["patient_id"], alert)
 
@@ -92,21 +91,24 @@ class HighUtilisers(StreamJob):
         return stays.select(*self._STAY)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        earlier = among(self.first_stays.read(), batch, "patient_id")
         in_order = Window.partitionBy("patient_id").orderBy("admit_date", "admission_id")
-        # Spark applies a limit on a row number before the shuffle too, which tames a busy patient.
-        first_stays = (
-            batch.union(earlier.select(*self._STAY))
-            .withColumn("stays_so_far", F.row_number().over(in_order))
-            .where(f"stays_so_far <= {HIGH_USE_STAYS}")
-            .withColumn("charges_so_far", F.sum(F.zeroifnull("total_charges")).over(in_order))
-        )
-        with cached(first_stays):
+        with working_folder(self.spark, "batch") as folder:
+            arrived = materialize(batch, folder)
+            earlier = self.first_stays.lookup(arrived).select(F.inline("stays"))
+            # Spark limits a row number before the shuffle too, which tames a busy patient.
+            first_stays = materialize(
+                arrived.union(earlier)
+                .withColumn("stays_so_far", F.row_number().over(in_order))
+                .where(f"stays_so_far <= {HIGH_USE_STAYS}")
+                .withColumn("charges_so_far", F.sum(F.zeroifnull("total_charges")).over(in_order)),
+                folder,
+            )
+            stays = F.collect_list(F.struct(*self._STAY)).alias("stays")
             # The alerts go first: repeating the batch needs the first stays as they were before it.
             self._commit(
                 number,
                 Change(self.alerts, self._triggers(first_stays), remove="reason IS NULL"),
-                Change(self.first_stays, first_stays),
+                Change(self.first_stays, first_stays.groupBy("patient_id").agg(stays)),
             )
 
     @staticmethod
