@@ -65,6 +65,26 @@ def test_an_export_can_be_loaded_again(warehouse, run, tmp_path):
     run("gate", tmp_path / "copy", status=1)
 
 
+def test_a_changed_file_fails_the_load_until_it_is_reloaded(run, tmp_path):
+    file = tmp_path / "in" / "2024-04-01" / "patients.csv"
+    file.parent.mkdir(parents=True)
+    where = (tmp_path / "in", tmp_path / "warehouse", "--tables", "patients")
+    file.write_text("patient_id,age\nP1,30\n")
+    run("track-patients", *where[:2])
+    run("load", *where)
+    file.write_text("patient_id,age\nP1,31\n")
+    assert [row["status"] for row in run("load", *where, status=1)] == ["changed"]
+    assert [(row["status"], row["differs"]) for row in run("reload", *where)] == [("loaded", True)]
+    assert [row["status"] for row in run("load", *where)] == ["loaded"]
+
+
+def test_the_warehouse_can_be_named_described_and_inspected(warehouse, run):
+    assert len(run("catalog", warehouse)) == 8
+    assert len({row["model"] for row in run("dictionary", warehouse)}) == 8
+    run("compact", warehouse)
+    assert "patients" in {row["object_name"] for row in run("superseded", warehouse)}
+
+
 def test_failed_checks_are_shown_and_set_the_exit_status(run, awkward_dir, tmp_path):
     run("adopt", awkward_dir, tmp_path)
     run("compact", tmp_path)
@@ -86,7 +106,7 @@ def test_a_stream_starts_from_a_warehouse(warehouse, run, tmp_path):
     assert sum(row["stays"] for row in rows) == 3_001
 
 
-def test_a_large_result_is_written_whole(run, awkward_dir, tmp_path):
-    assert len(run("query", "clean_diagnoses", awkward_dir)) == cli.PRINTED_ROWS
+def test_a_large_result_is_printed_and_written_whole(run, awkward_dir, tmp_path):
+    assert len(run("query", "clean_diagnoses", awkward_dir)) == 1_500
     assert run("--output", tmp_path / "all", "query", "clean_diagnoses", awkward_dir) == []
     assert pq.read_table(tmp_path / "all").num_rows == 1_500

@@ -20,8 +20,6 @@ from wardbook.jobs.refresh import RefreshFailed
 from wardbook.operators.quality import TooFewRows
 from wardbook.sources.lock import AlreadyRunning
 
-PRINTED_ROWS = 1_000
-
 # Failures that a line of text explains. Anything else ends with a stack trace.
 _EXPECTED = (
     AlreadyRunning,
@@ -57,11 +55,9 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.write.parquet(output)
         return
     as_json = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
-    lines = as_json.take(PRINTED_ROWS + 1)
-    for (line,) in lines[:PRINTED_ROWS]:
+    # One partition at a time, so that a result of any length is printed whole.
+    for (line,) in as_json.toLocalIterator(prefetchPartitions=True):
         print(line)
-    if len(lines) > PRINTED_ROWS:
-        print(f"wardbook: printed {PRINTED_ROWS} rows; --output writes them all", file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:

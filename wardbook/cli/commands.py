@@ -6,21 +6,38 @@ A command that fails a check raises only after yielding, so that the findings ar
 from __future__ import annotations
 
 import shlex
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.common.files import Files
+from wardbook.common.frames import small_frame
 from wardbook.common.scratch import cached
-from wardbook.jobs import history, incremental, publish
+from wardbook.jobs import history, incremental, publish, retention
+from wardbook.jobs.history import Status
 from wardbook.jobs.load import load as load_deliveries
+from wardbook.jobs.load import reload as reload_deliveries
+from wardbook.jobs.patient_history import update_patient_history
 from wardbook.jobs.refresh import refresh as refresh_warehouse
 from wardbook.operators import adhoc, plain_language, quality, questions, reports
 from wardbook.operators.cleaning import Staging
 from wardbook.operators.marts import CORRECTED, STANDARD
 from wardbook.plans.catalog import QUERIES
-from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART, RUN_LOG, TABLES
+from wardbook.schema import (
+    BOOLEAN,
+    COST_MART,
+    DATE,
+    LONG,
+    PATIENT_MART,
+    READMISSION_MART,
+    RUN_LOG,
+    TABLES,
+    TEXT,
+    struct,
+)
 from wardbook.sources import csv_files, synthetic
 from wardbook.sources.deliveries import Deliveries
 from wardbook.sources.folder import SCHEMAS, TableFolder
@@ -78,10 +95,12 @@ HELP = {
     "source": "the folder of CSV deliveries, with one subfolder per day",
     "data_dir": "a folder with one <name>.parquet per table",
     "day": "take the source folder itself as the delivery of this day (yyyy-mm-dd)",
+    "since": "the first day to load again (yyyy-mm-dd); by default the earliest",
     "corrected": "count same-day stays once, and compare with the whole year's national rate",
     "show": "list the offending rows of this test, given as table.column.test",
     "model": "a command that reads a prompt and prints the reply",
     "landing": "the folder in which Parquet files land, with one subfolder per table or feed",
+    "exports": "folders that tables have been exported to",
     "once": "stop when the files that have landed are done",
 }
 
@@ -128,15 +147,45 @@ def load(
     day: date | None = None,
     tables: Sequence[str] = tuple(TABLES),
 ) -> Iterator[DataFrame]:
-    """Load the waiting deliveries. Fails if a batch of the latest day is refused."""
+    """Load the waiting deliveries.
+
+    Fails if a batch of the latest day is refused, or if a file has changed since it was loaded.
+    """
     target = Warehouse(spark, warehouse)
     specs = [TABLES[name] for name in tables]
     outcomes = load_deliveries(target, Deliveries.under(spark, source, day), specs)
-    yield history.load_report(target).orderBy("batch_date", "table_name", ascending=[False, True])
-    if reasons := [o.reason for o in outcomes if o.reason and o.day == outcomes[-1].day]:
+    yield history.load_report(target, outcomes).orderBy(F.desc("batch_date"), "table_name")
+    pending = [o for o in outcomes if o.day == outcomes[-1].day or o.status is Status.CHANGED]
+    if reasons := [outcome.reason for outcome in pending if outcome.reason]:
+        raise NotPassed("; ".join(reasons))
+
+
+def reload(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    *,
+    since: date = date.min,
+    tables: Sequence[str] = tuple(TABLES),
+) -> Iterator[DataFrame]:
+    """Load deliveries again after they were corrected in place, and tell which files differ."""
+    deliveries = Deliveries.under(spark, source)
+    due = deliveries.only(day for day in deliveries.days if day >= since)
+    done = reload_deliveries(Warehouse(spark, warehouse), due, [TABLES[name] for name in tables])
+    yield small_frame(
+        spark,
+        [(o.day, o.table, o.status, o.rows_loaded, differs) for o, differs in done],
+        struct(batch_date=DATE, table_name=TEXT, status=TEXT, rows_loaded=LONG, differs=BOOLEAN),
+    )
+    if reasons := [outcome.reason for outcome, _ in done if outcome.reason]:
         raise NotPassed("; ".join(reasons))
 
 
+def track_patients(spark: SparkSession, source: str, warehouse: str) -> None:
+    """Extend the history of patient records by the files loaded since; the first call starts it."""
+    update_patient_history(Warehouse(spark, warehouse), Deliveries.under(spark, source))
+
+
 def rebuild(
     spark: SparkSession,
     warehouse: str,
@@ -148,6 +197,24 @@ def rebuild(
     yield publish.rebuild(Warehouse(spark, warehouse), layers, CORRECTED if corrected else STANDARD)
 
 
+def catalog(spark: SparkSession, warehouse: str) -> Iterator[DataFrame]:
+    """Name the cleaned views and the marts in the catalog. Later jobs keep the names current."""
+    names = publish.publish_catalog(Warehouse(spark, warehouse))
+    yield small_frame(spark, zip(names), struct(object_name=TEXT))
+
+
+def dictionary(spark: SparkSession, warehouse: str) -> Iterator[DataFrame]:
+    """Describe every column of the views and the published marts, and store the description."""
+    yield publish.publish_dictionary(Warehouse(spark, warehouse))
+
+
+def superseded(
+    spark: SparkSession, warehouse: str, *, exports: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """List the folders of earlier versions and failed writes, which may be deleted."""
+    yield retention.superseded_copies(Warehouse(spark, warehouse), exports)
+
+
 def update_patients(spark: SparkSession, warehouse: str) -> None:
     """Recompute the patient mart for just the patients that loads have touched since."""
     incremental.update_patient_mart(Warehouse(spark, warehouse))
@@ -194,9 +261,14 @@ def ask(
     *,
     max_rows: int = adhoc.DEFAULT_ROWS,
 ) -> Iterator[DataFrame]:
-    """Have a local language model turn a question into a query over the marts, and run that."""
+    """Have a local language model turn a question into a query over the marts, and run that.
+
+    The query is printed to stderr, so that it can be checked.
+    """
     read, reply = Warehouse(spark, warehouse).read, plain_language.local_program(shlex.split(model))
-    yield plain_language.answer_question(spark, read, question, reply, max_rows).rows
+    answer = plain_language.answer_question(spark, read, question, reply, max_rows)
+    print(answer.sql, file=sys.stderr)
+    yield answer.rows
 
 
 def export(spark: SparkSession, warehouse: str, table: str, folder: str) -> None:
@@ -241,8 +313,13 @@ COMMANDS = (
     adopt,
     refresh,
     load,
+    reload,
     rebuild,
+    catalog,
+    dictionary,
     update_patients,
+    track_patients,
+    superseded,
     compact,
     gate,
     check,
