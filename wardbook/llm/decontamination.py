@@ -27,6 +27,7 @@ from wardbook.llm.expressions import (
     row_key,
     sliding,
     text_of,
+    window_at,
 )
 from wardbook.llm.steps import keyed_texts, settle, without_rows
 
@@ -43,26 +44,24 @@ class _Scheme:
     gram: int
     stride: int
 
-    def fingerprints(self, words: Column) -> Column:
-        """Each kept ``fingerprint`` with its ``gram`` length and the ``place`` of its first word."""
+    def fingerprints(self, hashes: Column) -> Column:
+        """From the hashes of words, each kept ``fingerprint``, its ``gram`` and its ``place``."""
         # A place in the low half makes the minimum say where it lies, and the leftmost win a tie.
         low_half = (1 << 32) - 1
-        tagged = sliding(
-            words,
-            self.gram,
-            lambda gram, place: F.xxhash64(gram).bitwiseAND(~low_half).bitwiseOR(place),
-        )
-        lowest = F.array_distinct(sliding(tagged, self.stride, lambda run, _: F.array_min(run)))
-
-        def kept(tag: Column) -> Column:
-            place = tag.bitwiseAND(low_half).cast("int")
-            return F.struct(
-                F.xxhash64(F.slice(words, place + 1, self.gram)).alias("fingerprint"),
-                F.lit(self.gram).alias("gram"),
-                place.alias("place"),
-            )
 
-        return F.transform(lowest, kept)
+        def tagged(gram: list[Column], place: Column) -> Column:
+            return F.xxhash64(*gram).bitwiseAND(~low_half).bitwiseOR(place)
+
+        def lowest(tags: list[Column], _: Column) -> Column:
+            return F.least(*tags) if len(tags) > 1 else tags[0]
+
+        def kept(place: Column) -> Column:
+            fingerprint = F.xxhash64(*window_at(hashes, place, self.gram)).alias("fingerprint")
+            return F.struct(fingerprint, F.lit(self.gram).alias("gram"), place.alias("place"))
+
+        minima = F.array_distinct(sliding(sliding(hashes, self.gram, tagged), self.stride, lowest))
+        places = F.transform(minima, lambda tag: tag.bitwiseAND(low_half).cast("int"))
+        return F.transform(places, kept)
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -100,6 +99,13 @@ def _words(rows: DataFrame) -> Column:
     return matches(lower_ascii(text_of(rows)), _WORD)
 
 
+def _winnowed(words: Column, schemes: list[_Scheme]) -> Column:
+    return bind(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        lambda hashes: F.concat(*(scheme.fingerprints(hashes) for scheme in schemes)),
+    )
+
+
 def _overlaps(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
     """The ``spans`` and ``item_ids`` of each contaminated row ``key``."""
     if not 1 <= gram <= window:
@@ -142,7 +148,7 @@ def _index(items: DataFrame, window: int, gram: int) -> tuple[list[_Scheme], Dat
     words = F.col("words")
     index = stacked(
         worded.where(F.col("scheme") == scheme.gram).select(
-            "item_id", "needed", F.inline(_in_context(words, scheme.fingerprints(words), window))
+            "item_id", "needed", F.inline(_in_context(words, _winnowed(words, [scheme]), window))
         )
         for scheme in schemes
     )
@@ -154,12 +160,9 @@ def _hits(docs: DataFrame, schemes: list[_Scheme], index: DataFrame) -> DataFram
     wanted = index.select("fingerprint").distinct()
     if index.count() <= MAX_BROADCAST_FINGERPRINTS:
         wanted = F.broadcast(wanted)
-    kept = bind(
-        _words(docs), lambda words: F.concat(*(scheme.fingerprints(words) for scheme in schemes))
-    )
     return (
         docs.select(row_key(docs).alias("key"), "text")
-        .select("key", F.inline(kept))
+        .select("key", F.inline(_winnowed(_words(docs), schemes)))
         .join(wanted, "fingerprint", "left_semi")
         .groupBy("key")
         .agg(F.collect_set(F.struct("fingerprint", "gram", "place")).alias("hits"))
@@ -167,12 +170,11 @@ def _hits(docs: DataFrame, schemes: list[_Scheme], index: DataFrame) -> DataFram
 
 
 def _in_context(words: Column, fingerprints: Column, window: int) -> Column:
-    """Give each fingerprint as many words ``ahead`` and ``behind`` as a window with it can hold."""
+    """Give each fingerprint the words ``ahead`` of and ``behind`` its place, nearest first."""
 
     def surround(found: Column) -> Column:
-        reach = F.least(found.place, window - found.gram)
-        behind = F.reverse(F.slice(words, found.place - reach + 1, reach))
-        ahead = F.slice(words, found.place + 1, window)
+        behind = F.array(*reversed(window_at(words, found.place - window, window)))
+        ahead = F.array(*window_at(words, found.place, window))
         return found.withField("ahead", ahead).withField("behind", behind)
 
     return F.transform(fingerprints, surround)
@@ -182,7 +184,7 @@ def _extended(hits: DataFrame, index: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` word of each hit that extends to a whole window of its item."""
 
     def agreeing(side: str) -> Column:
-        same = F.zip_with(hits[side], index[side], lambda ours, theirs: ours.eqNullSafe(theirs))
+        same = F.zip_with(hits[side], index[side], lambda a, b: (a == b).eqNullSafe(True))
         return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
     return (

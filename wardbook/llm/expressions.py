@@ -45,17 +45,25 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
-def sliding(items: Column, width: int, summary: Callable[[Column, Column], Column]) -> Column:
+def sliding(items: Column, width: int, summary: Callable[[list[Column], Column], Column]) -> Column:
     """``summary(window, start)`` of each ``width`` consecutive items; none if there are fewer."""
     return bind(
         items,
         lambda held: F.transform(
             F.slice(held, 1, F.greatest(F.size(held) - width + 1, F.lit(0))),
-            lambda _, start: summary(F.slice(held, start + 1, width), start),
+            lambda _, start: summary(window_at(held, start, width), start),
         ),
     )
 
 
+def window_at(items: Column, start: Column, width: int) -> list[Column]:
+    """``width`` items from place ``start`` on, with nulls beyond either end of the array.
+
+    ``slice`` takes time in proportion to the whole array, which would make long texts quadratic.
+    """
+    return [F.get(items, start + offset) for offset in range(width)]
+
+
 def merged_spans(spans: Column) -> Column:
     """Join those ``(start, end)`` spans that touch or overlap. None may lie inside another."""
 

@@ -201,17 +201,18 @@ def _repeated_words(words: Column) -> Column:
         passage = ordered[place].passage
         return passage.isin(F.get(ordered, place - 1).passage, F.get(ordered, place + 1).passage)
 
-    def located(window: Column, start: Column) -> Column:
+    def located(window: list[Column], start: Column) -> Column:
         span = F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("end"))
-        return F.struct(F.array_join(window, " ").alias("passage"), span.alias("span"))
+        return F.struct(F.concat_ws(" ", *window).alias("passage"), span.alias("span"))
 
     repeated = bind(
         F.sort_array(sliding(words, REPEAT_WINDOW, located)),
         lambda ordered: F.filter(ordered, lambda _, place: has_twin(ordered, place))["span"],
     )
     # Windows with different hashes differ, which spares most texts the sort.
+    hashed = F.transform(words, lambda word: F.xxhash64(word))
     all_differ = bind(
-        sliding(words, REPEAT_WINDOW, lambda window, _: F.xxhash64(window)),
+        sliding(hashed, REPEAT_WINDOW, lambda window, _: F.xxhash64(*window)),
         lambda hashes: F.size(F.array_distinct(hashes)) == F.size(hashes),
     )
     return F.when(all_differ, 0).otherwise(covered(merged_spans(repeated)))
