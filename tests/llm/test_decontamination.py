@@ -82,7 +82,8 @@ def test_an_empty_side(spark, rows, items):
 
 
 def test_only_contaminated_rows_go(spark):
-    docs = documents(spark, [(1, "a leaked answer"), (1, "clean"), (None, "Leaked, answer"), (2, None)])
+    rows = [(1, "a leaked answer"), (1, "clean"), (None, "Leaked, answer"), (2, None)]
+    docs = documents(spark, rows)
     kept = decontamination.drop_contaminated(docs, benchmark(spark, [(1, "leaked answer")]))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(1, "clean"), (2, None)])

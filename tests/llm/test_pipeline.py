@@ -23,7 +23,8 @@ def through_stages(spark, docs, data_dir):
 
 def test_every_stage_takes_effect(spark, sample_dir):
     *cleaned, mix = through_stages(spark, queries.documents(spark, sample_dir), sample_dir)
-    raw, civil, unique, fair, private = (dict(d.select("doc_id", "text").collect()) for d in cleaned)
+    texts = (dict(docs.select("doc_id", "text").collect()) for docs in cleaned)
+    raw, civil, unique, fair, private = texts
 
     labels = stored(sample_dir, "labels", "doc_id", "toxic")
     assert sum((doc_id in civil) == bool(toxic) for doc_id, toxic in labels) < 0.02 * len(labels)

@@ -60,8 +60,8 @@ def test_merging_orders_the_suffixes_and_finds_their_common_prefixes(shards, dep
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    rows = stored(sample_dir, "documents", "doc_id", "text")
-    expected = [(*sizes, len(spans), digest(kept)) for *sizes, spans, kept in by_counting(rows, 200)]
+    counted = by_counting(stored(sample_dir, "documents", "doc_id", "text"), 200)
+    expected = [(*sizes, len(spans), digest(kept)) for *sizes, spans, kept in counted]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 

@@ -73,7 +73,8 @@ def test_an_empty_corpus(spark):
 
 
 def test_the_label_model_sees_through_a_voter_that_repeats_another():
-    dice, rates = np.random.default_rng(0), np.array([[0.05, 0.02, 0.1, 0.03], [0.8, 0.6, 0.7, 0.5]])
+    dice = np.random.default_rng(0)
+    rates = np.array([[0.05, 0.02, 0.1, 0.03], [0.8, 0.6, 0.7, 0.5]])
     truth = (dice.random(40_000) < 0.2).astype(int)
     votes = (dice.random((len(truth), 4)) < rates[truth]).astype(int)
     patterns, counts = np.unique(votes[:, [0, 1, 2, 3, 2]], axis=0, return_counts=True)

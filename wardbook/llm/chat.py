@@ -111,7 +111,9 @@ def segments(turns: DataFrame, template: Template = BRACKETS) -> DataFrame:
     role and then text, and repeated rows are all kept.
     """
     role, spoken = F.col("role"), escape(F.col("text"), template)
-    named = F.concat(F.lit(template.other.opening), escape(role, template), F.lit(template.name_end))
+    named = F.concat(
+        F.lit(template.other.opening), escape(role, template), F.lit(template.name_end)
+    )
 
     def three(opening: Column, spec: Role) -> Column:
         parts = [

@@ -101,7 +101,9 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
 
-def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+def _components(
+    nodes: DataFrame, docs: DataFrame, similarity: Similarity, folder: str
+) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -124,8 +126,8 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity, folde
 
     members = _bucket_members(nodes, folder)
     crowded = members.where("blocks > 1")
-    candidates = nodes.select("node", "key", "bands", "signature").join(members, "node", "left_semi")
-    candidates = settle(candidates, folder)
+    sketches = nodes.select("node", "key", "bands", "signature")
+    candidates = settle(sketches.join(members, "node", "left_semi"), folder)
     plausible = screened(_seats_within_blocks(members))
 
     # The corpus is consulted once, for every text that either pass over the tiles may need.

@@ -47,6 +47,7 @@ _ALPHABETS = (string.digits, *_SMALL_LETTERS, *(letters.upper() for letters in _
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,8 @@ def _digits(value: Column) -> Column:
 
 
 def _permuted_digits(value: Column, permute: Permute) -> Column:
-    return _refill(value, r"\d", permute(_digits(value), F.array_repeat(F.lit(10), F.length(value))))
+    radices = F.array_repeat(F.lit(10), F.length(value))
+    return _refill(value, r"\d", permute(_digits(value), radices))
 
 
 def _luhn_remainder(value: Column) -> Column:
@@ -226,11 +228,7 @@ def _hex_secret(value: Column, permute: Permute) -> Column:
 
 # Where two formats match at the same place, the earlier wins.
 FORMATS = (
-    Format(
-        "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,63}}",
-        _email,
-    ),
+    Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}{{1,256}}+@{_DOMAIN}", _email),
     Format(
         "secret",
         r"(?<!\p{XDigit})(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\p{XDigit})",
@@ -315,7 +313,7 @@ def _by_format(
 def _rewritten(docs: DataFrame, key: str, formats: Sequence[Format], *, inverse: bool) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
-    # A literal would show up in the physical plan, and so in Spark's logs; a subquery's value won't.
+    # Unlike a literal, a subquery's value stays out of the physical plan that Spark logs.
     digest = hashlib.sha256(key.encode()).hexdigest()
     secret = docs.sparkSession.sql("VALUES (:digest)", {"digest": digest}).scalar()
     held, text, pattern = f"key_{uuid4().hex}", F.col("text"), _any_of(formats)

@@ -201,7 +201,8 @@ def _repeated_runs(shards: pa.Table, window: int) -> pa.Table:
     keys, lengths, copies = (
         shards[name].combine_chunks().flatten() for name in ("keys", "lengths", "copies")
     )
-    symbols = [np.frombuffer(held, burrows_wheeler.SYMBOL) for held in shards["symbols"].to_pylist()]
+    stored = shards["symbols"].to_pylist()
+    symbols = [np.frombuffer(held, burrows_wheeler.SYMBOL) for held in stored]
     merged = burrows_wheeler.Merged(symbols, window)
     piece, remaining = merged.locate()
     whole = remaining >= window

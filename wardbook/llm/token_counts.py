@@ -209,7 +209,7 @@ class PrefixCounter:
         return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
 
     def _solve(self, data: bytes, last: list[int], counts: list[int]) -> tuple[list, list]:
-        """Extend the ``last`` token and the count of each prefix solved so far to all of ``data``."""
+        """Extend each prefix's ``last`` token and count, as solved so far, to all of ``data``."""
         token_of, stay_apart = self._tokens.get, self._stay_apart
         for end in range(len(last), len(data) + 1):
             start = end - 1
