@@ -141,4 +141,5 @@ def test_any_text_gives_the_records_and_line_numbers_of_the_csv_module(
 
 def test_a_lone_carriage_return_is_text(spark, tmp_path):
     (tmp_path / "file.csv").write_bytes(b'a,b\nx\ry,"p\rq"\r\n')
-    assert listed(csv_reading.read(spark, [str(tmp_path)], ["a", "b"]), "a", "b") == [("x\ry", "p\rq")]
+    found = csv_reading.read(spark, [str(tmp_path)], ["a", "b"])
+    assert listed(found, "a", "b") == [("x\ry", "p\rq")]

@@ -64,17 +64,19 @@ def test_the_null_patient_and_a_hot_hospital_are_split(spark, folder_of, as_if_l
         return str(number % 500) if number % 2 else hot
 
     stays = [
-        stay(f"A{n}", patient_id=owner(n, None), hospital_id=owner(n // 2, "0")) for n in range(8_000)
+        stay(f"A{n}", patient_id=owner(n, None), hospital_id=owner(n // 2, "0"))
+        for n in range(8_000)
     ]
     keys = list(map(str, range(500)))
-    read = folder_of(admissions=stays, patients=map(patient, keys), hospitals=map(hospital, keys)).read
+    folder = folder_of(admissions=stays, patients=map(patient, keys), hospitals=map(hospital, keys))
+    staging = cleaning.Staging(lambda name: folder.read(name).repartition(4))
     scaled_down = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with conditions.settings(spark, scaled_down):
-        enriched = features.enriched_admissions(cleaning.Staging(lambda n: read(n).repartition(4)))
+        enriched = features.enriched_admissions(staging)
         assert len(enriched.collect()) == len(stays)
         enriched.explain()
     assert re.search(rf"Join\(skew=true\) \[{key}", capsys.readouterr().out)

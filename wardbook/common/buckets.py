@@ -12,7 +12,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 @contextmanager
@@ -44,7 +43,7 @@ def holding(keys: DataFrame, buckets: int) -> list[int]:
 
 
 def read(spark: SparkSession, definition: str, only: Collection[int] | None = None) -> DataFrame:
-    """Scan the folder that a table ``definition`` describes, or open ``only`` some buckets of it."""
+    """Scan the folder that a table ``definition`` describes, or ``only`` some of its buckets."""
     with _catalog_entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} {definition}")
         rows = spark.table(name)

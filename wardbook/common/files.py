@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_SIZE_AND_TIME = re.compile(r"; (?:length|modification_time)=\d+")
+
 
 class Files:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
@@ -49,7 +51,7 @@ class Files:
     def stamp(self, path: str) -> str:
         """A text that changes whenever the file, or any file in the folder, is written again."""
         entries = self._as_text(self._fs.listStatus(self._path(path)))
-        facts = sorted(re.findall(r"; (?:length|modification_time)=\d+", entry) for entry in entries)
+        facts = sorted(map(_SIZE_AND_TIME.findall, entries))
         return sha256(repr(facts).encode()).hexdigest()[:16]
 
     def lines(self, path: str) -> Iterator[str]:

@@ -76,8 +76,8 @@ def pairs_in_crowds(rows: DataFrame, key: Sequence[str], min_rows: int) -> int:
 
 
 def _crowds(rows: DataFrame, key: Sequence[str], min_rows: int) -> DataFrame:
-    """The ``hashed`` keys without nulls that a sample finds that often, and their likely ``size``."""
+    """The ``hashed`` keys without nulls that a sample finds that often, and their ``size``."""
     share = min(1.0, _SIGHTINGS / min_rows)
     probed = rows.select(*key).dropna().sample(share, seed=0)
-    sizes = probed.groupBy(F.xxhash64(*key).alias("hashed")).agg((F.count("*") / share).alias("size"))
-    return sizes.where(F.col("size") > min_rows)
+    sightings = probed.groupBy(F.xxhash64(*key).alias("hashed")).count()
+    return sightings.withColumn("size", F.col("count") / share).where(F.col("size") > min_rows)

@@ -66,7 +66,7 @@ def _first_match(cases: Mapping[str, str], otherwise: str) -> str:
 
 def icd_chapter(code: str) -> str:
     """SQL for the chapter of a cleaned diagnosis code, which is given as SQL too."""
-    pairs = (f"'{letter}', '{name}'" for name, letters in ICD_CHAPTERS.items() for letter in letters)
+    pairs = (f"'{first}', '{name}'" for name, letters in ICD_CHAPTERS.items() for first in letters)
     return f"coalesce(map({', '.join(pairs)})[left({code}, 1)], 'Other')"
 
 

@@ -35,4 +35,5 @@ def _with_upper_case_initials(spaced: str) -> str:
     """
     shielded = f"initcap(regexp_replace({spaced}, '(?<![^ ])[{_IRREGULAR}]', '_$0'))"
     spellings = "".join(f"|{letter}{letter.upper()}" for letter in _IRREGULAR)
-    return rf"regexp_replace({shielded} || '{spellings}', r'(?s)_(\S)(?=.*\|\1([^|]+))|\|\S.*', '$2')"
+    initial_or_list = r"(?s)_(\S)(?=.*\|\1([^|]+))|\|\S.*"
+    return f"regexp_replace({shielded} || '{spellings}', r'{initial_or_list}', '$2')"

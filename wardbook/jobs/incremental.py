@@ -76,7 +76,8 @@ def _records_of(warehouse: Warehouse, touched: DataFrame, folder: str) -> dict[s
         stays = stays.join(touched, "patient_id", "left_semi")
     else:
         valid = warehouse.read("patients").where(cleaning.has_valid_age())
-        stays = stays.join(valid.join(touched, "patient_id", "left_anti"), "patient_id", "left_anti")
+        untouched = valid.join(touched, "patient_id", "left_anti")
+        stays = stays.join(untouched, "patient_id", "left_anti")
     stays = materialize(stays, folder)
     return {
         "patients": touched.where("record IS NOT NULL").select("record.*"),

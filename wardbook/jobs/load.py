@@ -209,7 +209,7 @@ class _Pass:
         batches = self._batches[name].only(day for day in self._days if day not in done)
         self._warehouse.stored(name).tidy()
         lines = batches.lines(self._warehouse.spark)
-        reason = F.when(F.col("odd_header"), ODD_HEADER).otherwise(checks.first_reason(batches.spec))
+        reason = F.when(lines.odd_header, ODD_HEADER).otherwise(checks.first_reason(batches.spec))
         return materialize(upsert.typed(lines.withColumn("reason", reason), batches.spec), folder)
 
     def _draft(self, name: str, lines: DataFrame, outcomes: Sequence[Outcome]) -> Manifest | None:

@@ -33,7 +33,7 @@ _MONTH_KEY = "date_format(admit_date, 'yyyy-MM')"
 
 @dataclass(frozen=True)
 class Cleaning:
-    """Keeps the rows that have their key and meet ``condition``, with ``columns`` replaced or added.
+    """Keeps the keyed rows that meet ``condition``, with ``columns`` replaced or added.
 
     The rules are SQL on the stored columns, so that they serve DataFrames and catalog views alike.
     """
@@ -56,7 +56,7 @@ class Cleaning:
     @property
     def _selected(self) -> list[str]:
         names = dict.fromkeys([*self.spec.columns, *self.columns, "loaded_at"])
-        return [f"{self.columns[name]} AS {name}" if name in self.columns else name for name in names]
+        return [f"{self.columns[n]} AS {n}" if n in self.columns else n for n in names]
 
 
 clean_hospitals = Cleaning(

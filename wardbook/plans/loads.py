@@ -170,7 +170,7 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that another session finds by name: once published, after a load, after a rebuild."""
+    """The rows that another session finds by name: at first, after a load and after a rebuild."""
     folder = TableFolder(spark, data_dir)
     warehouse = scratch_warehouse(folder)
     names = publish.publish_catalog(warehouse)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.common.scratch import materialize
@@ -77,7 +77,8 @@ def read(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> D
     if not (lines := scan(whole=False)).isEmpty():
         pieces = pieces.union(_cut_into_pieces(lines))
     cells = ", ".join(f"`{name}` string" for name in columns)
-    return pieces.mapInArrow(parse, f"source_file string, source_line long, in_header long, {cells}")
+    origin = "source_file string, source_line long, in_header long"
+    return pieces.mapInArrow(parse, f"{origin}, {cells}")
 
 
 def header_of(lines: Iterable[str]) -> list[str]:
@@ -160,7 +161,8 @@ def _cut_into_pieces(lines: DataFrame) -> DataFrame:
     chunks = chunks.select(*_CHUNK, "lines").join(measured(_whole_records(chunks)), _CHUNK)
 
     def lines_between(start: str, end: str) -> str:
-        return rf"array_join(CAST(slice(lines, {start} + 1, {end} - {start}) AS ARRAY<STRING>), '\n')"
+        chosen = f"slice(lines, {start} + 1, {end} - {start})"
+        return rf"array_join(CAST({chosen} AS ARRAY<STRING>), '\n')"
 
     bodies = chunks.where("start < end").selectExpr(
         "source_file", "header", "before + start", f"binary({lines_between('start', 'end')})"
@@ -189,7 +191,7 @@ def _whole_records(chunks: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("source_file").orderBy("split", "part")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
 
-    def total(value: str) -> F.Column:
+    def total(value: str) -> Column:
         return F.zeroifnull(F.sum(F.expr(f"bigint({value})")).over(earlier))
 
     # A chunk either ends in the same state however it starts, or keeps or flips the state.

@@ -115,7 +115,7 @@ class Deliveries:
     def batches(self, spec: TableSpec, day: date) -> Batches:
         """One day's file of a table, with the fields that the header of its first part names."""
         files, path = Files(self.spark, self.folders[day]), self.path(day, spec)
-        parts = [f"{path}/{name}" for name in files.names(path)] if files.is_folder(path) else [path]
+        parts = [f"{path}/{n}" for n in files.names(path)] if files.is_folder(path) else [path]
         headers = (csv_reading.header_of(files.lines(part)) for part in parts)
         named = frozenset(spec.columns).intersection(next(filter(None, headers), ()))
         return Batches(spec.supplied_by(named), named, {day: path})
@@ -134,7 +134,7 @@ class Deliveries:
             raise MissingFiles(f"missing from the delivery: {', '.join(missing)}")
 
     def grouped(self, specs: Sequence[TableSpec], max_days: int) -> Iterator[list[Batches]]:
-        """The tables' batches, oldest first, in runs of days in which no file changes its fields."""
+        """The tables' batches, oldest first, in runs of days that supply the same fields."""
         by_day = side_by_side(self.spark, lambda d: [self.batches(s, d) for s in specs], self.days)
         for _, run in groupby(self.days, lambda day: [own.named for own in by_day[day]]):
             for days in batched(run, max_days):

@@ -268,7 +268,9 @@ class Table:
         lacks_key = self._null_keys and _STORAGE_KEY not in rows.columns
         return rows.selectExpr("*", self._storage_key) if lacks_key else rows
 
-    def _overlaid(self, manifest: Manifest, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+    def _overlaid(
+        self, manifest: Manifest, base: DataFrame, changes: DataFrame | None
+    ) -> DataFrame:
         columns = self._schema(manifest).names
         if changes is None:
             return base.drop(_STORAGE_KEY) if self._null_keys else base
