@@ -65,6 +65,14 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert_rows(near_duplicates.group_near_copies(documents(spark, rows)), expected)
 
 
+def test_texts_that_share_only_boilerplate_are_set_aside(spark):
+    dice = Random(18)
+    boilerplate = prose(dice, 84)
+    rows = [(own, " ".join(boilerplate + prose(dice, own))) for own in (0, 20, 21, 60)]
+    crowd = documents(spark, rows).selectExpr("doc_id AS node", "text")
+    assert_rows(near_duplicates._unlinkable(crowd, Similarity()).select("node"), [(21,), (60,)])
+
+
 def test_one_row_of_each_group_stays(spark):
     words = prose(Random(8), 100)
     text, near = " ".join(words), " ".join(words[1:])

@@ -86,6 +86,11 @@ class Similarity:
         """The exact test, on the sizes of two sets and of their intersection."""
         return 100 * shared >= self.percent * (one_size + other_size - shared)
 
+    def hashed_sets(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's distinct shingles."""
+        shingles = Shingles(texts, self.shingle_words)
+        return pa.ListArray.from_arrays(shingles.offsets, shingles.hashes().view(np.int64))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's ``SKETCH``. Texts with the same set of shingles share a ``digest``."""
         shingles = Shingles(texts, self.shingle_words)

@@ -8,8 +8,9 @@ Pairs exist only inside a task, within a *tile* of a few hundred nodes of one bu
    other links have already connected them, so a tile emits fewer links than it has nodes.
 
 A bucket too large for one tile is first cut into blocks in two different ways, which connects a
-crowd of near copies with linear work. Whatever is then still outside the bucket's largest group
-meets every other node, block against block. So no candidate pair is left out.
+crowd of near copies with linear work. Nodes with too much text of their own for any link, as most
+that merely share boilerplate have, are then set aside. Whatever else is still outside the bucket's
+largest group meets every other node, block against block. So no possible link is left out.
 """
 
 from __future__ import annotations
@@ -137,7 +138,9 @@ def _components(
     components = connected(links)
     if crowded.isEmpty():
         return components
-    seats = _seats_across_blocks(crowded.join(components, "node", "left"), folder)
+    crowd = candidates.join(crowded, "node", "left_semi").join(texts, "key")
+    linkable = crowded.join(_unlinkable(crowd, similarity), "node", "left_anti")
+    seats = _seats_across_blocks(linkable.join(components, "node", "left"), folder)
     further = verified(screened(seats))
     return components if further.isEmpty() else connected(links.union(further))
 
@@ -179,6 +182,21 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _unlinkable(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that shares too few of its shingles even with all the others together."""
+    return (
+        crowd.withColumn("shingles", per_text(similarity.hashed_sets, "array<long>")("text"))
+        .selectExpr("node", "size(shingles) AS size", "shingles")
+        .select("node", "size", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*map(F.expr, ("count(*) AS holders", "min(node) AS node", "min(size) AS size")))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(f"100 * (size - count) < {similarity.percent}L * size")
+    )
+
+
 def _seats_across_blocks(members: DataFrame, folder: str) -> DataFrame:
     """Seat each block of strays, the nodes outside a bucket's largest group, with every block."""
     members = settle(members, folder)
