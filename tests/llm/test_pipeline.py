@@ -48,6 +48,8 @@ def test_every_stage_takes_effect(spark, sample_dir):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows(spark, sample_dir, rows):
+    # Negative ids keep clear of those that the sample's labels speak of.
+    rows = [(doc_id and -doc_id, text) for doc_id, text in rows]
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS source")
     mix = through_stages(spark, docs, sample_dir)[-1]
     assert_rows(mix.select("doc_id", "text"), set(rows))

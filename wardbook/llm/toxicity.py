@@ -37,6 +37,9 @@ _FOLDS = 5
 _LIKELY, _SURE = 0.35, 0.7
 _WILSON_Z = 2.0
 
+# A cue is a feature of the classifier if that share is this many times that of all labels.
+_LEANING = 2.0
+
 # A lexicon is dense in a text that has two of its cues, and one in this many words.
 _DENSE_WORDS = 200
 
@@ -159,15 +162,16 @@ def fit(
             .groupBy("doc_id")
             .agg(F.max("label").alias("label"))
         )
-        sample = _sample(settle(verdicts, folder), "doc_id", max_labels)
+        sample = settle(_sample(verdicts, "doc_id", max_labels), folder)
+        base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
         rows = docs.select(
             "doc_id",
             row_key(docs).alias("key"),
             text_of(docs).alias("text"),
             # Copies share a fold, or they would vouch for each other.
             F.pmod(F.xxhash64(text_of(docs)), F.lit(_FOLDS)).cast("int").alias("fold"),
-        ).join(F.broadcast(settle(sample, folder)), "doc_id", "left")
-        voters = _mine_voters(rows.dropna(subset="label"), max_cues)
+        ).join(F.broadcast(sample), "doc_id", "left")
+        voters = _mine_voters(rows.dropna(subset="label"), base_rate, max_cues)
         voted = settle(_vote(rows, voters), folder)
         patterns = voted.groupBy("votes", "label").count().toArrow()
         unlabelled = _sample(voted.where(F.col("label") == UNKNOWN), "key", max_unlabelled)
@@ -194,7 +198,7 @@ def _sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
 
 
-def _mine_voters(labelled: DataFrame, max_cues: int) -> Voters:
+def _mine_voters(labelled: DataFrame, base_rate: float, max_cues: int) -> Voters:
     """The built-in lexicons, and those that the labels support with each fold left out."""
 
     def cues_of(texts: pa.Array) -> pa.Array:
@@ -219,17 +223,18 @@ def _mine_voters(labelled: DataFrame, max_cues: int) -> Voters:
     counts = _document_counts(labelled, candidates)
     clean, toxic = counts.sum(axis=1, keepdims=True) - counts
     precision = _wilson_lower_bound(toxic, clean + toxic)
-    # Where most labelled documents are toxic, a cue has to beat that share too.
-    base_rate = toxic.max(axis=1, keepdims=True) / (clean + toxic).max(initial=1)
     is_stem = pc.ends_with(candidates, STEM_MARK).to_numpy(zero_copy_only=False)
     lexicons = [np.tile(pc.is_in(candidates, words), (_FOLDS, 1)) for words in built_in]
+    # Where many labelled documents are toxic, a cue has to beat that share by far.
     lexicons += [
         (is_stem == stems) & (precision >= np.maximum(least, np.sqrt(base_rate)))
         for stems in (False, True)
         for least in (_LIKELY, _SURE)
     ]
     members = np.stack(lexicons, axis=1)
-    used = members.any(axis=(0, 1))
+    # The classifier also gets the cues that lean towards toxic but are too weak to vote.
+    leaning = _wilson_lower_bound(counts[1].sum(axis=0), counts.sum(axis=(0, 1)))
+    used = members.any(axis=(0, 1)) | (leaning > _LEANING * base_rate)
     return Voters(candidates.filter(used), members[:, :, used])
 
 
