@@ -175,7 +175,8 @@ def fit(
         voted = settle(_vote(rows, voters), folder)
         patterns = voted.groupBy("votes", "label").count().toArrow()
         unlabelled = _sample(voted.where(F.col("label") == UNKNOWN), "key", max_unlabelled)
-        examples = voted.where(F.col("label") != UNKNOWN).union(unlabelled).toArrow().sort_by("key")
+        labelled = _sample(voted.where(F.col("label") != UNKNOWN), "key", max_labels)
+        examples = pa.concat_tables([labelled.toArrow(), unlabelled.toArrow()])
 
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     generative = label_model.fit_anchored(
