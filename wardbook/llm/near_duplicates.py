@@ -25,7 +25,7 @@ from wardbook.common.scratch import working_folder
 from wardbook.llm.batches import changes, per_text
 from wardbook.llm.expressions import row_key, text_of
 from wardbook.llm.minhash import SKETCH, Shingles, Similarity
-from wardbook.llm.steps import keyed_texts, settle, without_rows
+from wardbook.llm.steps import keyed_texts, picked, settle, without_rows
 
 # A block aims at no more than this many nodes and bytes of text. A tile is one or two blocks.
 BLOCK_NODES = 256
@@ -117,7 +117,7 @@ def _components(
         seated = seats.join(candidates, "node")
         return settle(seated.groupBy(*_TILE).applyInArrow(screen, seated.schema), folder)
 
-    def verified(plausible: DataFrame) -> DataFrame:
+    def verified(plausible: DataFrame, texts: DataFrame) -> DataFrame:
         tiles = plausible.join(texts, "key").groupBy(*_TILE)
         return settle(tiles.applyInArrow(verify, "source long, target long"), folder)
 
@@ -128,20 +128,21 @@ def _components(
     members = _bucket_members(nodes, folder)
     crowded = members.where("blocks > 1")
     sketches = nodes.select("node", "key", "bands", "signature")
-    candidates = settle(sketches.join(members, "node", "left_semi"), folder)
+    candidates = settle(picked(sketches, members, "node"), folder)
     plausible = screened(_seats_within_blocks(members))
 
     # The corpus is consulted once, for every text that either pass over the tiles may need.
-    wanted = plausible.select("key").union(candidates.join(crowded, "node").select("key"))
+    crowd = picked(candidates, crowded, "node").select("node", "key")
+    wanted = plausible.select("key").union(crowd.select("key"))
     texts = settle(keyed_texts(docs, settle(wanted.distinct(), folder)).distinct(), folder)
-    links = verified(plausible)
+    links = verified(plausible, texts)
     components = connected(links)
     if crowded.isEmpty():
         return components
-    crowd = candidates.join(crowded, "node", "left_semi").join(texts, "key")
+    crowd = settle(crowd.join(picked(texts, crowd, "key"), "key"), folder)
     linkable = crowded.join(_unlinkable(crowd, similarity), "node", "left_anti")
     seats = _seats_across_blocks(linkable.join(components, "node", "left"), folder)
-    further = verified(screened(seats))
+    further = verified(screened(seats), crowd.drop("node"))
     return components if further.isEmpty() else connected(links.union(further))
 
 
@@ -153,7 +154,7 @@ def _bucket_members(nodes: DataFrame, folder: str) -> DataFrame:
     """The nodes of each bucket that has several. Of buckets with equal members, the first stays."""
     banded = nodes.select("node", "bytes", F.posexplode("bands").alias("band", "bucket"))
     shared = settle(banded.groupBy("bucket").count().where("count > 1"), folder)
-    members = settle(banded.join(shared, "bucket", "left_semi"), folder)
+    members = settle(picked(banded, shared, "bucket"), folder)
     buckets = (
         members.groupBy("bucket", "band")
         .agg(

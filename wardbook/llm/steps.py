@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wardbook.common.scratch import materialize
 from wardbook.llm.expressions import row_key, text_of
 
-# Up to this many row keys, of 16 bytes each, are broadcast. For more, the texts are shuffled.
+# Up to this many keys, of at most 16 bytes each, are broadcast. For more, the rows are shuffled.
 MAX_BROADCAST_KEYS = 500_000
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,18 +27,23 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
         settings.set(_CLEAN_UP, before)
 
 
+def picked(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose fixed-width ``key`` occurs in the stored table ``chosen``."""
+    return rows.join(_keys(chosen, key), key, "left_semi")
+
+
 def keyed_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``key`` and ``text`` of the rows whose ``row_key`` is a ``key`` of ``chosen``."""
     texts = docs.select(row_key(docs).alias("key"), text_of(docs).alias("text"))
-    return texts.join(_keys(chosen), "key", "left_semi")
+    return picked(texts, chosen, "key")
 
 
 def without_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` is not a ``key`` of ``chosen``."""
-    keys = _keys(chosen)
+    keys = _keys(chosen, "key")
     return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
 
 
-def _keys(chosen: DataFrame) -> DataFrame:
-    keys = chosen.select("key")
+def _keys(chosen: DataFrame, key: str) -> DataFrame:
+    keys = chosen.select(key)
     return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
