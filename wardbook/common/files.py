@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import closing
 from hashlib import sha256
@@ -10,8 +9,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_SIZE_AND_TIME = re.compile(r"; (?:length|modification_time)=\d+")
-
 
 class Files:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
@@ -44,14 +41,17 @@ class Files:
         if not self.exists(folder):
             return []
         hadoop = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        paths = self._as_text(hadoop.stat2Paths(self._fs.listStatus(self._path(folder))))
-        names = (path.rpartition("/")[2] for path in paths)
+        paths = hadoop.stat2Paths(self._fs.listStatus(self._path(folder)))
+        # Joined in the JVM, they come over in one call however many there are.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def stamp(self, path: str) -> str:
         """A text that changes whenever the file, or any file in the folder, is written again."""
-        entries = self._as_text(self._fs.listStatus(self._path(path)))
-        facts = sorted(map(_SIZE_AND_TIME.findall, entries))
+        entries = self._fs.listStatus(self._path(path))
+        parts = (entries[place] for place in range(len(entries)))
+        facts = sorted((part.getLen(), part.getModificationTime()) for part in parts)
         return sha256(repr(facts).encode()).hexdigest()[:16]
 
     def lines(self, path: str) -> Iterator[str]:
@@ -98,11 +98,6 @@ class Files:
         self._fs.deleteOnExit(folder)
         return Owned(path, self._fs, folder)
 
-    def _as_text(self, java_array) -> list[str]:
-        """The elements as text, in one call to the JVM however many there are."""
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
-        return joined.split("\0") if joined else []
-
 
 class Owned:
     """A file or folder that this process created, and so may touch and remove."""

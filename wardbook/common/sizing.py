@@ -45,13 +45,17 @@ def spread(rows: DataFrame, *key: str, growing_to: int = 0) -> DataFrame:
     Adaptive execution would merge the partitions by their size before that step. So their number
     is fixed: by the files that the rows come from, and at least one for each core.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    relations = (leaves.apply(number) for number in range(leaves.size()))
-    scanned = sum(
-        leaf.relation().sizeInBytes() for leaf in relations if leaf.nodeName() == "LogicalRelation"
-    )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, scanned // SPREAD_BYTES, growing_to // SPREAD_ROWS), *key)
+    spark, scanned = rows.sparkSession, _scanned_bytes(rows)
+    by_input = spark._jconf.numShufflePartitions() if scanned is None else scanned // SPREAD_BYTES
+    count = max(spark.sparkContext.defaultParallelism, by_input, growing_to // SPREAD_ROWS)
+    return rows.repartition(count, *key)
+
+
+def _scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that ``rows`` come from; None if one, as over JDBC, doesn't tell."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return total if total < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
 
 def hot_keys(rows: DataFrame, key: str, max_rows: int) -> Column | None:

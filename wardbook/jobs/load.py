@@ -72,7 +72,8 @@ def load(
         waiting = deliveries.only(unlogged | _unsettled_days(deliveries.days, specs, settled))
         for attempt in _passes(warehouse, waiting, specs, settled):
             attempt.run(skip_after_refusal, stop_before)
-        return [_noting_change(deliveries, outcome) for outcome in history.outcomes(warehouse)]
+        earlier = {outcome: _noting_change(deliveries, outcome) for outcome in settled}
+        return [earlier.get(outcome, outcome) for outcome in history.outcomes(warehouse)]
 
 
 class Reloaded(NamedTuple):
