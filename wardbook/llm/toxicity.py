@@ -37,8 +37,10 @@ _FOLDS = 5
 _LIKELY, _SURE = 0.35, 0.7
 _WILSON_Z = 2.0
 
-# A cue is a feature of the classifier if that share is this many times that of all labels.
+# A cue is a feature of the classifier if that share is this many times that of all labels, and if
+# it isn't so rare next to the commonest cue that chance would explain it.
 _LEANING = 2.0
+_MIN_SUPPORT = 0.01
 
 # A lexicon is dense in a text that has two of its cues, and one in this many words.
 _DENSE_WORDS = 200
@@ -234,8 +236,9 @@ def _mine_voters(labelled: DataFrame, base_rate: float, max_cues: int) -> Voters
     ]
     members = np.stack(lexicons, axis=1)
     # The classifier also gets the cues that lean towards toxic but are too weak to vote.
-    leaning = _wilson_lower_bound(counts[1].sum(axis=0), counts.sum(axis=(0, 1)))
-    used = members.any(axis=(0, 1)) | (leaning > _LEANING * base_rate)
+    support = counts[1].sum(axis=0)
+    leans = _wilson_lower_bound(support, counts.sum(axis=(0, 1))) > _LEANING * base_rate
+    used = members.any(axis=(0, 1)) | leans & (support >= _MIN_SUPPORT * support.max())
     return Voters(candidates.filter(used), members[:, :, used])
 
 
