@@ -31,7 +31,9 @@ from wardbook.llm.expressions import (
 )
 from wardbook.llm.steps import keyed_texts, settle, without_rows
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks single characters up in a table, which is much faster than trying ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 # Up to this many benchmark fingerprints, of 8 bytes each, are broadcast. More are shuffled.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
