@@ -11,7 +11,7 @@ vote patterns of all documents: at most 3 ** len(rules) rows, however large the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +26,8 @@ from wardbook.llm.expressions import (
     covered,
     matches,
     merged_spans,
-    sliding,
     text_of,
+    window_at,
 )
 from wardbook.llm.steps import settle
 
@@ -195,24 +195,49 @@ def fit(measures: DataFrame, rules: Sequence[Rule] = RULES) -> QualityModel:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has more than once."""
+    """How many words lie in a window that the text has more than once.
 
-    def has_twin(ordered: Column, place: Column) -> Column:
-        passage = ordered[place].passage
-        return passage.isin(F.get(ordered, place - 1).passage, F.get(ordered, place + 1).passage)
+    Hashes single out the windows that may repeat, and only those are compared word for word.
+    """
+    low_half = (1 << 32) - 1
 
-    def located(window: list[Column], start: Column) -> Column:
+    def located(tag: Column) -> Column:
+        start = tag.bitwiseAND(low_half).cast("int")
+        passage = F.concat_ws(" ", *window_at(words, start, REPEAT_WINDOW))
         span = F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("end"))
-        return F.struct(F.concat_ws(" ", *window).alias("passage"), span.alias("span"))
+        return F.struct(passage.alias("passage"), span.alias("span"))
 
-    repeated = bind(
-        F.sort_array(sliding(words, REPEAT_WINDOW, located)),
-        lambda ordered: F.filter(ordered, lambda _, place: has_twin(ordered, place))["span"],
-    )
-    # Windows with different hashes differ, which spares most texts the sort.
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    all_differ = bind(
-        sliding(hashed, REPEAT_WINDOW, lambda window, _: F.xxhash64(*window)),
-        lambda hashes: F.size(F.array_distinct(hashes)) == F.size(hashes),
-    )
-    return F.when(all_differ, 0).otherwise(covered(merged_spans(repeated)))
+    def count(hashes: Column) -> Column:
+        tags = F.transform(hashes, lambda own, place: own.bitwiseAND(~low_half).bitwiseOR(place))
+        suspects = F.transform(_with_twins(tags, lambda tag: F.shiftright(tag, 32)), located)
+        repeated = _with_twins(suspects, lambda suspect: suspect.passage)["span"]
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(covered(merged_spans(repeated)))
+
+    return bind(_window_hashes(words, REPEAT_WINDOW), count)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive words, made of those of its two halves."""
+    if width == 1:
+        return words
+    step = width // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - step, F.lit(0))
+        firsts, seconds = (F.slice(halves, start, count) for start in (1, 1 + step))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_window_hashes(words, width - step), paired)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. Sorting must bring those together."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), twins)
