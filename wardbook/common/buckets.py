@@ -6,13 +6,18 @@ external table just long enough to write it or to plan a scan; dropping the entr
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.common.scratch import DENSE_CODEC
+
+# A task writes to at most this many buckets at once. Each open file takes a few MB of its memory.
+MAX_OPEN_FILES = 100
+
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
@@ -23,17 +28,38 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+@contextmanager
+def _with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """``rows`` in a session of their own, so that ``settings`` affect no job that runs beside."""
+    spark, name = rows.sparkSession, f"wardbook_{uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(setting) or not setting.startswith("spark."):
+            own.conf.set(setting, value)
+    rows.createGlobalTempView(name)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def write(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
-    """Write one sorted file per bucket to a new ``folder``, given as an absolute path."""
-    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
-    with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=folder)
+    """Write ``rows`` in buckets to a new ``folder``, given as an absolute path.
+
+    Each task deals its rows straight into a file per bucket, which takes neither shuffle nor sort.
+    Only with too many buckets for that are each bucket's rows brought together first.
+    """
+    if buckets > MAX_OPEN_FILES:
+        rows = rows.repartition(buckets, *key)
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)}
+    with _with_settings(rows, unsorted) as rows, _catalog_entry(rows.sparkSession) as name:
+        writer = rows.write.bucketBy(buckets, *key)
+        writer.saveAsTable(name, "parquet", path=folder, compression=DENSE_CODEC)
 
 
 def layout(key: Sequence[str], buckets: int) -> str:
     """The clause of a table definition that describes what ``write`` made."""
-    columns = ", ".join(key)
-    return f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
+    return f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS"
 
 
 def holding(keys: DataFrame, buckets: int) -> list[int]:

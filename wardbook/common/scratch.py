@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.common.files import Files, Owned
 
+# For rows that are mostly random ids, which Parquet's default codec hardly shrinks.
+DENSE_CODEC = "zstd"
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -38,7 +41,7 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a copy, written by default to a scratch folder.
 
     The copy outlives any executor and cuts the lineage. It also has a measured size, so Spark
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, 'step')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

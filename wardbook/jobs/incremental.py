@@ -9,18 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.common.frames import stacked
 from wardbook.common.joins import join_with_nulls
-from wardbook.common.scratch import materialize, working_folder
+from wardbook.common.scratch import DENSE_CODEC, materialize, working_folder
 from wardbook.jobs import publish
 from wardbook.operators import cleaning, marts, measures
 from wardbook.operators.cleaning import Staging
-from wardbook.schema import PATIENT_MART
+from wardbook.schema import ADMISSIONS, PATIENT_MART
 from wardbook.sources.warehouse import Warehouse
 
 _INPUTS = ("patients", "admissions", "diagnoses")
 
+# Half of a stay's bytes, of which the patient mart uses none.
+_UNUSED_STAY_COLUMNS = ("hospital_id", "admission_type", "primary_diagnosis_desc", "loaded_at")
+
 
 def update_patient_mart(warehouse: Warehouse) -> None:
     """Insert, replace or delete the touched patients' rows. The result equals a full rebuild."""
@@ -52,7 +56,8 @@ def touched_patients(warehouse: Warehouse, since: Mapping[str, int], folder: str
     )
 
     def distinct(column: str, *sources: DataFrame) -> DataFrame:
-        return materialize(stacked(rows.select(column) for rows in sources).distinct(), folder)
+        values = stacked(rows.select(column) for rows in sources).distinct()
+        return materialize(values, folder, DENSE_CODEC)
 
     old_codes = diagnoses.lookup(new_codes, since["diagnoses"])
     stay_ids = distinct("admission_id", new_stays, new_codes, old_codes)
@@ -61,26 +66,29 @@ def touched_patients(warehouse: Warehouse, since: Mapping[str, int], folder: str
 
     valid = cleaning.has_valid_age()
     records = patients.lookup(ids).where(valid).selectExpr("patient_id", "struct(*) AS record")
-    named = materialize(ids.join(records, "patient_id", "left"), folder)
+    named = materialize(ids.join(records, "patient_id", "left"), folder, DENSE_CODEC)
     were_invalid = patients.lookup(new_patients, since["patients"]).where(~valid.eqNullSafe(True))
     unlinked = stacked(rows.select() for rows in (named.where("record IS NULL"), were_invalid))
     null_patient = unlinked.limit(1).selectExpr("string(NULL) AS patient_id")
     everyone = named.dropna(subset="patient_id").unionByName(null_patient, allowMissingColumns=True)
-    return materialize(everyone, folder)
+    return materialize(everyone, folder, DENSE_CODEC)
 
 
 def _records_of(warehouse: Warehouse, touched: DataFrame, folder: str) -> dict[str, DataFrame]:
     """The stored rows behind the ``touched`` mart rows."""
-    stays = warehouse.read("admissions")
+    stays = warehouse.read("admissions").drop(*_UNUSED_STAY_COLUMNS)
     if touched.where("patient_id IS NULL").isEmpty():
         stays = stays.join(touched, "patient_id", "left_semi")
     else:
         valid = warehouse.read("patients").where(cleaning.has_valid_age())
         untouched = valid.join(touched, "patient_id", "left_anti")
         stays = stays.join(untouched, "patient_id", "left_anti")
-    stays = materialize(stays, folder)
+    blanks = {
+        name: F.lit(None).cast(ADMISSIONS.schema[name].dataType) for name in _UNUSED_STAY_COLUMNS
+    }
+    stays = materialize(stays, folder, DENSE_CODEC)
     return {
         "patients": touched.where("record IS NOT NULL").select("record.*"),
-        "admissions": stays,
+        "admissions": stays.withColumns(blanks),
         "diagnoses": warehouse.read("diagnoses").join(stays, "admission_id", "left_semi"),
     }

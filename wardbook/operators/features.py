@@ -60,6 +60,9 @@ HOSPITAL_COLUMNS = (
 )
 ENRICHED_COLUMNS = (*STAY_COLUMNS, *PATIENT_COLUMNS, *HOSPITAL_COLUMNS, "bed_count")
 
+# The column by which stays lie partitioned after their history: a known patient's id, for theirs.
+OWNER = "_owner"
+
 _PATIENT_DAY = ("patient_id", "admit_date")
 
 
@@ -92,7 +95,8 @@ def with_conditions(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
 def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False) -> DataFrame:
     """Add demographics, the stay's lowest ``prior_admission_count`` and its number of ``repeats``.
 
-    History is counted within ``stays``. A stay without a known patient has none.
+    History is counted within ``stays``. A stay without a known patient has none. The ``OWNER`` is
+    added too, unless some patient is too busy for their stays to lie together.
     """
     busy = staging.busy_patients
     if busy is None:
@@ -101,7 +105,7 @@ def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False
         number_apart = _numbered_by_ranges if count_once else _numbered_by_days
         hot = number_apart(stays.where(busy))
         numbered = _numbered_by_window(stays.where(~busy), staging.patients, count_once)
-        numbered = numbered.unionByName(
+        numbered = numbered.drop(OWNER).unionByName(
             with_patients(hot, sizing.measured(staging.patients.where(busy)))
         )
     return numbered.withColumns(
@@ -115,17 +119,17 @@ def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False
 def _numbered_by_window(stays: DataFrame, patients: DataFrame, count_once: bool) -> DataFrame:
     # A stay without a patient stands in as its own owner, so that the nulls form no hot key.
     # Should its id equal that of a patient, it sorts behind their stays and leaves those alone.
-    owned = stays.selectExpr("*", "coalesce(patient_id, admission_id) AS _owner")
+    owned = stays.selectExpr("*", f"coalesce(patient_id, admission_id) AS {OWNER}")
     order = ("admit_date", "admission_id") if count_once else ("admit_date",)
-    history = Window.partitionBy("_owner").orderBy(F.isnull("patient_id"), *order)
+    history = Window.partitionBy(OWNER).orderBy(F.isnull("patient_id"), *order)
     numbers = {"prior_admission_count": F.rank().over(history) - 1}
     if not count_once:
         numbers["repeats"] = F.count("*").over(history.rangeBetween(0, 0))
     known = _patient_attributes(patients).withColumnRenamed("patient_id", "_known")
     return (
         owned.withColumns(numbers)
-        .join(known, F.expr("_owner = _known AND patient_id IS NOT NULL"), "left")
-        .drop("_owner", "patient_id")
+        .join(known, F.expr(f"{OWNER} = _known AND patient_id IS NOT NULL"), "left")
+        .drop("patient_id")
         .withColumnRenamed("_known", "patient_id")
     )
 

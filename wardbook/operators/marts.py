@@ -20,6 +20,8 @@ from wardbook.schema import COST_MART, PATIENT_MART, READMISSION_MART
 HIGH_USE_STAYS = 5
 HIGH_USE_CHARGES = 100_000
 
+_CODE = "primary_diagnosis_code"
+
 
 @dataclass(frozen=True)
 class Conventions:
@@ -144,17 +146,8 @@ def patient_mart(stays: DataFrame, patients: DataFrame) -> DataFrame:
 
     Stays without a known patient form the null patient.
     """
-    code = "primary_diagnosis_code"
-    # The window holds one row per diagnosis code, and its shuffle also serves the merge and join.
-    commonest_first = Window.partitionBy("patient_id").orderBy(
-        F.isnull(code), F.desc("total_admissions"), code
-    )
-    by_code = measures.totals(stays, ["patient_id", code]).withColumn(
-        "most_common_diagnosis", F.first(code).over(commonest_first)
-    )
-    by_patient = measures.merged(by_code, ["patient_id", "most_common_diagnosis"])
     high_use = f"total_admissions >= {HIGH_USE_STAYS} OR charges >= {HIGH_USE_CHARGES}"
-    return features.with_patients(by_patient, patients).select(
+    return _patient_totals(stays, patients).select(
         *PATIENT_COLUMNS,
         "total_admissions",
         "first_admission_date",
@@ -177,6 +170,32 @@ def patient_mart(stays: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def _patient_totals(stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each patient's measures, commonest diagnosis and demographics."""
+    if features.OWNER not in stays.columns:
+        by_code = measures.totals(stays, ["patient_id", _CODE])
+        return features.with_patients(_over_all_codes(by_code), patients)
+    # A known patient's stays are summed where they lie, and only the null patient's sums move.
+    # Parting the two by an aggregate keeps the filters above the shuffles, which both then share.
+    flagged = {**measures.EVERYTHING, "known": ("bool_or", "patient_id IS NOT NULL")}
+    by_code = measures.totals(stays, [features.OWNER, "patient_id", _CODE], flagged)
+    known = by_code.where("known").withColumn("patient_id", F.col(features.OWNER))
+    unknown = measures.merged(by_code.where("NOT known"), ["patient_id", _CODE])
+    return features.with_patients(_over_all_codes(known), patients).unionByName(
+        _over_all_codes(unknown).drop("patient_id"), allowMissingColumns=True
+    )
+
+
+def _over_all_codes(by_code: DataFrame) -> DataFrame:
+    """Totals per patient, with the ``most_common_diagnosis``, from those per patient and code."""
+    # The window holds one row per diagnosis code, and its partitions also serve the merge and join.
+    commonest_first = Window.partitionBy("patient_id").orderBy(
+        F.isnull(_CODE), F.desc("total_admissions"), _CODE
+    )
+    ranked = by_code.withColumn("most_common_diagnosis", F.first(_CODE).over(commonest_first))
+    return measures.merged(ranked, ["patient_id", "most_common_diagnosis"])
+
+
 class Marts:
     """The three marts over the cleaned tables, each planned when first needed.
 

@@ -53,7 +53,8 @@ def scored_stays(
     staging: Staging, stays: DataFrame | None = None, *, count_once: bool = False
 ) -> DataFrame:
     """The ``features.risk_inputs`` boiled down to what the marts group by and measure."""
-    return features.risk_inputs(staging, stays, count_once=count_once).selectExpr(
+    inputs = features.risk_inputs(staging, stays, count_once=count_once)
+    return inputs.selectExpr(
         "patient_id",
         "hospital_id",
         "admit_date",
@@ -69,6 +70,7 @@ def scored_stays(
         "repeats",
         f"{risk.CORE_POINTS} AS core_points",
         f"{risk.ALL_POINTS} AS points",
+        *([features.OWNER] if features.OWNER in inputs.columns else []),
     )
 
 

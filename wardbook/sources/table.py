@@ -27,6 +27,7 @@ from wardbook.common import buckets
 from wardbook.common.files import Files
 from wardbook.common.frames import small_frame, stacked
 from wardbook.common.joins import keys_of
+from wardbook.common.scratch import DENSE_CODEC
 from wardbook.common.sizing import estimated_bytes, is_small
 from wardbook.schema import BOOLEAN, LONG, TEXT, struct
 
@@ -36,7 +37,8 @@ MAX_CHANGE_SETS = 16
 MAX_CHANGED_BYTES = 2**30
 MAX_CHANGED_SHARE = 0.1
 
-BUCKET_BYTES = 256 * 2**20
+# A join sorts a whole bucket in one task, where its rows take over ten times their size on disk.
+BUCKET_BYTES = 64 * 2**20
 
 # A table without a key merges its latest folders once it has this many.
 MAX_APPENDED_FOLDERS = 16
@@ -113,7 +115,7 @@ class Table:
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of these keys. Only the buckets that hold any are read, and none is shuffled."""
-        manifest = self._manifest(version)
+        manifest = self._in_buckets(self._manifest(version))
         return self._overlaid(manifest, *self._narrowed(manifest, keys))
 
     def all_versions(self, keys: DataFrame) -> DataFrame:
@@ -246,6 +248,16 @@ class Table:
             self._manifests[version] = Manifest(**json.loads(text))
         return self._manifests[version]
 
+    def _in_buckets(self, manifest: Manifest) -> Manifest:
+        """The version that ``compact`` made of the same rows, or else ``manifest`` itself."""
+        for number in range(manifest.version, self.version + 1):
+            later = self._manifest(number)
+            if later.buckets:
+                return later
+            if (later.base, later.changes) != (manifest.base, manifest.changes):
+                break
+        return manifest
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010}.json"
 
@@ -281,16 +293,17 @@ class Table:
 
     def _narrowed(self, manifest: Manifest, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of these keys in the base, and in the change sets if there are any."""
-        wanted = keys_of(self._keyed(keys.selectExpr(*self.key)), *self._match)
-        only = buckets.holding(wanted, manifest.buckets) if manifest.buckets else None
-
-        def among_wanted(rows: DataFrame) -> DataFrame:
-            return self._keyed(rows).join(wanted, self._match, "left_semi")
-
-        base = among_wanted(self._base(manifest, only))
+        keys = self._keyed(keys.selectExpr(*self.key)).selectExpr(*self._match)
+        only = buckets.holding(keys, manifest.buckets) if manifest.buckets else None
+        wanted = dealt = keys_of(keys, *self._match)
+        if manifest.buckets and not is_small(keys):
+            # Otherwise Spark shuffles the table to match the keys, if those have more partitions.
+            dealt = wanted.repartition(manifest.buckets, *self._match)
+        base = self._keyed(self._base(manifest, only)).join(dealt, self._match, "left_semi")
         if not manifest.changes:
             return base, None
-        return base, among_wanted(self._change_rows(manifest, manifest.changes))
+        changes = self._keyed(self._change_rows(manifest, manifest.changes))
+        return base, changes.join(wanted, self._match, "left_semi")
 
     def _base(self, manifest: Manifest, only: Sequence[int] | None = None) -> DataFrame:
         if not manifest.buckets:
@@ -346,7 +359,8 @@ class Table:
         if self._partition_by:
             # Otherwise every task would write a file into every partition.
             rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(self._located(path), partitionBy=self._partition_by)
+        folder = self._located(path)
+        rows.write.parquet(folder, partitionBy=self._partition_by, compression=DENSE_CODEC)
         return path
 
 
