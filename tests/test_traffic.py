@@ -3,12 +3,16 @@
 import pytest
 
 from tests import conditions
-from tests.records import cost, diagnosis, hospital, keyed, line, listed, patient, stay
+from tests.records import cost, diagnosis, frame, hospital, keyed, line, listed, patient, stay
 from tests.traffic import shuffled_by
 from wardbook.common import buckets
+from wardbook.jobs import publish
 from wardbook.operators.marts import Marts
 from wardbook.plans import loads
+from wardbook.schema import COST_MART, DIAGNOSES
+from wardbook.sources import csv_reading, deliveries
 from wardbook.sources.table import Table
+from wardbook.sources.warehouse import Warehouse
 
 # More shuffle partitions than buckets, as on a cluster.
 CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "6"}
@@ -95,3 +99,46 @@ def test_a_mart_update_shuffles_the_diagnoses_only_to_count_them(spark, tables,
     moved, found = shuffled(lambda: keyed(loads.patient_mart_incremental(spark, tables), *columns))
     assert found == {f"P{n}": 100 for n in range(STAYS)} | {"P0": 99, "P1": 101}
     assert moved < 1.5 * CODES
+
+
+def test_a_mart_is_written_by_year_without_a_shuffle(spark, tmp_path, shuffled):
+    mart = Warehouse(spark, str(tmp_path)).mart(COST_MART)
+    rows = spark.range(10).selectExpr("id", "2021 + id % 2 AS year")
+    assert shuffled(lambda: mart.replace(rows)) == (0, None)
+    assert sorted(folder.name for folder in tmp_path.rglob("year=*")) == ["year=2021", "year=2022"]
+    assert keyed(mart.read(), "id", "year") == {n: 2021 + n % 2 for n in range(10)}
+
+
+@pytest.mark.parametrize("large_from", [1, 2**20], ids=["in pieces", "whole"])
+def test_feeds_are_delivered_in_small_gzipped_parts(spark, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr(deliveries, "LINES_PER_PART", 4)
+    monkeypatch.setattr(csv_reading, "LARGE_FILE_BYTES", large_from)
+    texts = {n: f'µ "{n}",\r\nnext\nline' for n in range(10)}
+    lines = [line(n, diagnosis(f"D{n}", "A1", icd_description=text)) for n, text in texts.items()]
+    feed = frame(spark, DIAGNOSES.feed, lines).coalesce(1)
+    delivered = deliveries.deliver_feeds(spark, {DIAGNOSES: feed}, str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*.csv.gz"))) == 3
+    found = delivered.batches(DIAGNOSES, *delivered.days).lines(spark).where("NOT odd_header")
+    assert keyed(found, "line_id", "icd_description") == texts
+
+
+def test_marts_share_the_stays_only_once_those_are_cached(spark, folder_of, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.adopt(folder_of(admissions=[stay("A1")]))
+    read, filled = Marts.read, []
+
+    def watched(marts, name):
+        plan = marts.stays.select("*")._jdf.queryExecution().optimizedPlan()
+        filled.append(plan.cacheBuilder().isCachedColumnBuffersLoaded())
+        return read(marts, name)
+
+    monkeypatch.setattr(Marts, "read", watched)
+    publish.publish_marts(warehouse)
+    assert filled == [True] * 3
+
+
+def test_publishing_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffled):
+    columns = ("object_name", "rows_published", "rows_after_load", "rows_after_rebuild")
+    moved, found = shuffled(lambda: keyed(loads.publish_catalog(spark, tables), *columns))
+    assert found["staging.stg_diagnoses"] == (CODES, CODES + 1, CODES + 1)
+    assert moved < CODES / 2

@@ -55,8 +55,13 @@ class Files:
         return sha256(repr(facts).encode()).hexdigest()[:16]
 
     def lines(self, path: str) -> Iterator[str]:
-        """The lines of a UTF-8 file, each up to its LF, fetched only as they are asked for."""
+        """The lines of a UTF-8 file, each up to its LF, fetched only as they are asked for.
+
+        A file whose name ends in ``.gz`` is unpacked on the way.
+        """
         with closing(self._fs.open(self._path(path))) as stream:
+            if path.endswith(".gz"):
+                stream = getattr(self._jvm, "java.util.zip.GZIPInputStream")(stream)
             lines = getattr(self._jvm, "java.util.Scanner")(stream, "UTF-8").useDelimiter("\n")
             while lines.hasNext():
                 yield lines.next()

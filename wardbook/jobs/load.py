@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.files import Files
-from wardbook.common.scratch import materialize, working_folder
+from wardbook.common.scratch import DENSE_CODEC, materialize, working_folder
 from wardbook.jobs import history, verdicts
 from wardbook.jobs.history import Outcome, RunLog, Status
 from wardbook.jobs.steps import for_each
@@ -211,7 +211,8 @@ class _Pass:
         self._warehouse.stored(name).tidy()
         lines = batches.lines(self._warehouse.spark)
         reason = F.when(lines.odd_header, ODD_HEADER).otherwise(checks.first_reason(batches.spec))
-        return materialize(upsert.typed(lines.withColumn("reason", reason), batches.spec), folder)
+        typed = upsert.typed(lines.withColumn("reason", reason), batches.spec)
+        return materialize(typed, folder, DENSE_CODEC)
 
     def _draft(self, name: str, lines: DataFrame, outcomes: Sequence[Outcome]) -> Manifest | None:
         accepted = [f"DATE '{outcome.day}'" for outcome in outcomes if outcome.rows_loaded]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardbook.common.frames import by_table, stacked
 from wardbook.common.scratch import cached
-from wardbook.jobs.steps import for_each
+from wardbook.jobs.steps import for_each, with_retries
 from wardbook.operators import profiling, quality
 from wardbook.operators.cleaning import CLEANINGS, Staging
 from wardbook.operators.marts import STANDARD, Conventions, Marts
@@ -38,6 +38,9 @@ def publish_marts(
         marts, versions = Marts(Staging(warehouse.read), conventions), warehouse.versions()
         shares_stays = READMISSION_MART in names and PATIENT_MART in names
         with cached(marts.stays) if shares_stays else nullcontext():
+            if shares_stays:
+                # Adaptive execution may take a cache that another job is just filling to be empty.
+                with_retries("scoring the stays", marts.stays.count)
             drafts = for_each(
                 warehouse.spark,
                 "building",

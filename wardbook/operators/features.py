@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.common import ranking, sizing
 from wardbook.common.joins import attach
 from wardbook.functions import risk
-from wardbook.operators.cleaning import Staging
+from wardbook.operators.cleaning import Staging, clean_admissions
 
 STAY_COLUMNS = (
     "admission_id",
@@ -65,6 +65,9 @@ OWNER = "_owner"
 
 _PATIENT_DAY = ("patient_id", "admit_date")
 
+# Cheaper to derive again after the shuffles than to carry through them.
+_DERIVED = ("admit_year", "admit_quarter", "had_icu_stay", "long_stay_flag")
+
 
 def _patient_attributes(patients: DataFrame) -> DataFrame:
     return patients.withColumnRenamed("state", "patient_state").selectExpr(*PATIENT_COLUMNS)
@@ -84,11 +87,10 @@ def with_hospitals(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
 def with_conditions(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Add ``comorbidity_count``, which counts repeated codes too, and ``complex_discharge``."""
     counts = diagnoses.groupBy("admission_id").agg(F.expr("count(*) AS comorbidity_count"))
-    return stays.join(counts, "admission_id", "left").withColumns(
-        {
-            "comorbidity_count": F.zeroifnull("comorbidity_count"),
-            "complex_discharge": risk.complex_discharge(),
-        }
+    return (
+        stays.withColumn("complex_discharge", risk.complex_discharge())
+        .join(counts, "admission_id", "left")
+        .withColumn("comorbidity_count", F.zeroifnull("comorbidity_count"))
     )
 
 
@@ -119,17 +121,18 @@ def with_history(stays: DataFrame, staging: Staging, *, count_once: bool = False
 def _numbered_by_window(stays: DataFrame, patients: DataFrame, count_once: bool) -> DataFrame:
     # A stay without a patient stands in as its own owner, so that the nulls form no hot key.
     # Should its id equal that of a patient, it sorts behind their stays and leaves those alone.
-    owned = stays.selectExpr("*", f"coalesce(patient_id, admission_id) AS {OWNER}")
+    owner = f"coalesce(patient_id, admission_id) AS {OWNER}"
+    owned = stays.selectExpr("*", owner, "patient_id IS NULL AS _stray")
     order = ("admit_date", "admission_id") if count_once else ("admit_date",)
-    history = Window.partitionBy(OWNER).orderBy(F.isnull("patient_id"), *order)
+    history = Window.partitionBy(OWNER).orderBy("_stray", *order)
     numbers = {"prior_admission_count": F.rank().over(history) - 1}
     if not count_once:
         numbers["repeats"] = F.count("*").over(history.rangeBetween(0, 0))
     known = _patient_attributes(patients).withColumnRenamed("patient_id", "_known")
     return (
         owned.withColumns(numbers)
-        .join(known, F.expr(f"{OWNER} = _known AND patient_id IS NOT NULL"), "left")
-        .drop("patient_id")
+        .join(known, F.expr(f"{OWNER} = _known AND NOT _stray"), "left")
+        .drop("patient_id", "_stray")
         .withColumnRenamed("_known", "patient_id")
     )
 
@@ -169,9 +172,11 @@ def risk_inputs(
     stays = staging.admissions if stays is None else stays
     if staging.busy_patients is None:
         # This order leaves the rows partitioned by patient.
-        return with_history(with_conditions(stays, staging.codes), staging, count_once=count_once)
-    # The history takes two ways then, and the diagnoses are joined once, after those have met.
-    return with_conditions(with_history(stays, staging, count_once=count_once), staging.codes)
+        stays = with_history(with_conditions(stays, staging.codes), staging, count_once=count_once)
+    else:
+        # The history takes two ways then, and the diagnoses are joined once, after those have met.
+        stays = with_conditions(with_history(stays, staging, count_once=count_once), staging.codes)
+    return stays.withColumns({name: F.expr(clean_admissions.columns[name]) for name in _DERIVED})
 
 
 def admission_features(staging: Staging, *, count_once: bool = False) -> DataFrame:

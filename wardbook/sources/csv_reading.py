@@ -30,8 +30,9 @@ from wardbook.common.sizing import measured
 # This module's functions travel with each job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Files of this size and more are cut into pieces.
+# Files of this size and more are cut into pieces. A gzipped file counts as so many times its size.
 LARGE_FILE_BYTES = 16 * 2**20
+_GZIP_RATIO = 4
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -66,7 +67,8 @@ def read(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> D
 
     def scan(whole: bool) -> DataFrame:
         text = spark.read.text(list(paths), wholetext=whole, lineSep="\n", recursiveFileLookup=True)
-        return text.where(f"_metadata.file_size {'<' if whole else '>='} {LARGE_FILE_BYTES}")
+        size = f"_metadata.file_size * if(endswith(_metadata.file_name, '.gz'), {_GZIP_RATIO}, 1)"
+        return text.where(f"{size} {'<' if whole else '>='} {LARGE_FILE_BYTES}")
 
     pieces = scan(whole=True).selectExpr(
         "_metadata.file_path AS source_file",

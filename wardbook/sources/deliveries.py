@@ -2,7 +2,7 @@
 
 ``<table>.csv`` is a file, or a folder of part files that have the same columns in any order. When a
 key comes twice in a batch the later line wins: by an optional ``line_id`` column, else by place in
-the files.
+the files. A part whose name ends in ``.gz`` is gzipped.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from wardbook.sources import csv_files, csv_reading
 # The columns that put ``Batches.lines`` in order.
 LINE_ORDER = ("batch_date", "line_id", "place")
 
+# Feeds are laid out in gzipped parts, which tasks can't split and which are therefore kept small.
+LINES_PER_PART = 50_000
+
 _DAY_FOLDER = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
@@ -160,7 +163,8 @@ def deliver_feeds(
 
     def write(spec: TableSpec) -> None:
         folder = f"{staging}/{spec.name}"
-        csv_files.writer(feeds[spec]).partitionBy("batch_date").csv(folder)
+        writer = csv_files.writer(feeds[spec]).option("maxRecordsPerFile", LINES_PER_PART)
+        writer.partitionBy("batch_date").csv(folder, compression="gzip")
         for partition in files.names(folder):
             day = partition.removeprefix("batch_date=")
             files.move(f"{folder}/{partition}", f"{source}/{day}/{spec.name}.csv")

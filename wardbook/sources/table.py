@@ -71,7 +71,8 @@ class Table:
     """A table under ``root``, with the ``key`` that upserts match on.
 
     A declared ``schema`` makes it readable, as empty, before the first write. With ``null_keys`` a
-    null is a key like any other.
+    null is a key like any other. With ``few_partitions``, ``partition_by`` has so few values that
+    every task may write a file for each, and rows are written without a shuffle.
     """
 
     def __init__(
@@ -83,6 +84,7 @@ class Table:
         *,
         null_keys: bool = False,
         partition_by: str | None = None,
+        few_partitions: bool = False,
     ):
         self.spark = spark
         self.root = root
@@ -91,6 +93,7 @@ class Table:
         self._null_keys = null_keys
         self._match = [_STORAGE_KEY] if null_keys else self.key
         self._partition_by = partition_by
+        self._few_partitions = few_partitions
         self._files = Files(spark, root)
         self._manifests = {0: Manifest()}
 
@@ -356,7 +359,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         path = f"data/{uuid4().hex}"
-        if self._partition_by:
+        if self._partition_by and not self._few_partitions:
             # Otherwise every task would write a file into every partition.
             rows = rows.hint("rebalance", self._partition_by)
         folder = self._located(path)

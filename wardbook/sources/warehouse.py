@@ -19,8 +19,8 @@ from wardbook.sources.table import Table
 
 # Most reports ask for one year, and then read only its folder. Patients are updated one by one.
 _MART_LAYOUTS = {
-    schema.READMISSION_MART: {"partition_by": "admit_year"},
-    schema.COST_MART: {"partition_by": "year"},
+    schema.READMISSION_MART: {"partition_by": "admit_year", "few_partitions": True},
+    schema.COST_MART: {"partition_by": "year", "few_partitions": True},
     schema.PATIENT_MART: {"key": ["patient_id"], "null_keys": True},
 }
 
