@@ -3,14 +3,27 @@
 import pytest
 
 from tests import conditions
-from tests.records import cost, diagnosis, frame, hospital, keyed, line, listed, patient, stay
+from tests.records import (
+    cost,
+    deliver,
+    diagnosis,
+    frame,
+    hospital,
+    keyed,
+    line,
+    listed,
+    patient,
+    stay,
+)
 from tests.traffic import shuffled_by
 from wardbook.common import buckets
 from wardbook.jobs import publish
+from wardbook.jobs.load import load, reload
 from wardbook.operators.marts import Marts
 from wardbook.plans import loads
 from wardbook.schema import COST_MART, DIAGNOSES
 from wardbook.sources import csv_reading, deliveries
+from wardbook.sources.folder import TableFolder
 from wardbook.sources.table import Table
 from wardbook.sources.warehouse import Warehouse
 
@@ -142,3 +155,18 @@ def test_publishing_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffle
     moved, found = shuffled(lambda: keyed(loads.publish_catalog(spark, tables), *columns))
     assert found["staging.stg_diagnoses"] == (CODES, CODES + 1, CODES + 1)
     assert moved < CODES / 2
+
+
+def test_a_reload_does_not_shuffle_the_stored_diagnoses(spark, tables, tmp_path, shuffled):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt(TableFolder(spark, tables))
+
+    def load_and_correct():
+        for job, code in ((load, "I10"), (reload, "E11")):
+            deliver(tmp_path / code, "2024-03-01", diagnoses=[diagnosis("D0", "A1", code)])
+            job(warehouse, deliveries.Deliveries.under(spark, str(tmp_path / code)))
+        return keyed(warehouse.read("diagnoses").groupBy("icd_code").count(), "icd_code", "count")
+
+    moved, found = shuffled(load_and_correct)
+    assert found == {"I10": CODES - 1, "E11": 1}
+    assert moved < CODES / 100
