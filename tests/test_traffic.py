@@ -170,3 +170,12 @@ def test_a_reload_does_not_shuffle_the_stored_diagnoses(spark, tables, tmp_path,
     moved, found = shuffled(load_and_correct)
     assert found == {"I10": CODES - 1, "E11": 1}
     assert moved < CODES / 100
+
+
+def test_a_restart_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffled):
+    moved, found = shuffled(
+        lambda: listed(loads.refresh_after_stop(spark, tables), "total_admissions")
+    )
+    # The late stay shares its patient and day with another, so that both count twice.
+    assert found == [STAYS + 3]
+    assert moved < CODES / 2
