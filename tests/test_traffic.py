@@ -179,3 +179,9 @@ def test_a_restart_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffled
     # The late stay shares its patient and day with another, so that both count twice.
     assert found == [STAYS + 3]
     assert moved < CODES / 2
+
+
+def test_a_refresh_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffled):
+    moved, found = shuffled(lambda: listed(loads.daily_refresh(spark, tables), "stage", "passed"))
+    assert set(found) == {(stage, True) for stage in ("load", "gate", "build", "test")}
+    assert moved < CODES / 2
