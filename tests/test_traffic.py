@@ -185,3 +185,10 @@ def test_a_refresh_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffled
     moved, found = shuffled(lambda: listed(loads.daily_refresh(spark, tables), "stage", "passed"))
     assert set(found) == {(stage, True) for stage in ("load", "gate", "build", "test")}
     assert moved < CODES / 2
+
+
+def test_a_restatement_does_not_shuffle_the_stored_diagnoses(spark, tables, shuffled):
+    columns = ("change", "admissions_before", "admissions_after")
+    moved, found = shuffled(lambda: listed(loads.readmission_restatement(spark, tables), *columns))
+    assert found == [("restated", STAYS, STAYS + 3)]
+    assert moved < CODES / 2
