@@ -192,3 +192,10 @@ def test_a_restatement_does_not_shuffle_the_stored_diagnoses(spark, tables, shuf
     moved, found = shuffled(lambda: listed(loads.readmission_restatement(spark, tables), *columns))
     assert found == [("restated", STAYS, STAYS + 3)]
     assert moved < CODES / 2
+
+
+def test_loading_diagnoses_does_not_shuffle_the_stored_ones(spark, tables, shuffled):
+    columns = ("diagnosis_id", "admission_id")
+    moved, found = shuffled(lambda: keyed(loads.load_diagnoses(spark, tables), *columns))
+    assert found == {f"D{n}": f"A{n % STAYS}" for n in range(CODES)} | {"D0": "late", "new": "A1"}
+    assert moved < CODES / 100
