@@ -19,6 +19,7 @@ from tests.traffic import shuffled_by
 from wardbook.common import buckets
 from wardbook.jobs import publish
 from wardbook.jobs.load import load, reload
+from wardbook.operators import cleaning
 from wardbook.operators.marts import Marts
 from wardbook.plans import loads
 from wardbook.schema import COST_MART, DIAGNOSES
@@ -92,7 +93,11 @@ def test_a_lookup_in_a_replaced_version_does_not_use_later_buckets(spark, number
     assert listed(numbers.lookup(spark.range(1), 1)) == [(0, 0)]
 
 
-def test_the_patient_mart_sums_stays_where_their_history_left_them(staging_of, shuffled):
+def test_the_patient_mart_sums_stays_where_their_history_left_them(
+    staging_of, shuffled, monkeypatch
+):
+    # The default, whatever ran before: a patient who counts as busy takes another plan.
+    monkeypatch.setattr(cleaning, "MAX_PATIENT_STAYS", 5_000)
     own = [stay(f"A{n}", primary_diagnosis_code=f"C{n:04}") for n in range(STAYS)]
     # The id of one stay without a patient equals that of the patient.
     strays = [

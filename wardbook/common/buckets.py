@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.common.scratch import DENSE_CODEC
+from wardbook.common.sizing import is_small
 
 # A task writes to at most this many buckets at once. Each open file takes a few MB of its memory.
 MAX_OPEN_FILES = 100
@@ -47,9 +48,9 @@ def write(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> Non
     """Write ``rows`` in buckets to a new ``folder``, given as an absolute path.
 
     Each task deals its rows straight into a file per bucket, which takes neither shuffle nor sort.
-    Only with too many buckets for that are each bucket's rows brought together first.
+    A bucket's rows are brought together first only if those files would be too many or tiny.
     """
-    if buckets > MAX_OPEN_FILES:
+    if buckets > MAX_OPEN_FILES or is_small(rows):
         rows = rows.repartition(buckets, *key)
     unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)}
     with _with_settings(rows, unsorted) as rows, _catalog_entry(rows.sparkSession) as name:
