@@ -19,7 +19,7 @@ from tests.traffic import shuffled_by
 from wardbook.common import buckets
 from wardbook.jobs import publish
 from wardbook.jobs.load import load, reload
-from wardbook.operators import cleaning
+from wardbook.operators import checks, cleaning
 from wardbook.operators.marts import Marts
 from wardbook.plans import loads
 from wardbook.schema import COST_MART, DIAGNOSES
@@ -33,6 +33,7 @@ CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.part
 
 STAYS = 1_000
 CODES = 100_000
+LINES = 100_000
 
 
 def mostly_diagnoses():
@@ -62,6 +63,15 @@ def tables(folder_of):
     return folder_of(**mostly_diagnoses()).root
 
 
+@pytest.fixture
+def backlog(folder_of):
+    """Tables in which delivered diagnoses outnumber all else. One is stored and comes twice."""
+    feed = [line(n, diagnosis(f"D{n}", f"A{n % STAYS}")) for n in range(LINES)]
+    feed.append(line(LINES, diagnosis("D0", "late"), "2024-03-02"))
+    stored = [diagnosis("D0", "A1", loaded_at="2023-01-01")]
+    return folder_of(**mostly_diagnoses() | {"diagnoses": stored, "diagnosis_feed": feed}).root
+
+
 @pytest.fixture
 def numbers(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["id"])
@@ -204,3 +214,55 @@ def test_loading_diagnoses_does_not_shuffle_the_stored_ones(spark, tables, shuff
     moved, found = shuffled(lambda: keyed(loads.load_diagnoses(spark, tables), *columns))
     assert found == {f"D{n}": f"A{n % STAYS}" for n in range(CODES)} | {"D0": "late", "new": "A1"}
     assert moved < CODES / 100
+
+
+def test_judging_references_shuffles_keys_and_not_lines(spark, folder_of, shuffled):
+    odd = [("late", "2024-03-01"), ("late", "2024-03-02"), ("never", "2024-03-02")]
+    odd += [("", "2024-03-01"), (None, "2024-03-01")]
+    uses = odd + [(f"A{n % 10}", "2024-03-01") for n in range(LINES)]
+    read = folder_of(
+        admissions=[stay(f"A{n}") for n in range(20 * STAYS)],
+        admission_feed=[line(n, stay(key), "2024-03-02") for n, key in enumerate(["late", "A1"])],
+        diagnosis_feed=[line(n, diagnosis(f"D{n}", key), day) for n, (key, day) in enumerate(uses)],
+    ).read
+
+    def judge():
+        parents = checks.parent_keys(DIAGNOSES, stored=read, feeds=read)
+        judged = checks.with_reasons(read(DIAGNOSES.feed), DIAGNOSES, parents)
+        return keyed(judged, "line_id", "reasons")
+
+    # A few keys can be broadcast, but not those of all stays.
+    with conditions.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4096"}):
+        moved, found = shuffled(judge)
+    unknown = ["admission_id: unknown_reference"]
+    assert found == dict.fromkeys(range(len(uses))) | {0: unknown, 2: unknown}
+    assert moved < LINES / 2
+
+
+@pytest.mark.parametrize(("hot_rows", "in_buckets"), [(1, True), (600, False)])
+def test_staged_rows_are_grouped_in_place_unless_a_bucket_is_too_full(
+    spark, numbers, shuffled, tmp_path_factory, monkeypatch, hot_rows, in_buckets
+):
+    monkeypatch.setattr("wardbook.sources.table.MAX_STAGED_BUCKET_ROWS", 500)
+    numbers.compact()
+    rows = spark.range(1_000).selectExpr(f"if(id < {hot_rows}, NULL, id) AS id")
+    staged = numbers.stage(rows, str(tmp_path_factory.mktemp("staged")))
+    moved, found = shuffled(lambda: keyed(staged.groupBy("id").count(), "id", "count"))
+    assert found == {None: hot_rows} | dict.fromkeys(range(hot_rows, 1_000), 1)
+    assert (moved == 0) == in_buckets
+    assert sorted(listed(numbers.lookup(staged), "id")) == list(range(hot_rows, 1_000))
+
+
+def test_a_reload_does_not_shuffle_the_delivered_lines(spark, backlog, tmp_path, shuffled):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt(TableFolder(spark, backlog))
+
+    def load_and_correct():
+        for job, code, size in ((load, "I10", 1), (reload, "E11", LINES)):
+            lines = [diagnosis(f"D{n}", "A1", code) for n in range(size)]
+            deliver(tmp_path / code, "2024-03-01", diagnoses=lines)
+            job(warehouse, deliveries.Deliveries.under(spark, str(tmp_path / code)), [DIAGNOSES])
+
+    moved, _ = shuffled(load_and_correct)
+    assert listed(warehouse.read("diagnoses").groupBy("icd_code").count()) == [("E11", LINES)]
+    assert moved < LINES / 10

@@ -65,8 +65,17 @@ def layout(key: Sequence[str], buckets: int) -> str:
 
 def holding(keys: DataFrame, buckets: int) -> list[int]:
     """The numbers of the buckets in which these keys would lie."""
-    numbers = keys.select(F.pmod(F.hash(*keys.columns), F.lit(buckets))).distinct()
-    return [number for (number,) in numbers.collect()]
+    return [number for (number,) in _numbers(keys, buckets).distinct().collect()]
+
+
+def fullest(keys: DataFrame, buckets: int) -> int:
+    """How many of these keys, repeats included, would lie in the bucket that gets the most."""
+    sizes = _numbers(keys, buckets).groupBy("number").count()
+    return max((size for _, size in sizes.collect()), default=0)
+
+
+def _numbers(keys: DataFrame, buckets: int) -> DataFrame:
+    return keys.select(F.pmod(F.hash(*keys.columns), F.lit(buckets)).alias("number"))
 
 
 def read(spark: SparkSession, definition: str, only: Collection[int] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.files import Files
-from wardbook.common.scratch import DENSE_CODEC, materialize, working_folder
+from wardbook.common.scratch import working_folder
 from wardbook.jobs import history, verdicts
 from wardbook.jobs.history import Outcome, RunLog, Status
 from wardbook.jobs.steps import for_each
@@ -208,11 +208,12 @@ class _Pass:
         """The table's lines, parsed once: typed, and with the ``reason`` of a faulty cell."""
         done = {outcome.day for outcome in self._settled if outcome.table == name}
         batches = self._batches[name].only(day for day in self._days if day not in done)
-        self._warehouse.stored(name).tidy()
+        table = self._warehouse.stored(name)
+        table.tidy()
         lines = batches.lines(self._warehouse.spark)
         reason = F.when(lines.odd_header, ODD_HEADER).otherwise(checks.first_reason(batches.spec))
         typed = upsert.typed(lines.withColumn("reason", reason), batches.spec)
-        return materialize(typed, folder, DENSE_CODEC)
+        return table.stage(typed, folder)
 
     def _draft(self, name: str, lines: DataFrame, outcomes: Sequence[Outcome]) -> Manifest | None:
         accepted = [f"DATE '{outcome.day}'" for outcome in outcomes if outcome.rows_loaded]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.common.frames import Read
-from wardbook.common.sizing import measured
+from wardbook.common.sizing import is_small, measured
 from wardbook.functions import cells
 from wardbook.schema import Field, TableSpec
 
@@ -69,7 +69,7 @@ def parent_keys(spec: TableSpec, stored: Read, feeds: Read | None = None) -> dic
         if feeds:
             earliest = "if(bool_or(known_from IS NULL), NULL, min(known_from)) AS known_from"
             delivered = feeds(parent.feed).selectExpr(key, "batch_date AS known_from")
-            keys = measured(keys.union(delivered).groupBy("known_key").agg(F.expr(earliest)))
+            keys = keys.union(delivered).groupBy("known_key").agg(F.expr(earliest))
         known[parent.name] = keys
     return known
 
@@ -79,11 +79,34 @@ def known_in_time(field: Field) -> Column:
     return F.expr(f"{field.name} = known_key AND coalesce(known_from <= batch_date, true)")
 
 
+def _with_unknown(lines: DataFrame, field: Field, known: DataFrame) -> DataFrame:
+    """Add ``_unknown``: whether the filled ``field`` isn't among the keys ``known`` on the day.
+
+    If both are many, only keys are shuffled. The lines are then joined to the keys that come late
+    or never, and stay where they are as long as those are few.
+    """
+    key, filled = field.name, cells.filled(field)
+    if is_small(known) or is_small(lines):
+        joined = lines.join(known, known_in_time(field), "left")
+        unknown = f"{filled} AND known_key IS NULL"
+    else:
+        uses = lines.where(filled).groupBy(key).agg(F.expr("min(batch_date) AS first_use"))
+        late = (
+            uses.join(known, F.expr(f"{key} = known_key"), "left")
+            .where("known_key IS NULL OR known_from > first_use")
+            .selectExpr(f"{key} AS late_key", "known_from")
+        )
+        too_soon = f"{key} = late_key AND (known_from IS NULL OR known_from > batch_date)"
+        joined = lines.join(measured(late), F.expr(too_soon), "left")
+        unknown = "late_key IS NOT NULL"
+    return joined.select(*lines.columns, F.expr(f"{unknown} AS _unknown"))
+
+
 def unknown_references(lines: DataFrame, field: Field, known: DataFrame) -> DataFrame:
     """One fault per line whose filled ``field`` isn't among the keys ``known`` on its day."""
     return (
-        lines.where(cells.filled(field))
-        .join(known, known_in_time(field), "left_anti")
+        _with_unknown(lines, field, known)
+        .where("_unknown")
         .selectExpr(
             "line_id",
             f"'{field.name}' AS column_name",
@@ -101,12 +124,11 @@ def with_reasons(lines: DataFrame, spec: TableSpec, parents: Mapping[str, DataFr
     """
     lines = lines.selectExpr("*", f"concat_ws(';', {', '.join(_cell_reasons(spec))}) AS reasons")
     for field in spec.references:
-        unknown = f"{cells.filled(field)} AND known_key IS NULL"
-        extended = f"if({unknown}, reasons || ';{field.name}: {UNKNOWN_REFERENCE}', reasons)"
+        extended = f"if(_unknown, reasons || ';{field.name}: {UNKNOWN_REFERENCE}', reasons)"
         lines = (
-            lines.join(parents[field.parent], known_in_time(field), "left")
+            _with_unknown(lines, field, parents[field.parent])
             .withColumn("reasons", F.expr(extended))
-            .drop("known_key", "known_from")
+            .drop("_unknown")
         )
     listed = "if(reasons = '', NULL, split(trim(LEADING ';' FROM reasons), ';'))"
     return lines.withColumn("reasons", F.expr(listed))

@@ -27,7 +27,7 @@ from wardbook.common import buckets
 from wardbook.common.files import Files
 from wardbook.common.frames import small_frame, stacked
 from wardbook.common.joins import keys_of
-from wardbook.common.scratch import DENSE_CODEC
+from wardbook.common.scratch import DENSE_CODEC, materialize
 from wardbook.common.sizing import estimated_bytes, is_small
 from wardbook.schema import BOOLEAN, LONG, TEXT, struct
 
@@ -40,6 +40,9 @@ MAX_CHANGED_SHARE = 0.1
 # A join sorts a whole bucket in one task, where its rows take over ten times their size on disk.
 BUCKET_BYTES = 64 * 2**20
 
+# Staged rows are taken a bucket to a task only if no bucket has more of them than this.
+MAX_STAGED_BUCKET_ROWS = 2_000_000
+
 # A table without a key merges its latest folders once it has this many.
 MAX_APPENDED_FOLDERS = 16
 
@@ -164,6 +167,23 @@ class Table:
         schema = self._declared or self.spark.read.parquet(path).schema
         self.commit(self._draft(schema=schema.jsonValue(), base=[self._files.absolute(path)]))
 
+    def stage(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Compute ``rows`` once and continue from a copy in ``folder``, bucketed like the table.
+
+        The copy is then grouped by key and matched with stored rows without a shuffle. If a hot key
+        or a huge delivery overfills a bucket, it is read in plain splits instead.
+        """
+        count = self._manifest().buckets
+        if not count or count > buckets.MAX_OPEN_FILES or is_small(rows):
+            return materialize(rows, folder, DENSE_CODEC)
+        path = Files(self.spark, folder).absolute(f"{folder}/{uuid4().hex}")
+        buckets.write(rows, path, self.key, count)
+        in_splits = self._scan([path], rows.schema)
+        if buckets.fullest(in_splits.select(*self.key), count) > MAX_STAGED_BUCKET_ROWS:
+            return in_splits
+        part = self._part(path, rows.schema, buckets.layout(self.key, count))
+        return buckets.read(self.spark, part.definition)
+
     def draft_replace(self, rows: DataFrame) -> Manifest:
         """Write ``rows`` as the whole table. Like every draft, it shows only after ``commit``."""
         path = self._write(self._conformed(rows))
