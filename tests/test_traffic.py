@@ -18,11 +18,11 @@ from tests.records import (
 from tests.traffic import shuffled_by
 from wardbook.common import buckets
 from wardbook.jobs import publish
-from wardbook.jobs.load import load, reload
+from wardbook.jobs.load import Stopped, load, reload
 from wardbook.operators import checks, cleaning
 from wardbook.operators.marts import Marts
 from wardbook.plans import loads
-from wardbook.schema import COST_MART, DIAGNOSES
+from wardbook.schema import ADMISSIONS, COST_MART, DIAGNOSES
 from wardbook.sources import csv_reading, deliveries
 from wardbook.sources.folder import TableFolder
 from wardbook.sources.table import Table
@@ -266,3 +266,20 @@ def test_a_reload_does_not_shuffle_the_delivered_lines(spark, backlog, tmp_path,
     moved, _ = shuffled(load_and_correct)
     assert listed(warehouse.read("diagnoses").groupBy("icd_code").count()) == [("E11", LINES)]
     assert moved < LINES / 10
+
+
+def test_a_restart_does_not_shuffle_the_delivered_lines(spark, backlog, tmp_path, shuffled):
+    folder, warehouse = TableFolder(spark, backlog), Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt(folder)
+    feeds = {spec: folder.read(spec.feed) for spec in (ADMISSIONS, DIAGNOSES)}
+    delivered = deliveries.deliver_feeds(spark, feeds, str(tmp_path))
+
+    def stop_and_restart():
+        with pytest.raises(Stopped):
+            load(warehouse, delivered, feeds, stop_before=lambda name: name == DIAGNOSES.name)
+        load(Warehouse(spark, warehouse.root), delivered, feeds)
+
+    moved, _ = shuffled(stop_and_restart)
+    found = keyed(warehouse.read("diagnoses"), "diagnosis_id", "admission_id")
+    assert found == {f"D{n}": f"A{n % STAYS}" for n in range(LINES)} | {"D0": "late"}
+    assert moved < LINES / 2
