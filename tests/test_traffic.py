@@ -283,3 +283,11 @@ def test_a_restart_does_not_shuffle_the_delivered_lines(spark, backlog, tmp_path
     found = keyed(warehouse.read("diagnoses"), "diagnosis_id", "admission_id")
     assert found == {f"D{n}": f"A{n % STAYS}" for n in range(LINES)} | {"D0": "late"}
     assert moved < LINES / 2
+
+
+def test_a_refresh_shuffles_delivered_diagnoses_only_to_read_them(spark, backlog, shuffled):
+    moved, found = shuffled(lambda: listed(loads.daily_refresh(spark, backlog)))
+    assert {("load", "diagnoses", LINES + 1, True), ("gate", "diagnoses", LINES, True)} < set(found)
+    assert [passed for stage, *_, passed in found if stage == "test"] == [True] * 8
+    # Their keys are matched with the stored ones once for the gate and once for the marts.
+    assert moved < 3 * LINES
