@@ -291,3 +291,10 @@ def test_a_refresh_shuffles_delivered_diagnoses_only_to_read_them(spark, backlog
     assert [passed for stage, *_, passed in found if stage == "test"] == [True] * 8
     # Their keys are matched with the stored ones once for the gate and once for the marts.
     assert moved < 3 * LINES
+
+
+def test_a_restatement_shuffles_delivered_diagnoses_only_to_read_them(spark, backlog, shuffled):
+    columns = ("change", "admissions_before", "admissions_after")
+    moved, found = shuffled(lambda: listed(loads.readmission_restatement(spark, backlog), *columns))
+    assert found == [("restated", STAYS, STAYS + 3)]
+    assert moved < 2 * LINES
