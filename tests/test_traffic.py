@@ -298,3 +298,11 @@ def test_a_restatement_shuffles_delivered_diagnoses_only_to_read_them(spark, bac
     moved, found = shuffled(lambda: listed(loads.readmission_restatement(spark, backlog), *columns))
     assert found == [("restated", STAYS, STAYS + 3)]
     assert moved < 2 * LINES
+
+
+def test_loading_diagnoses_does_not_shuffle_the_delivered_ones(spark, backlog, shuffled):
+    moved, loaded = shuffled(lambda: loads.load_diagnoses(spark, backlog))
+    new = {f"D{n}": (f"A{n % STAYS}", "2024-03-01 06:00:00") for n in range(LINES)}
+    found = keyed(loaded, "diagnosis_id", "admission_id", "loaded_at")
+    assert found == new | {"D0": ("late", "2023-01-01 00:00:00")}
+    assert moved < LINES / 2
