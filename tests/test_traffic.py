@@ -1,5 +1,7 @@
 """Loads and mart builds move no more rows than they must. All records are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests import conditions
@@ -306,3 +308,34 @@ def test_loading_diagnoses_does_not_shuffle_the_delivered_ones(spark, backlog, s
     found = keyed(loaded, "diagnosis_id", "admission_id", "loaded_at")
     assert found == new | {"D0": ("late", "2023-01-01 00:00:00")}
     assert moved < LINES / 2
+
+
+@pytest.mark.parametrize("null_keys", [False, True])
+def test_several_upserts_are_read_without_a_shuffle(spark, remote_folder, shuffled, null_keys):
+    table = Table(spark, remote_folder, ["id"], null_keys=null_keys)
+    table.replace(spark.range(100).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(50, 150).selectExpr("id", "1 AS value"))
+    table.upsert(spark.range(0).selectExpr("id", "2 AS value"))
+    table.upsert(spark.range(90, 130).selectExpr("id", "3 AS value"), remove="id >= 110")
+    moved, found = shuffled(lambda: listed(table.read()))
+    runs = [(0, 50, 0), (50, 90, 1), (90, 110, 3), (130, 150, 1)]
+    assert sorted(found) == [(n, value) for start, end, value in runs for n in range(start, end)]
+    assert moved == 0
+
+
+def test_changes_that_overfill_the_buckets_are_read_in_splits(
+    spark, numbers, shuffled, monkeypatch
+):
+    monkeypatch.setattr("wardbook.sources.table.MAX_STAGED_BUCKET_ROWS", 100)
+    numbers.upsert(spark.range(500, 2_000).selectExpr("id", "1 AS value"))
+    moved, found = shuffled(lambda: listed(numbers.read()))
+    assert sorted(found) == [(n, int(n >= 500)) for n in range(2_000)]
+    assert moved == 1_500
+
+
+def test_a_table_whose_change_sets_have_no_buckets_still_takes_upserts(spark, numbers, shuffled):
+    draft = numbers.draft_upsert(spark.range(30).selectExpr("id", "1 AS value"))
+    numbers.commit(replace(draft, changes_in_buckets=None))
+    numbers.upsert(spark.range(20).selectExpr("id", "2 AS value"))
+    _, found = shuffled(lambda: listed(numbers.read()))
+    assert sorted(found) == [(n, (n < 30) + (n < 20)) for n in range(1_000)]

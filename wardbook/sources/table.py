@@ -6,9 +6,9 @@ counts only once a one-line manifest names it::
     <root>/data/<id>/part-*.parquet
     <root>/commits/0000000007.json
 
-An upsert writes just the changed rows, and readers overlay them on the rest, which lies in buckets
-so that it is never shuffled for that. Nothing is ever overwritten or deleted, so a failed write is
-invisible and running queries keep their version. There must be one writer at a time.
+An upsert writes just the changed rows, and readers overlay them on the rest. Both lie in the same
+buckets, so neither is shuffled for that. Nothing is ever overwritten or deleted, so a failed write
+is invisible and running queries keep their version. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ MAX_CHANGED_SHARE = 0.1
 # A join sorts a whole bucket in one task, where its rows take over ten times their size on disk.
 BUCKET_BYTES = 64 * 2**20
 
-# Staged rows are taken a bucket to a task only if no bucket has more of them than this.
+# Staged or changed rows are taken a bucket to a task only if no bucket has more of them than this.
 MAX_STAGED_BUCKET_ROWS = 2_000_000
 
 # A table without a key merges its latest folders once it has this many.
@@ -52,7 +52,10 @@ _STORAGE_KEY = "_key"
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``notes`` let a job record its progress along with its data."""
+    """One version of a table. ``notes`` let a job record its progress along with its data.
+
+    ``changes_in_buckets`` counts the rows of the change sets, if those are bucketed like the base.
+    """
 
     version: int = 0
     schema: dict | None = None
@@ -60,6 +63,7 @@ class Manifest:
     buckets: int | None = None
     changes: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    changes_in_buckets: int | None = None
 
 
 class Part(NamedTuple):
@@ -116,7 +120,7 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         manifest = self._manifest(version)
-        changes = self._change_rows(manifest, manifest.changes) if manifest.changes else None
+        changes = self._changes(manifest) if manifest.changes else None
         return self._overlaid(manifest, self._base(manifest), changes)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
@@ -187,7 +191,7 @@ class Table:
     def draft_replace(self, rows: DataFrame) -> Manifest:
         """Write ``rows`` as the whole table. Like every draft, it shows only after ``commit``."""
         path = self._write(self._conformed(rows))
-        return self._draft(rows, base=[path], buckets=None, changes=[])
+        return self._draft(rows, base=[path], buckets=None, changes=[], changes_in_buckets=None)
 
     def draft_append(self, rows: DataFrame) -> Manifest:
         """Write ``rows`` as an addition to a table that has no key."""
@@ -200,8 +204,7 @@ class Table:
         """
         self.tidy()
         stamps = (f"{self.version + 1}L AS _version", f"NOT ({remove}) AS _kept")
-        path = self._write(self._conformed(rows, *stamps))
-        return self._draft(rows, changes=[*self._manifest().changes, path])
+        return self._with_change_set(self._draft(rows), self._conformed(rows, *stamps))
 
     def commit(self, draft: Manifest | None = None, **notes) -> None:
         """Publish a draft together with ``notes``. Fails if another commit has come in between."""
@@ -223,7 +226,7 @@ class Table:
         rows, path = self.read(), f"data/{uuid4().hex}"
         count = estimated_bytes(rows) // BUCKET_BYTES + self.spark.sparkContext.defaultParallelism
         buckets.write(self._keyed(rows), self._located(path), self._match, count)
-        self.commit(self._draft(base=[path], buckets=count, changes=[]))
+        self.commit(self._draft(base=[path], buckets=count, changes=[], changes_in_buckets=0))
 
     def tidy(self) -> None:
         """Prepare for upserts: bucket a large table, and fold in changes that have piled up."""
@@ -241,14 +244,23 @@ class Table:
         return [f"{self.root}/{path}" for path in written if path not in used]
 
     def _limit_change_sets(self, manifest: Manifest) -> None:
-        changes = self._change_rows(manifest, manifest.changes)
+        changes = self._changes(manifest)
         size, too_many = estimated_bytes(changes), len(manifest.changes) >= MAX_CHANGE_SETS
         if not too_many and size <= MAX_CHANGED_BYTES:
             return
         if size >= MAX_CHANGED_SHARE * estimated_bytes(self._base(manifest)):
             self.compact()
         elif too_many:
-            self.commit(self._draft(changes=[self._write(self._newest(changes))]))
+            cleared = self._draft(changes=[], changes_in_buckets=0 if manifest.buckets else None)
+            self.commit(self._with_change_set(cleared, self._newest(changes)))
+
+    def _with_change_set(self, draft: Manifest, rows: DataFrame) -> Manifest:
+        if draft.changes_in_buckets is None:
+            return replace(draft, changes=[*draft.changes, self._write(rows)])
+        path = f"data/{uuid4().hex}"
+        buckets.write(self._keyed(rows), self._located(path), self._match, draft.buckets)
+        total = draft.changes_in_buckets + self._change_rows(draft, [path]).count()
+        return replace(draft, changes=[*draft.changes, path], changes_in_buckets=total)
 
     def _fewer_folders(self) -> list[str]:
         """The appended folders, the latest merged into one if there are too many.
@@ -318,15 +330,14 @@ class Table:
         """The rows of these keys in the base, and in the change sets if there are any."""
         keys = self._keyed(keys.selectExpr(*self.key)).selectExpr(*self._match)
         only = buckets.holding(keys, manifest.buckets) if manifest.buckets else None
-        wanted = dealt = keys_of(keys, *self._match)
+        wanted = keys_of(keys, *self._match)
         if manifest.buckets and not is_small(keys):
             # Otherwise Spark shuffles the table to match the keys, if those have more partitions.
-            dealt = wanted.repartition(manifest.buckets, *self._match)
-        base = self._keyed(self._base(manifest, only)).join(dealt, self._match, "left_semi")
+            wanted = wanted.repartition(manifest.buckets, *self._match)
+        base = self._keyed(self._base(manifest, only)).join(wanted, self._match, "left_semi")
         if not manifest.changes:
             return base, None
-        changes = self._keyed(self._change_rows(manifest, manifest.changes))
-        return base, changes.join(wanted, self._match, "left_semi")
+        return base, self._keyed(self._changes(manifest)).join(wanted, self._match, "left_semi")
 
     def _base(self, manifest: Manifest, only: Sequence[int] | None = None) -> DataFrame:
         if not manifest.buckets:
@@ -348,11 +359,23 @@ class Table:
         definition = f"({columns}) USING parquet LOCATION {folder!r} {layout}"
         return Part(folder, definition, bool(self._partition_by))
 
+    def _changes(self, manifest: Manifest) -> DataFrame:
+        """The rows of all change sets, by bucket unless they are too many or too few for that."""
+        fit = _changes_fit(manifest, MAX_STAGED_BUCKET_ROWS)
+        if not fit or manifest.changes_in_buckets < manifest.buckets:
+            return self._change_rows(manifest, manifest.changes)
+        # A pattern makes the folders one table, whose scan gives a task its bucket of each.
+        names = ",".join(path.removeprefix("data/") for path in manifest.changes)
+        layout = buckets.layout(self._match, manifest.buckets)
+        part = self._part(f"data/{{{names}}}", _stamped(self._base_schema(manifest)), layout)
+        return buckets.read(self.spark, part.definition)
+
     def _change_rows(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
         return self._scan(paths, _stamped(self._schema(manifest)))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        key = self._match if _STORAGE_KEY in changes.columns else self.key
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_version"))
         aged = changes.withColumn("_age", F.row_number().over(newest_first))
         return aged.where("_age = 1").drop("_age")
 
@@ -387,6 +410,12 @@ class Table:
         return path
 
 
+def _changes_fit(manifest: Manifest, bucket_rows: int) -> bool:
+    """Whether the change sets lie in buckets of at most about that many rows."""
+    rows = manifest.changes_in_buckets
+    return rows is not None and rows <= manifest.buckets * bucket_rows
+
+
 def _stamped(schema: StructType) -> StructType:
     """The columns of a change set."""
     return struct(schema, _version=LONG, _kept=BOOLEAN)
