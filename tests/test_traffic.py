@@ -339,3 +339,24 @@ def test_a_table_whose_change_sets_have_no_buckets_still_takes_upserts(spark, nu
     numbers.upsert(spark.range(20).selectExpr("id", "2 AS value"))
     _, found = shuffled(lambda: listed(numbers.read()))
     assert sorted(found) == [(n, (n < 30) + (n < 20)) for n in range(1_000)]
+
+
+@pytest.mark.parametrize("upserts", [0, 1, 2])
+def test_stored_stays_meet_their_diagnoses_in_place(
+    spark, folder_of, tmp_path, shuffled, monkeypatch, upserts
+):
+    # The default, whatever ran before: a patient who counts as busy takes another plan.
+    monkeypatch.setattr(cleaning, "MAX_PATIENT_STAYS", 5_000)
+    stays = [stay(f"A{n}", los_days=n) for n in range(STAYS)]
+    codes = [diagnosis(f"D{n}", f"A{n % 2}") for n in range(5)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.adopt(folder_of(patients=[patient()], admissions=stays, diagnoses=codes))
+    table = warehouse.stored("admissions")
+    table.compact()
+    for _ in range(upserts):
+        table.upsert(table.read().where("los_days % 2 = 1"))
+    scored = Marts(cleaning.Staging(warehouse.read)).stays
+    moved, found = shuffled(lambda: listed(scored, "los_days", "comorbidity_count"))
+    assert sorted(found) == [(0, 3), (1, 2), *((n, 0) for n in range(2, STAYS))]
+    # Once, for their history.
+    assert moved < 1.1 * STAYS

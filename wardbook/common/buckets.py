@@ -6,6 +6,7 @@ external table just long enough to write it or to plan a scan; dropping the entr
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -63,6 +64,16 @@ def layout(key: Sequence[str], buckets: int) -> str:
     return f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS"
 
 
+def dealt_like(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``rows`` in the buckets that ``others`` have by ``key``, if any, so that those stay put.
+
+    Left to itself, a join shuffles a bucketed side to match one that has more partitions.
+    """
+    lying = others._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    count = re.fullmatch(rf"hashpartitioning\({re.escape(key)}#\w+, (\d+)\)", lying)
+    return rows.repartition(int(count[1]), key) if count else rows
+
+
 def holding(keys: DataFrame, buckets: int) -> list[int]:
     """The numbers of the buckets in which these keys would lie."""
     return [number for (number,) in _numbers(keys, buckets).distinct().collect()]

@@ -7,7 +7,8 @@ share a date there are two conventions:
 * with ``count_once`` each counts once, and ``admission_id`` settles the tie.
 
 Stays are shuffled twice: by stay to meet their diagnoses, and by patient for both their history and
-their demographics. The stays of a very busy patient bypass the second shuffle.
+their demographics. Stays stored in buckets bypass the first shuffle, and those of a very busy
+patient the second.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.common import ranking, sizing
+from wardbook.common import buckets, ranking, sizing
 from wardbook.common.joins import attach
 from wardbook.functions import risk
 from wardbook.operators.cleaning import Staging, clean_admissions
@@ -84,9 +85,14 @@ def with_hospitals(rows: DataFrame, hospitals: DataFrame) -> DataFrame:
     return attach(rows, attributes.selectExpr(*HOSPITAL_COLUMNS, "bed_count"), "hospital_id")
 
 
-def with_conditions(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Add ``comorbidity_count``, which counts repeated codes too, and ``complex_discharge``."""
+def with_conditions(stays: DataFrame, diagnoses: DataFrame, *, in_place: bool = False) -> DataFrame:
+    """Add ``comorbidity_count``, which counts repeated codes too, and ``complex_discharge``.
+
+    With ``in_place`` the stays still lie as stored, and if that is in buckets the counts go there.
+    """
     counts = diagnoses.groupBy("admission_id").agg(F.expr("count(*) AS comorbidity_count"))
+    if in_place:
+        counts = buckets.dealt_like(counts, stays, "admission_id")
     return (
         stays.withColumn("complex_discharge", risk.complex_discharge())
         .join(counts, "admission_id", "left")
@@ -172,7 +178,8 @@ def risk_inputs(
     stays = staging.admissions if stays is None else stays
     if staging.busy_patients is None:
         # This order leaves the rows partitioned by patient.
-        stays = with_history(with_conditions(stays, staging.codes), staging, count_once=count_once)
+        stays = with_conditions(stays, staging.codes, in_place=True)
+        stays = with_history(stays, staging, count_once=count_once)
     else:
         # The history takes two ways then, and the diagnoses are joined once, after those have met.
         stays = with_conditions(with_history(stays, staging, count_once=count_once), staging.codes)

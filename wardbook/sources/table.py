@@ -324,7 +324,9 @@ class Table:
         replaced = self._keyed(changes).selectExpr(*self._match)
         untouched = self._keyed(base).join(replaced, self._match, "left_anti")
         newest = changes if len(manifest.changes) == 1 else self._newest(changes)
-        return untouched.selectExpr(*columns).union(newest.where("_kept").selectExpr(*columns))
+        # Spark keeps the buckets through a union only if the columns no longer name their table.
+        untouched = untouched.selectExpr(*columns).toDF(*columns)
+        return untouched.union(newest.where("_kept").selectExpr(*columns))
 
     def _narrowed(self, manifest: Manifest, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of these keys in the base, and in the change sets if there are any."""
