@@ -129,9 +129,17 @@ class Table:
         return self._overlaid(manifest, *self._narrowed(manifest, keys))
 
     def all_versions(self, keys: DataFrame) -> DataFrame:
-        """A ``lookup`` that saves itself the overlay, and so may also give replaced rows."""
+        """A cheaper ``lookup`` to join the keys to, which may also give replaced and other rows.
+
+        Keys that would have to be shuffled to pick out their rows only pick the buckets.
+        """
         manifest = self._manifest()
-        found = (rows for rows in self._narrowed(manifest, keys) if rows is not None)
+        if manifest.buckets and not is_small(wanted := self._matching(keys)):
+            base = self._base(manifest, buckets.holding(wanted, manifest.buckets))
+            changes = self._changes(manifest) if manifest.changes else None
+        else:
+            base, changes = self._narrowed(manifest, keys)
+        found = (rows for rows in (base, changes) if rows is not None)
         return stacked(rows.selectExpr(*self._schema(manifest).names) for rows in found)
 
     def as_sql(self, enter: Callable[[Part], str]) -> str:
@@ -315,6 +323,9 @@ class Table:
         lacks_key = self._null_keys and _STORAGE_KEY not in rows.columns
         return rows.selectExpr("*", self._storage_key) if lacks_key else rows
 
+    def _matching(self, keys: DataFrame) -> DataFrame:
+        return self._keyed(keys.selectExpr(*self.key)).selectExpr(*self._match)
+
     def _overlaid(
         self, manifest: Manifest, base: DataFrame, changes: DataFrame | None
     ) -> DataFrame:
@@ -330,7 +341,7 @@ class Table:
 
     def _narrowed(self, manifest: Manifest, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of these keys in the base, and in the change sets if there are any."""
-        keys = self._keyed(keys.selectExpr(*self.key)).selectExpr(*self._match)
+        keys = self._matching(keys)
         only = buckets.holding(keys, manifest.buckets) if manifest.buckets else None
         wanted = keys_of(keys, *self._match)
         if manifest.buckets and not is_small(keys):
