@@ -100,3 +100,20 @@ def test_a_table_with_null_keys_is_not_shuffled_either(spark, tmp_path):
     table.upsert(table.read().where("id IS NULL"))
     (operators,) = above_bucketed_scans(table.read())
     assert "Exchange" not in operators and table.read().count() == 100
+
+
+@pytest.mark.parametrize("few_changes", [True, False])
+def test_large_buckets_are_sorted_only_for_very_many_changes(
+    spark, tmp_path, monkeypatch, few_changes
+):
+    if not few_changes:
+        monkeypatch.setattr("wardbook.sources.table.MAX_HASHED_BUCKET_KEYS", 10)
+    noise = "array_join(transform(sequence(1, 100), n -> sha2(concat(id, ' ', n), 512)), '')"
+    table = Table(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(8_000).selectExpr("id", f"{noise} AS text"))
+    for text in ("old", "newer"):
+        table.upsert(spark.range(7_900, 8_100).selectExpr("id", f"'{text}' AS text"))
+    stored = above_bucketed_scans(table.read())[0]
+    assert ("Sort" not in stored) == few_changes and "Exchange" not in stored
+    lengths = table.read().selectExpr("length(text) AS size").groupBy("size").count()
+    assert dict(lengths.collect()) == {12_800: 7_900, 5: 200}

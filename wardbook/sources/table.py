@@ -40,6 +40,11 @@ MAX_CHANGED_SHARE = 0.1
 # A join sorts a whole bucket in one task, where its rows take over ten times their size on disk.
 BUCKET_BYTES = 64 * 2**20
 
+# Sorting a bucket beyond this size may spill it, so readers hash its changed keys instead. A hash
+# table can't spill, and is therefore used only up to this many keys.
+MAX_SORTED_BUCKET_BYTES = 8 * 2**20
+MAX_HASHED_BUCKET_KEYS = 1_000_000
+
 # Staged or changed rows are taken a bucket to a task only if no bucket has more of them than this.
 MAX_STAGED_BUCKET_ROWS = 2_000_000
 
@@ -121,7 +126,12 @@ class Table:
         """The rows as of ``version``, by default the latest."""
         manifest = self._manifest(version)
         changes = self._changes(manifest) if manifest.changes else None
-        return self._overlaid(manifest, self._base(manifest), changes)
+        base = self._base(manifest)
+        by_hash = (
+            _changes_fit(manifest, MAX_HASHED_BUCKET_KEYS)
+            and estimated_bytes(base) > manifest.buckets * MAX_SORTED_BUCKET_BYTES
+        )
+        return self._overlaid(manifest, base, changes, by_hash)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of these keys. Only the buckets that hold any are read, and none is shuffled."""
@@ -327,12 +337,14 @@ class Table:
         return self._keyed(keys.selectExpr(*self.key)).selectExpr(*self._match)
 
     def _overlaid(
-        self, manifest: Manifest, base: DataFrame, changes: DataFrame | None
+        self, manifest: Manifest, base: DataFrame, changes: DataFrame | None, by_hash: bool = False
     ) -> DataFrame:
         columns = self._schema(manifest).names
         if changes is None:
             return base.drop(_STORAGE_KEY) if self._null_keys else base
         replaced = self._keyed(changes).selectExpr(*self._match)
+        if by_hash and not is_small(replaced):
+            replaced = replaced.hint("shuffle_hash")
         untouched = self._keyed(base).join(replaced, self._match, "left_anti")
         newest = changes if len(manifest.changes) == 1 else self._newest(changes)
         # Spark keeps the buckets through a union only if the columns no longer name their table.
